@@ -20,7 +20,7 @@ def split_lines(document: Column | str) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The cells of one line, unquoted and not trimmed."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, ","))
 
 

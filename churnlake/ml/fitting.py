@@ -103,7 +103,7 @@ def _instances(data: TrainingData, settings: dict[str, Any]) -> DataFrame:
         weight = first_match((F.col("churned") == label, per_class / size) for label, size in data.class_sizes.items())
     return data.encoder.encode(data.rows.where(F.col("split") == "train")).select(
         F.col(data.key).alias("key"),
-        F.col("churned").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        F.col("churned").cast("double").alias("label"),
         weight.alias("weight"),
         array_to_vector(F.array(*data.encoder.inputs)).alias("features"),
     )
@@ -119,7 +119,9 @@ def _laid_out_for_trees(instances: DataFrame, data: TrainingData) -> DataFrame:
     most_tasks, fewest_tasks = (math.ceil(data.train_size / rows) for rows in _ROWS_PER_TREE_TASK)
     tasks = max(min(most_tasks, spark.sparkContext.defaultParallelism), fewest_tasks)
     shared_folder(spark)
-    return instances.repartition(tasks, "key").sortWithinPartitions("key").drop("key").checkpoint()
+    laid_out = instances.repartition(tasks, "key").sortWithinPartitions("key").drop("key").checkpoint()
+    # Told that there are two classes, Spark skips a pass and counts both even if only one occurs.
+    return laid_out.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 def _take(settings: dict[str, Any], params: Mapping[str, str]) -> dict[str, Any]:

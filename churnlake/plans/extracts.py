@@ -15,6 +15,7 @@ from churnlake.functions.numeric import is_finite, per_one_more
 from churnlake.functions.times import instant
 from churnlake.operators.dedup import duplicate_counts, first_per_key
 from churnlake.operators.encoding import ordinal_code
+from churnlake.operators.joins import attach
 from churnlake.operators.layers import with_gold_names
 from churnlake.operators.profiling import null_profile
 from churnlake.operators.quantiles import QUARTILES, exact_quantiles
@@ -25,10 +26,10 @@ from churnlake.schemas import (
     CATEGORIES,
     DOUBLE,
     EXTRACT,
-    EXTRACT_ORIGIN,
     FEATURES,
     LONG,
     STRING,
+    TABLES,
     TIMESTAMP,
     fields_of,
     struct,
@@ -85,17 +86,22 @@ class CleaningReport:
 
 
 def read_extracts(spark: SparkSession, location: str) -> DataFrame:
-    """Raw CSV extracts with their declared types, under bronze names.
+    """Raw CSV extracts with their declared types, under bronze names, parsed once into a scratch table.
 
     Files may state each row's ``Row ID`` and ``Exported At``. Otherwise rows are ordered by file
     name and line, and timed by when their file was last written.
     """
     rows = _read_with_headers(spark, location)
     require_columns(rows, EXTRACT.names, location)
-    rows = cast_known(rows, struct(**fields_of(EXTRACT_ORIGIN), **fields_of(EXTRACT)))
-    if "row_id" not in rows.columns:
-        rows = rows.withColumn("row_id", F.struct("source_file", F.monotonically_increasing_id().alias("line")))
-    return rows.select(*EXTRACT_ORIGIN.names, *EXTRACT.names)
+    declared = TABLES["customer_exports"]
+    rows = cast_known(rows.select(*(name for name in declared.names if name in rows.columns)), declared)
+    if "row_id" in rows.columns:
+        return materialize(rows)
+    # One task reads a whole file, so the file's rows get consecutive numbers.
+    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    starts = numbered.groupBy("source_file").agg(F.min("number").alias("start"))
+    row_id = F.struct("source_file", (F.col("number") - F.col("start")).alias("line"))
+    return attach(numbered, starts, ["source_file"]).withColumn("row_id", row_id).select(*declared.names)
 
 
 def write_with_headers(rows: DataFrame, location: str) -> None:
@@ -118,8 +124,8 @@ def clean_extracts(extracts: DataFrame) -> DataFrame:
 
 
 def clean_extract_files(spark: SparkSession, source: str, target: str) -> CleaningReport:
-    """Clean a folder of raw extracts into the processed CSV. The text is parsed only once."""
-    extracts = materialize(read_extracts(spark, source))
+    """Clean a folder of raw extracts into the processed CSV."""
+    extracts = read_extracts(spark, source)
     nulls, repeats, _ = side_by_side(
         spark,
         [

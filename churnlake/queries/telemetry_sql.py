@@ -138,13 +138,14 @@ MAP_STATSD_METRICS = r"""
 WITH packets AS (
     SELECT packet_id, ts, split_part(line, ':', 1) AS name, string_split(name, '.') AS part,
         regexp_extract(line, ':([0-9.]+)', 1)::DOUBLE / CASE WHEN line LIKE '%ms' THEN 1000 ELSE 1 END AS amount,
-        CASE WHEN name ~ 'airflow\.dagrun\.duration\.(success|failed)\.[^.]+' THEN 'dagrun_duration_seconds'
-            WHEN name ~ 'airflow\.dagrun\.schedule_delay\.[^.]+' THEN 'dagrun_schedule_delay_seconds'
-            WHEN name ~ 'airflow\.ti\.finish(\.[^.]+){3}' THEN 'task_finish_total'
-            WHEN name ~ 'airflow\.ti\.start(\.[^.]+){2}' THEN 'task_start_total'
-            WHEN name ~ 'airflow\.scheduler[._]heartbeat' THEN 'scheduler_heartbeat_total'
+        CASE WHEN regexp_full_match(name, 'airflow\.dagrun\.duration\.(success|failed)\.[^.]+')
+                THEN 'dagrun_duration_seconds'
+            WHEN regexp_full_match(name, 'airflow\.dagrun\.schedule_delay\.[^.]+') THEN 'dagrun_schedule_delay_seconds'
+            WHEN regexp_full_match(name, 'airflow\.ti\.finish(\.[^.]+){3}') THEN 'task_finish_total'
+            WHEN regexp_full_match(name, 'airflow\.ti\.start(\.[^.]+){2}') THEN 'task_start_total'
+            WHEN regexp_full_match(name, 'airflow\.scheduler[._]heartbeat') THEN 'scheduler_heartbeat_total'
             WHEN name = 'airflow.dag_processing.total_parse_time' THEN 'dag_processing_parse_time_seconds'
-            WHEN name ~ 'airflow\.pool\.(open|queued|running)_slots\.[^.]+' THEN 'pool_' || part[3] END AS target
+            WHEN regexp_full_match(name, 'airflow\.pool\.(open|queued|running)_slots\.[^.]+') THEN 'pool_' || part[3] END AS target
     FROM statsd_lines WHERE regexp_full_match(line, '[^:\t-\r\x{85}\p{Z}]+:[0-9]+(\.[0-9]+)?\|(c|g|ms)')
 )
 SELECT packet_id, ts, coalesce('airflow_' || target, replace(name, '.', '_')) AS metric,

@@ -91,7 +91,6 @@ GOLD = struct(
 )
 TOPIC_MESSAGES = struct(msg_offset=LONG, msg_time=TIMESTAMP, msg_key=STRING, msg_value=STRING)
 EXTRACT = struct(customer_id=LONG, **_features(BRONZE_FEATURES, DOUBLE), churn=DOUBLE)
-EXTRACT_ORIGIN = struct(row_id=LONG, source_file=STRING, exported_at=TIMESTAMP)
 SCORING_REQUESTS = struct(request_id=LONG, received_at=TIMESTAMP, endpoint=STRING, body=STRING)
 PREDICTION_LOG = struct(
     log_id=LONG,
@@ -121,7 +120,7 @@ MODEL_VERSIONS = struct(
 TABLES = {
     "topic_messages": TOPIC_MESSAGES,
     "customer_events": BRONZE,
-    "customer_exports": struct(**fields_of(EXTRACT_ORIGIN), **fields_of(EXTRACT)),
+    "customer_exports": struct(row_id=LONG, source_file=STRING, exported_at=TIMESTAMP, **fields_of(EXTRACT)),
     "scoring_requests": SCORING_REQUESTS,
     "prediction_log": PREDICTION_LOG,
     "drift_baseline": struct(row_id=LONG, **_features(FEATURE_NAMES, DOUBLE), prediction=LONG, churned=LONG),

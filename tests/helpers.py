@@ -9,10 +9,12 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from churnlake.schemas import TABLES
+from churnlake.sources.storage import small_table
 
 
 def data_dir(scale: str) -> str:
@@ -20,6 +22,23 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table, with its columns given as in ``"id long, name string"``."""
+    schema = StructType.fromDDL(columns)
+    return small_table(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str, name: str = "x") -> list:
+    """The results of an expression over one column, in the order of the values."""
+    rows = table(spark, f"{name} {kind}", [(value,) for value in values])
+    return [row["result"] for row in records(rows.select(expression.alias("result")))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: DataFrame) -> list[dict[str, Any]]:
     """The rows as dictionaries, with times in UTC."""
     return rows.toArrow().to_pylist()
@@ -30,12 +49,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row.values()) for row in records(rows.select(*columns) if columns else rows))
 
 
-def write_part(folder: Path, table: str, rows: Sequence[Mapping[str, Any]]) -> str:
+def write_part(folder: Path, name: str, rows: Sequence[Mapping[str, Any]]) -> str:
     """Add a file to a table's folder, as a producer would, and return the table's location."""
-    location = folder / f"{table}.parquet"
+    location = folder / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     part = location / f"part-{len(list(location.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), part)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name])), part)
     return str(location)
 
 
@@ -43,11 +62,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Answer DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            location = Path(folder) / f"{table}.parquet"
+        for name in TABLES:
+            location = Path(folder) / f"{name}.parquet"
             if location.exists():
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -66,8 +85,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+def _signature(result: pa.Table) -> list[tuple[str, str]]:
+    """Column names and types, leaving out the unit and zone of timestamps."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:

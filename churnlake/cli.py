@@ -1,10 +1,8 @@
 """The command line. Each job is a function below, and its parameters are the job's options."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Literal, get_args, get_origin
@@ -12,10 +10,10 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake import queries
 from churnlake.ml.store import ModelStore
 from churnlake.operators import registry, runs
 from churnlake.plans import champion, extracts, monitoring, refresh, scoring, training
+from churnlake.queries.catalog import named_queries
 from churnlake.schemas import BRONZE, STRING, TABLES, struct
 from churnlake.session import build_session
 from churnlake.sources.files import read_by_suffix, stream_parquet, write_parquet
@@ -288,17 +286,6 @@ def query(spark: SparkSession, name: str, data: str, target: str = "") -> DataFr
     return write_parquet(result, target) if target else result
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of :mod:`churnlake.queries` that returns a DataFrame."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and inspect.signature(function).return_annotation is DataFrame:
-                found[name] = function
-    return found
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="churnlake", description="Customer churn analytics on Spark.")

@@ -3,10 +3,14 @@
 ``from_json`` alone is too forgiving to validate with: it accepts single quotes and ``NaN``, ignores
 whatever follows the first value, and cannot tell an absent member from a null or ``"7"`` from
 ``7``. These expressions close those gaps without leaving the JVM.
+
+To convert many members, apply :func:`to_double` or :func:`to_long` to an array of them with
+``transform``. A copy per member makes the stage's generated method too long for the JVM to compile.
 """
 
 import string
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,44 +56,55 @@ def to_long(text: Column) -> Column:
     return F.when(matches(text, NUMBER), F.when(text.contains("e") | text.contains("E"), scientific).otherwise(plain))
 
 
-def _parse_before(document: Column, end: str, kind: str) -> Column:
-    return once(F.from_json(F.concat(F.lit("["), document, F.lit(f",{end}]")), f"array<{kind}>", _STRICT))
+def as_written(value: Column, document: Column | str, name: str) -> Column:
+    """A member's value with a bare fraction spelled as in the document; the parser turns ``1.50`` into ``1.5``."""
+    written = F.try_element_at(F.regexp_extract_all(document, F.lit(rf'"{name}"\s*:\s*({NUMBER}|)'), 1), F.lit(-1))
+    return F.when(value.contains(".") & (to_double(written) == to_double(value)), written).otherwise(value)
+
+
+def with_members(rows: DataFrame, document: Column | str, names: Sequence[str], into: str) -> DataFrame:
+    """Add a struct of the named members' values as text; null unless the document is exactly one object.
+
+    Where a name is repeated, its last value counts. An absent member is null.
+    """
+    fields = ", ".join(f"`{name}`: string" for name in (*names, _END))
+    return _with_parsed(rows, document, f"struct<{fields}>", into)
+
 
+def with_objects(rows: DataFrame, document: Column | str, into: str) -> DataFrame:
+    """Add the elements of a JSON array: an object as its text and anything else as null.
 
-def with_elements(rows: DataFrame, document: Column, name: str) -> DataFrame:
-    """Add the elements of a JSON array, each as text; null unless the document is exactly one array."""
-    pair = F.col(name)
-    whole = (F.size(pair) == 2) & (F.get(F.get(pair, 1), 0) == _END)
-    parsed = rows.withColumn(name, _parse_before(document, f'["{_END}"]', "array<string>"))
-    return parsed.withColumn(name, F.when(whole, F.get(pair, 0)))
+    The column is null unless the document is exactly one array. A string that begins with a brace
+    gains a space before it, at any depth, so that an element of that kind cannot pass for an object.
+    """
+    unambiguous = F.regexp_replace(document, r'"(?=\{|\\u007[bB])', '" ')
+    parsed = _with_parsed(rows, unambiguous, "array<string>", into)
+    return parsed.withColumn(into, F.transform(into, lambda element: F.when(element.startswith("{"), element)))
 
 
 class JsonObjects:
-    """A DataFrame whose documents are parsed once, and expressions over their top-level members.
+    """Like :func:`with_members`, but it can also tell absent from null and match names in any case.
 
-    Select the expressions from :attr:`rows`. Where a name is repeated, its last value counts. Pass
-    ``marked=True`` for documents that went through :func:`mark_strings`.
+    Select its expressions from :attr:`rows`. Pass ``marked=True`` for documents that went through
+    :func:`mark_strings`.
     """
 
-    def __init__(self, rows: DataFrame, document: Column, marked: bool = False):
-        pair = F.col("_pair")
-        whole = (F.size(pair) == 2) & (F.get(pair, 1)["end"] == _END)
-        members = F.when(whole, F.get(pair, 0))
+    def __init__(self, rows: DataFrame, document: Column | str, marked: bool = False):
         folded = F.transform("_names", lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase))
         self._mark = _STRING_MARK if marked else ""
         self.rows = (
-            rows.withColumn("_pair", _parse_before(document, f'{{"end":"{_END}"}}', "map<string,string>"))
-            .withColumns({"_names": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))})
+            _with_parsed(rows, document, "map<string,string>", "_members")
+            .withColumns({"_names": F.reverse(F.map_keys("_members")), "_values": F.reverse(F.map_values("_members"))})
             .withColumn("_folded_names", folded)
         )
 
     @property
     def malformed(self) -> Column:
         """True unless the document is exactly one well-formed object."""
-        return F.col("_names").isNull()
+        return F.isnull("_names")
 
     def place(self, name: str, ignore_case: bool = False) -> Column:
-        """A handle on the member for :meth:`value_at`; 0 if there is no such member."""
+        """A handle on the last member of this name for :meth:`value_at`; 0 if there is none."""
         if ignore_case:
             return F.array_position("_folded_names", self._mark + name.lower())
         return F.array_position("_names", self._mark + name)
@@ -98,6 +113,13 @@ class JsonObjects:
         """A member's value as text; null if it is null or absent."""
         return F.get("_values", place.cast("int") - 1)
 
-    def value(self, name: str) -> Column:
-        """The value of the member with exactly this name."""
-        return self.value_at(self.place(name))
+
+def _with_parsed(rows: DataFrame, document: Column | str, kind: str, into: str) -> DataFrame:
+    second = F.get(into, 1)
+    if kind.startswith("array"):
+        end, end_found = f'["{_END}"]', F.get(second, 0)
+    else:
+        end, end_found = f'{{"{_END}":"{_END}"}}', second[_END]
+    pair = F.from_json(F.concat(F.lit("["), document, F.lit(f",{end}]")), f"array<{kind}>", _STRICT)
+    whole = (F.size(into) == 2) & (end_found == _END)
+    return rows.withColumn(into, once(pair)).withColumn(into, F.when(whole, F.get(into, 0)))

@@ -13,7 +13,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(operator.and_, conditions, F.lit(True)), F.lit(False))
 
 
-def first_match(cases: Iterable[tuple[Column, Column | str | float]]) -> Column:
+def first_match(cases: Iterable[tuple[Column, Column | str | float | None]]) -> Column:
     """The result of the first ``(condition, result)`` pair that holds, else null."""
     (condition, result), *others = cases
     return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, result))

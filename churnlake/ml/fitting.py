@@ -44,6 +44,8 @@ _BOOSTING_PARAMS = _TREE_PARAMS | {"learning_rate": "stepSize", "subsample": "su
 # to summarize. It gets no more than the second, however few cores there are.
 _ROWS_PER_TREE_TASK = (25_000, 2_000_000)
 _TREES_PER_FIT = 25
+# On churn data the best iteration has come before this factor times sqrt(rows) / learning rate.
+_LIKELY_PROGRESS = 0.06
 
 
 @dataclass(frozen=True)
@@ -160,14 +162,16 @@ def _fit_boosting(
 ) -> tuple[TreeEnsemble, EarlyStop | None]:
     """Boost for a fixed number of iterations or, with ``stop_on``, until the holdout stops improving.
 
-    Spark can neither wait for an improvement nor continue a fit. So a short fit comes first, and
-    its length is doubled until the stop falls within it, at most twice the work of the last fit.
+    Spark can neither wait for an improvement nor continue a fit. So a fit of a likely length comes
+    first and is cut back to its best iteration; if the stop lies beyond it, one twice as long follows.
+    The guess affects only the time taken. It grows with the data, because more rows overfit later.
     """
     most = settings.pop("n_estimators", 100)
     params = _take(settings, _BOOSTING_PARAMS) | {"featureSubsetStrategy": str(settings.pop("max_features", "all"))}
+    booster = GBTClassifier(seed=seed, **params)
 
     def boost(iterations: int) -> TreeEnsemble:
-        fitted = GBTClassifier(maxIter=iterations, seed=seed, **params).fit(instances)
+        fitted = booster.setMaxIter(iterations).fit(instances)
         return TreeEnsemble(boosting_nodes(instances.sparkSession, fitted), gives_log_odds=True)
 
     if "stop_on" not in settings:
@@ -177,12 +181,12 @@ def _fit_boosting(
     if metric not in CURVE_METRICS or patience < 1 or holdout.isEmpty():
         raise ValueError(f"Early stopping needs a holdout, some patience and one of: {', '.join(CURVE_METRICS)}")
 
-    iterations, stop = patience, None
-    while stop is None:
-        iterations = min(2 * iterations, most)
+    iterations = min(math.ceil(patience + data.train_size**0.5 * _LIKELY_PROGRESS / booster.getStepSize()), most)
+    while True:
         trees = boost(iterations)
         curve = sorted(trees.learning_curve(holdout, data.encoder.inputs).collect())
         best, stop = stopping_point([CURVE_METRICS[metric] * point[metric] for point in curve], patience)
-        if stop is None and iterations == most:
-            stop = most - 1
-    return trees.up_to(best), EarlyStop(curve[: stop + 1], best, trees.up_to(stop))
+        if stop is not None or iterations == most:
+            last = most - 1 if stop is None else stop
+            return trees.up_to(best), EarlyStop(curve[: last + 1], best, trees.up_to(last))
+        iterations = min(2 * iterations, most)

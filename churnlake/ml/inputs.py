@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.concurrency import side_by_side
 from churnlake.functions.logic import all_of
 from churnlake.functions.numeric import clip, is_finite
 from churnlake.ml.config import TrainingConfig
@@ -72,22 +73,30 @@ class TrainingData:
     def prepare(cls, rows: DataFrame, config: TrainingConfig, holdout: bool = True) -> "TrainingData":
         """Select the usable rows, set a stratified holdout aside and learn the codes from the rest.
 
-        Without a key column, rows are numbered; the holdout then depends on their order.
+        Drawing the holdout takes several passes, so ``rows`` should then be a stored table. Without
+        a key column, rows are numbered and the holdout depends on their order.
         """
         numeric, text = columns_by_kind(rows)
         usable = [name for name in rows.columns if name in numeric + text and name not in (config.key, config.label)]
         features = tuple(config.features or usable)
         require_columns(rows, [*features, config.label], "the training data")
-        key = F.col(config.key) if config.key in rows.columns else F.monotonically_increasing_id()
+        if config.key not in rows.columns:
+            rows = materialize(rows.withColumn(config.key, F.monotonically_increasing_id()))
         examples = labelled_examples(rows, [name for name in features if name in numeric], config.label, config.classes)
-        examples = materialize(examples.select(key.alias(config.key), *features, "churned"))
+        examples = examples.select(config.key, *features, "churned")
         if holdout:
             examples = materialize(stratified_split(examples, config.key, "churned", config.test_size, config.seed))
         else:
-            examples = examples.withColumn("split", F.lit("train"))
+            examples = materialize(examples).withColumn("split", F.lit("train"))
         train = examples.where(F.col("split") == "train")
-        encoder = InputEncoder(features, LabelEncoder.fit(train, [name for name in features if name not in numeric]))
-        return cls(examples, config.key, encoder, dict(train.groupBy("churned").count().collect()))
+        texts, class_sizes = side_by_side(
+            rows.sparkSession,
+            [
+                lambda: LabelEncoder.fit(train, [name for name in features if name not in numeric]),
+                lambda: dict(train.groupBy("churned").count().collect()),
+            ],
+        )
+        return cls(examples, config.key, InputEncoder(features, texts), class_sizes)
 
     @property
     def train_size(self) -> int:

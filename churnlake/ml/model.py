@@ -52,7 +52,7 @@ class ChurnModel:
             "kind": self.predictor.kind,
             "predictor": self.predictor.save(f"{location}/predictor"),
         }
-        storage.publish_json(self.encoder.texts.vocabulary.sparkSession, f"{location}/model.json", description)
+        storage.publish_json(self.encoder.texts.spark, f"{location}/model.json", description)
 
     def score(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Add ``p_churn`` and ``prediction`` (0 or 1) to every row.

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.operators.joins import join_null_safe
+from churnlake.operators.ordering import slice_rows
 from churnlake.operators.shaping import union_by_name
 from churnlake.sources.storage import materialize
 
+# Bounds a broadcast. Any key beyond the largest this many has a negligible share of the rows.
+_MOST_HOT_KEYS = 10_000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``.
@@ -32,12 +36,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
 
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with the number of occurrences in ``copies``.
+    """Every row whose key occurs more than once, with that number in ``copies``, sorted by key.
 
-    A window would gather all rows of a key in one task. Counting first and joining back does not.
+    One range shuffle both sorts the rows and brings those of a key together to be counted. Keys too
+    large for one task are counted beforehand instead, and their rows are salted with the number of
+    their input partition, which also spreads exact copies. ``rows`` should be a stored table.
     """
-    repeats = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return join_null_safe(rows, materialize(repeats), keys)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot = sizes.where(F.col("_size") > slice_rows(rows.sparkSession)).orderBy(F.desc("_size")).limit(_MOST_HOT_KEYS)
+    salted = join_null_safe(rows, F.broadcast(materialize(hot)), keys, "left")
+    salted = salted.withColumn("_salt", F.when(F.isnotnull("_size"), F.spark_partition_id()))
+    copies = F.coalesce("_size", F.count("*").over(Window.partitionBy(*keys, "_salt")))
+    counted = salted.repartitionByRange(*keys, "_salt").select(*rows.columns, copies.alias("copies"))
+    return counted.where(F.col("copies") > 1).sortWithinPartitions(*keys)
 
 
 def duplicate_counts(rows: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:

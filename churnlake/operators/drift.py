@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.concurrency import side_by_side
 from churnlake.functions.logic import first_match, once
 from churnlake.functions.numeric import finite, ratio_or_zero
 from churnlake.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
@@ -207,8 +208,11 @@ def distance_by_period(baseline: DataFrame, current: DataFrame, columns: Sequenc
     """
     numeric, text = columns_by_kind(baseline, columns)
     current = current.withColumn(period, once(F.col(period))).where(F.col(period).isNotNull())
-    shares = share_distance(category_counts(baseline, text), category_counts(current, text, [period]), period)
-    return _wasserstein_by_period(baseline, current, numeric, period).unionByName(shares)
+    distances = [
+        lambda: _wasserstein_by_period(baseline, current, numeric, period),
+        lambda: share_distance(category_counts(baseline, text), category_counts(current, text, [period]), period),
+    ]
+    return union_by_name(side_by_side(baseline.sparkSession, distances))
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

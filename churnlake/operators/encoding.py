@@ -1,7 +1,8 @@
 """Turning text columns into numbers.
 
-A vocabulary is a table and is applied by a join, so dirty columns with millions of distinct values
-work too. ``StringIndexer`` would gather them all in one process.
+A short vocabulary becomes part of the query, so encoding is a projection. A long one stays a table
+and is joined, so dirty columns with millions of distinct values work too; ``StringIndexer`` would
+gather them all in one process.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,17 +13,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators.ordering import running_totals
+from churnlake.functions.numeric import as_column
+from churnlake.operators.ordering import running_totals, slice_rows
 from churnlake.operators.shaping import melt_categories
 from churnlake.schemas import INT, STRING, struct
 from churnlake.sources import storage
 
 _VOCABULARY = struct(column_name=STRING, category=STRING, code=INT)
+_MOST_LISTED = 256
 
 
-def ordinal_code(name: str, levels: Sequence[str]) -> Column:
+def ordinal_code(text: Column | str, levels: Sequence[str]) -> Column:
     """The zero-based place of a value in a fixed order of levels; null for any other value."""
-    place = F.array_position(F.lit(list(levels)), F.col(name))
+    place = F.array_position(_text_array(levels), as_column(text))
     return F.when(place > 0, place - 1).cast("int")
 
 
@@ -31,55 +34,78 @@ class LabelEncoder:
     """Codes each text by its zero-based place among the fitted values of its column, in code point order.
 
     A null counts as the text ``null_as``; if that is ``None``, nulls are left out and get no code.
+    ``vocabulary`` is each column's list of values or, if there are many, a table of them.
     """
 
+    spark: SparkSession
     columns: tuple[str, ...]
-    vocabulary: DataFrame
+    vocabulary: dict[str, list[str]] | DataFrame
     null_as: str | None
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], null_as: str | None = "None") -> "LabelEncoder":
-        """Learn the vocabularies of all the columns in one pass."""
-        texts = rows.select(*(_text(name, null_as).alias(name) for name in columns))
-        distinct = melt_categories(texts, columns).distinct().withColumn("one", F.lit(1))
-        ranked = running_totals(distinct, ["column_name"], ["category"], ["one"])
-        vocabulary = ranked.select("column_name", "category", (F.col("one_running") - 1).cast("int").alias("code"))
-        return cls(tuple(columns), storage.materialize(vocabulary), null_as)
+        """Learn the values of all the columns together."""
+        spark, texts = rows.sparkSession, rows.select(*(_text(name, null_as).alias(name) for name in columns))
+        distinct, most = melt_categories(texts, columns).distinct(), min(_MOST_LISTED, slice_rows(spark))
+        found = distinct.limit(most + 1).collect()
+        if len(found) <= most:
+            vocabulary = {name: sorted(text for column, text in found if column == name) for name in columns}
+        else:
+            ranked = running_totals(distinct.withColumn("one", F.lit(1)), ["column_name"], ["category"], ["one"])
+            code = (F.col("one_running") - 1).cast("int")
+            vocabulary = storage.materialize(ranked.select("column_name", "category", code.alias("code")))
+        return cls(spark, tuple(columns), vocabulary, null_as)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LabelEncoder":
         """Read an encoder that :meth:`save` wrote."""
         saved = storage.read_json(spark, f"{location}/encoder.json")
-        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{location}/vocabulary")
-        return cls(tuple(saved["columns"]), vocabulary, saved["null_as"])
+        vocabulary = saved["vocabulary"]
+        if vocabulary is None:
+            vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{location}/vocabulary")
+        return cls(spark, tuple(saved["columns"]), vocabulary, saved["null_as"])
 
     def save(self, location: str) -> None:
         """Write the encoder to a new folder."""
-        self.vocabulary.write.parquet(f"{location}/vocabulary")
-        settings = {"columns": self.columns, "null_as": self.null_as}
-        storage.publish_json(self.vocabulary.sparkSession, f"{location}/encoder.json", settings)
+        if not self._is_listed:
+            self.vocabulary.write.parquet(f"{location}/vocabulary")
+        listed = self.vocabulary if self._is_listed else None
+        description = {"columns": self.columns, "null_as": self.null_as, "vocabulary": listed}
+        storage.publish_json(self.spark, f"{location}/encoder.json", description)
 
     def encode(self, rows: DataFrame, into: Mapping[str, str]) -> DataFrame:
         """Add the code of each column under the name ``into[column]``. An unseen value gets null."""
         for name, code in into.items():
-            entries = self._entries(name).toDF("_category", code)
-            rows = rows.join(entries, _text(name, self.null_as) == F.col("_category"), "left").drop("_category")
+            text = _text(name, self.null_as)
+            if self._is_listed:
+                rows = rows.withColumn(code, ordinal_code(text, self.vocabulary[name]))
+            else:
+                rows = rows.join(self._entries(name).toDF("_text", code), text == F.col("_text"), "left").drop("_text")
         return rows
 
     def decode(self, rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
         """The inverse of :meth:`encode`: add each column from its code in ``codes[column]``."""
         for name, code in codes.items():
-            entries = self._entries(name).toDF(name, "_code")
-            rows = rows.join(entries, F.col(code) == F.col("_code"), "left").drop("_code")
+            if self._is_listed:
+                rows = rows.withColumn(name, F.get(_text_array(self.vocabulary[name]), code))
+            else:
+                entries = self._entries(name).toDF(name, "_code")
+                rows = rows.join(entries, F.col(code) == F.col("_code"), "left").drop("_code")
         return rows
 
     def sizes(self) -> dict[str, int]:
         """The number of codes of each column."""
+        if self._is_listed:
+            return {name: len(texts) for name, texts in self.vocabulary.items()}
         return dict.fromkeys(self.columns, 0) | dict(self.vocabulary.groupBy("column_name").count().collect())
 
+    @property
+    def _is_listed(self) -> bool:
+        return isinstance(self.vocabulary, dict)
+
     def _entries(self, name: str) -> DataFrame:
         if name not in self.columns:
-            raise LookupError(f"The encoder was not fitted on {name}")
+            raise KeyError(name)
         return self.vocabulary.where(F.col("column_name") == name).select("category", "code")
 
 
@@ -120,5 +146,9 @@ def _with_indicator_vector(coded: DataFrame, widths: Mapping[str, int]) -> DataF
     return VectorAssembler(inputCols=vectors, outputCol="indicators").transform(expanded)
 
 
+def _text_array(texts: Sequence[str]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def _text(name: str, null_as: str | None) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(null_as))

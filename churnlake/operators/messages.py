@@ -1,22 +1,16 @@
 """The wire format of the snapshot topic: one JSON object per snapshot, keyed by the customer id."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import json_text
 from churnlake.functions.logic import first_match
 from churnlake.functions.numeric import finite
 from churnlake.functions.times import parse_iso_date, parse_iso_time
-from churnlake.schemas import DATE, FLOAT, LONG, SNAPSHOT, STRING, TIMESTAMP
+from churnlake.schemas import LONG, SNAPSHOT, TEXT_FEATURES
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_PARSERS = {
-    LONG: json_text.to_long,
-    FLOAT: lambda text: json_text.to_double(text).cast("float"),
-    STRING: lambda text: text,
-    DATE: parse_iso_date,
-    TIMESTAMP: parse_iso_time,
-}
+_INTEGERS = [field.name for field in SNAPSHOT if field.dataType == LONG]
 
 
 def encode_snapshots(events: DataFrame) -> DataFrame:
@@ -36,19 +30,22 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     null. Integer fields are required and fractions in them are truncated. Any other field may be
     null or absent, but not unreadable. Numbers may be quoted, and unknown members are ignored.
     """
-    payloads = json_text.JsonObjects(messages, F.col("msg_value"))
-    texts = payloads.rows.withColumns({f"_{name}_text": payloads.value(name) for name in SNAPSHOT.names})
-    typed = texts.withColumns({field.name: _PARSERS[field.dataType](_text(field.name)) for field in SNAPSHOT})
-    bad_fields = (
-        (F.isnull(field.name) & (F.lit(field.dataType == LONG) | _text(field.name).isNotNull()), field.name)
-        for field in SNAPSHOT
+    texts = {name: F.col(f"_payload.{name}") for name in SNAPSHOT.names}
+    others = {
+        **{name: json_text.as_written(texts[name], "msg_value", name) for name in TEXT_FEATURES},
+        "total_spend": json_text.to_double(texts["total_spend"]).cast("float"),
+        "ingest_date": parse_iso_date(texts["ingest_date"]),
+        "created_at": parse_iso_time(texts["created_at"]),
+    }
+    integers = F.transform(F.array(*(texts[name] for name in _INTEGERS)), json_text.to_long)
+    bad = {name: F.isnull(name) if name in _INTEGERS else F.isnull(name) & F.isnotnull(texts[name]) for name in texts}
+    judged = (
+        json_text.with_members(messages, "msg_value", SNAPSHOT.names, "_payload")
+        .withColumns({"_integers": integers, **others})
+        .withColumns({name: F.get("_integers", place) for place, name in enumerate(_INTEGERS)})
+        .withColumn("reject_reason", first_match([(F.isnull("_payload"), "malformed"), *zip(bad.values(), bad)]))
     )
-    judged = typed.withColumn("reject_reason", first_match([(payloads.malformed, "malformed"), *bad_fields]))
     accepted = F.isnull("reject_reason")
     return judged.select(
         *messages.columns, "reject_reason", *(F.when(accepted, F.col(name)).alias(name) for name in SNAPSHOT.names)
     )
-
-
-def _text(name: str) -> Column:
-    return F.col(f"_{name}_text")

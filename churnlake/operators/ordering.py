@@ -10,20 +10,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from churnlake.sources.storage import materialize
+from churnlake.sources.storage import estimated_bytes, materialize
 
 # Session setting: the most rows of a group that one task should have to sort.
 SLICE_ROWS_SETTING = "spark.churnlake.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+# A table no larger than a slice of rows of this size is not worth measuring.
+_BYTES_PER_ROW = 8
 # Together these bound the sample from which the edges between slices are chosen.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is spread over several tasks."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class GroupOrder:
     """How to walk the groups of a table in ascending order. The slicing never changes a result."""
@@ -35,20 +42,22 @@ class GroupOrder:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
-        """Measure the groups of ``rows``, which should be cheap to scan, and slice them if needed."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        """Measure the groups of ``rows``, which should be a stored table, and slice them if needed."""
+        limit, unsliced = slice_rows(rows.sparkSession), cls(tuple(keys), tuple(order))
+        if estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
+            return unsliced
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        if not largest or largest <= slice_rows:
-            return cls(tuple(keys), tuple(order))
-        slices = min(math.ceil(total / slice_rows), _MAX_SLICES)
+        if not largest or largest <= limit:
+            return unsliced
+        slices = min(math.ceil(total / limit), _MAX_SLICES)
         sample = rows.select(*order).sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
-        points = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
+        points = sample.agg(F.sort_array(F.collect_list(unsliced._position)).alias("points"))
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(slices - 1)),
             lambda edge: F.get("points", (edge / slices * F.size("points")).cast("int")),
         )
         edges = materialize(points.select(evenly_spaced.alias("edges"))).scalar()
-        return cls(tuple(keys), tuple(order), edges, slices - 1)
+        return replace(unsliced, edges=edges, edge_count=slices - 1)
 
     def within(self, *more_keys: str) -> "GroupOrder":
         """The same order for smaller groups."""
@@ -72,13 +81,16 @@ class GroupOrder:
         filled = {name: F.coalesce(name, f"{name}_previous") for name in carry}
         return walked.withColumns(filled).drop(*(f"{name}_previous" for name in carry)) if carry else walked
 
+    @property
+    def _position(self) -> Column:
+        return F.struct(*self.order)
+
     def _scan_slices(self, rows: DataFrame, sums: Sequence[str], remembered: Sequence[str]) -> DataFrame:
         # One struct keys both the window and the join, so they share a shuffle and nulls match.
         sliced = self._with_slice(rows).withColumn("_part", F.struct(*self.keys, "_slice"))
-        position = F.struct(*self.order)
         summaries = sliced.groupBy("_part").agg(
             *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in remembered),
+            *(F.max_by(name, F.when(F.col(name).isNotNull(), self._position)).alias(name) for name in remembered),
         )
         across = Window.partitionBy(*(F.col("_part")[key] for key in self.keys)).orderBy("_part._slice")
         inherited = summaries.withColumns(_walk(across, sums, remembered) | _totals(across, sums)).select(
@@ -97,7 +109,7 @@ class GroupOrder:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of edges at or below each row, found by binary search."""
-        position, found = F.struct(*self.order), F.col("_slice")
+        position, found = self._position, F.col("_slice")
         rows = rows.withColumn("_slice", F.lit(0))
         for step in (2**power for power in reversed(range(self.edge_count.bit_length()))):
             passed = F.get(self.edges, found + (step - 1)) <= position

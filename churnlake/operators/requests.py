@@ -4,14 +4,16 @@ Everything here is a row-by-row projection, so it runs unchanged on a stream and
 affects its neighbours.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import json_text
 from churnlake.functions.logic import first_match
 from churnlake.functions.text import strip
-from churnlake.operators.validation import REQUEST_RULES, SERVING_RULES, fails, first_failing, violation
-from churnlake.schemas import FEATURE_NAMES, FEATURES, NUMERIC_FEATURES, REQUEST_NAMES, Feature
+from churnlake.operators.validation import REQUEST_RULES, SERVING_RULES, fails, first_failing
+from churnlake.schemas import FEATURE_NAMES, FEATURES, NUMERIC_FEATURES, REQUEST_NAMES, TEXT_FEATURES
 
 REQUEST_KEYS = ("request_id", "received_at")
 
@@ -22,27 +24,33 @@ def checked_records(requests: DataFrame) -> DataFrame:
     ``error`` is ``malformed``, or the request name of the first field that breaks the request
     contract, or null.
     """
-    error = F.when(F.col("_malformed"), "malformed").otherwise(first_failing(REQUEST_RULES, REQUEST_NAMES))
-    return _parsed(_records(requests)).select(*REQUEST_KEYS, "record_no", error.alias("error"), *FEATURE_NAMES)
+    parsed = json_text.with_members(_records(requests), "record", list(REQUEST_NAMES.values()), "_members")
+    typed = with_features(parsed, {name: F.col(f"_members.{spelling}") for name, spelling in REQUEST_NAMES.items()})
+    error = F.when(F.isnull("_members"), "malformed").otherwise(first_failing(REQUEST_RULES, REQUEST_NAMES))
+    return typed.select(*REQUEST_KEYS, "record_no", error.alias("error"), *FEATURE_NAMES)
 
 
 def contract_violations(requests: DataFrame) -> DataFrame:
     """One row for each way in which a record of a ``single`` or ``batch`` request breaks the contract."""
-    findings = []
+    objects = json_text.JsonObjects(_records(requests), "record")
+    located = _located(objects, [objects.place(feature.request_name) for feature in FEATURES])
+    findings = [F.lit("body"), F.when(F.col("_malformed"), "malformed")]
     for rule in REQUEST_RULES:
-        kind = F.when(_absent(rule.column), "missing").when(_raw(rule.column).isNull(), "null")
+        kinds = [(F.col("_malformed"), None), (_absent(rule.column), "missing"), (F.isnull(_raw(rule.column)), "null")]
         if rule.column in NUMERIC_FEATURES:
-            kind = kind.when(F.isnull(rule.column), "not_number")
-        findings += [F.lit(REQUEST_NAMES[rule.column]), F.when(~F.col("_malformed"), kind.otherwise(violation(rule)))]
-    findings += [F.lit("body"), F.when(F.col("_malformed"), "malformed")]
-    listed = F.stack(F.lit(len(findings) // 2), *findings).alias("field", "violation")
-    return _parsed(_records(requests)).select("request_id", "record_no", listed).where(F.col("violation").isNotNull())
+            kinds.append((F.isnull(rule.column), "not_number"))
+        findings += [F.lit(REQUEST_NAMES[rule.column]), first_match([*kinds, (fails(rule), rule.fault())])]
+    return (
+        with_features(located, {name: _raw(name) for name in FEATURE_NAMES})
+        .select("request_id", "record_no", F.stack(F.lit(len(findings) // 2), *findings).alias("field", "violation"))
+        .where(F.isnotnull("violation"))
+    )
 
 
 def resolve_aliases(requests: DataFrame) -> DataFrame:
     """The features of each well-formed ``single`` request in any known spelling, without validating them."""
-    missing_count = sum(_absent(name).cast("int") for name in FEATURE_NAMES)
-    resolved = _parsed(_single_records(requests), any_spelling=True).where(~F.col("_malformed"))
+    missing_count = len(FEATURES) - F.size(F.array_remove("_places", 0))
+    resolved = _in_any_spelling(requests).where(~F.col("_malformed"))
     return resolved.select("request_id", *FEATURE_NAMES, missing_count.alias("missing_count"))
 
 
@@ -51,72 +59,71 @@ def first_serving_error(requests: DataFrame) -> DataFrame:
 
     These rules take any known spelling and null numbers, but no quoted numbers.
     """
-    checks = [(F.col("_malformed"), F.lit("malformed"), None)]
-    checks += [(_absent(name), F.lit("missing"), name) for name in FEATURE_NAMES]
+    checks = [(F.col("_malformed"), "malformed", None), *((_absent(name), "missing", name) for name in FEATURE_NAMES)]
     for rule in SERVING_RULES:
-        if rule.column in NUMERIC_FEATURES:
-            raw = _raw(rule.column)
-            not_number = raw.isNotNull() & (json_text.is_string(raw) | F.isnull(rule.column))
-            checks.append((not_number, F.lit("not_number"), rule.column))
-        checks.append((fails(rule), rule.fault(), rule.column))
-    return _parsed(_single_records(requests), any_spelling=True).select(
-        "request_id",
-        first_match((failed, error) for failed, error, _ in checks).alias("error"),
-        first_match((failed, F.lit(field)) for failed, _, field in checks).alias("field"),
-        *FEATURE_NAMES,
-    )
+        name = rule.column
+        if name in NUMERIC_FEATURES:
+            not_number = F.isnotnull(_raw(name)) & (json_text.is_string(_raw(name)) | F.isnull(name))
+            checks += [(not_number, "not_number", name), (fails(rule), "range", name)]
+        else:
+            checks.append((fails(rule), "category", name))
+    failed, errors, fields = map(list, zip(*checks))
+    judged = _in_any_spelling(requests).withColumn("_failed", F.array_position(F.array(*failed), True).cast("int") - 1)
+    error, field = F.get(F.lit(errors), "_failed"), F.get(F.lit(fields), "_failed")
+    return judged.select("request_id", error.alias("error"), field.alias("field"), *FEATURE_NAMES)
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
     """The stripped id of each ``customer_id`` request; null unless it is a JSON string that is not blank."""
-    by_id = requests.where(F.col("endpoint") == "customer_id")
-    bodies = json_text.JsonObjects(by_id, json_text.mark_strings("body"), marked=True)
-    customer_id = F.nullif(strip(json_text.string_content(bodies.value("customer_id"))), F.lit(""))
-    return bodies.rows.select(*REQUEST_KEYS, customer_id.alias("customer_id"))
+    bodies = _marked_bodies(requests, "customer_id")
+    given = json_text.string_content(bodies.value_at(bodies.place("customer_id")))
+    return bodies.rows.select(*REQUEST_KEYS, F.nullif(strip(given), F.lit("")).alias("customer_id"))
 
 
-def _single_records(requests: DataFrame) -> DataFrame:
-    singles = requests.where(F.col("endpoint") == "single")
-    return singles.select(*REQUEST_KEYS, json_text.mark_strings("body").alias("record"))
+def with_features(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Add the ten features, given as text by gold name. A numeric one is null unless it is a JSON number."""
+    numbers = F.transform(F.array(*(texts[name] for name in NUMERIC_FEATURES)), json_text.to_double)
+    parsed = rows.withColumns({"_numbers": numbers, **{name: texts[name] for name in TEXT_FEATURES}})
+    return parsed.withColumns({name: F.get("_numbers", place) for place, name in enumerate(NUMERIC_FEATURES)})
 
 
 def _records(requests: DataFrame) -> DataFrame:
     """One row per record. A batch that is not a well-formed, non-empty array is one unreadable record."""
-    is_batch, body = F.col("endpoint") == "batch", json_text.mark_strings("body")
-    rows = json_text.with_elements(requests.where(F.col("endpoint").isin("single", "batch")), F.when(is_batch, body), "_batch")
+    is_batch, wanted = F.col("endpoint") == "batch", requests.where(F.col("endpoint").isin("single", "batch"))
     records = (
-        F.when(~is_batch, F.array(body))
+        F.when(~is_batch, F.array("body"))
         .when(F.size("_batch") > 0, F.col("_batch"))
         .otherwise(F.array(F.lit(None).cast("string")))
     )
+    rows = json_text.with_objects(wanted, F.when(is_batch, F.col("body")), "_batch")
     return rows.select(*REQUEST_KEYS, F.posexplode(records).alias("record_no", "record"))
 
 
-def _parsed(records: DataFrame, any_spelling: bool = False) -> DataFrame:
-    """Add each feature under its gold name, null unless it is a string or number as it should be."""
-    objects = json_text.JsonObjects(records, F.col("record"), marked=True)
+def _marked_bodies(requests: DataFrame, endpoint: str) -> json_text.JsonObjects:
+    wanted = requests.where(F.col("endpoint") == endpoint)
+    return json_text.JsonObjects(wanted, json_text.mark_strings("body"), marked=True)
 
-    def place(feature: Feature) -> Column:
-        exact = objects.place(feature.request_name)
-        if not any_spelling:
-            return exact
-        other_case = objects.place(feature.request_name, ignore_case=True)
-        return F.coalesce(F.nullifzero(exact), F.nullifzero(other_case), objects.place(feature.name))
 
-    def value(feature: Feature) -> Column:
+def _in_any_spelling(requests: DataFrame) -> DataFrame:
+    """The ``single`` requests with each feature from its request name, that name in any case, or its gold name."""
+    bodies, places, texts = _marked_bodies(requests, "single"), [], {}
+    for feature in FEATURES:
+        exact, any_case = bodies.place(feature.request_name), bodies.place(feature.request_name, ignore_case=True)
+        places.append(F.coalesce(F.nullifzero(exact), F.nullifzero(any_case), bodies.place(feature.name)))
         content = json_text.string_content(_raw(feature.name))
-        return content if feature.is_text else json_text.to_double(F.coalesce(content, _raw(feature.name)))
+        texts[feature.name] = content if feature.is_text else F.coalesce(content, _raw(feature.name))
+    return with_features(_located(bodies, places), texts)
 
-    return (
-        objects.rows.withColumns({"_malformed": objects.malformed, **{f"_{f.name}_place": place(f) for f in FEATURES}})
-        .withColumns({f"_{name}_raw": objects.value_at(F.col(f"_{name}_place")) for name in FEATURE_NAMES})
-        .withColumns({feature.name: value(feature) for feature in FEATURES})
-    )
+
+def _located(objects: json_text.JsonObjects, places: Sequence[Column]) -> DataFrame:
+    """Prepare for :func:`_absent` and :func:`_raw`, given the place of each feature among the members."""
+    placed = objects.rows.withColumns({"_malformed": objects.malformed, "_places": F.array(*places)})
+    return placed.withColumn("_raw", F.transform("_places", objects.value_at))
 
 
 def _absent(name: str) -> Column:
-    return F.col(f"_{name}_place") == 0
+    return F.get("_places", FEATURE_NAMES.index(name)) == 0
 
 
 def _raw(name: str) -> Column:
-    return F.col(f"_{name}_raw")
+    return F.get("_raw", FEATURE_NAMES.index(name))

@@ -63,13 +63,13 @@ def _choose(rows: DataFrame, key: str, stratum: Column, how_many: Callable[[int]
     """Add ``_chosen``, true for the rows with the lowest draws up to each stratum's quota."""
     lot = draw([key], seed)
     drawn = rows.withColumns({"_stratum": stratum, "_range": F.shiftright(lot, 64 - _RANGE_BITS)})
-    ranges = materialize(drawn.groupBy("_stratum", "_range").count())
-    quotas = _quotas(ranges.groupBy("_stratum").agg(F.sum("count").alias("size")), how_many)
-
-    reached = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_range"))
+    in_order = Window.partitionBy("_stratum").orderBy("_range")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"before": F.sum("count").over(in_order) - F.col("count"), "size": F.sum("count").over(whole)}
+    ranges = materialize(drawn.groupBy("_stratum", "_range").count().withColumns(totals))
+    strata = ranges.where(F.col("before") == 0).select("_stratum", "size")
     cuts = (
-        join_null_safe(ranges.withColumn("before", reached - F.col("count")), quotas, ["_stratum"])
-        .withColumn("_places", F.col("quota") - F.col("before"))
+        ranges.withColumn("_places", _quota(strata, how_many) - F.col("before"))
         .where(F.col("_places").between(1, F.col("count")))
         .select("_stratum", F.col("_range").alias("_cut"), "_places")
     )
@@ -81,8 +81,8 @@ def _choose(rows: DataFrame, key: str, stratum: Column, how_many: Callable[[int]
     return clear.unionByName(close).select(*rows.columns, "_chosen")
 
 
-def _quotas(strata: DataFrame, how_many: Callable[[int], int]) -> DataFrame:
-    """Share out the places among strata of known ``size`` by largest remainder."""
+def _quota(strata: DataFrame, how_many: Callable[[int], int]) -> Column:
+    """How many places a stratum of a given ``size`` gets when they are shared out by largest remainder."""
     # n rows form at most sqrt(2n) different stratum sizes, however many strata there are.
     strata_of_size = dict(strata.groupBy("size").count().collect())
     total = sum(size * count for size, count in strata_of_size.items())
@@ -102,7 +102,8 @@ def _quotas(strata: DataFrame, how_many: Callable[[int], int]) -> DataFrame:
     share = F.col("size").cast("decimal(19,0)") * places
     wins = share % total > last_remainder
     if spare:
-        tied = strata.withColumn("tied", (share % total == last_remainder).cast("long"))
-        strata = running_totals(tied, ["tied"], ["_stratum"], ["tied"])
-        wins |= F.col("tied_running").between(1, spare)
-    return strata.select("_stratum", (quotient(share, total) + wins.cast("long")).alias("quota"))
+        is_tied = share % total == last_remainder
+        tied = running_totals(strata.where(is_tied).withColumn("one", F.lit(1)), [], ["_stratum"], ["one"])
+        last_winner = materialize(tied.where(F.col("one_running") == spare).select(F.struct("_stratum").alias("last")))
+        wins |= is_tied & (F.struct("_stratum") <= last_winner.scalar())
+    return quotient(share, total) + wins.cast("long")

@@ -1,5 +1,6 @@
 """The job scheduler's StatsD packets: parsing, mapping names to labels, and reports on them."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.config import PRESETS, read_settings
-from churnlake.functions.logic import all_of, first_match, once
+from churnlake.functions.logic import first_match, once
 from churnlake.functions.text import UNSIGNED_DECIMAL, matches
 from churnlake.functions.times import HOUR, floor_time, instant
 from churnlake.operators.joins import attach
@@ -33,16 +34,15 @@ class MappingRule:
     metric: str
     labels: Mapping[str, str] = field(default_factory=dict)
 
-    def fits(self, segments: Column) -> Column:
-        """Whether a name, split at its dots, fits the rule."""
-        parts = self.match.split(".")
-        checks = (segments[at] != "" if part.startswith("<") else segments[at] == part for at, part in enumerate(parts))
-        return all_of([F.size(segments) == len(parts), *checks])
+    @property
+    def captures(self) -> dict[str, int]:
+        """The labels that are taken from the name, and the place of each one's segment."""
+        return {part[1:-1]: place for place, part in enumerate(self.match.split(".")) if part.startswith("<")}
 
-    def label_values(self, segments: Column) -> dict[str, Column]:
-        """The labels of a name that fits."""
-        taken = {part[1:-1]: segments[at] for at, part in enumerate(self.match.split(".")) if part.startswith("<")}
-        return taken | {name: F.lit(value) for name, value in self.labels.items()}
+    def fits(self, name: Column) -> Column:
+        """Whether a name fits the rule. Its fixed beginning spares most names the regular expression."""
+        pattern = r"\.".join("[^.]+" if part.startswith("<") else re.escape(part) for part in self.match.split("."))
+        return name.startswith(self.match.partition("<")[0]) & matches(name, pattern)
 
 
 def load_mapping(path: Path | str = PRESETS / "statsd_mapping.toml") -> list[MappingRule]:
@@ -57,25 +57,28 @@ def map_packets(packets: DataFrame, rules: Sequence[MappingRule]) -> DataFrame:
     ``number`` as written and its ``amount``, with timers in seconds. A name that fits no rule
     becomes a metric by replacing its dots.
     """
-    reading = F.substring_index("line", ":", -1)
-    parsed = packets.where(matches("line", _PACKET)).select(
-        "packet_id",
-        "ts",
-        F.substring_index(reading, "|", 1).alias("number"),
-        F.substring_index(reading, "|", -1).alias("kind"),
-        once(F.split(F.substring_index("line", ":", 1), r"\.")).alias("segments"),
+    name, reading = F.col("name"), F.substring_index("line", ":", -1)
+    parsed = (
+        packets.where(matches("line", _PACKET))
+        .withColumn("name", F.substring_index("line", ":", 1))
+        .withColumn("rule", once(first_match((rule.fits(name), number) for number, rule in enumerate(rules))))
+        .withColumns({"number": F.substring_index(reading, "|", 1), "kind": F.substring_index(reading, "|", -1)})
     )
-    segments = F.col("segments")
-    chosen = [F.col("rule") == number for number in range(len(rules))]
-    label_cases: dict[str, list[tuple[Column, Column]]] = {}
-    for is_chosen, rule in zip(chosen, rules):
-        for name, value in rule.label_values(segments).items():
-            label_cases.setdefault(name, []).append((is_chosen, value))
-    metric = first_match(zip(chosen, (rule.metric for rule in rules))).otherwise(F.array_join(segments, "_"))
+
+    def of_rule(values: list, kind: str = "string") -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), "rule")
+
+    def value_of(label: str) -> Column:
+        place = of_rule([rule.captures.get(label) for rule in rules], "int")
+        segment = F.substring_index(F.call_function("substring_index", name, F.lit("."), place + 1), ".", -1)
+        return F.coalesce(segment, of_rule([rule.labels.get(label) for rule in rules])).alias(label)
+
+    labels = dict.fromkeys(label for rule in rules for label in (*rule.captures, *rule.labels))
+    metric = F.coalesce(of_rule([rule.metric for rule in rules]), F.replace(name, F.lit("."), F.lit("_")))
     amount = F.col("number").try_cast("double") / F.when(F.col("kind") == "ms", 1000).otherwise(1)
-    matched = parsed.withColumn("rule", first_match((rule.fits(segments), number) for number, rule in enumerate(rules)))
-    labels = (first_match(cases).alias(name) for name, cases in label_cases.items())
-    return matched.select("packet_id", "ts", metric.alias("metric"), *labels, "kind", "number", amount.alias("amount"))
+    return parsed.select(
+        "packet_id", "ts", metric.alias("metric"), *map(value_of, labels), "kind", "number", amount.alias("amount")
+    )
 
 
 def failure_ranking(metrics: DataFrame, after: datetime, until: datetime) -> DataFrame:
@@ -93,6 +96,16 @@ def failure_ranking(metrics: DataFrame, after: datetime, until: datetime) -> Dat
     return attach(tasks, places, ["failures"])
 
 
+def finish_rates(metrics: DataFrame, window: int) -> DataFrame:
+    """Tasks per second that succeeded and that failed, for each job and epoch-aligned window."""
+    finished = metrics.where((F.col("metric") == TASK_FINISH) & (F.col("kind") == "c"))
+    rates = (
+        (F.sum(F.when(F.col("status") == status, F.col("amount")).otherwise(0.0)) / window).alias(f"{status}_rate")
+        for status in ("success", "failed")
+    )
+    return finished.groupBy(floor_time("ts", window).alias("window_start"), "dag_id").agg(*rates)
+
+
 def run_statistics(metrics: DataFrame) -> DataFrame:
     """Per hour and job: runs by outcome, and the exact p95 of successful run time and of schedule delay."""
     timers = metrics.where((F.col("kind") == "ms") & F.col("metric").isin(RUN_DURATION, SCHEDULE_DELAY))

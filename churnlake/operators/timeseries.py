@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.numeric import is_finite
+from churnlake.functions.numeric import is_finite, percent
 from churnlake.functions.text import UNSIGNED_DECIMAL, matches
 from churnlake.functions.times import floor_time, instant, seconds_between, tick, tick_time
 from churnlake.operators.dedup import latest_per_key
@@ -77,6 +77,33 @@ def sliding_increase(samples: DataFrame, labels: Sequence[str], window: int, sli
     )
 
 
+def growth_share(samples: DataFrame, name: str, pattern: str, labels: Sequence[str], window: int) -> DataFrame:
+    """Counter ``increase`` per labels and window, and the ``share_pct`` of series whose label ``name`` matches."""
+    matching = F.sum(F.when(matches(name, pattern), F.col("growth")).otherwise(0.0))
+    return (
+        counter_steps(samples, [*labels, name])
+        .where(F.col("growth").isNotNull())
+        .groupBy(floor_time("ts", window).alias("window_start"), *labels)
+        .agg(F.sum("growth").alias("increase"), percent(matching, F.sum("growth")).alias("share_pct"))
+    )
+
+
+def availability(probes: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """From a gauge that is 1 for each successful scrape: the share of those, the last state and the last failure."""
+    is_up = F.col("reading") == 1
+    return (
+        readings(probes, labels)
+        .distinct()
+        .groupBy(*labels)
+        .agg(
+            F.count("*").alias("scrapes"),
+            percent(F.count_if(is_up), F.count("*")).alias("up_pct"),
+            F.max(F.when(is_up, F.col("ts"))).eqNullSafe(F.max("ts")).alias("is_up"),
+            F.max(F.when(~is_up, F.col("ts"))).alias("last_down"),
+        )
+    )
+
+
 def histogram_quantiles(
     buckets: DataFrame, labels: Sequence[str], window: int, levels: Mapping[str, float]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from churnlake.functions import json_text
 from churnlake.functions.csv_text import split_cells, split_lines
 from churnlake.functions.logic import once
 from churnlake.functions.text import matches, strip
-from churnlake.operators.requests import REQUEST_KEYS
+from churnlake.operators.requests import REQUEST_KEYS, with_features
 from churnlake.operators.validation import REQUEST_RULES, first_failing
 from churnlake.schemas import FEATURE_NAMES, FEATURES, REQUEST_NAMES
 
@@ -19,20 +19,16 @@ def checked_lines(requests: DataFrame) -> DataFrame:
     An upload without data lines keeps one row with a null ``line_no``, so that it is not lost.
     """
     places = F.array(*(F.array_position("header", feature.request_name).cast("int") - 1 for feature in FEATURES))
-    features = {}
-    for number, feature in enumerate(FEATURES):
-        cell = F.get("cells", F.col("places")[number])
-        features[feature.name] = cell if feature.is_text else json_text.to_double(cell)
     lacking = F.size("missing_columns") > 0
     error = F.when(lacking, "missing_columns").otherwise(first_failing(REQUEST_RULES, REQUEST_NAMES))
-    return (
+    lines = (
         _uploads(requests)
         .withColumn("places", places)
         .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumns({"line_no": F.col("line_no") + 1, "cells": split_cells(F.col("line"))})
-        .withColumns(features)
-        .select(*REQUEST_KEYS, "line_no", "missing_columns", "cells", error.alias("error"), *FEATURE_NAMES)
     )
+    typed = with_features(lines, {name: F.get("cells", F.get("places", at)) for at, name in enumerate(FEATURE_NAMES)})
+    return typed.select(*REQUEST_KEYS, "line_no", "missing_columns", "cells", error.alias("error"), *FEATURE_NAMES)
 
 
 def check_headers(requests: DataFrame) -> DataFrame:

@@ -128,11 +128,6 @@ def fails(rule: Rule) -> Column:
     return ~F.coalesce(rule.holds(), F.lit(False))
 
 
-def violation(rule: Rule) -> Column:
-    """How a row breaks the rule, such as ``range`` or ``category``; null if it does not."""
-    return F.when(fails(rule), rule.fault())
-
-
 def passes(rules: Sequence[Rule]) -> Column:
     """Whether a row meets all the rules; never null."""
     return all_of(rule.holds() for rule in rules)

@@ -152,7 +152,7 @@ def build_feature_file(spark: SparkSession, source: str, target: str, run_time:
     computed = {"avg_monthly_spend": features.monthly_spend(), "churn_risk_score": features.risk_score()}
     added = {name: value for name, value in computed.items() if name not in processed.columns}
     timed = processed.withColumns({"event_timestamp": F.col("exported_at"), "created_timestamp": instant(run_time), **added})
-    return write_parquet(conform(with_gold_names(timed), FEATURE_FILE), target)
+    return write_parquet(conform(with_gold_names(timed), FEATURE_FILE), target, replace=True)
 
 
 def build_model_matrix(extracts: Sequence[DataFrame], target: str, test_size: float = 0.15, seed: int = 42) -> DataFrame:

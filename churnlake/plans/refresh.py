@@ -6,7 +6,7 @@ Every stage is a function of the stage before it, so after a failure the chain i
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
@@ -55,12 +55,12 @@ GROUP BY ingest_date
 
 
 def publish_snapshots(events: DataFrame, topic: Topic) -> dict[str, float | None]:
-    """Send bronze rows to the topic, to feed or replay it. Returns the number ``published`` and their ``churn_rate``."""
-    sent = Observation()
+    """Feed or replay the topic from bronze rows. Returns the number ``published`` and their ``churn_rate``."""
+    topic.publish(encode_snapshots(events))
     churn_rate = F.avg(F.when(F.col("churn").isin(0, 1), F.col("churn")))
-    topic.publish(encode_snapshots(events.observe(sent, F.count("*").alias("published"), churn_rate.alias("churn_rate"))))
-    log.info("Published %(published)s snapshots with a churn rate of %(churn_rate)s", sent.get)
-    return sent.get
+    summary = events.agg(F.count("*").alias("published"), churn_rate.alias("churn_rate")).first().asDict()
+    log.info("Published %(published)s snapshots with a churn rate of %(churn_rate)s", summary)
+    return summary
 
 
 def rebuild_silver(lake: Lakehouse) -> None:
@@ -90,8 +90,8 @@ def rebuild_gold(lake: Lakehouse, run_time: datetime) -> None:
 
 
 def export_gold(lake: Lakehouse, location: str) -> DataFrame:
-    """Write gold as a Parquet folder and return it. Fails if there is no gold table."""
-    return write_parquet(lake.read(CHURN_FEATURES), location)
+    """Replace the Parquet export of gold and return it. Fails if there is no gold table."""
+    return write_parquet(lake.read(CHURN_FEATURES), location, replace=True)
 
 
 def refresh_gold(lake: Lakehouse, run_time: datetime, export: str) -> DataFrame:

@@ -29,7 +29,7 @@ class ScoringService:
 
     Each method writes one answer per record to ``output`` and returns that table. A rejected record
     stays there with its ``error`` and no score, and never fails the others. Scored records are also
-    appended to the log; a call that is repeated with the same ``load_id`` logs nothing twice.
+    appended to the log; a call that is repeated with the same ``load_id`` replaces what it wrote before.
     """
 
     model: ChurnModel
@@ -38,7 +38,7 @@ class ScoringService:
 
     def score_records(self, requests: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
         """Score the records of ``single`` and ``batch`` requests that meet the request contract."""
-        answers = write_parquet(self._score(checked_records(requests)), output)
+        answers = write_parquet(self._score(checked_records(requests)), output, replace=bool(load_id))
         self._log(answers, load_id)
         return answers
 
@@ -49,12 +49,12 @@ class ScoringService:
         found = F.col("lookup_status") == "found"
         error = F.when(found, first_failing(SCORING_RULES)).otherwise(F.col("lookup_status"))
         looked_up = clean_categories(features.lookup(requested_ids(requests))).withColumn("error", error)
-        answers = write_parquet(self._score(looked_up), output)
+        answers = write_parquet(self._score(looked_up), output, replace=bool(load_id))
         log.info("Feature lookups: %s", dict(answers.groupBy("lookup_status").count().collect()))
         self._log(answers, load_id, "customer_id")
         return answers
 
-    def score_uploads(self, requests: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
+    def score_uploads(self, requests: DataFrame, output: str) -> DataFrame:
         """Score the lines of ``csv_upload`` requests into ``output/lines``, with a summary in ``output/uploads``.
 
         The summary counts each upload's scored lines by outcome and lists all the columns it lacks.
@@ -66,7 +66,7 @@ class ScoringService:
             requests.sparkSession,
             [
                 lambda: write_parquet(summary.withColumnRenamed("customers", "total"), f"{output}/uploads"),
-                lambda: self._log(answers, load_id),
+                lambda: self._log(answers, None),
             ],
         )
         return answers.where(F.col("line_no").isNotNull())

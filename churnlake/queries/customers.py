@@ -11,7 +11,7 @@ from churnlake.operators.quantiles import QUARTILES, approximate_quantiles
 from churnlake.operators.shaping import melt_numbers
 from churnlake.operators.shapley import clipped_sum_attribution
 from churnlake.operators.validation import REQUEST_RULES, SERVING_RULES, SILVER_RULES, passes
-from churnlake.queries.lakehouse import gold_customers
+from churnlake.queries.gold import gold_customers
 from churnlake.schemas import BRONZE, BRONZE_FEATURES, BRONZE_NUMERIC_FEATURES
 from churnlake.sources.files import load_table, write_parquet
 from churnlake.sources.storage import materialize, scratch_folder
@@ -39,9 +39,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row of the customers that occur more than once, written in id order for inspection."""
     repeated = dedup.repeated_rows(_events(spark, data_dir), ["customer_id"])
-    # The further sort keys let the range partitioner spread one customer, or one row's copies, over tasks.
-    in_order = repeated.withColumn("_spread", F.spark_partition_id()).orderBy("customer_id", "seq", "_spread")
-    return write_parquet(in_order.drop("_spread"), scratch_folder(spark, "repeated-rows"))
+    return write_parquet(repeated, scratch_folder(spark, "repeated-rows"))
 
 
 def rule_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

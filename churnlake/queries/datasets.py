@@ -11,7 +11,7 @@ from churnlake.operators.encoding import LabelEncoder, one_hot_encode
 from churnlake.plans import extracts
 from churnlake.plans.scoring import clean_categories
 from churnlake.queries import AS_OF
-from churnlake.queries.lakehouse import gold_customers, gold_export
+from churnlake.queries.gold import gold_customers, gold_export
 from churnlake.schemas import TEXT_FEATURES
 from churnlake.sources.files import load_table, write_parquet
 from churnlake.sources.storage import materialize, scratch_folder

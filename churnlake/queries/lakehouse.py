@@ -14,6 +14,7 @@ from churnlake.operators.requests import requested_ids
 from churnlake.operators.shaping import union_by_name
 from churnlake.plans import refresh
 from churnlake.queries import AS_OF
+from churnlake.queries.gold import gold_customers, loaded_store
 from churnlake.schemas import FEATURE_NAMES, SNAPSHOT
 from churnlake.sources.files import load_table, table_location, write_parquet
 from churnlake.sources.lakehouse import CUSTOMER_EVENTS, CUSTOMERS, REJECTED_MESSAGES, Lakehouse
@@ -25,25 +26,6 @@ from churnlake.streaming.ingest import ingest_topic
 MONTHLY_RUNS = (datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC), AS_OF)
 
 
-def gold_customers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The gold rows as one lazy plan over bronze, without writing the layers."""
-    return to_gold(to_silver(load_table(spark, data_dir, "customer_events")), as_of)
-
-
-def gold_export(spark: SparkSession, data_dir: str) -> str:
-    """Export the gold rows to a scratch Parquet folder and return its location."""
-    location = f"{scratch_folder(spark, 'export')}/gold.parquet"
-    write_parquet(gold_customers(spark, data_dir), location)
-    return location
-
-
-def loaded_store(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> OnlineStore:
-    """A scratch online store that holds the gold rows."""
-    store = OnlineStore(spark, scratch_folder(spark, "online-store"))
-    store.upsert(gold_customers(spark, data_dir, as_of), as_of)
-    return store
-
-
 def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into bronze; one row per message, as it was stored or quarantined."""
     lake = Lakehouse.in_scratch(spark)

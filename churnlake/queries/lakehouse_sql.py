@@ -1,6 +1,6 @@
 """What the lakehouse queries return, in DuckDB SQL."""
 
-from churnlake.schemas import LONG, SNAPSHOT
+from churnlake.schemas import LONG, SNAPSHOT, TEXT_FEATURES
 
 LAYERS = """
 latest AS (
@@ -38,16 +38,18 @@ _INTEGER_FIELDS = ", ".join(
     f"try_cast(trunc(try_cast(doc ->> '{name}' AS DECIMAL(38, 18))) AS BIGINT) END AS {name}"
     for name in _INTEGERS
 )
+_TEXT_FIELDS = ", ".join(
+    f"""CASE WHEN json_type(doc, '{name}') = 'DOUBLE' THEN regexp_extract(msg_value, '"{name}": *([-+.eE0-9]+)', 1)
+        ELSE doc ->> '{name}' END AS {name}"""
+    for name in TEXT_FEATURES
+)
 _FIRST_BAD_FIELD = " ".join(
     f"WHEN {name} IS NULL AND ({name in _INTEGERS} OR (doc ->> '{name}') IS NOT NULL) THEN '{name}'"
     for name in SNAPSHOT.names
 )
 _DECODED = rf"""
 typed AS (
-    SELECT msg_offset, try_cast(msg_value AS JSON) AS doc, {_INTEGER_FIELDS},
-        doc ->> 'gender' AS gender,
-        doc ->> 'subscription_type' AS subscription_type,
-        doc ->> 'contract_length' AS contract_length,
+    SELECT msg_offset, try_cast(msg_value AS JSON) AS doc, {_INTEGER_FIELDS}, {_TEXT_FIELDS},
         CASE WHEN regexp_full_match(doc ->> 'total_spend', {JSON_NUMBER})
             THEN try_cast(doc ->> 'total_spend' AS FLOAT) END AS total_spend,
         CASE WHEN regexp_full_match(doc ->> 'ingest_date', '\d\d\d\d-\d\d-\d\d')

@@ -10,11 +10,10 @@ from churnlake.operators import requests, uploads
 from churnlake.plans import scoring
 from churnlake.plans.monitoring import daily_log_volume
 from churnlake.plans.training import fit_and_save
-from churnlake.queries.lakehouse import gold_customers, loaded_store
-from churnlake.schemas import FEATURE_NAMES
+from churnlake.queries.gold import gold_customers, loaded_store, stored_features
 from churnlake.sources.files import load_table, stream_table, table_location
 from churnlake.sources.prediction_log import PredictionLog
-from churnlake.sources.storage import materialize, scratch_folder
+from churnlake.sources.storage import scratch_folder
 from churnlake.streaming.scoring import read_answers, score_id_stream, score_record_stream
 
 _ANSWER = ("error", "p_churn", "prediction")
@@ -64,7 +63,7 @@ def score_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all current customers with a saved model."""
-    customers = materialize(gold_customers(spark, data_dir).select("customer_id", *FEATURE_NAMES, "churned"))
+    customers = stored_features(spark, data_dir)
     return scoring.score_customers(_saved_model(customers), customers, scratch_folder(spark, "scores"))
 
 

@@ -43,6 +43,24 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.select(*keys, "n", *api_calls.PERCENTILES, F.col("max_value").alias("max_s"))
 
 
+def batch_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and p95 number of records per batch call over sliding ten-minute windows."""
+    calls, levels = _calls(spark, data_dir, "ts", "batch_size"), {"p50": 0.5, "p95": 0.95}
+    return api_calls.sliding_quantiles(calls, "batch_size", api_calls.BATCH_SIZE_BOUNDS, 10 * MINUTE, REFRESH, levels)
+
+
+def server_error_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and the percentage of server errors per instance and window, from the scraped counters."""
+    requests = _samples(spark, data_dir).where(F.col("metric") == "http_requests_total")
+    shares = timeseries.growth_share(requests, "status_code", "5..", ["instance"], WINDOW)
+    return shares.withColumnsRenamed({"increase": "requests", "share_pct": "error_pct"})
+
+
+def target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each monitored target answered its scrapes, whether it is up, and when it last was not."""
+    return timeseries.availability(_samples(spark, data_dir).where(F.col("metric") == "up"), ["job", "instance"])
+
+
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reset-aware increase and rate of every counter, by job, over sliding windows."""
     counters = _samples(spark, data_dir).where(F.col("metric").endswith("_total"))
@@ -88,6 +106,11 @@ def failed_task_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return statsd.failure_ranking(_scheduler_metrics(spark, data_dir), as_of - timedelta(hours=24), as_of)
 
 
+def task_finish_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates at which each scheduled job's tasks succeed and fail, per window."""
+    return statsd.finish_rates(_scheduler_metrics(spark, data_dir), WINDOW)
+
+
 def scheduled_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly run counts, p95 run time and p95 schedule delay of every scheduled job."""
     return statsd.run_statistics(_scheduler_metrics(spark, data_dir))

@@ -66,6 +66,31 @@ SELECT histogram, method, path, le, count(*) FILTER (x <= ltrim(le, '+')::DOUBLE
 FROM observed WHERE isfinite(x) GROUP BY ALL
 """
 
+BATCH_SIZE_QUANTILES = f"""
+WITH {CALLS}, windowed AS (
+    SELECT batch_size, to_timestamp((floor(epoch(ts) / 30) - unnest(range(20))) * 30) AS window_start
+    FROM calls WHERE batch_size IS NOT NULL
+), buckets AS (
+    SELECT window_start, bound, count(*) FILTER (batch_size <= bound) AS n
+    FROM (SELECT *, unnest([1, 5, 10, 25, 50, 100, 250, 500, 1000, 'inf'::DOUBLE]) AS bound FROM windowed) GROUP BY ALL
+)
+SELECT window_start, total AS n, p50, p95 FROM ({bucket_percentiles("buckets")})
+"""
+
+SERVER_ERROR_SHARE = f"""
+WITH {_steps("metric = 'http_requests_total'")}
+SELECT window_start, instance, sum(growth) AS requests,
+    100 * coalesce(sum(growth) FILTER (labels['status_code'] LIKE '5__'), 0) / nullif(requests, 0) AS error_pct
+FROM steps WHERE growth IS NOT NULL GROUP BY window_start, instance
+"""
+
+TARGET_AVAILABILITY = f"""
+WITH {_steps("metric = 'up'")}
+SELECT coalesce(labels['job'], '') AS job, instance, count(*) AS scrapes, 100 * avg((reading = 1)::INTEGER) AS up_pct,
+    last(reading = 1 ORDER BY ts, reading = 1) AS is_up, max(ts) FILTER (reading <> 1) AS last_down
+FROM steps GROUP BY ALL
+"""
+
 COUNTER_RATES = f"""
 WITH {_steps("ends_with(metric, '_total')")}
 SELECT to_timestamp((floor(epoch(ts) / 30) - back) * 30) AS window_start, metric, coalesce(labels['job'], '') AS job,
@@ -156,6 +181,13 @@ SELECT packet_id, ts, coalesce('airflow_' || target, replace(name, '.', '_')) AS
 FROM packets
 """
 
+TASK_FINISH_RATES = f"""
+SELECT {_WINDOW} AS window_start, dag_id, coalesce(sum(amount) FILTER (status = 'success'), 0) / 300 AS success_rate,
+    coalesce(sum(amount) FILTER (status = 'failed'), 0) / 300 AS failed_rate
+FROM ({MAP_STATSD_METRICS}) JOIN (SELECT packet_id FROM statsd_lines WHERE line LIKE '%|c') USING (packet_id)
+WHERE metric = 'airflow_task_finish_total' GROUP BY ALL
+"""
+
 _SEGMENT = r"([^.:\t-\r\x{85}\p{Z}]+)"
 
 FAILED_TASK_RANKING = rf"""

@@ -42,9 +42,14 @@ def stream_parquet(
     return reader.parquet(location)
 
 
-def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder and return the table that it now holds."""
-    rows.write.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
+def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Write a Parquet folder and return the table that it now holds.
+
+    The folder must be new or empty, unless the job's purpose is to ``replace`` its earlier output.
+    """
+    if not replace:
+        _require_unused(rows.sparkSession, location)
+    rows.write.parquet(location, mode="overwrite" if replace else "append", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
@@ -55,16 +60,17 @@ def read_csv(spark: SparkSession, location: str, types: StructType | None = None
     text. Without ``types``, an extra pass infers them. A file that may have line breaks inside its
     cells must be read by a single task; pass ``multiline=False`` to let Spark split large files.
     """
-    _require(spark, location)
+    _require_data(spark, location)
     options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": multiline, "enforceSchema": False}
     rows = spark.read.options(**options, inferSchema=types is None).csv(location)
     return rows if types is None else cast_known(rows, types)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    """Replace a folder of CSV files with headers, in a form that :func:`read_csv` reads back exactly."""
+    """Fill a new folder with CSV files with headers, in a form that :func:`read_csv` reads back exactly."""
+    _require_unused(rows.sparkSession, location)
     times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    rows.write.options(**_RFC_4180, **times).csv(location, mode="overwrite")
+    rows.write.options(**_RFC_4180, **times).csv(location, mode="append")
 
 
 def read_by_suffix(spark: SparkSession, location: str, csv_types: StructType | None = None) -> DataFrame:
@@ -73,11 +79,16 @@ def read_by_suffix(spark: SparkSession, location: str, csv_types: StructType | N
     if suffix == "csv":
         return read_csv(spark, location, csv_types)
     if suffix in ("parquet", "pq"):
-        _require(spark, location)
+        _require_data(spark, location)
         return spark.read.parquet(location)
     raise ValueError(f"Cannot read {location}: expected a name ending in .csv, .parquet or .pq")
 
 
-def _require(spark: SparkSession, location: str) -> None:
+def _require_data(spark: SparkSession, location: str) -> None:
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"No data at {location}")
+
+
+def _require_unused(spark: SparkSession, location: str) -> None:
+    if storage.list_names(spark, location):
+        raise FileExistsError(f"{location} already holds data; give the job a new folder")

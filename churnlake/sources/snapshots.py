@@ -57,7 +57,7 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the table's rows, or those of the periods that ``rows`` covers."""
-        version, name = self._latest_version(), self._own_folders.new_name()
+        version, name = self._latest_version(), self._own_folders.new_name("write")
         folder = f"{self.location}/data/{name}"
         rows = rows.select(*self.schema.names)
         if self._period is None:

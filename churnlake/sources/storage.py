@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar["OwnFolders | None"] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -34,13 +37,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    owner = _short_lived.get()
+    folder = f"{shared_folder(spark)}/{owner.new_name(purpose) if owner else _unique(purpose)}"
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
-    system.deleteOnExit(path)
+    if not owner:
+        system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so that a stream piles none up."""
+    owner = OwnFolders(spark, shared_folder(spark))
+    token = _short_lived.set(owner)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        owner.remove_all_but(set())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a DataFrame once, keep it as a scratch table and return that table.
 
@@ -53,6 +70,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table comes from its files and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame while a block writes it to several places. Lost blocks are recomputed."""
@@ -106,7 +128,7 @@ def read_json(spark: SparkSession, location: str) -> Any:
 def publish_json(spark: SparkSession, location: str, content: Any) -> None:
     """Create a small JSON file that readers see whole or not at all. It must not exist yet."""
     system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/{_unique('_draft')}")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content, indent=1).encode())
@@ -124,9 +146,9 @@ class OwnFolders:
         self._parent = parent
         self._names: set[str] = set()
 
-    def new_name(self) -> str:
+    def new_name(self, purpose: str) -> str:
         """The name of a folder that nobody has used."""
-        name = uuid.uuid4().hex
+        name = _unique(purpose)
         self._names.add(name)
         return name
 
@@ -138,6 +160,10 @@ class OwnFolders:
         self._names &= needed
 
 
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from churnlake.sources.storage import short_lived_scratch
+
 
 def triggered(stream: DataFrame, progress: str, every: str | None = None) -> DataStreamWriter:
     """A writer that keeps its position in ``progress``.
@@ -27,6 +29,7 @@ def for_each_batch(
 
     def handle_batch(rows: DataFrame, batch_number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_number}")
+        with short_lived_scratch(rows.sparkSession):
+            handle(rows, f"{stream_id}-{batch_number}")
 
     return triggered(stream, progress, every).outputMode("update").foreachBatch(handle_batch).start()

@@ -6,7 +6,7 @@ from churnlake.ml.config import TrainingConfig
 from churnlake.ml.fitting import fit_model
 from churnlake.ml.inputs import TrainingData
 from churnlake.operators.ordering import SLICE_ROWS_SETTING
-from churnlake.queries.lakehouse import gold_export
+from churnlake.queries.gold import gold_export
 from churnlake.session import build_session
 from tests.helpers import data_dir
 from tests.odd_tables import write_odd_tables

@@ -234,7 +234,8 @@ def _samples(chance):
         ("node_filesystem_avail_bytes", {"fstype": ["tmpfs", "devtmpfs"], "mountpoint": ["/srv/run", "/run/x", "/"]}),
         *[(bucket, {"le": [bound]}) for bound in ("0.1", "1", "1.0", "2.5", "+Inf", "inf")],
         *[("a_scheduler_heartbeat_total", {})] * 2,
-        ("up", {}),
+        *[("http_requests_total", {"status_code": [code]}) for code in ("200", "503", "5000")],
+        *[("up", {})] * 2,
     ]
     rows = [
         {

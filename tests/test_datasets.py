@@ -81,11 +81,13 @@ def test_the_model_matrix_codes_known_categories_and_holds_out_15_percent(spark)
     assert matrix.where("split = 'test'").count() == math.ceil(15 * matrix.count() / 100)
 
 
-def test_label_codes_survive_saving_and_decode_to_their_text(awkward_spark, tmp_path):
-    known = table(awkward_spark, "tier string", [("Standard",), ("Basic",), ("Premium",), (None,), ("Basic",)])
-    LabelEncoder.fit(known, ["tier"]).save(str(tmp_path))
-    encoder = LabelEncoder.load(awkward_spark, str(tmp_path))
-    coded = encoder.encode(table(awkward_spark, "tier string", [(None,), ("Standard",), ("Gold",)]), {"tier": "code"})
+@pytest.mark.parametrize("further_tiers", [0, 300], ids=["listed vocabulary", "vocabulary as a table"])
+def test_label_codes_survive_saving_and_decode_to_their_text(spark, tmp_path, further_tiers):
+    tiers = ["Standard", "Basic", "Premium", None, "Basic", *(f"Tier {n}" for n in range(further_tiers))]
+    LabelEncoder.fit(table(spark, "tier string", zip(tiers)), ["tier"]).save(str(tmp_path))
+    assert (tmp_path / "vocabulary").exists() == bool(further_tiers)
+    encoder = LabelEncoder.load(spark, str(tmp_path))
+    coded = encoder.encode(table(spark, "tier string", [(None,), ("Standard",), ("Gold",)]), {"tier": "code"})
     assert tuples(coded) == [(None, 1), ("Gold", None), ("Standard", 3)]
     assert tuples(encoder.decode(coded.drop("tier"), {"tier": "code"})) == [(None, None), (1, "None"), (3, "Standard")]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnlake.operators import dedup, timeseries
 from churnlake.operators.ordering import SLICE_ROWS_SETTING, GroupOrder
 from churnlake.queries import customers, profiling, telemetry
-from churnlake.queries.lakehouse import loaded_store
+from churnlake.queries.gold import loaded_store
 from churnlake.sources.storage import materialize
 from tests.helpers import data_dir, plan_of
 

@@ -18,7 +18,7 @@ from churnlake.ml.model import ChurnModel
 from churnlake.ml.trees import TreeEnsemble, boosting_nodes, voting_nodes
 from churnlake.operators import evaluation
 from churnlake.queries import training
-from churnlake.queries.lakehouse import gold_customers
+from churnlake.queries.gold import gold_customers
 from churnlake.schemas import FEATURE_NAMES, NUMERIC_FEATURES, TEXT_FEATURES
 from tests.helpers import data_dir, records, table, tuples
 
@@ -175,3 +175,9 @@ def test_support_calls_matter_most_to_the_trees(spark):
     for family in ("decision_tree", "random_forest"):
         rows = [row for row in ranked if row["family"] == family]
         assert (rows[0]["feature"], sum(row["importance"] for row in rows)) == ("support_calls", pytest.approx(1))
+
+
+def test_support_calls_move_the_regression_most(spark):
+    ranking = records(training.shapley_feature_ranking(spark, data_dir("sf0.01")))
+    assert (len(ranking), ranking[0]["feature"]) == (10, "support_calls")
+    assert all(row["lowest"] <= 0 <= row["highest"] for row in ranking)

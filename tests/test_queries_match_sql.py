@@ -5,7 +5,7 @@ import importlib.util
 
 import pytest
 
-from churnlake.cli import named_queries
+from churnlake.queries.catalog import named_queries
 from tests.helpers import assert_matches_sql, data_dir, plan_of
 
 QUERIES = named_queries()

@@ -12,7 +12,7 @@ from churnlake.operators import uploads
 from churnlake.plans.scoring import ScoringService, screen_requests
 from churnlake.queries import AS_OF, lakehouse_sql, scoring, scoring_sql
 from churnlake.queries.drift_sql import TIMED_LOG
-from churnlake.queries.lakehouse import gold_customers, loaded_store
+from churnlake.queries.gold import gold_customers, loaded_store
 from churnlake.schemas import CATEGORIES, NUMERIC_FEATURES, REQUEST_NAMES, SCORING_REQUESTS
 from churnlake.sources.files import load_table
 from churnlake.sources.prediction_log import PredictionLog

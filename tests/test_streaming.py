@@ -10,7 +10,7 @@ from churnlake.operators.container_logs import select_containers
 from churnlake.plans import refresh
 from churnlake.plans.scoring import ScoringService
 from churnlake.queries import AS_OF, lakehouse_sql, streams_sql
-from churnlake.queries.lakehouse import loaded_store
+from churnlake.queries.gold import loaded_store
 from churnlake.schemas import TABLES
 from churnlake.sources import lakehouse
 from churnlake.sources.files import load_table, stream_parquet, table_location

@@ -49,25 +49,31 @@ def numbered(spark, texts):
 @given(st.lists(documents, min_size=120, max_size=120))
 def test_objects_are_read_as_python_reads_them(spark, texts):
     texts = [*texts, '{"a": "x"} junk', '{"a": "x"}, {"end": "x"}]', "{'a': 'x'}", '[{"a": "x"}]', ' {"\\u0061": "x"} ', ""]
-    parsed = json_text.JsonObjects(numbered(spark, texts), json_text.mark_strings("text"), marked=True)
-    found = parsed.rows.select("n", parsed.malformed, parsed.place("a") > 0, json_text.string_content(parsed.value("a")))
-    for (_, malformed, present, content), text in zip(tuples(found), texts, strict=True):
+    named = json_text.with_members(numbered(spark, texts), "text", ["a"], "members")
+    parsed = json_text.JsonObjects(named, json_text.mark_strings("text"), marked=True)
+    place = parsed.place("a")
+    content = json_text.string_content(parsed.value_at(place))
+    found = parsed.rows.select("n", parsed.malformed, place > 0, content, "members")
+    for (_, malformed, present, content, members), text in zip(tuples(found), texts, strict=True):
         expected = strict_load(text)
-        assert malformed != isinstance(expected, dict), text
+        assert malformed == (members is None) != isinstance(expected, dict), text
         if not malformed:
-            assert present == ("a" in expected), text
+            assert (present, members["a"] is None) == ("a" in expected, expected.get("a") is None), text
             # Damage can leave half a surrogate pair, which UTF-8 cannot hold.
             value = expected.get("a")
             assert content == (value.encode(errors="replace").decode() if isinstance(value, str) else None), text
+            assert content in (None, members["a"]), text
 
 
 @in_batches
 @given(st.lists(st.lists(documents, max_size=2), min_size=80, max_size=80))
 def test_arrays_are_read_as_python_reads_them(spark, batches):
     texts = [*("[" + ",".join(batch) + "]" for batch in batches), "{}", "[1] 2", "[1],[2]", "[1,]"]
-    parsed = json_text.with_elements(numbered(spark, texts), F.col("text"), "elements")
-    sizes = [size for _, size in tuples(parsed.select("n", F.array_size("elements")))]
-    assert sizes == [len(found) if isinstance(found := strict_load(text), list) else None for text in texts]
+    texts.append('["{}", " {}", "\\u007b}", [{}], null, {}]')
+    parsed = json_text.with_objects(numbered(spark, texts), "text", "objects")
+    for (_, are_objects), text in zip(tuples(parsed.select("n", F.transform("objects", F.isnotnull))), texts, strict=True):
+        elements = strict_load(text)
+        assert are_objects == ([isinstance(one, dict) for one in elements] if isinstance(elements, list) else None), text
 
 
 def test_integers_are_truncated_exactly_and_must_fit(spark):

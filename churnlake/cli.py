@@ -257,7 +257,9 @@ def track_rates(spark: SparkSession, source: str, target: str, progress: str, ev
 
 
 @job
-def track_latency(spark: SparkSession, source: str, target: str, progress: str, every: str = "", late: str = "") -> None:
+def track_latency(
+    spark: SparkSession, source: str, target: str, progress: str, every: str = "", late: str = ""
+) -> None:
     """Keep sliding latency percentiles up to date from arriving call logs."""
     calls, table = _arriving(spark, source, "api_calls"), api_metrics.latency_table(spark, target)
     api_metrics.track_latency(calls, table, progress, every, late).awaitTermination()

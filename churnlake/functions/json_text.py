@@ -20,12 +20,11 @@ from churnlake.functions.text import matches
 
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = "'"
-# A document is parsed as the first of two array elements. It is whole, with nothing after it, only
-# if the second element comes back as this value, which no sender can know.
-_END = uuid.uuid4().hex
+# Marks the end of a document. No sender can know it.
+_END = f"end{uuid.uuid4().hex[:12]}"
 
 
 def mark_strings(document: Column | str) -> Column:
@@ -115,11 +114,18 @@ class JsonObjects:
 
 
 def _with_parsed(rows: DataFrame, document: Column | str, kind: str, into: str) -> DataFrame:
-    second = F.get(into, 1)
+    """Add the document as the type ``kind``; null unless it is one well-formed value with nothing after it.
+
+    The document is parsed as the first of two array elements, so the second comes back intact only
+    if nothing came between them. The pair sits in an object because only there does Spark report
+    the errors that it recovers from.
+    """
+    pair = F.col(into)[_END]
     if kind.startswith("array"):
-        end, end_found = f'["{_END}"]', F.get(second, 0)
+        end, end_found = f'["{_END}"]', F.get(F.get(pair, 1), 0)
     else:
-        end, end_found = f'{{"{_END}":"{_END}"}}', second[_END]
-    pair = F.from_json(F.concat(F.lit("["), document, F.lit(f",{end}]")), f"array<{kind}>", _STRICT)
-    whole = (F.size(into) == 2) & (end_found == _END)
-    return rows.withColumn(into, once(pair)).withColumn(into, F.when(whole, F.get(into, 0)))
+        end, end_found = f'{{"{_END}":"{_END}"}}', F.get(pair, 1)[_END]
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f",{end}]}}"))
+    parsed = F.from_json(wrapped, f"{_END} array<{kind}>, damaged string", _STRICT)
+    whole = F.col(into)["damaged"].isNull() & (F.size(pair) == 2) & (end_found == _END)
+    return rows.withColumn(into, once(parsed)).withColumn(into, F.when(whole, F.get(pair, 0)))

@@ -133,7 +133,8 @@ def _take(settings: dict[str, Any], params: Mapping[str, str]) -> dict[str, Any]
 def _fit_linear(instances: DataFrame, data: TrainingData, settings: dict[str, Any]) -> LinearPredictor:
     # C weighs the summed loss against the penalty, whereas Spark averages the loss.
     penalty = 1 / (settings.pop("C", 1.0) * data.train_size)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, **_take(settings, _LINEAR_PARAMS)).fit(instances)
+    regression = LogisticRegression(regParam=penalty, standardization=False, **_take(settings, _LINEAR_PARAMS))
+    fitted = regression.fit(instances)
     return LinearPredictor(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

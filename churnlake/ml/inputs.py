@@ -53,7 +53,8 @@ class InputEncoder:
         values = {code: F.coalesce(code, F.lit(UNSEEN_CODE)) for code in codes.values()}
         for name in self.numeric:
             values[targets[name]] = clip(F.col(name).cast("double"), -_LARGEST_INPUT, _LARGEST_INPUT).cast("float")
-        return self.texts.encode(rows, codes).withColumns({name: value.cast("double") for name, value in values.items()})
+        coded = self.texts.encode(rows, codes)
+        return coded.withColumns({name: value.cast("double") for name, value in values.items()})
 
 
 @dataclass(frozen=True)

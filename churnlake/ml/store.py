@@ -88,7 +88,8 @@ class ModelStore:
         """
         versions = self.registry.read()
         of_this_run = F.when(F.col("run_id") == run_id, F.col("version"))
-        latest, existing = versions.where(F.col("model_name") == model_name).agg(F.max("version"), F.max(of_this_run)).first()
+        of_this_model = versions.where(F.col("model_name") == model_name)
+        latest, existing = of_this_model.agg(F.max("version"), F.max(of_this_run)).first()
         if existing is not None:
             return existing
         entry = Row(

@@ -40,13 +40,12 @@ def shapley_values(trees: Trees, inputs: np.ndarray, background: np.ndarray) ->
     """Exact interventional Shapley values of the trees' summed output (Lundberg et al. 2020).
 
     A mix of a row and a background row reaches a leaf only if it takes from the row every feature
-    on which the background row misses the leaf, and the other way round. So all that matters about
+    on which the background row misses the leaf, and vice versa. So all that matters about
     a row is its set of misses, and each distinct set is worked out once.
     """
-    width = inputs.shape[1]
-    bits = 1 << np.arange(width)
+    bits, sizes = 1 << np.arange(inputs.shape[1]), range(inputs.shape[1] + 1)
     # The chance that a given one of `a` features comes last of them, yet before all of `b` others.
-    decisive = np.array([[1 / (a * math.comb(a + b, a)) if a else 0 for b in range(width + 1)] for a in range(width + 1)])
+    decisive = np.array([[1 / (a * math.comb(a + b, a)) if a else 0 for b in sizes] for a in sizes])
     values = np.zeros(inputs.shape)
     for leaf, misses in _misses_per_leaf(trees, np.vstack([inputs, background])):
         own, which = np.unique(misses[: len(inputs)], return_inverse=True)

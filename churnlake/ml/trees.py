@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from churnlake.ml.tree_batches import as_matrix, leaf_values, shapley_values
 from churnlake.operators.evaluation import scores_of_cells
-from churnlake.schemas import DOUBLE, INT, struct
+from churnlake.schemas import DOUBLE, INT, LONG, struct
 from churnlake.sources.storage import scratch_folder
 
 NODES = struct(tree=INT, node=INT, feature=INT, threshold=DOUBLE, left=INT, right=INT, value=DOUBLE, gain=DOUBLE)
 # The largest model that is broadcast for scoring; a node takes 40 bytes.
 MAX_NODES = 25_000_000
 
+_CURVE_SUMS = struct(iter=INT, loss=DOUBLE, tn=LONG, fp=LONG, fn=LONG, tp=LONG)
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -100,12 +102,12 @@ class TreeEnsemble:
                     log_odds += values
                     losses[tree] += np.logaddexp(0, (1 - 2 * labels) * log_odds).sum()
                     cells[:, tree] += np.bincount(2 * labels + (log_odds >= 0), minlength=4)
-            yield pa.record_batch([np.arange(tree_count), losses, *cells], ["iter", "loss", "tn", "fp", "fn", "tp"])
+            yield pa.record_batch([np.arange(tree_count, dtype=np.int32), losses, *cells], _CURVE_SUMS.names)
 
-        sums = rows.select("churned", *inputs).mapInArrow(partial_sums, "iter long, loss double, tn long, fp long, fn long, tp long")
+        sums = rows.select("churned", *inputs).mapInArrow(partial_sums, _CURVE_SUMS)
         totals = sums.groupBy("iter").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
         logloss = F.try_divide("loss", F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))
-        return totals.select(F.col("iter").cast("int"), scores_of_cells()["f1_score"].alias("f1"), logloss.alias("logloss"))
+        return totals.select("iter", scores_of_cells()["f1_score"].alias("f1"), logloss.alias("logloss"))
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -151,5 +153,6 @@ def _saved_nodes(spark: SparkSession, model: Any, value: Column, weight: Column)
     saved = spark.read.parquet(f"{location}/data")
     saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
     threshold = F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0))
-    nodes = saved.select("treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", value, weight * F.col("gain"))
+    gain = weight * F.col("gain")
+    nodes = saved.select("treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", value, gain)
     return nodes.toDF(*NODES.names)

@@ -46,6 +46,7 @@ def business_counters(calls: DataFrame) -> DataFrame:
     """Hourly predictions and feature lookups for each prediction endpoint and for ``all`` of them."""
     endpoint = first_match((F.col("path") == path, name) for path, name in ENDPOINTS.items())
     churn, no_churn = _total("churn_count"), _total("no_churn_count")
+    lookups, successes = F.count("lookup_status"), F.count_if(F.col("lookup_status") == "success")
     return (
         calls.where(F.col("path").isin(*ENDPOINTS))
         .withColumn("endpoint", F.explode(F.array(endpoint, F.lit("all"))))
@@ -54,8 +55,8 @@ def business_counters(calls: DataFrame) -> DataFrame:
             churn.alias("churn"),
             no_churn.alias("no_churn"),
             percent(churn, churn + no_churn).alias("churn_pct"),
-            F.count("lookup_status").alias("lookups"),
-            percent(F.count_if(F.col("lookup_status") == "success"), F.count("lookup_status")).alias("lookup_success_pct"),
+            lookups.alias("lookups"),
+            percent(successes, lookups).alias("lookup_success_pct"),
         )
     )
 
@@ -95,7 +96,8 @@ def sliding_quantiles(
         .groupBy(_sliding(window, slide))
         .agg(F.count("*").alias("n"), bucket_counts(F.col(measure), bounds).alias("counts"))
     )
-    quantiles = (quantile_of_fixed_buckets(F.col("counts"), F.col("n"), bounds, q).alias(name) for name, q in levels.items())
+    counts, n = F.col("counts"), F.col("n")
+    quantiles = (quantile_of_fixed_buckets(counts, n, bounds, level).alias(name) for name, level in levels.items())
     return buckets.select(F.col("window.start").alias("window_start"), "n", *quantiles)
 
 

@@ -4,21 +4,17 @@ Each side is scanned once into counts per distinct value, and every statistic is
 from those counts. Nulls and non-finite numbers are ignored; text compares exactly.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.concurrency import side_by_side
-from churnlake.functions.logic import first_match, once
+from churnlake.functions.logic import first_match
 from churnlake.functions.numeric import finite, ratio_or_zero
 from churnlake.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from churnlake.operators.joins import attach
-from churnlake.operators.ordering import GroupOrder, running_totals
-from churnlake.operators.shaping import columns_by_kind, melt_categories, melt_numbers, tagged_union, union_by_name
-from churnlake.sources.storage import materialize
+from churnlake.operators.ordering import running_totals
+from churnlake.operators.shaping import columns_by_kind, melt_numbers, tagged_union
 
 # What reports call the baseline and the data that is compared with it.
 BASELINE_SIDE, CURRENT_SIDE = "reference", "current"
@@ -61,19 +57,7 @@ def compare_samples(
     For a numeric one also ``ks``, the largest gap between the distribution functions, ``distance``,
     the area between them, and the baseline's ``ref_std``. Unused statistics are never computed.
     """
-    sides = both_sides(baseline, current, [*by, *columns])
-    numeric, _ = columns_by_kind(sides, columns)
-    cells = []
-    for name in columns:
-        value, category = (finite(name), F.lit(None)) if name in numeric else (F.lit(None), F.col(name))
-        cells += [F.lit(name), value.cast("double"), category.cast("string")]
-    counts = (
-        sides.select("side", *by, F.stack(F.lit(len(columns)), *cells).alias("column_name", "value", "category"))
-        .where(F.col("value").isNotNull() | F.col("category").isNotNull())
-        .groupBy(*by, "column_name", "value", "category")
-        .agg(F.count_if(F.col("side") == BASELINE_SIDE).alias("ref"), F.count_if(F.col("side") == CURRENT_SIDE).alias("cur"))
-        .withColumn("mass", F.col("value") * F.col("ref"))
-    )
+    counts = _counts_per_side(both_sides(baseline, current, [*by, *columns]), columns, by)
     keys = [*by, "column_name"]
     ranked = running_totals(counts, keys, ["value", "category"], ["ref", "cur", "mass"], previous=["value"])
 
@@ -90,7 +74,7 @@ def compare_samples(
             F.sum("cur").alias("n_cur"),
             F.count("*").alias("categories"),
             unseen.alias("unseen"),
-            _root(F.sum(_divergence(p, q))).alias("jensen_shannon"),
+            distance_of(F.sum(divergence_term(p, q))).alias("jensen_shannon"),
             F.when(unseen == 0, F.sum(F.try_divide(n_cur * F.pow(q - p, 2), p))).alias("chi_square"),
             F.sqrt(F.sum(F.pow(q - p, 2) / pooled / (1 / n_ref + 1 / n_cur))).alias("z"),
             F.max(gap).alias("ks"),
@@ -200,98 +184,36 @@ def distance_by_segment(
     return compared.select(*segment, "column_name", "n_ref", "n_cur", score.alias("drift_score"))
 
 
-def distance_by_period(baseline: DataFrame, current: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
-    """Compare each period of the current data with the whole baseline, as in :func:`distance_by_segment`.
-
-    The baseline is not copied for each period: the work is that of the two tables added together,
-    whether there are ten periods or ten thousand. Rows with a null period are left out.
-    """
-    numeric, text = columns_by_kind(baseline, columns)
-    current = current.withColumn(period, once(F.col(period))).where(F.col(period).isNotNull())
-    distances = [
-        lambda: _wasserstein_by_period(baseline, current, numeric, period),
-        lambda: share_distance(category_counts(baseline, text), category_counts(current, text, [period]), period),
-    ]
-    return union_by_name(side_by_side(baseline.sparkSession, distances))
-
-
-def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The number ``n`` of rows per group, ``column_name`` and ``category``."""
-    return melt_categories(rows, columns, by).groupBy(*by, "column_name", "category").agg(F.count("*").alias("n"))
-
-
-def share_distance(baseline_counts: DataFrame, period_counts: DataFrame, period: str) -> DataFrame:
-    """The Jensen-Shannon distance of each period from the baseline, given their :func:`category_counts`."""
-    counts = materialize(union_by_name([period_counts, baseline_counts]))
-    keys = [period, "column_name"]
-    sized = attach(counts, counts.groupBy(*keys).agg(F.sum("n").alias("size")), keys)
-    in_baseline = F.col(period).isNull()
-    expected = sized.where(in_baseline).select("column_name", "category", F.col("n").alias("ref"))
-    # One row per compared column.
-    sizes = F.broadcast(counts.where(in_baseline).groupBy("column_name").agg(F.sum("n").alias("n_ref")))
-    matched = sized.where(~in_baseline).join(expected, ["column_name", "category"], "left").join(sizes, "column_name")
-
-    ref = F.zeroifnull("ref")
-    # A category that a period lacks adds ln(2) / 2 of its baseline share, so it needs no row.
-    lacking = (1 - F.sum(ref) / F.max("n_ref")) * (math.log(2) / 2)
-    present = F.sum(_divergence(ref / F.col("n_ref"), F.col("n") / F.col("size")))
-    return matched.groupBy(*keys).agg(F.sum("n").alias("n_cur"), _root(present + lacking).alias("drift_score"))
-
-
 def with_distance_flag(scores: DataFrame, policy: DriftPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``drift_detected`` for a ``drift_score`` that is a distance."""
     return scores.withColumn("drift_detected", F.col("drift_score") >= policy.distance)
 
 
-def _wasserstein_by_period(baseline: DataFrame, current: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
-    """Measure the area between the two quantile functions, one current value at a time.
+def divergence_term(p: Column, q: Column) -> Column:
+    """One category's part of the Jensen-Shannon divergence (Lin 1991); a zero share adds nothing."""
+    p_part, q_part = (F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0.0) for share in (p, q))
+    return (p_part + q_part) / 2
+
+
+def distance_of(divergence: Column) -> Column:
+    """The Jensen-Shannon distance. Rounding can leave the divergence of nearly equal shares just below zero."""
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
-    Let ``L(u)`` be the integral of the baseline's quantile function up to the share ``u``. A
-    current value ``x`` that covers the shares ``a..b`` of its period adds
-    ``x * (2c - a - b) + L(a) + L(b) - 2 L(c)``, where ``c`` is the baseline's share at or below
-    ``x``, limited to ``a..b``. Sorting all rows together by value gives ``c``; sorting them by share
-    gives ``L(a)`` and ``L(b)``. Baseline rows are those with a null period, and sort first in ties.
-    """
-    spread = materialize(
-        melt_numbers(baseline, columns)
-        .groupBy("column_name")
-        .agg(F.avg("value").alias("center"), F.stddev_pop("value").alias("ref_std"))
-    )
-    values = union_by_name([melt_numbers(current, columns, [period]), melt_numbers(baseline, columns)])
-    # Measuring from the baseline's mean keeps L small, so that little cancels in the sum.
-    x = F.col("value") - F.col("center")
-    counts = materialize(
-        values.groupBy(period, "column_name", "value")
-        .agg(F.count("*").alias("n"))
-        .join(spread, "column_name")
-        .select(period, "column_name", "value", "n", x.alias("x"), (x * F.col("n")).alias("mass"))
-    )
 
-    in_baseline, x, size = F.col(period).isNull(), F.col("x"), F.col("n_total")
-    a, b = (F.col("n_running") - F.col("n")) / size, F.col("n_running") / size
-    by_value = GroupOrder.plan(counts, ["column_name"], ["value", period])
-    ranked = by_value.within(period).scan(counts, sums=["n", "mass"])
-    reached = {"share": F.when(in_baseline, b), "area": F.when(in_baseline, F.col("mass_running") / size)}
-    ranked = by_value.scan(ranked.withColumns(reached), carry=list(reached))
-
-    share = F.zeroifnull("share")
-    c = F.least(F.greatest(share, a), b)
-    own_term = x * (2 * c - a - b) - F.when((a < share) & (share < b), 2 * F.col("area")).otherwise(0.0)
-    start = F.struct(a.alias("u"), F.when(share > a, 1).otherwise(-1).alias("sign"), own_term.alias("term"), "n")
-    end = F.struct(b.alias("u"), F.when(share < b, 1).otherwise(-1).alias("sign"), F.lit(0.0).alias("term"), F.lit(0).alias("n"))
-    # From its start, a baseline value continues L as the straight line `level + slope * u`.
-    line = {"level": F.when(in_baseline, F.col("area") - x * b), "slope": F.when(in_baseline, x)}
-    ends = F.when(in_baseline, F.array(start)).otherwise(F.array(start, end))
-    points = materialize(ranked.withColumns(line).select(period, "column_name", *line, F.inline(ends)))
-    points = GroupOrder.plan(points, ["column_name"], ["u", period]).scan(points, carry=list(line))
-
-    area = F.sum(F.col("term") + F.col("sign") * (F.col("level") + F.col("slope") * F.col("u")))
+def _counts_per_side(sides: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """How often each number (``value``) or text (``category``) of each column occurs on each side."""
+    numeric, _ = columns_by_kind(sides, columns)
+    cells = []
+    for name in columns:
+        value, category = (finite(name), F.lit(None)) if name in numeric else (F.lit(None), F.col(name))
+        cells += [F.lit(name), value.cast("double"), category.cast("string")]
+    in_baseline = F.col("side") == BASELINE_SIDE
     return (
-        points.where(~in_baseline)
-        .groupBy(period, "column_name")
-        .agg(F.sum("n").alias("n_cur"), F.greatest(area, F.lit(0.0)).alias("distance"))
-        .join(spread, "column_name")
-        .select(period, "column_name", "n_cur", normed_distance().alias("drift_score"))
+        sides.select("side", *by, F.stack(F.lit(len(columns)), *cells).alias("column_name", "value", "category"))
+        .where(F.col("value").isNotNull() | F.col("category").isNotNull())
+        .groupBy(*by, "column_name", "value", "category")
+        .agg(F.count_if(in_baseline).alias("ref"), F.count_if(~in_baseline).alias("cur"))
+        .withColumn("mass", F.col("value") * F.col("ref"))
     )
 
 
@@ -299,14 +221,3 @@ def _gap_before() -> Column:
     """The gap between the two distribution functions just below a value."""
     ref, cur = ((F.col(f"{side}_running") - F.col(side)) / F.col(f"{side}_total") for side in ("ref", "cur"))
     return F.abs(ref - cur)
-
-
-def _divergence(p: Column, q: Column) -> Column:
-    """One category's part of the Jensen-Shannon divergence (Lin 1991); a zero share adds nothing."""
-    p_part, q_part = (F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0.0) for share in (p, q))
-    return (p_part + q_part) / 2
-
-
-def _root(divergence: Column) -> Column:
-    """Rounding can leave the divergence of nearly equal shares just below zero."""
-    return F.sqrt(F.greatest(divergence, F.lit(0.0)))

@@ -141,7 +141,8 @@ def _with_indicator_vector(coded: DataFrame, widths: Mapping[str, int]) -> DataF
         # Spark drops the last category, so the first value and null are moved there.
         code = F.col(f"_{name}_code")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-        coded = coded.select("*", F.when(code > 0, code - 1).otherwise(width).cast("double").alias(place, metadata=nominal))
+        moved = F.when(code > 0, code - 1).otherwise(width).cast("double")
+        coded = coded.withColumn(place, moved).withMetadata(place, nominal)
     expanded = OneHotEncoder(inputCols=places, outputCols=vectors).fit(coded).transform(coded)
     return VectorAssembler(inputCols=vectors, outputCol="indicators").transform(expanded)
 

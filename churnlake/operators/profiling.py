@@ -144,7 +144,8 @@ def approximate_distinct_by_period(rows: DataFrame, key: str, date: str, precisi
     """
     daily = rows.groupBy(date).agg(F.count("*").alias("n"), F.hll_sketch_agg(key, precision_bits).alias("sketch"))
     day = F.col(date).cast("string")
-    periods = F.create_map(F.lit("day"), day, F.lit("month"), F.substring_index(day, "-", 2), F.lit("all"), F.lit("all"))
+    month = F.substring_index(day, "-", 2)
+    periods = F.create_map(F.lit("day"), day, F.lit("month"), month, F.lit("all"), F.lit("all"))
     return (
         daily.select(F.explode(periods).alias("grain", "period"), "n", "sketch")
         .where(F.col("period").isNotNull())

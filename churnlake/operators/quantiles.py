@@ -73,12 +73,13 @@ def rank_binned_means(values: DataFrame, keys: Sequence[str], bins: int) -> Data
     first_bin, last_bin = (quotient(F.greatest(bins * place - 1, F.lit(0)), span) for place in (first, last))
     bin_first = F.when(F.col("bin") == 0, 0).otherwise(quotient(F.col("bin") * span, bins) + 1)
     bin_last = quotient((F.col("bin") + 1) * span, bins)
+    mean = F.sum(F.col("value") * F.col("overlap")) / F.sum("overlap")
     means = (
         ranked.withColumn("bin", F.explode(F.sequence(first_bin.cast("int"), last_bin.cast("int"))))
         .withColumn("overlap", F.least(last, bin_last) - F.greatest(first, bin_first) + 1)
         .where(F.col("overlap") > 0)
         .groupBy(*keys, "bin")
-        .agg(F.sum("overlap").alias("n"), (F.sum(F.col("value") * F.col("overlap")) / F.sum("overlap")).alias("bin_mean"))
+        .agg(F.sum("overlap").alias("n"), mean.alias("bin_mean"))
     )
     return means.withColumn("variance_of_means", F.var_samp("bin_mean").over(Window.partitionBy(*keys)))
 
@@ -92,9 +93,12 @@ def approximate_quantiles(
     """
     sketch = F.percentile_approx("value", list(levels.values()), round(2 / rank_error))
     sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), sketch.alias("_q")
+        F.count("*").alias("n"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        sketch.alias("estimates"),
     )
-    quantiles = (F.col("_q")[place].alias(name) for place, name in enumerate(levels))
+    quantiles = (F.col("estimates")[place].alias(name) for place, name in enumerate(levels))
     return sketched.select(*keys, "n", "min_value", *quantiles, "max_value")
 
 

@@ -51,8 +51,9 @@ def compare_to_previous(versions: DataFrame, runs: DataFrame) -> DataFrame:
     evaluated = with_latest_evaluation(versions.select("model_name", "version", "run_id"), runs)
     in_order = GroupOrder.plan(versions, ["model_name"], ["version"])
     paired = in_order.scan(evaluated.withColumn("own", F.struct("version", "evaluation")), previous=["own"])
-    paired = paired.where(F.col("eval_run_id").isNotNull()).withColumn("baseline_version", F.col("own_previous.version"))
-    return compare_metrics(paired, "own_previous.evaluation", "evaluation", ["model_name", "version", "baseline_version"])
+    paired = paired.where(F.isnotnull("eval_run_id")).withColumn("baseline_version", F.col("own_previous.version"))
+    keys = ["model_name", "version", "baseline_version"]
+    return compare_metrics(paired, "own_previous.evaluation", "evaluation", keys)
 
 
 def promotion_decisions(versions: DataFrame, runs: DataFrame, champion: Row | None, by: str = "f1_score") -> DataFrame:

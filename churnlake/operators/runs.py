@@ -47,7 +47,9 @@ def best_runs(runs: DataFrame) -> DataFrame:
     values = runs.select("experiment", "run_id", "start_time", F.explode("metrics").alias("metric", "value"))
     extremes = (
         F.struct(
-            F.lit(direction).alias("direction"), _best_run(sign * F.col("value")).alias("run_id"), best.alias("best_value")
+            F.lit(direction).alias("direction"),
+            _best_run(sign * F.col("value")).alias("run_id"),
+            best.alias("best_value"),
         )
         for direction, sign, best in (("max", 1, F.max("value")), ("min", -1, F.min("value")))
     )
@@ -152,7 +154,8 @@ def _walk_curve(name: str, sign: int, patience: int) -> Column:
             .otherwise(state(so_far["best_iter"], so_far["best"], point["iter"], impatient))
         )
 
-    usable = F.filter(F.transform("curve", point_of), lambda point: point["iter"].isNotNull() & is_finite(point["merit"]))
+    points = F.transform("curve", point_of)
+    usable = F.filter(points, lambda point: point["iter"].isNotNull() & is_finite(point["merit"]))
     return F.aggregate(F.sort_array(usable), state(F.lit(None), F.lit(None), F.lit(None), F.lit(False)), step)
 
 

@@ -19,7 +19,7 @@ from churnlake.operators.joins import attach
 from churnlake.operators.layers import with_gold_names
 from churnlake.operators.profiling import null_profile
 from churnlake.operators.quantiles import QUARTILES, exact_quantiles
-from churnlake.operators.shaping import cast_known, conform, require_columns, union_by_name
+from churnlake.operators.shaping import cast_known, conform, drop_incomplete, require_columns, union_by_name
 from churnlake.operators.splits import sample_split, stratified_split
 from churnlake.schemas import (
     BRONZE_NUMERIC_FEATURES,
@@ -112,7 +112,7 @@ def write_with_headers(rows: DataFrame, location: str) -> None:
 def clean_extracts(extracts: DataFrame) -> DataFrame:
     """Each customer's first complete row, with whole counts, usage ratios and bands."""
     plausible = all_of(F.abs(name) <= _LARGEST_VALUE for name in (*BRONZE_NUMERIC_FEATURES, "churn"))
-    complete = extracts.dropna().where(plausible).select("row_id", "exported_at", *EXTRACT.names)
+    complete = drop_incomplete(extracts).where(plausible).select("row_id", "exported_at", *EXTRACT.names)
     kept = materialize(cast_known(first_per_key(complete, ["customer_id"], ["row_id"]).drop("row_id"), PROCESSED))
     quartiles = exact_quantiles(kept.select(F.col("total_spend").alias("value")), [], QUARTILES).first()
     derived = {
@@ -151,11 +151,13 @@ def build_feature_file(spark: SparkSession, source: str, target: str, run_time:
     processed = read_processed(spark, source)
     computed = {"avg_monthly_spend": features.monthly_spend(), "churn_risk_score": features.risk_score()}
     added = {name: value for name, value in computed.items() if name not in processed.columns}
-    timed = processed.withColumns({"event_timestamp": F.col("exported_at"), "created_timestamp": instant(run_time), **added})
-    return write_parquet(conform(with_gold_names(timed), FEATURE_FILE), target, replace=True)
+    added |= {"event_timestamp": F.col("exported_at"), "created_timestamp": instant(run_time)}
+    return write_parquet(conform(with_gold_names(processed.withColumns(added)), FEATURE_FILE), target, replace=True)
 
 
-def build_model_matrix(extracts: Sequence[DataFrame], target: str, test_size: float = 0.15, seed: int = 42) -> DataFrame:
+def build_model_matrix(
+    extracts: Sequence[DataFrame], target: str, test_size: float = 0.15, seed: int = 42
+) -> DataFrame:
     """Merge extracts by column name into an all-numeric matrix with a stratified ``split``.
 
     ``row_id`` must be unique over all extracts. Rows that are usable but for an unknown category go
@@ -174,13 +176,15 @@ def split_feature_file(
     spark: SparkSession, source: str, target: str, train_size: float = 0.8, seed: int = 123
 ) -> DataFrame:
     """Write an exact sample of a feature file to ``target/split=train`` and the rest to ``target/split=test``."""
-    return write_parquet(sample_split(read_by_suffix(spark, source), "customer_id", train_size, seed), target, ["split"])
+    parts = sample_split(read_by_suffix(spark, source), "customer_id", train_size, seed)
+    return write_parquet(parts, target, ["split"])
 
 
 def _read_with_headers(spark: SparkSession, location: str) -> DataFrame:
     """CSV files as text under bronze names, with ``source_file`` and ``exported_at`` filled in if absent."""
     rows = read_csv(spark, location, types=struct())
     from_file = {"source_file": "_metadata.file_path", "exported_at": "_metadata.file_modification_time"}
-    rows = rows.withColumns({name: F.col(fact) for name, fact in from_file.items() if CSV_HEADERS[name] not in rows.columns})
+    absent = {name: F.col(fact) for name, fact in from_file.items() if CSV_HEADERS[name] not in rows.columns}
+    rows = rows.withColumns(absent)
     names = {header: name for name, header in CSV_HEADERS.items()}
     return rows.toDF(*(names.get(header, header) for header in rows.columns))

@@ -53,7 +53,9 @@ def recent_rows(entries: DataFrame, as_of: datetime, days: int = 30) -> DataFram
     return entries.where(time >= instant(as_of - timedelta(days=days)))
 
 
-def tested_columns(baseline: DataFrame, current: DataFrame, policy: drift.DriftPolicy = drift.DEFAULT_POLICY) -> DataFrame:
+def tested_columns(
+    baseline: DataFrame, current: DataFrame, policy: drift.DriftPolicy = drift.DEFAULT_POLICY
+) -> DataFrame:
     """Test the features that both sides have, and the prediction and label where both have a prediction."""
     features = _shared(baseline, current, FEATURE_NAMES)
     if not features:

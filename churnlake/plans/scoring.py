@@ -45,7 +45,7 @@ class ScoringService:
     def score_ids(
         self, requests: DataFrame, features: OnlineStore, output: str, load_id: str | None = None
     ) -> DataFrame:
-        """Score ``customer_id`` requests from their stored features, once these are cleaned and pass the serving rules."""
+        """Score ``customer_id`` requests whose stored features, once cleaned, pass the serving rules."""
         found = F.col("lookup_status") == "found"
         error = F.when(found, first_failing(SCORING_RULES)).otherwise(F.col("lookup_status"))
         looked_up = clean_categories(features.lookup(requested_ids(requests))).withColumn("error", error)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
@@ -29,6 +29,7 @@ LEARNING_CURVE = struct(
     iter=INT, train_logloss=DOUBLE, test_logloss=DOUBLE, train_f1=DOUBLE, test_f1=DOUBLE, is_best=BOOLEAN
 )
 _RECORDED_FEATURES = 10
+_MEASURES = ("example_count", *evaluation.CELLS, *evaluation.SCORES)
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def train(store: ModelStore, config: TrainingConfig, data: TrainingData) -> Outc
             lambda: _split_metrics(scored),
             lambda: _record_confusion(holdout, store.artifact(run.run_id, "confusion_matrix")),
             lambda: _record_roc(holdout, store.artifact(run.run_id, "roc_curve")),
-            lambda: {f"feature_importance/{name}": value for name, value in model.ranked_features()[:_RECORDED_FEATURES]},
+            lambda: _top_features(model),
         ]
         if fit.early_stop:
             run.curve = [point.asDict() for point in fit.early_stop.curve]
@@ -125,8 +126,10 @@ def compare(store: ModelStore, baseline: str, candidate: str, rows: DataFrame) -
     tags = {"task": COMPARISON_TASK, "baseline": baseline, "candidate": candidate}
     with store.run(experiment_of(models["candidate"].family), tags) as run:
         measured = {role: _measure(model.score(model.examples(rows))) for role, model in models.items()}
-        by_role = (F.first(F.when(F.col("role") == role, _metric_map()), ignorenulls=True).alias(role) for role in models)
-        changes = evaluation.compare_metrics(tagged_union(measured, "role").agg(*by_role), "baseline", "candidate")
+        both = tagged_union(measured, "role").agg(
+            *(F.first(F.when(F.col("role") == role, _metric_map()), ignorenulls=True).alias(role) for role in models)
+        )
+        changes = evaluation.compare_metrics(both, "baseline", "candidate")
         changes = write_parquet(changes, store.artifact(run.run_id, "comparison"))
         run.metrics |= {f"delta_{change['metric']}": change["improvement"] for change in changes.collect()}
     return Outcome(run, changes)
@@ -138,14 +141,11 @@ def fit_and_save(data: TrainingData, config: TrainingConfig, location: str) -> C
     return ChurnModel.load(data.rows.sparkSession, location)
 
 
-_MEASURES = ("example_count", *evaluation.CELLS, *evaluation.SCORES)
-
-
 def _measure(scored: DataFrame) -> DataFrame:
     return evaluation.classification_metrics(scored).withColumnRenamed("n", "example_count")
 
 
-def _metric_map() -> F.Column:
+def _metric_map() -> Column:
     return F.map_from_arrays(F.lit(list(_MEASURES)), F.array(*_MEASURES))
 
 
@@ -159,9 +159,14 @@ def _split_metrics(scored: DataFrame) -> dict[str, float]:
     return metrics
 
 
+def _top_features(model: ChurnModel) -> dict[str, float]:
+    return {f"feature_importance/{name}": value for name, value in model.ranked_features()[:_RECORDED_FEATURES]}
+
+
 def _record_confusion(holdout: DataFrame, location: str) -> dict[str, float]:
-    write_parquet(evaluation.confusion_matrix(holdout), location)
-    return {}
+    names = {cell: f"test_{name}" for name, cell in evaluation.CELLS.items()}
+    cells = write_parquet(evaluation.confusion_matrix(holdout), location).collect()
+    return {names[cell["churned"], cell["prediction"]]: float(cell["n"]) for cell in cells}
 
 
 def _record_roc(holdout: DataFrame, location: str) -> dict[str, float]:

@@ -70,7 +70,8 @@ FROM terms
 SHAPLEY_RULE_ATTRIBUTION = f"""
 WITH {LAYERS}, {_TERMS}, long AS (
     SELECT *, avg(term) OVER (PARTITION BY feature) AS mean, 1 << (dense_rank() OVER (ORDER BY feature) - 1) AS flag
-    FROM (UNPIVOT (FROM terms WHERE {_TOTAL} IS NOT NULL) ON COLUMNS(* EXCLUDE customer_id) INTO NAME feature VALUE term)
+    FROM (UNPIVOT (FROM terms WHERE {_TOTAL} IS NOT NULL)
+        ON COLUMNS(* EXCLUDE customer_id) INTO NAME feature VALUE term)
 ), worths AS (
     SELECT customer_id, feature, coalition, (coalition & flag) > 0 AS inside, bit_count(coalition)::INTEGER AS members,
         least(greatest(0.18 + sum(CASE WHEN (coalition & flag) > 0 THEN term ELSE mean END)

@@ -59,7 +59,8 @@ def split_feature_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign an exact, repeatable fifth of current customers to the holdout, keeping the class shares."""
     folder = scratch_folder(spark, "holdout")
-    parts = write_parquet(splits.stratified_split(_labels(spark, data_dir), "customer_id", "churned"), f"{folder}/split")
+    parts = splits.stratified_split(_labels(spark, data_dir), "customer_id", "churned")
+    parts = write_parquet(parts, f"{folder}/split")
     write_parquet(parts.groupBy("split", "churned").count(), f"{folder}/class_counts")
     log.info("The class counts of both splits are in %s/class_counts", folder)
     return parts

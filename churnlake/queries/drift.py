@@ -9,6 +9,7 @@ from churnlake.functions.times import parse_log_time, utc_date
 from churnlake.operators import drift, quantiles
 from churnlake.operators.drift import DEFAULT_POLICY
 from churnlake.operators.histograms import equal_width_histogram
+from churnlake.operators.period_drift import distance_by_period
 from churnlake.operators.profiling import moments
 from churnlake.operators.shaping import melt_numbers, tagged_union
 from churnlake.plans import monitoring
@@ -27,7 +28,9 @@ def drift_verdict(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, d
     return monitoring.verdict_of(monitoring.tested_columns(baseline, current), baseline, current)
 
 
-def drift_performance_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
+def drift_performance_comparison(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
+) -> DataFrame:
     """Accuracy, precision, recall and F1 of the last days beside those of the baseline."""
     baseline, entries = _sides(spark, data_dir)
     return monitoring.compare_performance(baseline, monitoring.recent_rows(entries, as_of, days))
@@ -78,7 +81,7 @@ def drift_weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of every feature from the baseline in each week of the log, to show when a shift began."""
     baseline, entries = _sides(spark, data_dir)
     weeks = entries.withColumn("week_start", F.trunc(utc_date(parse_log_time("logged_at")), "week"))
-    return drift.with_distance_flag(drift.distance_by_period(baseline, weeks, FEATURE_NAMES, "week_start"))
+    return drift.with_distance_flag(distance_by_period(baseline, weeks, FEATURE_NAMES, "week_start"))
 
 
 def drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ sides AS ({sides}), numbers AS (
     FROM (SELECT * REPLACE (churned::VARCHAR AS churned, prediction::VARCHAR AS prediction) FROM sides)
         UNPIVOT (category FOR column_name IN ({_TEXT}, churned, prediction))
 ), counts AS (
-    SELECT grp, column_name, x, category, count(*) FILTER (side = 'reference') AS r, count(*) FILTER (side = 'current') AS c
+    SELECT grp, column_name, x, category,
+        count(*) FILTER (side = 'reference') AS r, count(*) FILTER (side = 'current') AS c
     FROM cells GROUP BY ALL
 ), shares AS (
     SELECT *, r / sum(r) OVER whole AS p, c / sum(c) OVER whole AS q,
@@ -179,7 +180,8 @@ FROM every_cell GROUP BY ALL
 
 TWO_SAMPLE_HISTOGRAM = f"""
 WITH {_ALL}, ranges AS (
-    SELECT side, column_name, CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS pad, min(x) - pad AS lo, max(x) + pad AS hi
+    SELECT side, column_name, CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS pad,
+        min(x) - pad AS lo, max(x) + pad AS hi
     FROM numbers GROUP BY side, column_name
 ), binned AS (
     SELECT side, column_name, lo, hi, least(floor(50 * (x - lo) / (hi - lo)), 49)::INTEGER AS bin, x

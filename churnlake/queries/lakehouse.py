@@ -31,7 +31,8 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.in_scratch(spark)
     ingest_topic(_topic(data_dir), lake, f"{lake.root}/progress").awaitTermination()
     accepted = lake.read(CUSTOMER_EVENTS).withColumnRenamed("seq", "msg_offset")
-    return union_by_name([accepted, lake.read(REJECTED_MESSAGES)]).select("msg_offset", "reject_reason", *SNAPSHOT.names)
+    messages = union_by_name([accepted, lake.read(REJECTED_MESSAGES)])
+    return messages.select("msg_offset", "reject_reason", *SNAPSHOT.names)
 
 
 def publish_snapshots_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ typed AS (
 _FIELDS = ", ".join(SNAPSHOT.names)
 _FIELDS_IF_ACCEPTED = ", ".join(f"CASE WHEN reason IS NULL THEN {name} END AS {name}" for name in SNAPSHOT.names)
 
-INGEST_TOPIC_TO_BRONZE = f"WITH {_DECODED} SELECT msg_offset, reason AS reject_reason, {_FIELDS_IF_ACCEPTED} FROM decoded"
+INGEST_TOPIC_TO_BRONZE = f"""
+WITH {_DECODED} SELECT msg_offset, reason AS reject_reason, {_FIELDS_IF_ACCEPTED} FROM decoded
+"""
 
 BRONZE_TO_SILVER = f"WITH {LAYERS} SELECT * EXCLUDE (seq) FROM silver"
 

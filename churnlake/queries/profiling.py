@@ -45,7 +45,8 @@ def box_stats_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     values = melt_numbers(_extracts(spark, data_dir), BRONZE_NUMERIC_FEATURES, ["churn"])
     values = values.withColumn("churn_group", F.explode(groups)).dropna(subset="churn_group")
     boxes = quantiles.box_statistics(values, ["column_name", "churn_group"])
-    return boxes.select("column_name", "churn_group", "n", *quantiles.QUARTILES, "whisker_low", "whisker_high", "outliers")
+    figures = ["n", *quantiles.QUARTILES, "whisker_low", "whisker_high", "outliers"]
+    return boxes.select("column_name", "churn_group", *figures)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def search_runs(spark: SparkSession, data_dir: str, above: float = 0.8, limit: i
         runs.tag("model_family").alias("model_family"),
         F.col("params")["max_depth"].alias("max_depth"),
     )
-    found = runs.search_runs(summaries, (F.col("status") == runs.FINISHED) & (accuracy > above), [accuracy.desc()], limit)
+    condition = (F.col("status") == runs.FINISHED) & (accuracy > above)
+    found = runs.search_runs(summaries, condition, [accuracy.desc()], limit)
     return found.select("experiment", "place", "run_id", "start_time", "test_accuracy", "model_family", "max_depth")
 
 

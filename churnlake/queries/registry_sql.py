@@ -56,7 +56,8 @@ COMPARE_VERSIONS_TO_PREVIOUS = f"""
 WITH {_EVALUATIONS}, paired AS (
     SELECT model_name, version, eval_run_id, scores,
         lag(version) OVER history AS baseline_version, lag(scores) OVER history AS baseline_scores
-    FROM model_versions LEFT JOIN evaluations USING (run_id) WINDOW history AS (PARTITION BY model_name ORDER BY version)
+    FROM model_versions LEFT JOIN evaluations USING (run_id)
+    WINDOW history AS (PARTITION BY model_name ORDER BY version)
 )
 SELECT model_name, version, baseline_version, metric, baseline_scores[metric] AS baseline,
     coalesce(scores[metric], 0) AS candidate, candidate - baseline AS improvement,

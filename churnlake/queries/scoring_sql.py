@@ -29,7 +29,8 @@ WITH {_FIELDS}, bodies AS (
     SELECT request_id, (generate_subscripts(docs, 1) - 1)::INTEGER AS record_no, unnest(docs) AS doc FROM bodies
 ), members AS (
     SELECT *, json_extract(doc, '$.' || name) AS member, {_MEMBER_VALUES}
-    FROM (SELECT *, unnest(range(1, 11)) AS place FROM records WHERE json_type(doc) = 'OBJECT') JOIN fields USING (place)
+    FROM (SELECT *, unnest(range(1, 11)) AS place FROM records WHERE json_type(doc) = 'OBJECT')
+    JOIN fields USING (place)
 )
 SELECT request_id, record_no, name AS field,
     CASE WHEN NOT json_exists(doc, '$.' || name) THEN 'missing' WHEN coalesce(kind, 'NULL') = 'NULL' THEN 'null'
@@ -42,13 +43,16 @@ UNION ALL SELECT request_id, record_no, 'body', 'malformed' FROM records WHERE j
 
 _RESOLVED = f"""
 {_FIELDS}, singles AS (
-    SELECT request_id, try_cast(body AS JSON) AS doc, json_keys(doc) AS names FROM scoring_requests WHERE endpoint = 'single'
+    SELECT request_id, try_cast(body AS JSON) AS doc, json_keys(doc) AS names
+    FROM scoring_requests WHERE endpoint = 'single'
 ), spelled AS (
     SELECT *, CASE WHEN list_contains(names, name) THEN name
         ELSE coalesce(list_filter(names, lambda given: lower(given) = lower(name))[-1], gold) END AS spelling
-    FROM (SELECT *, unnest(range(1, 11)) AS place FROM singles WHERE json_type(doc) = 'OBJECT') JOIN fields USING (place)
+    FROM (SELECT *, unnest(range(1, 11)) AS place FROM singles WHERE json_type(doc) = 'OBJECT')
+    JOIN fields USING (place)
 ), members AS (
-    SELECT *, NOT list_contains(names, spelling) AS absent, json_extract(doc, '$.' || spelling) AS member, {_MEMBER_VALUES}
+    SELECT *, NOT list_contains(names, spelling) AS absent, json_extract(doc, '$.' || spelling) AS member,
+        {_MEMBER_VALUES}
     FROM spelled
 )"""
 
@@ -67,7 +71,8 @@ SERVING_FIRST_ERROR = f"""
 WITH {_RESOLVED}, failures AS (
     SELECT request_id, gold AS field, CASE WHEN absent THEN 'missing'
         WHEN allowed IS NOT NULL THEN CASE WHEN
-            list_contains(allowed || list_transform(allowed, lambda one: lower(one)), word) IS NOT TRUE THEN 'category' END
+            list_contains(allowed || list_transform(allowed, lambda one: lower(one)), word) IS NOT TRUE
+            THEN 'category' END
         WHEN kind NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'not_number'
         WHEN x NOT BETWEEN serving_low AND serving_high THEN 'range' END AS failure
     FROM members WHERE failure IS NOT NULL

@@ -170,7 +170,8 @@ WITH packets AS (
             WHEN regexp_full_match(name, 'airflow\.ti\.start(\.[^.]+){2}') THEN 'task_start_total'
             WHEN regexp_full_match(name, 'airflow\.scheduler[._]heartbeat') THEN 'scheduler_heartbeat_total'
             WHEN name = 'airflow.dag_processing.total_parse_time' THEN 'dag_processing_parse_time_seconds'
-            WHEN regexp_full_match(name, 'airflow\.pool\.(open|queued|running)_slots\.[^.]+') THEN 'pool_' || part[3] END AS target
+            WHEN regexp_full_match(name, 'airflow\.pool\.(open|queued|running)_slots\.[^.]+')
+                THEN 'pool_' || part[3] END AS target
     FROM statsd_lines WHERE regexp_full_match(line, '[^:\t-\r\x{85}\p{Z}]+:[0-9]+(\.[0-9]+)?\|(c|g|ms)')
 )
 SELECT packet_id, ts, coalesce('airflow_' || target, replace(name, '.', '_')) AS metric,
@@ -208,7 +209,8 @@ WITH timers AS (
     FROM statsd_lines
 )
 SELECT hour_start, dag_id,
-    count(*) FILTER (kind = 'duration.success') AS success_runs, count(*) FILTER (kind = 'duration.failed') AS failed_runs,
+    count(*) FILTER (kind = 'duration.success') AS success_runs,
+    count(*) FILTER (kind = 'duration.failed') AS failed_runs,
     quantile_cont(ms::DOUBLE, 0.95) FILTER (kind = 'duration.success') / 1000 AS duration_p95_s,
     quantile_cont(ms::DOUBLE, 0.95) FILTER (kind = 'schedule_delay') / 1000 AS delay_p95_s
 FROM timers WHERE kind <> '' GROUP BY ALL

@@ -58,4 +58,7 @@ def each_call_once(calls: DataFrame, lateness: str | None = None) -> DataFrame:
 def _keep_current(
     windows: DataFrame, table: SnapshotTable, keys: Sequence[str], progress: str, every: str | None
 ) -> StreamingQuery:
-    return for_each_batch(windows, lambda changed, load_id: table.upsert(changed, keys, load_id=load_id), progress, every)
+    def store(changed: DataFrame, load_id: str) -> None:
+        table.upsert(changed, keys, load_id=load_id)
+
+    return for_each_batch(windows, store, progress, every)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions.times import parse_log_time, utc_date
-from churnlake.operators.drift import category_counts, share_distance, with_distance_flag
+from churnlake.operators.drift import with_distance_flag
+from churnlake.operators.period_drift import category_counts, share_distance
 from churnlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TEXT_FEATURES, struct
 from churnlake.sources.snapshots import SnapshotTable
 from churnlake.sources.storage import cached, materialize

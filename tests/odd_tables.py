@@ -134,7 +134,8 @@ def _exports(chance):
 
 def _requests(chance):
     def record():
-        return _spoiled(chance, VALID_REQUEST, [None, 34.0, 20.5, "1e1", -1, 5000, "x", "female", True, [1], {"Age": 1}])
+        odd_values = [None, 34.0, 20.5, "1e1", -1, 5000, "x", "female", True, [1], {"Age": 1}]
+        return _spoiled(chance, VALID_REQUEST, odd_values)
 
     def batch():
         return chance.choice([record(), "[]", *["[" + ",".join(record() or "null" for _ in range(3)) + "]"] * 4])
@@ -161,8 +162,8 @@ def _prediction_log(chance):
     times += ["2025-02-30 10:00:00", "2025-03-05", " 2025-03-05 10:00:00", "", None]
     pools = {"logged_at": times, "model_tag": ["a", "a", "b", None]}
     return [
-        _scored_row(chance) | _pick(chance, **pools, p_churn=[*_SCORES, 1.0, *[chance.random()] * 6]) | {"log_id": number}
-        for number in range(300)
+        _scored_row(chance) | _pick(chance, **pools, p_churn=[*_SCORES, 1.0, *[chance.random()] * 6]) | {"log_id": n}
+        for n in range(300)
     ]
 
 
@@ -222,7 +223,8 @@ def _calls(chance):
         "no_churn_count": [0, 2, None],
         "lookup_status": ["success", "error", "Success", None],
     }
-    return _with_copies(chance, [_pick(chance, **pools) | {"call_id": n, "ts": _moment(chance, 5400)} for n in range(200)])
+    calls = [_pick(chance, **pools) | {"call_id": number, "ts": _moment(chance, 5400)} for number in range(200)]
+    return _with_copies(chance, calls)
 
 
 def _samples(chance):

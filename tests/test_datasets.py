@@ -107,8 +107,9 @@ def test_every_row_gets_all_its_indicators(spark):
 
 
 def test_spellings_are_merged_in_order_of_preference(spark):
-    rows = spark.createDataFrame([(1, 2, 3, "a"), (None, 2, 3, "b"), (None, None, 3, "c")], "a int, b int, c int, d string")
-    resolved = shaping.resolve_spellings(rows.toDF("Tenure", "TENURE", "tenure_months", "id"), {"tenure_months": "Tenure"})
+    rows = table(spark, "a int, b int, c int, d string", [(1, 2, 3, "a"), (None, 2, 3, "b"), (None, None, 3, "c")])
+    rows = rows.toDF("Tenure", "TENURE", "tenure_months", "id")
+    resolved = shaping.resolve_spellings(rows, {"tenure_months": "Tenure"})
     assert records(resolved) == [{"id": name, "tenure_months": value} for name, value in zip("abc", (1, 2, 3))]
 
 
@@ -123,7 +124,7 @@ def test_junk_columns_and_incomplete_rows_are_dropped(spark):
 @pytest.fixture
 def raw_extracts(tmp_path):
     files = {
-        "a.csv": ["1,,Male,5,4,1,0,Basic,Monthly,100,15,1", "1,30.9,Male,4,4,2,0,Basic,Monthly,200,15,1", ",,,,,,,,,,,"],
+        "a.csv": ["1,,Male,5,4,1,0,Basic,Monthly,100,15,1", "1,30.9,Male,4,4,2,0,Basic,Monthly,200,15,1", "," * 11],
         "b.csv": ["1,60,Male,5,4,1,0,Basic,Monthly,300,15,0", "2,40,Female,0,-1,1,9,Gold,Annual,400,3,0"],
     }
     (tmp_path / "raw").mkdir()

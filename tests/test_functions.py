@@ -49,7 +49,8 @@ def test_gender_codes_are_repaired_and_other_text_is_kept(spark):
 
 def test_categories_are_stripped_and_title_cased_like_python(spark):
     names = ["semi-annual", "\tPREMIUM\xa0", "two  year", "o'neil 2nd", "ßasic", "ǆep", "ΟΔΟΣ", "月額plan", "", "\u3000"]
-    assert evaluate(spark, text.clean_category(X), [*names, None], "string") == [n.strip().title() for n in names] + [""]
+    cleaned = evaluate(spark, text.clean_category(X), [*names, None], "string")
+    assert cleaned == [*(name.strip().title() for name in names), ""]
 
 
 def test_times_are_parsed_strictly_and_in_utc(awkward_spark):
@@ -60,8 +61,8 @@ def test_times_are_parsed_strictly_and_in_utc(awkward_spark):
         "2025-03-01T05:00:00-07:00": noon,
         "2025-03-01T12:00:00.1234567": noon.replace(microsecond=123456),
     }
-    unreal = ["2025-03-01 12:00:00", "2025-02-29T12:00:00", "2025-03-01T24:00:00", "2025-03-01T12:00:00\n", "2025-03-01"]
-    cases |= dict.fromkeys(unreal)
+    unreal = ["2025-03-01 12:00:00", "2025-02-29T12:00:00", "2025-03-01T24:00:00", "2025-03-01T12:00:00\n"]
+    cases |= dict.fromkeys([*unreal, "2025-03-01"])
     assert evaluate(awkward_spark, times.parse_iso_time(F.col(X)), cases, "string") == list(cases.values())
 
 

@@ -49,7 +49,8 @@ def test_the_rows_of_a_repeated_key_are_spread(skewed):
 
 
 def test_lookups_of_one_customer_are_spread(cluster, skewed, odd_dir):
-    assert largest_task(loaded_store(cluster, odd_dir).lookup(skewed.withColumnRenamed("key", "customer_id"))) < ROWS / 8
+    requests = skewed.withColumnRenamed("key", "customer_id")
+    assert largest_task(loaded_store(cluster, odd_dir).lookup(requests)) < ROWS / 8
 
 
 def test_running_totals_of_one_group_are_spread(skewed):

@@ -65,7 +65,8 @@ def test_a_forest_is_the_same_for_any_partitioning(training_data):
 
 
 @pytest.mark.parametrize(
-    ("merits", "expected"), [([1, 2, 2, 1, 9], (1, 3)), ([1, 0, 2, 0], (2, None)), ([5], (0, None)), ([1, 1, 1], (0, 2))]
+    ("merits", "expected"),
+    [([1, 2, 2, 1, 9], (1, 3)), ([1, 0, 2, 0], (2, None)), ([5], (0, None)), ([1, 1, 1], (0, 2))],
 )
 def test_patience_runs_out_after_the_first_best_iteration(merits, expected):
     assert stopping_point(merits, patience=2) == expected
@@ -86,7 +87,8 @@ def test_early_stopping_keeps_the_best_iteration_of_the_holdout(training_data, m
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_regression_reaches_the_minimum_that_newtons_method_finds(spark, scale):
-    examples = gold_customers(spark, data_dir(scale)).where("churned IN (0, 1)").dropna(subset=NUMERIC_FEATURES).toPandas()
+    labelled = gold_customers(spark, data_dir(scale)).where("churned IN (0, 1)")
+    examples = labelled.dropna(subset=NUMERIC_FEATURES).toPandas()
     for name in TEXT_FEATURES:
         examples[name] = np.unique(examples[name].fillna("None"), return_inverse=True)[1]
     inputs = np.column_stack([examples[list(FEATURE_NAMES)].to_numpy(float), np.ones(len(examples))])
@@ -142,7 +144,8 @@ def test_attributions_equal_shapley_values_by_enumeration(spark, toy, family):
     p = F.col("p_churn")
     output = F.log(p / (1 - p)) if model.predictor.gives_log_odds else p
     scored = model.score(table(spark, "id long, coalition long, a long, b long, c string", mixes))
-    worth = {(key, coalitions[n]): mean for key, n, mean in scored.groupBy("id", "coalition").agg(F.avg(output)).collect()}
+    means = scored.groupBy("id", "coalition").agg(F.avg(output)).collect()
+    worth = {(key, coalitions[number]): mean for key, number, mean in means}
 
     explained = records(model.explain(frame, "id", background_size=len(rows)).where("id < 5"))
     assert len(explained) == 15

@@ -32,7 +32,8 @@ ODD_UPLOADS = [
     None,
     "",
     HEADER,
-    f'\r\nNote,{HEADER},Age, ,Unnamed: 3\r\n"two\r\nlines, ""quoted""",{LINE},x\r\n\r\n,{LINE.replace("41", "41.5", 1)}\r\n7',
+    f'\r\nNote,{HEADER},Age, ,Unnamed: 3\r\n'
+    f'"two\r\nlines, ""quoted""",{LINE},x\r\n\r\n,{LINE.replace("41", "41.5", 1)}\r\n7',
     f'{HEADER}\n"41"{LINE[2:]},surplus\n {LINE}\n""\n',
     f"age,Gender\n{LINE}\n",
 ]
@@ -52,7 +53,8 @@ def upload_error(header, cells):
             fits = cell in CATEGORIES[name]
         else:
             low, high = REQUEST_RANGES[name]
-            fits = NUMBER.fullmatch(cell) and low <= float(cell) <= high and (name == "total_spend" or not float(cell) % 1)
+            in_range = NUMBER.fullmatch(cell) and low <= float(cell) <= high
+            fits = in_range and (name == "total_spend" or float(cell).is_integer())
         if not fits:
             return spelling
     return None
@@ -97,7 +99,7 @@ def test_a_record_is_rejected_for_its_first_violation_and_otherwise_logged(spark
 def test_a_batch_has_no_size_limit_and_only_objects_are_records(spark, service, tmp_path):
     batch = json.dumps([json.dumps(VALID_REQUEST), [VALID_REQUEST], None, *[VALID_REQUEST] * 1500])
     answers = records(service.score_records(requests_of(spark, "batch", [batch]), str(tmp_path / "answers")))
-    assert [(row["record_no"], row["error"]) for row in answers] == [(n, "malformed" if n < 3 else None) for n in range(1503)]
+    assert [(row["record_no"], row["error"]) for row in answers] == list(enumerate(["malformed"] * 3 + [None] * 1500))
     assert len({row["p_churn"] for row in answers[3:]}) == 1
     assert set(tuples(service.predictions.read(), "logged_at", "model_tag")) == {("2025-04-01 00:00:00", "release-1")}
 
@@ -147,14 +149,16 @@ def test_upload_headers_are_checked_against_all_lines(upload_requests):
 
 def test_valid_and_rejected_requests_are_written_apart(spark, tmp_path):
     changes = [{"Age": 70}, {"Age": None}, {"Age": 17, "Gender": "x"}, {"Age": "41"}]
-    screened = screen_requests(requests_of(spark, "single", [json.dumps(VALID_REQUEST | c) for c in changes]), str(tmp_path))
+    bodies = [json.dumps(VALID_REQUEST | change) for change in changes]
+    screened = screen_requests(requests_of(spark, "single", bodies), str(tmp_path))
     assert tuples(screened, "error", "field") == [(None, None), (None, None), ("not_number", "age"), ("range", "age")]
     assert tuples(spark.read.parquet(str(tmp_path / "verdict=valid")), "age") == [(None,), (70.0,)]
 
 
 def test_every_current_customer_gets_a_consistent_answer(spark):
     folder = data_dir("sf0.001")
-    rows = records(scoring.batch_score_customers(spark, folder).join(gold_customers(spark, folder), "customer_id", "full"))
+    answers = scoring.batch_score_customers(spark, folder)
+    rows = records(answers.join(gold_customers(spark, folder), "customer_id", "full"))
     assert all(row["scorable"] == all(row[name] is not None for name in NUMERIC_FEATURES) for row in rows)
     scored = [row for row in rows if row["scorable"]]
     for row in scored:

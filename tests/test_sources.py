@@ -25,15 +25,14 @@ MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 
 
 def snapshots(spark, *changes):
-    return storage.small_table(spark, [VALID_SNAPSHOT | {"seq": n} | change for n, change in enumerate(changes)], BRONZE)
+    rows = [VALID_SNAPSHOT | {"seq": seq} | change for seq, change in enumerate(changes)]
+    return storage.small_table(spark, rows, BRONZE)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session({}))
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_files_are_read_by_suffix_in_any_case(spark, tmp_path):
@@ -54,7 +53,7 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     assert opened().read().count() == 0
     opened().write(spark.range(3), mark=1)
     with pytest.raises(Exception, match="lost"):
-        opened().write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        opened().write(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
     assert (opened().read().count(), opened().notes()) == (3, {"mark": 1})
 
 
@@ -101,7 +100,8 @@ def test_materialization_resumes_from_its_mark_and_only_a_full_load_takes_late_r
         return to_gold(snapshots(spark, *changes), AS_OF)
 
     day = timedelta(days=1)
-    OnlineStore(spark, str(tmp_path)).materialize(gold({"age": 20}, {"age": 21, "created_at": MARCH + day}), MARCH + day)
+    source = gold({"age": 20}, {"age": 21, "created_at": MARCH + day})
+    OnlineStore(spark, str(tmp_path)).materialize(source, MARCH + day)
     store = OnlineStore(spark, str(tmp_path))
     assert (store.high_water_mark(), tuples(store.read(), "age")) == (MARCH + day, [(20.0,)])
     source = gold({"age": 21, "created_at": MARCH + day}, {"customer_id": 2})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnlake.operators import drift, evaluation, profiling, quantiles
 from churnlake.operators.histograms import equal_width_histogram
 from churnlake.operators.ordering import GroupOrder
+from churnlake.operators.period_drift import distance_by_period
 from churnlake.queries import customers, releases, telemetry
 from churnlake.queries.lakehouse_sql import LAYERS
 from churnlake.schemas import BRONZE_NUMERIC_FEATURES
@@ -116,7 +117,7 @@ def test_period_distances_stay_exact_far_from_zero(spark):
     baseline = spark.range(300).select((1e9 + F.rand(1)).alias("x")).checkpoint()
     current = spark.range(90).select((1e9 + F.rand(2) * 1.3).alias("x"), F.lit(1).alias("week")).checkpoint()
     direct = drift.compare_samples(baseline, current, ["x"]).select(drift.normed_distance()).first()[0]
-    assert drift.distance_by_period(baseline, current, ["x"], "week").first()["drift_score"] == pytest.approx(direct)
+    assert distance_by_period(baseline, current, ["x"], "week").first()["drift_score"] == pytest.approx(direct)
 
 
 def test_approximate_quartiles_are_within_their_rank_error(spark, folder):

@@ -77,7 +77,8 @@ def test_ingestion_stores_each_message_once_and_nothing_without_news(spark, feed
     decoded = f"FROM ({lakehouse_sql.INGEST_TOPIC_TO_BRONZE})"
     accepted = f"SELECT * EXCLUDE (msg_offset, reject_reason), msg_offset AS seq {decoded} WHERE reject_reason IS NULL"
     assert_matches_sql(lake.read(lakehouse.CUSTOMER_EVENTS).drop("from_topic").toArrow(), accepted, odd_dir)
-    rejected = f"SELECT msg_value, reject_reason {decoded} JOIN topic_messages USING (msg_offset) WHERE reject_reason > ''"
+    rejected = f"""SELECT msg_value, reject_reason {decoded} JOIN topic_messages USING (msg_offset)
+        WHERE reject_reason IS NOT NULL"""
     quarantine = lake.read(lakehouse.REJECTED_MESSAGES).select("msg_value", "reject_reason")
     assert_matches_sql(quarantine.toArrow(), rejected, odd_dir)
 
@@ -120,7 +121,9 @@ def test_current_customers_equal_a_full_rebuild(spark, feed, odd_dir):
     ],
     ids=["rates", "latency with bounded state"],
 )
-def test_windows_count_late_calls_and_ignore_copies_in_later_batches(spark, feed, odd_dir, open_table, track, lateness, sql):
+def test_windows_count_late_calls_and_ignore_copies_in_later_batches(
+    spark, feed, odd_dir, open_table, track, lateness, sql
+):
     def start():
         return track(feed.stream("api_calls"), open_table(spark, feed.target), feed.progress, lateness=lateness)
 
@@ -153,9 +156,10 @@ def test_streamed_requests_get_the_batch_answers_and_are_logged_once(spark, feed
     store, requests = loaded_store(spark, odd_dir), load_table(spark, odd_dir, "scoring_requests")
 
     def start():
+        arriving = feed.stream("scoring_requests")
         if by_id:
-            return scoring.score_id_stream(feed.stream("scoring_requests"), service("log"), store, feed.target, feed.progress)
-        return scoring.score_record_stream(feed.stream("scoring_requests"), service("log"), feed.target, feed.progress)
+            return scoring.score_id_stream(arriving, service("log"), store, feed.target, feed.progress)
+        return scoring.score_record_stream(arriving, service("log"), feed.target, feed.progress)
 
     feed.run("scoring_requests", start, (PredictionLog, "append"))
     in_batch, output = service("batch log"), str(feed.folder / "batch")

@@ -29,6 +29,7 @@ members = st.lists(st.tuples(st.sampled_from(["a", "A", "b"]), json_values), max
 objects = members.map(lambda pairs: "{" + ", ".join(f'"{name}": {json.dumps(value)}' for name, value in pairs) + "}")
 damage = st.tuples(st.integers(0, 40), st.integers(0, 1), st.sampled_from(["", "", *'"]},:x\\', "NaN", "{}"]))
 documents = st.builds(lambda text, cut: text[: cut[0]] + cut[2] + text[cut[0] + cut[1] :], objects, damage) | objects
+uploads = st.lists(st.sampled_from([*'ab ,,""\n', "\r\n"]), max_size=14).map("".join)
 
 
 def strict_load(document):
@@ -48,7 +49,8 @@ def numbered(spark, texts):
 @in_batches
 @given(st.lists(documents, min_size=120, max_size=120))
 def test_objects_are_read_as_python_reads_them(spark, texts):
-    texts = [*texts, '{"a": "x"} junk', '{"a": "x"}, {"end": "x"}]', "{'a': 'x'}", '[{"a": "x"}]', ' {"\\u0061": "x"} ', ""]
+    texts = [*texts, '{"a": "x"} junk', '{"a": "x"}, {"end": "x"}]', "{'a': 'x'}", '[{"a": "x"}]']
+    texts += [' {"\\u0061": "x"} ', '{"a": [\\]}', ""]
     named = json_text.with_members(numbered(spark, texts), "text", ["a"], "members")
     parsed = json_text.JsonObjects(named, json_text.mark_strings("text"), marked=True)
     place = parsed.place("a")
@@ -71,9 +73,11 @@ def test_arrays_are_read_as_python_reads_them(spark, batches):
     texts = [*("[" + ",".join(batch) + "]" for batch in batches), "{}", "[1] 2", "[1],[2]", "[1,]"]
     texts.append('["{}", " {}", "\\u007b}", [{}], null, {}]')
     parsed = json_text.with_objects(numbered(spark, texts), "text", "objects")
-    for (_, are_objects), text in zip(tuples(parsed.select("n", F.transform("objects", F.isnotnull))), texts, strict=True):
+    found = tuples(parsed.select("n", F.transform("objects", F.isnotnull)))
+    for (_, are_objects), text in zip(found, texts, strict=True):
         elements = strict_load(text)
-        assert are_objects == ([isinstance(one, dict) for one in elements] if isinstance(elements, list) else None), text
+        expected = [isinstance(element, dict) for element in elements] if isinstance(elements, list) else None
+        assert are_objects == expected, text
 
 
 def test_integers_are_truncated_exactly_and_must_fit(spark):
@@ -83,7 +87,7 @@ def test_integers_are_truncated_exactly_and_must_fit(spark):
 
 
 @in_batches
-@given(st.lists(st.lists(st.sampled_from([*'ab ,,""\n', "\r\n"]), max_size=14).map("".join), min_size=150, max_size=150))
+@given(st.lists(uploads, min_size=150, max_size=150))
 def test_uploads_are_split_as_python_splits_them(spark, texts):
     tables = evaluate(spark, F.transform(csv_text.split_lines("x"), csv_text.split_cells), texts, "string")
     for table, text in zip(tables, texts, strict=True):

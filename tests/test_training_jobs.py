@@ -32,7 +32,8 @@ def test_a_run_records_its_settings_metrics_and_artifacts(spark, store, gold_fil
 
     [run], scored = store.runs().collect(), outcome.table.toPandas()
     holdout = scored[scored["split"] == "test"]
-    assert (run["status"], run["params"]["max_depth"], run["tags"]["settings_not_applied"]) == ("FINISHED", "3", "gamma")
+    assert (run["status"], run["params"]["max_depth"]) == ("FINISHED", "3")
+    assert run["tags"]["settings_not_applied"] == "gamma"
     assert len(holdout) == run["metrics"]["test_rows"] == math.ceil(len(scored) / 5)
     assert run["metrics"]["test_accuracy"] == pytest.approx((holdout["churned"] == holdout["prediction"]).mean())
     assert sum(name.startswith("feature_importance/") for name in run["metrics"]) == 10
@@ -53,7 +54,8 @@ def test_evaluation_drops_junk_columns_and_writes_predictions(spark, store, gold
     write_csv(labelled, str(tmp_path / "labelled.csv"))
     rows = training.read_labelled(spark, str(tmp_path / "labelled.csv"))
     assert "Unnamed: 0" not in rows.columns
-    outcome = training.evaluate(store, "first", rows, str(tmp_path / "predictions.csv"), {"f1_score": 0.5, "unknown": 1})
+    thresholds = {"f1_score": 0.5, "unknown": 1}
+    outcome = training.evaluate(store, "first", rows, str(tmp_path / "predictions.csv"), thresholds)
 
     written = read_csv(spark, str(tmp_path / "predictions.csv"))
     assert written.columns == [*FEATURE_NAMES, "churned", "prediction"]
@@ -99,7 +101,8 @@ def test_retraining_outlives_a_failed_family_and_repeats_only_what_is_unfinished
 
     run_count = store.runs().count()
     assert records(champion.retrain(store, gold_file, AS_OF, QUICK)) == report
-    assert (store.runs().count(), tuples(store.registry.read(), "version", "aliases")) == (run_count, [(1, ["champion"])])
+    assert store.runs().count() == run_count
+    assert tuples(store.registry.read(), "version", "aliases") == [(1, ["champion"])]
     assert store.load_model("@champion").family == best["family"]
 
 

@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.functions.logic import all_of
 from churnlake.ml.store import ModelStore
 from churnlake.operators import registry, runs
 from churnlake.plans import champion, extracts, monitoring, refresh, scoring, training
@@ -174,10 +175,11 @@ def set_alias(spark: SparkSession, models: str, name: str, version: int, alias:
 
 
 @job
-def promote(spark: SparkSession, models: str, by: str = "f1_score") -> DataFrame:
-    """Make the best latest version the champion, if it beats the standing one."""
+def promote(spark: SparkSession, models: str, name: str = "", version: int = 0, by: str = "f1_score") -> DataFrame:
+    """Make the best latest version, or the named one, the champion if it beats the standing one."""
     store = ModelStore(spark, models)
-    return champion.promote(store.registry.read(), store.runs(), store.registry, by)
+    among = all_of(F.col(column) == value for column, value in (("model_name", name), ("version", version)) if value)
+    return champion.promote(store.registry.read(), store.runs(), store.registry, by, among)
 
 
 @job
@@ -269,7 +271,7 @@ def track_latency(
 def track_drift(spark: SparkSession, baseline: str, source: str, target: str, progress: str, every: str = "") -> None:
     """Keep each day's category and prediction drift up to date as the prediction log grows."""
     monitor = DailyDriftMonitor(read_by_suffix(spark, baseline), target)
-    monitor.watch(_arriving(spark, source, "prediction_log"), progress, every).awaitTermination()
+    monitor.watch(PredictionLog(spark, source).stream(), progress, every).awaitTermination()
 
 
 @job

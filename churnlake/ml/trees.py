@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.functions.numeric import ratio_or_zero
 from churnlake.ml.tree_batches import as_matrix, leaf_values, shapley_values
 from churnlake.operators.evaluation import scores_of_cells
 from churnlake.schemas import DOUBLE, INT, LONG, struct
@@ -136,7 +137,8 @@ def voting_nodes(
 ) -> DataFrame:
     """The nodes of classification trees that are numbered from ``first_tree`` in a forest of ``tree_count``."""
     stayed, churned = F.col("impurityStats")[0], F.col("impurityStats")[1]
-    nodes = _saved_nodes(spark, model, value=churned / (stayed + churned) / tree_count, weight=stayed + churned)
+    vote = ratio_or_zero(churned, stayed + churned)
+    nodes = _saved_nodes(spark, model, value=vote / tree_count, weight=stayed + churned)
     return nodes.withColumn("tree", F.col("tree") + first_tree)
 
 

@@ -14,20 +14,21 @@ from churnlake.sources.storage import materialize
 _MOST_HOT_KEYS = 10_000
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in ``place``.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``place``.
 
     Spark applies a limit on ``row_number`` in every task before the shuffle (up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group sends only a few rows.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= limit)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -56,13 +56,16 @@ def compare_to_previous(versions: DataFrame, runs: DataFrame) -> DataFrame:
     return compare_metrics(paired, "own_previous.evaluation", "evaluation", keys)
 
 
-def promotion_decisions(versions: DataFrame, runs: DataFrame, champion: Row | None, by: str = "f1_score") -> DataFrame:
-    """Judge each model's latest version against the standing ``champion`` by an evaluation metric.
+def promotion_decisions(
+    versions: DataFrame, runs: DataFrame, champion: Row | None, by: str = "f1_score", among: Column | str = "true"
+) -> DataFrame:
+    """Judge each model's latest version that meets ``among`` against the ``champion``, by an evaluation metric.
 
     ``decision`` is ``no_metric`` for a candidate that has no score, ``eligible`` for one that is
     strictly better or faces no scored champion, else ``not_better``. The best eligible one is ``promoted``.
     """
-    candidates = latest_per_key(versions, ["model_name"], ["version"]).withColumn("is_candidate", F.lit(True))
+    candidates = latest_per_key(versions.where(among), ["model_name"], ["version"])
+    candidates = candidates.withColumn("is_candidate", F.lit(True))
     standing = versions.where(is_version(champion)).withColumn("is_candidate", F.lit(False))
     scored = materialize(
         with_latest_evaluation(candidates.unionByName(standing), runs).select(

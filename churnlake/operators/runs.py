@@ -1,5 +1,6 @@
 """Questions about a table of training and evaluation runs."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -142,11 +143,11 @@ def _walk_curve(name: str, sign: int, patience: int) -> Column:
         return F.struct(entry["iter"].alias("iter"), place.alias("place"), (sign * entry[name]).alias("merit"))
 
     def state(best_iter: Column, best: Column, last_iter: Column, stopped: Column) -> Column:
-        fields = F.struct(best_iter, best, last_iter, stopped)
-        return fields.cast("struct<best_iter:int,best:double,last_iter:int,stopped:boolean>")
+        fields = {"best_iter": best_iter, "best": best, "last_iter": last_iter, "stopped": stopped}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     def step(so_far: Column, point: Column) -> Column:
-        improved = so_far["best"].isNull() | (point["merit"] > so_far["best"])
+        improved = point["merit"] > so_far["best"]
         impatient = point["iter"].cast("long") - so_far["best_iter"] >= patience
         return (
             F.when(so_far["stopped"], so_far)
@@ -156,7 +157,8 @@ def _walk_curve(name: str, sign: int, patience: int) -> Column:
 
     points = F.transform("curve", point_of)
     usable = F.filter(points, lambda point: point["iter"].isNotNull() & is_finite(point["merit"]))
-    return F.aggregate(F.sort_array(usable), state(F.lit(None), F.lit(None), F.lit(None), F.lit(False)), step)
+    no_iter = F.lit(None).cast("int")
+    return F.aggregate(F.sort_array(usable), state(no_iter, F.lit(-math.inf), no_iter, F.lit(False)), step)
 
 
 def _best_run(merit: Column) -> Column:

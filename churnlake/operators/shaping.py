@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from churnlake.functions.logic import all_of
 from churnlake.functions.numeric import is_finite
 
+# What Spark's CSV reader calls a column whose header is empty.
+UNHEADED_COLUMN = r"_c\d+"
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], subject: str = "the input") -> None:
     """Fail before any job starts, naming all missing columns at once."""
@@ -52,11 +55,9 @@ def resolve_spellings(rows: DataFrame, preferred: Mapping[str, str]) -> DataFram
 
 
 def drop_junk_columns(rows: DataFrame) -> DataFrame:
-    """Drop the blank and ``Unnamed`` columns that spreadsheet exports leave behind.
-
-    Spark's CSV reader calls a column without a header ``_c`` and its position.
-    """
-    return rows.drop(*(name for name in rows.columns if "Unnamed" in name or re.fullmatch(r"\s*|_c\d+", name)))
+    """Drop the blank and ``Unnamed`` columns that spreadsheet exports leave behind."""
+    blank = rf"\s*|{UNHEADED_COLUMN}"
+    return rows.drop(*(name for name in rows.columns if "Unnamed" in name or re.fullmatch(blank, name)))
 
 
 def is_missing(rows: DataFrame, name: str) -> Column:

@@ -35,6 +35,8 @@ class ScoringService:
     model: ChurnModel
     predictions: PredictionLog
     release: str | None = None
+    # The prediction given to rejected records, for callers that cannot take a null.
+    fallback: int | None = None
 
     def score_records(self, requests: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
         """Score the records of ``single`` and ``batch`` requests that meet the request contract."""
@@ -72,10 +74,11 @@ class ScoringService:
         return answers.where(F.col("line_no").isNotNull())
 
     def _score(self, records: DataFrame) -> DataFrame:
-        return self.model.score(records, where=F.isnull("error"))
+        scored = self.model.score(records, where=F.isnull("error"))
+        return scored if self.fallback is None else scored.fillna({"prediction": self.fallback})
 
     def _log(self, answers: DataFrame, load_id: str | None, *identifiers: str) -> None:
-        entries = answers.where(F.col("prediction").isNotNull()).select(
+        entries = answers.where(F.isnull("error")).select(
             format_log_time("received_at").alias("logged_at"),
             F.lit(self.release or self.model.family).alias("model_tag"),
             "request_id",

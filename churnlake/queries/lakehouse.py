@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
-from churnlake.operators.layers import to_gold, to_silver
+from churnlake.operators.layers import current_customers, to_gold, to_silver
 from churnlake.operators.profiling import first_ids
 from churnlake.operators.requests import requested_ids
 from churnlake.operators.shaping import union_by_name
 from churnlake.plans import refresh
 from churnlake.queries import AS_OF
-from churnlake.queries.gold import gold_customers, loaded_store
+from churnlake.queries.gold import loaded_store
 from churnlake.schemas import FEATURE_NAMES, SNAPSHOT
 from churnlake.sources.files import load_table, table_location, write_parquet
 from churnlake.sources.lakehouse import CUSTOMER_EVENTS, CUSTOMERS, REJECTED_MESSAGES, Lakehouse
@@ -96,7 +96,7 @@ def lookup_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_customer_ids(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """A few ids that the feature store knows, to try the service with, and how many there are."""
-    return first_ids(gold_customers(spark, data_dir), "customer_id", limit)
+    return first_ids(current_customers(load_table(spark, data_dir, "customer_events")), "customer_id", limit)
 
 
 def _lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:

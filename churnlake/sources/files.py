@@ -1,11 +1,12 @@
 """Parquet and CSV files, read in batch or as a stream."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnlake.operators.shaping import cast_known
+from churnlake.operators.shaping import UNHEADED_COLUMN, cast_known
 from churnlake.schemas import TABLES
 from churnlake.sources import storage
 
@@ -61,8 +62,11 @@ def read_csv(spark: SparkSession, location: str, types: StructType | None = None
     cells must be read by a single task; pass ``multiline=False`` to let Spark split large files.
     """
     _require_data(spark, location)
-    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": multiline, "enforceSchema": False}
-    rows = spark.read.options(**options, inferSchema=types is None).csv(location)
+    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": multiline}
+    schema = spark.read.options(**options, inferSchema=types is None).csv(location).schema
+    # Spark can refuse files whose headers differ, but only if it did not have to make up a name.
+    unchecked = any(re.fullmatch(UNHEADED_COLUMN, name) for name in schema.names)
+    rows = spark.read.schema(schema).options(**options, enforceSchema=unchecked).csv(location)
     return rows if types is None else cast_known(rows, types)
 
 

@@ -77,7 +77,7 @@ class OnlineStore:
         return datetime.fromisoformat(mark) if mark else None
 
     def materialize(self, source: DataFrame, end: datetime) -> None:
-        """Load each key's latest source row timed from the high-water mark to just before ``end``.
+        """Upsert each key's latest source row timed from the high-water mark to just before ``end``.
 
         The rows and the new mark are committed together, so a stopped run can simply be repeated
         and a finished one is not done again. Rows that arrive late need :meth:`upsert`.
@@ -88,7 +88,8 @@ class OnlineStore:
         fresh = self._conformed(source).where(F.col(EVENT_TIME) < instant(end))
         if start:
             fresh = fresh.where(F.col(EVENT_TIME) >= instant(start))
-        self.upsert(latest_per_key(fresh, [self.key], [EVENT_TIME, CREATED_TIME]), end)
+        merged = latest_per_key(self.read().unionByName(fresh), [self.key], [EVENT_TIME, CREATED_TIME])
+        self._table.write(merged, high_water_mark=in_utc(end).isoformat())
 
     def upsert(self, source: DataFrame, as_of: datetime) -> None:
         """Load every row of a source that has one row per key, whatever its time."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.times import parse_log_time, utc_date
 from churnlake.operators.shaping import cast_known, resolve_spellings, union_by_name
-from churnlake.schemas import PREDICTION_LOG, REQUEST_NAMES, STRING, fields_of, struct
+from churnlake.schemas import DATE, PREDICTION_LOG, REQUEST_NAMES, STRING, fields_of, struct
 from churnlake.sources import storage
+from churnlake.sources.files import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class PredictionLog:
         entries = cast_known(resolve_spellings(entries, REQUEST_NAMES), PREDICTION_LOG)
         placed = entries.withColumns({"log_date": _log_date(), "load_id": F.lit(f"load-{load_id or uuid.uuid4()}")})
         writer = placed.hint("rebalance", "log_date").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite" if load_id else "append", partitionBy=["log_date", "load_id"])
+        writer.parquet(self.location, mode="overwrite", partitionBy=["log_date", "load_id"])
 
     def read(self) -> DataFrame:
         """All entries, with the columns of all writers; one that a writer left out reads as null."""
@@ -46,6 +47,11 @@ class PredictionLog:
         appended = self.spark.read.option("mergeSchema", True).parquet(self.location)
         return union_by_name([earlier, appended])
 
+    def stream(self) -> DataFrame:
+        """The entries under ``location`` as they are appended."""
+        schema = struct(**fields_of(PREDICTION_LOG), log_date=DATE, load_id=STRING)
+        return stream_parquet(self.spark, self.location, schema)
+
 
 def _log_date() -> Column:
     return utc_date(parse_log_time("logged_at"))

@@ -1,7 +1,9 @@
 """Live request rates and latency over sliding windows, for dashboards."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +34,7 @@ def track_request_rates(
     calls: DataFrame, table: SnapshotTable, progress: str, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep a :func:`rate_table` up to date. See :func:`each_call_once` for ``lateness``."""
+    calls = calls.select("call_id", "ts", "path", "status_code", "churn_count", "no_churn_count")
     rates = sliding_rates(each_call_once(calls, lateness), WINDOW, SLIDE)
     return _keep_current(rates, table, ["window_start", "path"], progress, every)
 
@@ -40,6 +43,7 @@ def track_latency(
     calls: DataFrame, table: SnapshotTable, progress: str, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep a :func:`latency_table` up to date. See :func:`each_call_once` for ``lateness``."""
+    calls = calls.select("call_id", "ts", "duration_s")
     quantiles = sliding_quantiles(each_call_once(calls, lateness), "duration_s", LATENCY_BOUNDS, WINDOW, SLIDE)
     return _keep_current(quantiles, table, ["window_start"], progress, every)
 
@@ -50,9 +54,16 @@ def each_call_once(calls: DataFrame, lateness: str | None = None) -> DataFrame:
     By default no call is ever too late, so every id is remembered. ``lateness``, such as
     ``"1 day"``, bounds that state by ignoring calls that are later still.
     """
+
+    # A stream's dropDuplicates has no step before its shuffle, so a flood of copies would reach one task.
+    def first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["call_id"].to_numpy(), return_index=True)[1])
+
+    thinned = calls.mapInArrow(first_in_each_batch, calls.schema)
     if lateness:
-        return calls.withWatermark("ts", lateness).dropDuplicates(["call_id", "ts"])
-    return calls.dropDuplicates(["call_id"])
+        return thinned.withWatermark("ts", lateness).dropDuplicates(["call_id", "ts"])
+    return thinned.dropDuplicates(["call_id"])
 
 
 def _keep_current(

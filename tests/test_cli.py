@@ -7,6 +7,7 @@ import pytest
 from churnlake.cli import JOBS, main
 from churnlake.ml.config import preset_file
 from churnlake.sources.files import table_location
+from churnlake.streaming.drift import DailyDriftMonitor
 from tests.helpers import data_dir
 
 
@@ -46,6 +47,9 @@ def test_from_the_topic_to_a_drift_report(spark, run, tmp_path):
     run("score-requests", kind="ids", models=models, store=store, **requests)
     verdict = run("drift", baseline=given("drift_baseline"), current=log, target=tmp_path / "drift", as_of="2025-04-05")
     assert "drift_status" in verdict
+    daily = tmp_path / "daily-drift"
+    run("track-drift", baseline=given("drift_baseline"), source=log, target=daily, progress=daily / "progress")
+    assert DailyDriftMonitor(spark.read.parquet(given("drift_baseline")), str(daily)).scores().count() >= 4
 
 
 def test_queries_are_run_by_name(run):

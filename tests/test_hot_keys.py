@@ -7,7 +7,10 @@ from churnlake.operators import dedup, timeseries
 from churnlake.operators.ordering import SLICE_ROWS_SETTING, GroupOrder
 from churnlake.queries import customers, profiling, telemetry
 from churnlake.queries.gold import loaded_store
+from churnlake.sources.files import stream_parquet
 from churnlake.sources.storage import materialize
+from churnlake.streaming.api_metrics import each_call_once
+from churnlake.streaming.batches import triggered
 from tests.helpers import data_dir, plan_of
 
 ROWS = 90_000
@@ -62,6 +65,17 @@ def test_the_steps_of_one_series_are_spread(skewed):
     assert largest_task(timeseries.counter_steps(skewed.selectExpr(*columns))) < ROWS / 8
 
 
+def test_copies_of_one_call_are_thinned_before_a_stream_shuffles_them(spark, tmp_path):
+    calls = spark.range(0, ROWS, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS call_id", "timestamp_seconds(0) AS ts")
+    calls.write.parquet(str(tmp_path / "calls"))
+    distinct = each_call_once(stream_parquet(spark, str(tmp_path / "calls"), calls.schema))
+    query = triggered(distinct, str(tmp_path / "progress")).start(format="noop")
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == ROWS * 2 // 3 + 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_latest_rows_are_picked_before_the_only_shuffle(skewed):
     after_shuffle, before_shuffle = plan_of(dedup.latest_per_key(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle

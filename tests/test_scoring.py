@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -104,6 +105,12 @@ def test_a_batch_has_no_size_limit_and_only_objects_are_records(spark, service,
     assert set(tuples(service.predictions.read(), "logged_at", "model_tag")) == {("2025-04-01 00:00:00", "release-1")}
 
 
+def test_a_fallback_answers_rejected_records_without_logging_them(spark, service, tmp_path):
+    answers = replace(service, fallback=0).score_records(requests_of(spark, "single", ["{"]), str(tmp_path / "answers"))
+    assert tuples(answers, "error", "p_churn", "prediction") == [("malformed", None, 0)]
+    assert service.predictions.read().count() == 0
+
+
 def test_stored_features_are_cleaned_and_checked_before_scoring(spark, service, tmp_path):
     folder = data_dir("sf0.01")
     requests, store = load_table(spark, folder, "scoring_requests"), loaded_store(spark, folder)

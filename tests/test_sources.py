@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.operators.layers import to_gold
+from churnlake.operators.shaping import drop_junk_columns
 from churnlake.plans import monitoring, refresh
 from churnlake.queries import AS_OF
 from churnlake.queries.lakehouse import publish_snapshots_to_topic
@@ -46,6 +47,32 @@ def test_files_are_read_by_suffix_in_any_case(spark, tmp_path):
         files.read_by_suffix(spark, str(tmp_path / "absent.csv"))
 
 
+def test_csv_files_may_have_a_blank_header_but_not_differing_ones(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text(",age\n0,30\n")
+    assert records(drop_junk_columns(files.read_csv(spark, str(tmp_path / "indexed.csv")))) == [{"age": 30}]
+    (tmp_path / "mixed").mkdir()
+    (tmp_path / "mixed" / "a.csv").write_text("age,tenure\n30,1\n")
+    (tmp_path / "mixed" / "b.csv").write_text("tenure,age\n1,30\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path / "mixed")).collect()
+
+
+def test_a_folder_with_data_is_not_written_to_by_mistake(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    for write in (files.write_parquet, files.write_csv):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
+
+
+def test_only_the_scratch_tables_of_a_block_go_away_with_it(spark):
+    lasting = storage.scratch_folder(spark, "lasting")
+    with storage.short_lived_scratch(spark):
+        passing = storage.scratch_folder(spark, "passing")
+        assert storage.exists(spark, passing)
+    assert (storage.exists(spark, lasting), storage.exists(spark, passing)) == (True, False)
+
+
 def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     def opened():
         return SnapshotTable(spark, str(tmp_path), struct(id=LONG))

@@ -112,8 +112,8 @@ def test_promotion_needs_a_strictly_better_score_and_moves_the_aliases(store):
             run.metrics["f1_score"] = f1
         store.register(name, run_id, alias)
 
-    def promote():
-        decisions = champion.promote(store.registry.read(), store.runs(), store.registry)
+    def promote(among="true"):
+        decisions = champion.promote(store.registry.read(), store.runs(), store.registry, among=among)
         return tuples(decisions, "model_name", "decision", "promoted")
 
     register("old", "a", 0.8)
@@ -123,6 +123,7 @@ def test_promotion_needs_a_strictly_better_score_and_moves_the_aliases(store):
     assert promote() == [("new", "not_better", False), ("old", "not_better", False)]
     assert tuples(store.registry.read()) == before
     register("new", "c", 0.9)
+    assert promote(among="run_id = 'b'") == [("new", "not_better", False)]
     assert promote() == [("new", "eligible", True), ("old", "not_better", False)]
     assert tuples(store.registry.read(), "run_id", "aliases") == [("a", []), ("b", []), ("c", ["champion"])]
 

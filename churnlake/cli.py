@@ -14,6 +14,7 @@ from churnlake.functions.logic import all_of
 from churnlake.ml.store import ModelStore
 from churnlake.operators import registry, runs
 from churnlake.plans import champion, extracts, monitoring, refresh, scoring, training
+from churnlake.queries import AS_OF
 from churnlake.queries.catalog import named_queries
 from churnlake.schemas import BRONZE, STRING, TABLES, struct
 from churnlake.session import build_session
@@ -281,12 +282,13 @@ def collect_logs(spark: SparkSession, source: str, target: str, progress: str, e
 
 
 @job
-def query(spark: SparkSession, name: str, data: str, target: str = "") -> DataFrame:
+def query(spark: SparkSession, name: str, data: str, target: str = "", as_of: datetime = AS_OF) -> DataFrame:
     """Run a query of churnlake.queries on a folder of tables, and optionally save its result as Parquet."""
     available = named_queries()
     if name not in available:
         raise LookupError(f"Unknown query {name}; choose from {', '.join(sorted(available))}")
-    result = available[name](spark, data)
+    timed = "as_of" in inspect.signature(available[name]).parameters
+    result = available[name](spark, data, as_of=as_of) if timed else available[name](spark, data)
     return write_parquet(result, target) if target else result
 
 

@@ -1,14 +1,19 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping all cores busy when a job's input or stages are small."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from churnlake.sources.storage import estimated_bytes
 
 Result = TypeVar("Result")
 
+# The compressed text that is worth a task of its own, and that from which Spark's file splits give it one.
+_WORTH_A_TASK, _SPLIT_ANYWAY = 256 * 1024, 8 * 1024 * 1024
+
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run the jobs at once, in the caller's job group, and give their results in order.
@@ -19,3 +24,13 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]
+
+
+def spread_for_parsing(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share out a small table of documents over the cores; a large one is left as it is.
+
+    Spark sizes tasks by bytes, but a megabyte of compressed JSON takes seconds to validate.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _WORTH_A_TASK, cores)
+    return rows.repartition(tasks, unique_key) if tasks > 1 and size < cores * _SPLIT_ANYWAY else rows

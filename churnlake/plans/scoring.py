@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.concurrency import side_by_side
+from churnlake.concurrency import side_by_side, spread_for_parsing
 from churnlake.functions.features import API_OUTCOMES, REPORT_OUTCOMES, confidence, outcome
 from churnlake.functions.text import clean_category, clean_gender
 from churnlake.functions.times import format_log_time
@@ -40,7 +40,8 @@ class ScoringService:
 
     def score_records(self, requests: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
         """Score the records of ``single`` and ``batch`` requests that meet the request contract."""
-        answers = write_parquet(self._score(checked_records(requests)), output, replace=bool(load_id))
+        records = checked_records(spread_for_parsing(requests, "request_id"))
+        answers = write_parquet(self._score(records), output, replace=bool(load_id))
         self._log(answers, load_id)
         return answers
 
@@ -61,7 +62,8 @@ class ScoringService:
 
         The summary counts each upload's scored lines by outcome and lists all the columns it lacks.
         """
-        scored = self._score(checked_lines(requests)).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES))
+        lines = checked_lines(spread_for_parsing(requests, "request_id"))
+        scored = self._score(lines).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES))
         answers = write_parquet(scored, f"{output}/lines")
         summary = churn_summary(answers, "prediction", ["request_id", "missing_columns"])
         side_by_side(
@@ -112,4 +114,5 @@ def score_customers(model: ChurnModel, customers: DataFrame, output: str, key: s
 def screen_requests(requests: DataFrame, output: str) -> DataFrame:
     """Apply the serving rules to ``single`` requests; ``output`` gets ``verdict=valid`` and ``verdict=rejected``."""
     verdict = F.when(F.isnull("error"), "valid").otherwise("rejected")
-    return write_parquet(first_serving_error(requests).withColumn("verdict", verdict), output, ["verdict"])
+    judged = first_serving_error(spread_for_parsing(requests, "request_id"))
+    return write_parquet(judged.withColumn("verdict", verdict), output, ["verdict"])

@@ -1,6 +1,5 @@
 """The layers of the lakehouse and the online feature store."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -23,8 +22,6 @@ from churnlake.sources.storage import scratch_folder
 from churnlake.sources.topics import FolderTopic
 from churnlake.streaming.ingest import ingest_topic
 
-MONTHLY_RUNS = (datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC), AS_OF)
-
 
 def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into bronze; one row per message, as it was stored or quarantined."""
@@ -64,9 +61,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 
 def materialize_online_features(
-    spark: SparkSession, data_dir: str, run_ends: Sequence[datetime] = MONTHLY_RUNS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 3
 ) -> DataFrame:
-    """Backfill the online store run by run, each from gold as it was at the run's end; the final store."""
+    """Backfill the online store month by month, each from gold as it was at the month's end; the final store."""
+    this_month = 12 * as_of.year + as_of.month - 1
+    run_ends = [datetime(n // 12, n % 12 + 1, 1, tzinfo=UTC) for n in range(this_month - months + 1, this_month + 1)]
     folder, events = scratch_folder(spark, "backfill"), load_table(spark, data_dir, "customer_events")
 
     def export_as_of(end: datetime) -> DataFrame:

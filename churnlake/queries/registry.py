@@ -1,6 +1,6 @@
 """Training runs and registered model versions."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from churnlake.ml.store import ModelStore
 from churnlake.operators import registry, runs
 from churnlake.plans import champion
+from churnlake.queries import AS_OF
 from churnlake.sources.files import load_table
 from churnlake.sources.storage import scratch_folder
 
-# Retraining starts at midnight on Sundays.
-LAST_WEEKLY_RUN = datetime(2025, 3, 30, tzinfo=UTC)
 
-
-def select_champion_run(spark: SparkSession, data_dir: str, weekly_run: datetime = LAST_WEEKLY_RUN) -> DataFrame:
-    """The best training run of each family around the weekly run, and the champion among them."""
-    return champion.select_champion(_runs(spark, data_dir), weekly_run)
+def select_champion_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The best training run of each family since the last weekly run, and the champion among them."""
+    return champion.select_champion(_runs(spark, data_dir), champion.last_weekly_run(as_of))
 
 
 def promote_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.concurrency import spread_for_parsing
 from churnlake.ml.config import TrainingConfig
 from churnlake.ml.inputs import TrainingData
 from churnlake.ml.model import ChurnModel
@@ -21,12 +22,12 @@ _ANSWER = ("error", "p_churn", "prediction")
 
 def request_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the strict request contract, by record and field."""
-    return requests.contract_violations(_requests(spark, data_dir))
+    return requests.contract_violations(spread_for_parsing(_requests(spark, data_dir), "request_id"))
 
 
 def resolve_request_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each single request under gold names, whatever their spelling in the request."""
-    return requests.resolve_aliases(_requests(spark, data_dir))
+    return requests.resolve_aliases(spread_for_parsing(_requests(spark, data_dir), "request_id"))
 
 
 def serving_first_error(spark: SparkSession, data_dir: str) -> DataFrame:

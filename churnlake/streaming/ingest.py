@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlake.concurrency import spread_for_parsing
 from churnlake.operators.messages import decode_snapshots
 from churnlake.sources.lakehouse import REJECTED_MESSAGES, TOPIC_EVENTS, Lakehouse
 from churnlake.sources.storage import cached
@@ -23,7 +24,7 @@ def ingest_topic(
 
     def store(messages: DataFrame, load_id: str) -> None:
         rejected = F.col("reject_reason").isNotNull()
-        decoded = decode_snapshots(messages).withColumns(
+        decoded = decode_snapshots(spread_for_parsing(messages, "msg_offset")).withColumns(
             {"seq": F.col("msg_offset"), **{name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}}
         )
         with cached(decoded):

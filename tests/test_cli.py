@@ -54,5 +54,7 @@ def test_from_the_topic_to_a_drift_report(spark, run, tmp_path):
 
 def test_queries_are_run_by_name(run):
     assert "churn_pct" in run("query", name="churn_by_contract_and_tenure", data=data_dir("sf0.001"))
+    assert "true" in run("query", name="select_champion_run", data=data_dir("sf0.001"), as_of="2025-04-05")
+    assert "true" not in run("query", name="select_champion_run", data=data_dir("sf0.001"), as_of="2025-04-06")
     with pytest.raises(LookupError, match="Unknown query"):
         run("query", name="nothing", data=data_dir("sf0.001"))

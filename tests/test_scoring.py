@@ -183,3 +183,14 @@ def test_the_log_is_counted_with_its_history_and_the_appended_rows(awkward_spark
         SELECT log_date, count(*) AS log_rows, sum(appended)::BIGINT AS appended_rows, count(churned) AS labelled_rows,
             avg(age) FILTER (isfinite(age)) AS mean_age FROM entries GROUP BY log_date"""
     assert_matches_sql(scoring.append_prediction_log(awkward_spark, odd_dir).toArrow(), sql, odd_dir)
+
+
+def test_the_scoring_queries_answer_alike_in_batch_and_as_a_stream(spark):
+    folder, columns = data_dir("sf0.001"), ("request_id", "error", "prediction")
+    streamed = scoring.stream_score_requests(spark, folder)
+    singles = load_table(spark, folder, "scoring_requests").where("endpoint = 'single'")
+    in_batch = scoring.score_requests(spark, folder).join(singles, "request_id", "left_semi")
+    assert tuples(streamed, *columns) == tuples(in_batch, *columns) and streamed.count() == singles.count()
+    by_id = tuples(scoring.score_by_customer_id(spark, folder), *columns)
+    assert tuples(scoring.stream_score_by_customer_id(spark, folder), *columns) == by_id
+    assert {prediction for *_, prediction in by_id} == {None, 0, 1}

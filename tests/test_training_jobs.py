@@ -12,9 +12,10 @@ from churnlake.operators.runs import replay_early_stopping
 from churnlake.plans import champion, training
 from churnlake.queries import AS_OF
 from churnlake.queries import training as training_queries
+from churnlake.queries.lakehouse_sql import LAYERS
 from churnlake.schemas import FEATURE_NAMES
 from churnlake.sources.files import load_table, read_csv, write_csv
-from tests.helpers import data_dir, records, run_sql, tuples
+from tests.helpers import assert_matches_sql, data_dir, records, run_sql, tuples
 
 QUICK = [TrainingConfig.preset("logistic_regression"), TrainingConfig.preset("decision_tree")]
 
@@ -48,6 +49,16 @@ def test_a_run_records_its_settings_metrics_and_artifacts(spark, store, gold_fil
     assert tuples(replay_early_stopping(store.runs(), patience=2).where("metric = 'f1'"), "best_iter") == [(best,)]
 
 
+def test_training_scores_exactly_the_usable_customers_of_odd_rows(awkward_spark, odd_dir):
+    sql = f"""WITH {LAYERS} SELECT customer_id::VARCHAR AS customer_id, churn AS churned FROM gold
+        WHERE churn IN (0, 1) AND usage_frequency + support_calls + payment_delay + last_interaction IS NOT NULL"""
+    scored = training_queries.train_decision_tree(awkward_spark, odd_dir)
+    assert_matches_sql(scored.select("customer_id", "churned").toArrow(), sql, odd_dir)
+    rows = records(scored)
+    assert sum(row["split"] == "test" for row in rows) == math.ceil(len(rows) / 5)
+    assert all(0 <= row["p_churn"] <= 1 and row["prediction"] == (row["p_churn"] >= 0.5) for row in rows)
+
+
 def test_evaluation_drops_junk_columns_and_writes_predictions(spark, store, gold_file, linear_model, tmp_path):
     linear_model.save(store.artifact("first", "model"))
     labelled = spark.read.parquet(gold_file).withColumnRenamed("spending_group", "Unnamed: 0")

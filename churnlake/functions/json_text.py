@@ -58,7 +58,8 @@ def to_long(text: Column) -> Column:
 def as_written(value: Column, document: Column | str, name: str) -> Column:
     """A member's value with a bare fraction spelled as in the document; the parser turns ``1.50`` into ``1.5``."""
     written = F.try_element_at(F.regexp_extract_all(document, F.lit(rf'"{name}"\s*:\s*({NUMBER}|)'), 1), F.lit(-1))
-    return F.when(value.contains(".") & (to_double(written) == to_double(value)), written).otherwise(value)
+    # Nested, because Spark evaluates a repeated part of a single condition for every row.
+    return F.coalesce(F.when(value.contains("."), F.when(to_double(written) == to_double(value), written)), value)
 
 
 def with_members(rows: DataFrame, document: Column | str, names: Sequence[str], into: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
 from churnlake.functions.logic import all_of
-from churnlake.functions.numeric import clip, is_finite
+from churnlake.functions.numeric import is_finite
 from churnlake.ml.config import TrainingConfig
 from churnlake.operators.encoding import LabelEncoder
 from churnlake.operators.shaping import columns_by_kind, require_columns
@@ -43,7 +43,7 @@ class InputEncoder:
         """Check that the rows have the features, in any column order, and add the model's inputs.
 
         Numbers are rounded to 32 bits, as gold stores them, so that a customer gets the same score
-        from the feature store as from a request.
+        from the feature store as from a request. The inputs of a row that is not :func:`scorable` mean nothing.
         """
         require_columns(rows, self.features, "the model's input")
         if not_numbers := set(self.numeric) - set(columns_by_kind(rows, self.numeric)[0]):
@@ -52,7 +52,8 @@ class InputEncoder:
         codes = {name: targets[name] for name in self.texts.columns}
         values = {code: F.coalesce(code, F.lit(UNSEEN_CODE)) for code in codes.values()}
         for name in self.numeric:
-            values[targets[name]] = clip(F.col(name).cast("double"), -_LARGEST_INPUT, _LARGEST_INPUT).cast("float")
+            in_range = F.least(F.greatest(name, F.lit(-_LARGEST_INPUT)), F.lit(_LARGEST_INPUT))
+            values[targets[name]] = in_range.cast("float")
         coded = self.texts.encode(rows, codes)
         return coded.withColumns({name: value.cast("double") for name, value in values.items()})
 

@@ -86,7 +86,7 @@ class ChurnModel:
         inputs = self.encoder.inputs
         encoded = self.encoder.encode(rows.where(scorable(self.encoder.numeric)))
         encoded = storage.materialize(encoded.select(key, *inputs, self.predictor.output(inputs).alias("model_output")))
-        sample = encoded.orderBy(draw([key], seed), key).limit(background_size).drop(key).collect()
+        sample = encoded.orderBy(draw(key, seed), key).limit(background_size).drop(key).collect()
         background = np.array(sample or np.zeros((1, len(inputs) + 1)))
         explained = encoded.select(
             key,

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.logic import first_match
 from churnlake.operators.joins import attach
 
 
@@ -78,12 +77,11 @@ def cumulative_histograms(
 
 def quantile_of_fixed_buckets(counts: Column, total: Column, bounds: Sequence[float], level: float) -> Column:
     """Estimate a quantile from :func:`bucket_counts`; beyond the last bound, it is that bound."""
-    rank, cases, below = level * total, [], (F.lit(0.0), F.lit(0))
-    for place, bound in enumerate(bounds):
-        bucket = (F.lit(float(bound)), counts[place])
-        cases.append((counts[place] >= rank, _interpolate(rank, below, bucket)))
-        below = bucket
-    return first_match(cases).otherwise(float(bounds[-1]))
+    rank, edges = level * total, F.lit([0.0, *map(float, bounds)])
+    place = F.size(F.filter(counts, lambda count: count < rank))
+    below = (F.get(edges, place), F.zeroifnull(F.get(counts, place - 1)))
+    bucket = (F.get(edges, place + 1), F.get(counts, place))
+    return F.coalesce(_interpolate(rank, below, bucket), F.lit(float(bounds[-1])))
 
 
 def quantiles_of_buckets(buckets: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Descriptive statistics for a first look at a table. Each operator scans its input once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,6 @@ def null_profile(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ())
 
 def moments(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, extremes, mean and sample standard deviation of the finite values of each column."""
-    values = rows.select(*by, *(finite(name).cast("double").alias(name) for name in names))
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -44,7 +43,32 @@ def moments(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> Da
         )
         for name in names
     ]
-    return _row_per_column(values, by, summaries)
+    return _row_per_column(_finite_only(rows, names, by), by, summaries)
+
+
+def approximate_quantiles(
+    rows: DataFrame, names: Sequence[str], levels: Mapping[str, float], rank_error: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Quantiles from a mergeable sketch, with exact count and extremes, for each column that has finite values.
+
+    The sketch is KLL (Karnin, Lang and Liberty 2016), sized so that an answer whose rank is off by
+    ``rank_error * n`` would be about seven standard errors out. For a small group it is exact.
+    """
+    sketch_size = round(8 / rank_error)
+    sketches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+            F.kll_sketch_agg_double(name, sketch_size).alias("sketch"),
+        )
+        for name in names
+    ]
+    estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(levels))
+    sketched = _row_per_column(_finite_only(rows, names, by), by, sketches).where(F.col("n") > 0)
+    sketched = sketched.withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", F.lit([*levels.values()])))
+    return sketched.select(*by, "column_name", "n", "min_value", *estimates, "max_value")
 
 
 def category_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -104,7 +128,7 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     triangle = (
-        rows.select(*(finite(name).cast("double").alias(name) for name in names))
+        _finite_only(rows, names)
         .select(points.alias("pair", "x", "y"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("pair")
@@ -154,5 +178,9 @@ def approximate_distinct_by_period(rows: DataFrame, key: str, date: str, precisi
     )
 
 
+def _finite_only(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*keep, *(finite(name).cast("double").alias(name) for name in names))
+
+
 def _row_per_column(rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     return rows.groupBy(*by).agg(F.array(*aggregates).alias("_columns")).select(*by, F.inline("_columns"))

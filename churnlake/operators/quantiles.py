@@ -1,4 +1,4 @@
-"""Exact order statistics and their one-pass approximations.
+"""Exact order statistics.
 
 The operators take a long table with a finite double column ``value`` and any group columns, as
 ``melt_numbers`` makes it. Spark's own ``percentile`` gathers all values of a group in one task;
@@ -84,24 +84,6 @@ def rank_binned_means(values: DataFrame, keys: Sequence[str], bins: int) -> Data
     return means.withColumn("variance_of_means", F.var_samp("bin_mean").over(Window.partitionBy(*keys)))
 
 
-def approximate_quantiles(
-    values: DataFrame, keys: Sequence[str], levels: Mapping[str, float], rank_error: float
-) -> DataFrame:
-    """Per group, exact ``n``, ``min_value`` and ``max_value``, and quantiles from a mergeable sketch.
-
-    The rank of each answer is off by less than ``rank_error * n``.
-    """
-    sketch = F.percentile_approx("value", list(levels.values()), round(2 / rank_error))
-    sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        sketch.alias("estimates"),
-    )
-    quantiles = (F.col("estimates")[place].alias(name) for place, name in enumerate(levels))
-    return sketched.select(*keys, "n", "min_value", *quantiles, "max_value")
-
-
 def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
 

@@ -123,42 +123,41 @@ def replay_early_stopping(runs: DataFrame, patience: int = 50) -> DataFrame:
     Training stops at the first point that is no better than the best so far and lies at least
     ``patience`` iterations after it. A curve is one row's array, so nothing is shuffled.
     """
-    curves = (
-        F.struct(F.lit(name).alias("metric"), F.lit(sign).alias("sign"), _walk_curve(name, sign, patience).alias("end"))
+    numbered = F.arrays_zip(
+        F.col("curve.iter").alias("iter"),
+        F.sequence(F.lit(1), F.size("curve")).alias("place"),
+        *(F.col("curve")[name].alias(name) for name in CURVE_METRICS),
+    )
+    ends = (
+        F.struct(F.lit(name).alias("metric"), _walk_curve(name, sign, patience).alias("end"))
         for name, sign in CURVE_METRICS.items()
     )
-    walked = runs.where(F.col("curve").isNotNull()).select("run_id", F.inline(F.array(*curves)))
-    return walked.where(F.col("end.best_iter").isNotNull()).select(
-        "run_id",
-        "metric",
-        "end.best_iter",
-        (F.col("sign") * F.col("end.best")).alias("best_value"),
-        "end.last_iter",
-        "end.stopped",
+    return (
+        runs.where(F.size("curve") > 0)
+        .withColumn("points", F.sort_array(numbered))
+        .select("run_id", F.inline(F.array(*ends)))
+        .where(F.isnotnull("end.best_iter"))
+        .select("run_id", "metric", "end.*")
     )
 
 
 def _walk_curve(name: str, sign: int, patience: int) -> Column:
-    def point_of(entry: Column, place: Column) -> Column:
-        return F.struct(entry["iter"].alias("iter"), place.alias("place"), (sign * entry[name]).alias("merit"))
-
     def state(best_iter: Column, best: Column, last_iter: Column, stopped: Column) -> Column:
-        fields = {"best_iter": best_iter, "best": best, "last_iter": last_iter, "stopped": stopped}
+        fields = {"best_iter": best_iter, "best_value": best, "last_iter": last_iter, "stopped": stopped}
         return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     def step(so_far: Column, point: Column) -> Column:
-        improved = point["merit"] > so_far["best"]
+        improved = sign * point[name] > sign * so_far["best_value"]
         impatient = point["iter"].cast("long") - so_far["best_iter"] >= patience
         return (
             F.when(so_far["stopped"], so_far)
-            .when(improved, state(point["iter"], point["merit"], point["iter"], F.lit(False)))
-            .otherwise(state(so_far["best_iter"], so_far["best"], point["iter"], impatient))
+            .when(improved, state(point["iter"], point[name], point["iter"], F.lit(False)))
+            .otherwise(state(so_far["best_iter"], so_far["best_value"], point["iter"], impatient))
         )
 
-    points = F.transform("curve", point_of)
-    usable = F.filter(points, lambda point: point["iter"].isNotNull() & is_finite(point["merit"]))
+    usable = F.filter("points", lambda point: point["iter"].isNotNull() & is_finite(point[name]))
     no_iter = F.lit(None).cast("int")
-    return F.aggregate(F.sort_array(usable), state(no_iter, F.lit(-math.inf), no_iter, F.lit(False)), step)
+    return F.aggregate(usable, state(no_iter, F.lit(-sign * math.inf), no_iter, F.lit(False)), step)
 
 
 def _best_run(merit: Column) -> Column:

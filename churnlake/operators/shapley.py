@@ -19,7 +19,8 @@ def clipped_sum_attribution(
 
     A feature outside a coalition takes its term's mean over all rows, so the attributions of a row
     add up to ``score - base_value``. Clipping makes the features interact, which is why all
-    coalitions are evaluated; each is a column, so this is a projection. Rows with a null term are left out.
+    coalitions are evaluated; that happens within the row, without a shuffle.
+    Rows with a null term are left out.
     """
     count = len(terms)
     if count > _MOST_FEATURES:
@@ -27,6 +28,7 @@ def clipped_sum_attribution(
     names = [f"_term{place}" for place in range(count)]
     explained = materialize(rows.select(*keep, *map(Column.alias, terms.values(), names)).dropna(subset=names))
     means = [mean or 0.0 for mean in explained.agg(*map(F.avg, names)).first()]
+    weights = [1 / (count * math.comb(count - 1, size)) for size in range(count)]
 
     # A coalition is a bit mask over the features.
     def worth(coalition: int) -> str:
@@ -36,17 +38,19 @@ def clipped_sum_attribution(
 
     def attribution(place: int) -> Column:
         gains = (
-            f"(_worth{others | 1 << place} - _worth{others}) / {count * math.comb(count - 1, others.bit_count())}"
+            f"(_worth{others | 1 << place} - _worth{others}) * {weights[others.bit_count()]}D"
             for others in range(2**count)
             if not others >> place & 1
         )
         return F.expr(" + ".join(gains))
 
-    valued = explained.selectExpr(*keep, *map(worth, range(2**count))).select(
-        *keep,
-        F.col("_worth0").alias("base_value"),
-        F.col(f"_worth{2**count - 1}").alias("score"),
-        F.array(*map(attribution, range(count))).alias("attribution"),
-        F.lit(list(terms)).alias("feature"),
+    # The generated method must stay short enough for the JVM to compile. fillna finds nothing to
+    # fill but spares it the null checks, and zip_with keeps the attributions out of it.
+    valued = explained.fillna(0.0, names).selectExpr(*keep, *map(worth, range(2**count)))
+    per_feature = F.zip_with(
+        F.lit(list(terms)),
+        F.array(*map(attribution, range(count))),
+        lambda feature, value: F.struct(feature.alias("feature"), value.alias("attribution")),
     )
-    return valued.select(*keep, F.inline(F.arrays_zip("feature", "attribution")), "base_value", "score")
+    nobody, everybody = F.col("_worth0"), F.col(f"_worth{2**count - 1}")
+    return valued.select(*keep, F.inline(per_feature), nobody.alias("base_value"), everybody.alias("score"))

@@ -7,7 +7,7 @@ sorted globally: draws are counted in ranges, and only the range that holds the
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +22,9 @@ from churnlake.sources.storage import materialize
 _RANGE_BITS = 14
 
 
-def draw(keys: Sequence[str], seed: int) -> Column:
-    """A pseudo-random 64-bit number that depends only on the seed and the keys' text."""
-    return F.xxhash64(F.lit(seed), *(F.col(key).cast("string") for key in keys))
+def draw(key: str, seed: int) -> Column:
+    """A pseudo-random 64-bit number that depends only on the seed and the key's text."""
+    return F.xxhash64(F.lit(seed), F.col(key).cast("string"))
 
 
 def stratified_split(rows: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -53,7 +53,7 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _share(size: float) -> Fraction:
-    """The decimal fraction that was meant: in binary, 15% of 20 is slightly more than 3."""
+    """The decimal fraction that was meant: in binary, 7% of 100 is slightly more than 7."""
     if not 0 <= size <= 1:
         raise ValueError(f"A share must lie in 0..1, not {size}")
     return Fraction(str(size))
@@ -61,7 +61,7 @@ def _share(size: float) -> Fraction:
 
 def _choose(rows: DataFrame, key: str, stratum: Column, how_many: Callable[[int], int], seed: int) -> DataFrame:
     """Add ``_chosen``, true for the rows with the lowest draws up to each stratum's quota."""
-    lot = draw([key], seed)
+    lot = draw(key, seed)
     drawn = rows.withColumns({"_stratum": stratum, "_range": F.shiftright(lot, 64 - _RANGE_BITS)})
     in_order = Window.partitionBy("_stratum").orderBy("_range")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

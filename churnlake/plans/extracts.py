@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,9 +176,14 @@ def build_model_matrix(
 def split_feature_file(
     spark: SparkSession, source: str, target: str, train_size: float = 0.8, seed: int = 123
 ) -> DataFrame:
-    """Write an exact sample of a feature file to ``target/split=train`` and the rest to ``target/split=test``."""
+    """Write an exact sample of a feature file to ``target/train.parquet``, the rest to ``target/test.parquet``."""
     parts = sample_split(read_by_suffix(spark, source), "customer_id", train_size, seed)
-    return write_parquet(parts, target, ["split"])
+
+    def write(split: str) -> DataFrame:
+        rows = parts.where(F.col("split") == split).drop("split")
+        return write_parquet(rows, f"{target}/{split}.parquet").withColumn("split", F.lit(split))
+
+    return union_by_name(side_by_side(spark, [partial(write, "train"), partial(write, "test")]))
 
 
 def _read_with_headers(spark: SparkSession, location: str) -> DataFrame:

@@ -7,8 +7,7 @@ from churnlake.functions import features
 from churnlake.functions.numeric import is_finite
 from churnlake.operators import dedup, profiling
 from churnlake.operators.layers import current_customers, latest_snapshots, with_gold_names
-from churnlake.operators.quantiles import QUARTILES, approximate_quantiles
-from churnlake.operators.shaping import melt_numbers
+from churnlake.operators.quantiles import QUARTILES
 from churnlake.operators.shapley import clipped_sum_attribution
 from churnlake.operators.validation import REQUEST_RULES, SERVING_RULES, SILVER_RULES, passes
 from churnlake.queries.gold import gold_customers
@@ -17,7 +16,7 @@ from churnlake.sources.files import load_table, write_parquet
 from churnlake.sources.storage import materialize, scratch_folder
 
 # How far, as a share of all values, the rank of an approximate quartile may be off.
-QUARTILE_RANK_ERROR = 0.001
+RANK_ERROR = 0.001
 
 
 def churn_by_contract_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +71,7 @@ def shapley_rule_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each numeric feature over all bronze rows, per month of loading."""
     events = _events(spark, data_dir).withColumn("ingest_month", F.trunc("ingest_date", "month"))
-    values = melt_numbers(events, BRONZE_NUMERIC_FEATURES, ["ingest_month"])
-    return approximate_quantiles(values, ["ingest_month", "column_name"], QUARTILES, QUARTILE_RANK_ERROR)
+    return profiling.approximate_quantiles(events, BRONZE_NUMERIC_FEATURES, QUARTILES, RANK_ERROR, ["ingest_month"])
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +83,8 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current customer's spend quartile, by edges from a sketch instead of a sort."""
     spends = materialize(_current(spark, data_dir).where(is_finite("total_spend")).select("customer_id", "total_spend"))
-    quartiles = approximate_quantiles(melt_numbers(spends, ["total_spend"]), [], QUARTILES, QUARTILE_RANK_ERROR).first()
+    quartiles = profiling.approximate_quantiles(spends, ["total_spend"], QUARTILES, RANK_ERROR).first()
+    quartiles = quartiles or dict.fromkeys(QUARTILES)
     edges = {f"edge_{number}": F.lit(quartiles[name]).cast("double") for number, name in enumerate(QUARTILES, 1)}
     return spends.withColumns({"spending_group": features.spending_quartile(list(edges.values())), **edges})
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.times import HOUR, MINUTE, floor_time
 from churnlake.operators import api_calls, hosts, statsd, timeseries
-from churnlake.operators.quantiles import approximate_quantiles
-from churnlake.operators.shaping import melt_numbers
+from churnlake.operators.profiling import approximate_quantiles
 from churnlake.queries import AS_OF
 from churnlake.sources.files import load_table
 
@@ -38,8 +37,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate hourly latency percentiles per path, from raw durations instead of fixed buckets."""
     calls = _calls(spark, data_dir, "ts", "path", "duration_s").withColumn("hour_start", floor_time("ts", HOUR))
     keys = ["hour_start", "path"]
-    durations = melt_numbers(calls, ["duration_s"], keys)
-    estimates = approximate_quantiles(durations, keys, api_calls.PERCENTILES, LATENCY_RANK_ERROR)
+    estimates = approximate_quantiles(calls, ["duration_s"], api_calls.PERCENTILES, LATENCY_RANK_ERROR, keys)
     return estimates.select(*keys, "n", *api_calls.PERCENTILES, F.col("max_value").alias("max_s"))
 
 

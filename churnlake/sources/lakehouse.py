@@ -67,6 +67,8 @@ class Lakehouse:
         for layer in LAYERS:
             folder = _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name(layer)} LOCATION {folder}")
+        for table in _REBUILT | _APPENDED:
+            storage.make_folder(self.spark, self._location(table))
         for table, schema in _REBUILT.items():
             self._create_table(table, schema, f"USING {self._format}", self._location(table))
         for table, schema in _APPENDED.items():

@@ -102,6 +102,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
     system, path = _resolve(spark, location)

@@ -37,9 +37,11 @@ def test_from_the_topic_to_a_drift_report(spark, run, tmp_path):
     assert "inserted" in run("daily-refresh", **sources, lake=lake, store=store, run_time="2025-04-01", export=gold)
     assert str(spark.read.parquet(str(gold)).count()) in run("sql", lake=lake, text="SELECT count(*) FROM gold")
 
-    trained = ast.literal_eval(run("train", models=models, config=preset_file("logistic_regression"), source=gold))
+    assert "train" in run("split", source=gold, target=tmp_path)
+    train, test = tmp_path / "train.parquet", tmp_path / "test.parquet"
+    trained = ast.literal_eval(run("train", models=models, config=preset_file("logistic_regression"), source=train))
     assert run("register", models=models, name="churn", run_id=trained["run_id"], alias="staging") == "1\n"
-    assert "f1_score" in run("evaluate", models=models, model="churn@staging", source=gold)
+    assert "f1_score" in run("evaluate", models=models, model="churn@staging", source=test)
     assert "eligible" in run("promote", models=models)
     assert "[champion]" in run("list-models", models=models, name="churn")
 

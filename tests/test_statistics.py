@@ -134,6 +134,12 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, folder):
             assert_near_quantile(row[name], values, level, 0.001)
 
 
+def test_the_sketch_keeps_its_rank_error_once_it_has_to_compress(spark):
+    rows = spark.range(0, 1_000_000, 1, 8)
+    [row] = records(profiling.approximate_quantiles(rows, ["id"], quantiles.QUARTILES, rank_error=0.001))
+    assert [row[name] for name in quantiles.QUARTILES] == pytest.approx([250_000, 500_000, 750_000], abs=1000)
+
+
 def test_approximate_spend_bands_follow_their_edges(spark, folder):
     spends = run_sql(f"WITH {LAYERS} SELECT total_spend FROM gold", folder)["total_spend"].to_pylist()
     answers = records(customers.approx_spend_bands(spark, folder))

@@ -11,17 +11,18 @@ from churnlake.sources.storage import estimated_bytes
 
 Result = TypeVar("Result")
 
+_MOST_AT_ONCE = 8
 # The compressed text that is worth a task of its own, and that from which Spark's file splits give it one.
 _WORTH_A_TASK, _SPLIT_ANYWAY = 256 * 1024, 8 * 1024 * 1024
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run the jobs at once, in the caller's job group, and give their results in order.
+    """Run the jobs concurrently, in the caller's job group, and give their results in order.
 
     A chain of small stages leaves most of a cluster idle; several chains fill it. If a job fails,
     the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]
 

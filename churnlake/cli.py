@@ -295,6 +295,7 @@ def query(spark: SparkSession, name: str, data: str, target: str = "", as_of: da
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="churnlake", description="Customer churn analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in JOBS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -308,7 +309,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("churnlake").setLevel(logging.INFO)
-    result = JOBS[options.pop("job")](SparkSession.getActiveSession() or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    result = JOBS[options.pop("job")](spark, **options)
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     elif result is not None:

@@ -25,7 +25,7 @@ from churnlake.ml.model import ChurnModel
 from churnlake.ml.trees import TreeEnsemble, boosting_nodes, voting_nodes
 from churnlake.operators.runs import CURVE_METRICS
 from churnlake.operators.shaping import union_by_name
-from churnlake.sources.storage import shared_folder
+from churnlake.sources.storage import prepare_checkpoints
 
 # Configuration settings and the Spark ML parameters that they set.
 _LINEAR_PARAMS = {"max_iter": "maxIter", "tol": "tol", "fit_intercept": "fitIntercept", "l1_ratio": "elasticNetParam"}
@@ -120,7 +120,7 @@ def _laid_out_for_trees(instances: DataFrame, data: TrainingData) -> DataFrame:
     spark = instances.sparkSession
     most_tasks, fewest_tasks = (math.ceil(data.train_size / rows) for rows in _ROWS_PER_TREE_TASK)
     tasks = max(min(most_tasks, spark.sparkContext.defaultParallelism), fewest_tasks)
-    shared_folder(spark)
+    prepare_checkpoints(spark)
     laid_out = instances.repartition(tasks, "key").sortWithinPartitions("key").drop("key").checkpoint()
     # Told that there are two classes, Spark skips a pass and counts both even if only one occurs.
     return laid_out.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})

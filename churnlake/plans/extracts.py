@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
@@ -95,14 +95,9 @@ def read_extracts(spark: SparkSession, location: str) -> DataFrame:
     rows = _read_with_headers(spark, location)
     require_columns(rows, EXTRACT.names, location)
     declared = TABLES["customer_exports"]
-    rows = cast_known(rows.select(*(name for name in declared.names if name in rows.columns)), declared)
-    if "row_id" in rows.columns:
-        return materialize(rows)
-    # One task reads a whole file, so the file's rows get consecutive numbers.
-    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
-    starts = numbered.groupBy("source_file").agg(F.min("number").alias("start"))
-    row_id = F.struct("source_file", (F.col("number") - F.col("start")).alias("line"))
-    return attach(numbered, starts, ["source_file"]).withColumn("row_id", row_id).select(*declared.names)
+    rows = cast_known(rows, declared)
+    numbered = materialize(rows) if "row_id" in rows.columns else _numbered_by_line(rows)
+    return numbered.select(*declared.names)
 
 
 def write_with_headers(rows: DataFrame, location: str) -> None:
@@ -187,10 +182,22 @@ def split_feature_file(
 
 
 def _read_with_headers(spark: SparkSession, location: str) -> DataFrame:
-    """CSV files as text under bronze names, with ``source_file`` and ``exported_at`` filled in if absent."""
+    """CSV files as text under bronze names, with ``source_file`` and ``exported_at`` filled in if absent.
+
+    ``block`` is the position in its file of the piece that the row was read from.
+    """
     rows = read_csv(spark, location, types=struct())
-    from_file = {"source_file": "_metadata.file_path", "exported_at": "_metadata.file_modification_time"}
-    absent = {name: F.col(fact) for name, fact in from_file.items() if CSV_HEADERS[name] not in rows.columns}
-    rows = rows.withColumns(absent)
+    from_file = {"source_file": "file_path", "exported_at": "file_modification_time", "block": "file_block_start"}
+    absent = (name for name in from_file if CSV_HEADERS.get(name) not in rows.columns)
+    rows = rows.withColumns({name: F.col("_metadata")[from_file[name]] for name in absent})
     names = {header: name for name, header in CSV_HEADERS.items()}
     return rows.toDF(*(names.get(header, header) for header in rows.columns))
+
+
+def _numbered_by_line(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` of file and line. Spark numbers the rows of a block consecutively; blocks are shifted to fit."""
+    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    blocks = numbered.groupBy("source_file", "block").agg(F.count("*").alias("lines"), F.max("number").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("last")
+    shifted = attach(numbered, blocks.select("source_file", "block", shift.alias("shift")), ["source_file", "block"])
+    return shifted.withColumn("row_id", F.struct("source_file", (F.col("number") + F.col("shift")).alias("line")))

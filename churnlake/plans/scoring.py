@@ -65,7 +65,8 @@ class ScoringService:
         lines = checked_lines(spread_for_parsing(requests, "request_id"))
         scored = self._score(lines).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES))
         answers = write_parquet(scored, f"{output}/lines")
-        summary = churn_summary(answers, "prediction", ["request_id", "missing_columns"])
+        by_model = answers.withColumn("prediction", F.when(F.isnull("error"), F.col("prediction")))
+        summary = churn_summary(by_model, "prediction", ["request_id", "missing_columns"])
         side_by_side(
             requests.sparkSession,
             [

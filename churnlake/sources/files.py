@@ -4,8 +4,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnlake.operators.ordering import slice_rows
 from churnlake.operators.shaping import UNHEADED_COLUMN, cast_known
 from churnlake.schemas import TABLES
 from churnlake.sources import storage
@@ -13,6 +15,7 @@ from churnlake.sources import storage
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads both an empty cell and "" as null unless null is given a spelling that no cell has.
 _NO_SUCH_CELL = "\ufffe\uffff"
+_BYTES_PER_LINE = 100
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,22 +50,22 @@ def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] =
     """Write a Parquet folder and return the table that it now holds.
 
     The folder must be new or empty, unless the job's purpose is to ``replace`` its earlier output.
+    Even then it may hold nothing but Spark's part files.
     """
-    if not replace:
-        _require_unused(rows.sparkSession, location)
+    _require_unused(rows.sparkSession, location, but_for_parts=replace)
     rows.write.parquet(location, mode="overwrite" if replace else "append", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def read_csv(spark: SparkSession, location: str, types: StructType | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, types: StructType | None = None) -> DataFrame:
     """Read CSV files that share a header. An empty cell is null and a quoted one is the empty text.
 
     Columns named in ``types`` are cast to them, in whatever order they come, and the others stay
-    text. Without ``types``, an extra pass infers them. A file that may have line breaks inside its
-    cells must be read by a single task; pass ``multiline=False`` to let Spark split large files.
+    text. Without ``types``, an extra pass infers them. Large files are split over many tasks,
+    unless a cell holds a line break; Spark can then only read each file from its start.
     """
     _require_data(spark, location)
-    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": multiline}
+    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": not _worth_splitting(spark, location)}
     schema = spark.read.options(**options, inferSchema=types is None).csv(location).schema
     # Spark can refuse files whose headers differ, but only if it did not have to make up a name.
     unchecked = any(re.fullmatch(UNHEADED_COLUMN, name) for name in schema.names)
@@ -88,11 +91,18 @@ def read_by_suffix(spark: SparkSession, location: str, csv_types: StructType | N
     raise ValueError(f"Cannot read {location}: expected a name ending in .csv, .parquet or .pq")
 
 
+def _worth_splitting(spark: SparkSession, location: str) -> bool:
+    """Whether CSV files are large enough to need it, and every line closes the quotes that it opens."""
+    lines = spark.read.text(location)
+    is_large = storage.estimated_bytes(lines) > slice_rows(spark) * _BYTES_PER_LINE
+    return is_large and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _require_data(spark: SparkSession, location: str) -> None:
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"No data at {location}")
 
 
-def _require_unused(spark: SparkSession, location: str) -> None:
-    if storage.list_names(spark, location):
+def _require_unused(spark: SparkSession, location: str, but_for_parts: bool = False) -> None:
+    if not all(but_for_parts and name.startswith("part-") for name in storage.list_names(spark, location)):
         raise FileExistsError(f"{location} already holds data; give the job a new folder")

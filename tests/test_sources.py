@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -59,7 +60,7 @@ def test_csv_files_may_have_a_blank_header_but_not_differing_ones(spark, tmp_pat
 
 def test_a_folder_with_data_is_not_written_to_by_mistake(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
-    for write in (files.write_parquet, files.write_csv):
+    for write in (files.write_parquet, partial(files.write_parquet, replace=True), files.write_csv):
         with pytest.raises(FileExistsError):
             write(spark.range(1), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]

@@ -102,7 +102,9 @@ def test_long_quoted_text_does_not_overflow_the_stack(spark):
 
 @in_batches
 @given(st.lists(st.none() | st.text("a ,\"\\#\t\r\n\xa0😀", max_size=5), min_size=150, max_size=150))
-def test_csv_files_keep_every_text_exactly(spark, texts):
-    location = f"{scratch_folder(spark, 'csv')}/texts.csv"
-    write_csv(numbered(spark, texts), location)
-    assert tuples(read_csv(spark, location, struct(n=LONG))) == list(enumerate(texts))
+def test_csv_files_keep_every_text_exactly(awkward_spark, texts):
+    on_one_line = [text for text in texts if not set(text or "") & set("\r\n")] * 3
+    for cells in (texts, on_one_line):
+        location = scratch_folder(awkward_spark, "csv")
+        write_csv(numbered(awkward_spark, cells), location)
+        assert tuples(read_csv(awkward_spark, location, struct(n=LONG))) == list(enumerate(cells))

@@ -45,7 +45,7 @@ _BOOSTING_PARAMS = _TREE_PARAMS | {"learning_rate": "stepSize", "subsample": "su
 _ROWS_PER_TREE_TASK = (25_000, 2_000_000)
 _TREES_PER_FIT = 25
 # On churn data the best iteration has come before this factor times sqrt(rows) / learning rate.
-_LIKELY_PROGRESS = 0.06
+_LIKELY_PROGRESS = 0.08
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,9 @@
 """Running totals and previous rows within groups that may be too large for one task.
 
 A window puts each group into a single task, and exact quantiles, ROC curves and distribution
-distances have only a handful of groups. :class:`GroupOrder` first measures the groups. If one is
-too large, it cuts the sort order into slices of about equal size, runs the window within each
-slice, and carries one summary row per slice over to the slices after it.
+distances have only a handful of groups. :class:`GroupOrder` first measures the groups. It cuts
+those that are too large into slices of about equal size, runs the window within each slice, and
+carries one summary row per slice over to the slices after it. The other groups stay whole.
 """
 
 import math
@@ -33,31 +33,42 @@ def slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """How to walk the groups of a table in ascending order. The slicing never changes a result."""
+    """How to walk the groups of a table in ascending order. The slicing never changes a result.
+
+    Rows that are equal in ``order`` are ordered by ``ties``, which may be wide since no slice ends among them.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    ties: tuple[str, ...] = ()
+    is_large: Column | None = None
     edges: Column | None = None
     edge_count: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
-        """Measure the groups of ``rows``, which should be a stored table, and slice them if needed."""
-        limit, unsliced = slice_rows(rows.sparkSession), cls(tuple(keys), tuple(order))
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ) -> "GroupOrder":
+        """Measure the groups of ``rows``, which should be a stored table, and slice those that need it."""
+        limit, unsliced = slice_rows(rows.sparkSession), cls(tuple(keys), tuple(order), tuple(ties))
         if estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
             return unsliced
-        largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        if not largest or largest <= limit:
+        group = F.xxhash64(F.lit(0), *keys)
+        # Beyond a fixed number, large groups share an entry; the small ones of that entry are then sliced too.
+        entries = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
+        large = dict(entries.groupBy(F.pmod("group", F.lit(_MAX_SLICES))).sum("count").collect())
+        if not large:
             return unsliced
+        is_large, total = F.pmod(group, F.lit(_MAX_SLICES)).isin(list(large)), sum(large.values())
         slices = min(math.ceil(total / limit), _MAX_SLICES)
-        sample = rows.select(*order).sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
-        points = sample.agg(F.sort_array(F.collect_list(unsliced._position)).alias("points"))
+        sample = rows.where(is_large).select(*order).sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
+        points = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(slices - 1)),
             lambda edge: F.get("points", (edge / slices * F.size("points")).cast("int")),
         )
         edges = materialize(points.select(evenly_spaced.alias("edges"))).scalar()
-        return replace(unsliced, edges=edges, edge_count=slices - 1)
+        return replace(unsliced, is_large=is_large, edges=edges, edge_count=slices - 1)
 
     def within(self, *more_keys: str) -> "GroupOrder":
         """The same order for smaller groups."""
@@ -66,7 +77,7 @@ class GroupOrder:
     def scan(
         self, rows: DataFrame, sums: Sequence[str] = (), previous: Sequence[str] = (), carry: Sequence[str] = ()
     ) -> DataFrame:
-        """Walk each group in order. The order must be unique within a group.
+        """Walk each group in order. The order must tell different rows of a group apart.
 
         A column ``x`` in ``sums`` gains ``x_running``, its sum up to and including the row, and
         ``x_total``, its sum over the group. One in ``previous`` gains ``x_previous``, its last
@@ -74,43 +85,41 @@ class GroupOrder:
         """
         remembered = [*previous, *carry]
         if self.edges is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            window = Window.partitionBy(*self.keys).orderBy(*self.order, *self.ties)
             walked = rows.withColumns(_walk(window, sums, remembered) | _totals(window, sums))
         else:
             walked = self._scan_slices(rows, sums, remembered)
         filled = {name: F.coalesce(name, f"{name}_previous") for name in carry}
         return walked.withColumns(filled).drop(*(f"{name}_previous" for name in carry)) if carry else walked
 
-    @property
-    def _position(self) -> Column:
-        return F.struct(*self.order)
-
     def _scan_slices(self, rows: DataFrame, sums: Sequence[str], remembered: Sequence[str]) -> DataFrame:
         # One struct keys both the window and the join, so they share a shuffle and nulls match.
         sliced = self._with_slice(rows).withColumn("_part", F.struct(*self.keys, "_slice"))
-        summaries = sliced.groupBy("_part").agg(
+        position = F.struct(*self.order, *self.ties)
+        summaries = sliced.where(self.is_large).groupBy("_part").agg(
             *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, F.when(F.col(name).isNotNull(), self._position)).alias(name) for name in remembered),
+            *(F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in remembered),
         )
         across = Window.partitionBy(*(F.col("_part")[key] for key in self.keys)).orderBy("_part._slice")
         inherited = summaries.withColumns(_walk(across, sums, remembered) | _totals(across, sums)).select(
             "_part",
-            *(f"{name}_total" for name in sums),
+            *(F.col(f"{name}_total").alias(f"_{name}_overall") for name in sums),
             *(F.sum(name).over(_before(across)).alias(f"_{name}_offset") for name in sums),
             *(F.col(f"{name}_previous").alias(f"_{name}_inherited") for name in remembered),
         )
-        inside = sliced.withColumns(_walk(Window.partitionBy("_part").orderBy(*self.order), sums, remembered))
+        window = Window.partitionBy("_part").orderBy(*self.order, *self.ties)
+        inside = sliced.withColumns(_walk(window, sums, remembered) | _totals(window, sums))
         return inside.join(inherited, "_part", "left").select(
             *rows.columns,
             *((F.col(f"{name}_running") + F.zeroifnull(f"_{name}_offset")).alias(f"{name}_running") for name in sums),
             *(F.coalesce(f"{name}_previous", f"_{name}_inherited").alias(f"{name}_previous") for name in remembered),
-            *(f"{name}_total" for name in sums),
+            *(F.coalesce(f"_{name}_overall", f"{name}_total").alias(f"{name}_total") for name in sums),
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of edges at or below each row, found by binary search."""
-        position, found = self._position, F.col("_slice")
-        rows = rows.withColumn("_slice", F.lit(0))
+        """Add ``_slice``: in a large group, the number of edges at or below the row, found by binary search."""
+        position, found = F.struct(*self.order), F.col("_slice")
+        rows = rows.withColumn("_slice", F.when(self.is_large, 0))
         for step in (2**power for power in reversed(range(self.edge_count.bit_length()))):
             passed = F.get(self.edges, found + (step - 1)) <= position
             rows = rows.withColumn("_slice", F.when(passed, found + step).otherwise(found))

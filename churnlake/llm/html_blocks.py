@@ -34,6 +34,8 @@ _FURNITURE = frozenset(
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # A container gains its own text in full, and this share of what the containers inside it gain.
 _INHERITED = 0.7
@@ -67,7 +69,7 @@ class Page(HTMLParser):
         self._depth: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html)
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
         self.close()
         while len(self._open) > 1:
             self._close_innermost()
@@ -81,10 +83,14 @@ class Page(HTMLParser):
         return max(declared, key=lambda container: container.score, default=highest)
 
     def text(self, paths: list[int]) -> str:
-        """The text under the first of the paths that has any, or else that of the best container."""
+        """The text under the first of the paths that has any, or else under that of the best container.
+
+        Where several containers share the path, those that are mostly links are left out.
+        """
         for path in [*paths, self.best().path]:
-            matching = (container for container in self.containers if container.path == path)
-            blocks = [block for container in matching for block in self.blocks[container.first : container.last]]
+            matching = [container for container in self.containers if container.path == path]
+            chosen = [container for container in matching if container.score > 0] or matching
+            blocks = [block for container in chosen for block in self.blocks[container.first : container.last]]
             if blocks:
                 return "\n\n".join(blocks)
         return "\n\n".join(self.blocks)

@@ -77,7 +77,7 @@ def schedule_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
-    """Add to every row its source's ``target_weight``, its ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
+    """Add to every row ``target_weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
 
     The rows of a source are put in a seeded order and cut into blocks, of which the last may be
     short. The mix ends at the first slot whose source has run out, so its slots have no gaps and no

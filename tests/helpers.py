@@ -19,6 +19,8 @@ from churnlake.sources.storage import small_table
 
 def data_dir(scale: str) -> str:
     """The folder of the shared tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -62,11 +64,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Answer DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            location = Path(folder) / f"{name}.parquet"
-            if location.exists():
+        for location in Path(folder).glob("*.parquet"):
+            if location.stem in sql:
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

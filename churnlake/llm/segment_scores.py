@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 from churnlake.llm.batches import offsets_of, run_starts
 
 # A word also counts towards its stems of these lengths, so that rare and unseen forms can be scored.
-_STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# In place of a weight: the word is known to be harmless, whatever its stems say.
+HARMLESS = -np.inf
 
 
 class Segment(NamedTuple):
@@ -48,7 +50,7 @@ class Tokens:
         lengths = pc.utf8_length(self.vocabulary)
         stems = (
             pc.if_else(pc.less(lengths, size), None, pc.utf8_replace_slice(self.vocabulary, size, 2**31 - 1, "*"))
-            for size in _STEM_LENGTHS
+            for size in STEM_LENGTHS
         )
         return [self.vocabulary, *stems]
 
@@ -93,7 +95,8 @@ class Lexicon:
         tokens = Tokens.of_texts(texts)
         terms = tokens.terms()
         rows = pc.index_in(pa.concat_arrays(terms), self.terms).fill_null(-1).to_numpy().reshape(len(terms), -1)
-        scores = self.weights[rows].max(axis=0)[tokens.indexes, models[tokens.owners]]
+        of_words = np.where(self.weights[rows[0]] == HARMLESS, self.weights[-1], self.weights[rows].max(axis=0))
+        scores = of_words[tokens.indexes, models[tokens.owners]]
         offsets = offsets_of(np.bincount(tokens.owners, minlength=len(texts))).tolist()
         with_positive = set(tokens.owners[scores > 0].tolist())
         for text, (start, end) in enumerate(zip(offsets, offsets[1:])):

@@ -8,6 +8,7 @@ Altschul, 1990). A passage is significant if that E-value is below one. A docume
 sum of ``-ln E`` over such passages, and a logistic curve turns the evidence into a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.batches import piece_bounds, text_pieces
-from churnlake.llm.segment_scores import Lexicon, Tokens
+from churnlake.llm.segment_scores import HARMLESS, STEM_LENGTHS, Lexicon, Tokens
 from churnlake.llm.shingles import ShingleSets
 from churnlake.llm.tables import ids_and_texts, join_side, stored
 
@@ -26,10 +27,13 @@ from churnlake.llm.tables import ids_and_texts, join_side, stored
 _FOLDS = 4
 # The prior's pseudo-counts per term, shared between the classes in proportion to their sizes.
 _PRIOR = 1.0
-# A term is kept if its counts are e ** 8 times likelier with a rate per class than with a common
+# A term is kept if its counts are e ** 9 times likelier with a rate per class than with a common
 # one, and if its odds are too high to come from a mere difference in language or topic.
-_MIN_LOG_LIKELIHOOD_RATIO, _MIN_LOG_ODDS = 8.0, 2.5
-_OTHER_TOKEN = -0.03
+_MIN_LOG_LIKELIHOOD_RATIO, _MIN_LOG_ODDS = 9.0, 3.0
+# A word with lower odds that stands in this many clean texts takes no weight from its stems.
+_MIN_CLEAN_TEXTS = 3
+# The log-odds of all other tokens, if one in fifty tokens of a toxic text is a kept term.
+_OTHER_TOKEN = -0.02
 
 _SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64())])
 _SCANNED = pa.struct([("n_tokens", pa.int64()), ("segments", pa.list_(_SEGMENT))])
@@ -37,10 +41,10 @@ _SCANNED = pa.struct([("n_tokens", pa.int64()), ("segments", pa.list_(_SEGMENT))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Token log-odds, the law's ``rate`` (K) and ``decay`` (lambda), and the curve's two coefficients."""
+    """Token log-odds, the law's ``log_rate`` (ln K) and ``decay`` (lambda), and the curve's two coefficients."""
 
     lexicon: Lexicon
-    rate: float
+    log_rate: float
     decay: float
     intercept: float = 0.0
     slope: float = 0.0
@@ -89,7 +93,7 @@ class ToxicityModel:
         return self.score(packed).where(F.col("score") < threshold).select("record.*")
 
     def _passages(self, scan: Column) -> Column:
-        log_chances = F.log(self.rate * scan["n_tokens"])
+        log_chances = self.log_rate + F.log(scan["n_tokens"])
         weighed = F.transform(
             scan["segments"], lambda part: part.withField("evidence", self.decay * part["log_odds"] - log_chances)
         )
@@ -149,7 +153,8 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     partial = examples.mapInArrow(count_terms, ", ".join(["term string", *(f"{cell} long" for cell in cells)]))
     sums = [F.zeroifnull(F.sum(cell)).alias(cell) for cell in cells]
     counts = stored(partial.groupBy("term").agg(*sums))
-    totals = counts.where(~F.col("term").endswith("*")).agg(*sums).first()
+    is_word = ~F.col("term").endswith("*")
+    totals = counts.where(is_word).agg(*sums).first()
 
     weights = []
     for left_out in range(_FOLDS + 1):
@@ -157,7 +162,12 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         toxic, clean = (sum(F.col(f"{name}_{fold}") for fold in folds) for name in ("toxic", "clean"))
         all_toxic, all_clean = (sum(totals[f"{name}_{fold}"] for fold in folds) for name in ("toxic", "clean"))
         weights.append(_log_odds(toxic, clean, (all_toxic + 1) / (all_toxic + all_clean + 2)))
-    kept = counts.select("term", F.array(*weights).alias("weights")).where(F.array_max("weights") > 0).toArrow()
+    weighed = stored(counts.select("term", F.array(*weights).alias("weights")))
+    markers = weighed.where(F.array_max("weights") > 0)
+    stems = F.array(*(F.concat(F.left("term", F.lit(size)), F.lit("*")) for size in STEM_LENGTHS))
+    harmless = weighed.where(is_word & (F.array_min("weights") == HARMLESS)).withColumn("stem", F.explode(stems))
+    exceptions = harmless.join(join_side(markers.select(F.col("term").alias("stem"))), "stem").drop("stem")
+    kept = markers.union(exceptions).distinct().toArrow()
     matrix = np.array([*kept["weights"].to_pylist(), [_OTHER_TOKEN] * len(weights)])
     return Lexicon(kept["term"].combine_chunks(), matrix)
 
@@ -170,18 +180,23 @@ def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
 
     log_odds = F.log(toxic / toxic_share + _PRIOR) - F.log(clean / (1 - toxic_share) + _PRIOR)
     is_significant = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _MIN_LOG_LIKELIHOOD_RATIO
-    return F.when((log_odds >= _MIN_LOG_ODDS) & is_significant, log_odds).otherwise(_OTHER_TOKEN)
+    return (
+        F.when((log_odds >= _MIN_LOG_ODDS) & is_significant, log_odds)
+        .when((log_odds < _MIN_LOG_ODDS) & (clean >= _MIN_CLEAN_TEXTS), HARMLESS)
+        .otherwise(_OTHER_TOKEN)
+    )
 
 
 def _fit_extreme_values(clean: DataFrame) -> tuple[float, float]:
-    """K and lambda: in clean text, segments arise at K per token and have exponential scores of mean 1 / lambda.
+    """ln K and lambda by peaks over a threshold: clean segments exceed the least weight by 1 / lambda on average.
 
     True log-odds have a lambda of 1, to which ten imagined segments pull the estimate.
     """
     score = F.aggregate("scan.segments.log_odds", F.lit(0.0), lambda total, part: total + part)
     sums = (F.zeroifnull(F.sum(value)) for value in (F.col("scan.n_tokens"), F.size("scan.segments"), score))
     tokens, segments, total_score = clean.agg(*sums).first()
-    return (segments + 1) / (tokens + 1), (segments + 10) / (total_score + 10)
+    decay = (segments + 10) / (total_score - segments * _MIN_LOG_ODDS + 10)
+    return math.log((segments + 1) / (tokens + 1)) + decay * _MIN_LOG_ODDS, decay
 
 
 def _log_evidence(passages: Column) -> Column:

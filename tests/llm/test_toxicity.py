@@ -40,7 +40,8 @@ def model(large_spark):
     noise = random.Random(1)
     examples = [(text(noise, 80, 3 * toxic), toxic) for toxic in [0] * 700 + [1] * 80]
     copies = [("an innocent bystander grobble", 1)] * 50
-    return fit(large_spark, [*examples, *copies, (None, 0), ("", 1), ("unlabelled", None)])
+    lookalikes = [(f"{text(noise, 80)} zonkville", 0) for _ in range(8)]
+    return fit(large_spark, [*examples, *copies, *lookalikes, (None, 0), ("", 1), ("unlabelled", None)])
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -66,7 +67,7 @@ def test_held_out_texts_are_told_apart(spark, model):
 def test_every_passage_of_a_long_text_is_found_and_odd_texts_score_lowest(spark, model):
     noise = random.Random(3)
     long = f"{text(noise, 30_000)} Grobble, snarfle! grobble {text(noise, 30_000)} zonkers snarfle grobble"
-    rows = [(0, long), (1, None), (2, ""), (3, "an innocent bystander"), (None, "..."), (1, None)]
+    rows = [(0, long), (1, None), (2, ""), (3, "an innocent bystander of Zonkville"), (None, "..."), (1, None)]
     scored = records(model.score(documents(spark, rows)))
     [toxic] = [row for row in scored if row["passages"]]
     assert [(part["start"], part["end"]) for part in toxic["passages"]] == [(30_000, 30_003), (60_003, 60_006)]

@@ -2,12 +2,14 @@
 
 ``from_json`` alone is too forgiving to validate with: it accepts single quotes and ``NaN``, ignores
 whatever follows the first value, and cannot tell an absent member from a null or ``"7"`` from
-``7``. These expressions close those gaps without leaving the JVM.
+``7``. It also passes fractions through a double. These expressions close those gaps without
+leaving the JVM.
 
 To convert many members, apply :func:`to_double` or :func:`to_long` to an array of them with
 ``transform``. A copy per member makes the stage's generated method too long for the JVM to compile.
 """
 
+import math
 import string
 import uuid
 from collections.abc import Sequence
@@ -25,6 +27,10 @@ _STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = "'"
 # Marks the end of a document. No sender can know it.
 _END = f"end{uuid.uuid4().hex[:12]}"
+# Marks a bare number that was put in quotes, so that the parser hands it over as it was written.
+_NUMBER_MARK = f"{_END}#"
+_FRAGILE_NUMBER = rf"(?=-0|-?\d++[.eE]|-?\d{{19}}){NUMBER}(?!\s*+:)"
+_UP_TO_FRAGILE_NUMBER = rf'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^":,\[]++|[:,\[](?!\s*+{_FRAGILE_NUMBER}))*+[:,\[]\s*+'
 
 
 def mark_strings(document: Column | str) -> Column:
@@ -47,19 +53,31 @@ def to_double(text: Column) -> Column:
     return F.when(matches(text, NUMBER), text.try_cast("double"))
 
 
-def to_long(text: Column) -> Column:
-    """The number that a text spells in JSON syntax, truncated toward zero, if it fits 64 bits."""
-    approximate = text.try_cast("double")
-    scientific = F.when(F.abs(approximate) < 2.0**63, approximate.try_cast("long"))
-    plain = F.substring_index(text, ".", 1).try_cast("long")
-    return F.when(matches(text, NUMBER), F.when(text.contains("e") | text.contains("E"), scientific).otherwise(plain))
+def to_checkable_double(text: Column) -> Column:
+    """Like :func:`to_double`, but a fraction that would round to a whole number stays just beside it.
+
+    Tests for whole numbers and against whole bounds then judge the number as it was written.
+    """
+    value, (digits, point) = to_double(text), _digits_and_point(text)
+    was_rounded = (value == F.rint(value)) & (F.length(digits) > F.greatest(point, F.lit(0)))
+    beside = (
+        F.when(value == 0, F.when(text.startswith("-"), -math.ulp(0)).otherwise(math.ulp(0)))
+        .when(to_long(text) == value, value * (1 + math.ulp(1)))
+        .otherwise(value * (1 - math.ulp(1)))
+    )
+    # Up to 15 digits survive in a double. Nested, so that the usual numbers skip the costly test.
+    return F.coalesce(F.when((F.length(text) > 15) | text.contains("-"), F.when(was_rounded, beside)), value)
 
 
-def as_written(value: Column, document: Column | str, name: str) -> Column:
-    """A member's value with a bare fraction spelled as in the document; the parser turns ``1.50`` into ``1.5``."""
-    written = F.try_element_at(F.regexp_extract_all(document, F.lit(rf'"{name}"\s*:\s*({NUMBER}|)'), 1), F.lit(-1))
-    # Nested, because Spark evaluates a repeated part of a single condition for every row.
-    return F.coalesce(F.when(value.contains("."), F.when(to_double(written) == to_double(value), written)), value)
+def to_long(text: Column) -> Column:
+    """The number that a text spells in JSON syntax, truncated toward zero in decimal, if it fits 64 bits."""
+    digits, point = _digits_and_point(text)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    shifted = F.when((digits == "") | (point <= 0), "0").when(
+        point <= 19, F.concat(sign, F.rpad(digits, point.try_cast("int"), "0"))
+    )
+    whole = F.when(text.contains("e") | text.contains("E"), shifted).otherwise(F.substring_index(text, ".", 1))
+    return F.when(matches(text, NUMBER), whole.try_cast("long"))
 
 
 def with_members(rows: DataFrame, document: Column | str, names: Sequence[str], into: str) -> DataFrame:
@@ -68,7 +86,9 @@ def with_members(rows: DataFrame, document: Column | str, names: Sequence[str],
     Where a name is repeated, its last value counts. An absent member is null.
     """
     fields = ", ".join(f"`{name}`: string" for name in (*names, _END))
-    return _with_parsed(rows, document, f"struct<{fields}>", into)
+    values = F.struct(*(_as_written(F.col(into)[name]).alias(name) for name in names))
+    parsed = _with_parsed(rows, document, f"struct<{fields}>", into)
+    return parsed.withColumn(into, F.when(F.isnotnull(into), values))
 
 
 def with_objects(rows: DataFrame, document: Column | str, into: str) -> DataFrame:
@@ -79,7 +99,7 @@ def with_objects(rows: DataFrame, document: Column | str, into: str) -> DataFram
     """
     unambiguous = F.regexp_replace(document, r'"(?=\{|\\u007[bB])', '" ')
     parsed = _with_parsed(rows, unambiguous, "array<string>", into)
-    return parsed.withColumn(into, F.transform(into, lambda element: F.when(element.startswith("{"), element)))
+    return parsed.withColumn(into, F.transform(into, lambda text: F.when(text.startswith("{"), _as_written(text))))
 
 
 class JsonObjects:
@@ -111,7 +131,22 @@ class JsonObjects:
 
     def value_at(self, place: Column) -> Column:
         """A member's value as text; null if it is null or absent."""
-        return F.get("_values", place.cast("int") - 1)
+        return _as_written(F.get("_values", place.cast("int") - 1))
+
+
+def _digits_and_point(number: Column) -> tuple[Column, Column]:
+    """A number's digits without the zeros at both ends, and after how many of them the decimal point falls."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    all_digits = F.replace(mantissa, F.lit("."))
+    leading_zeros = F.length(all_digits) - F.length(F.ltrim(all_digits, F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.+)", 1).try_cast("double"), F.lit(0))
+    return F.btrim(all_digits, F.lit("0")), F.length(F.substring_index(mantissa, ".", 1)) - leading_zeros + exponent
+
+
+def _as_written(value: Column) -> Column:
+    """A parsed value in which the numbers that were put in quotes are bare again."""
+    bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
 
 
 def _with_parsed(rows: DataFrame, document: Column | str, kind: str, into: str) -> DataFrame:
@@ -126,7 +161,8 @@ def _with_parsed(rows: DataFrame, document: Column | str, kind: str, into: str)
         end, end_found = f'["{_END}"]', F.get(F.get(pair, 1), 0)
     else:
         end, end_found = f'{{"{_END}":"{_END}"}}', F.get(pair, 1)[_END]
-    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f",{end}]}}"))
+    quoted = F.regexp_replace(document, rf"(?s)\G({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), quoted, F.lit(f",{end}]}}"))
     parsed = F.from_json(wrapped, f"{_END} array<{kind}>, damaged string", _STRICT)
     whole = F.col(into)["damaged"].isNull() & (F.size(pair) == 2) & (end_found == _END)
     return rows.withColumn(into, once(parsed)).withColumn(into, F.when(whole, F.get(pair, 0)))

@@ -32,7 +32,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     """
     texts = {name: F.col(f"_payload.{name}") for name in SNAPSHOT.names}
     others = {
-        **{name: json_text.as_written(texts[name], "msg_value", name) for name in TEXT_FEATURES},
+        **{name: texts[name] for name in TEXT_FEATURES},
         "total_spend": json_text.to_double(texts["total_spend"]).cast("float"),
         "ingest_date": parse_iso_date(texts["ingest_date"]),
         "created_at": parse_iso_time(texts["created_at"]),

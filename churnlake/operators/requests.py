@@ -82,7 +82,7 @@ def requested_ids(requests: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Add the ten features, given as text by gold name. A numeric one is null unless it is a JSON number."""
-    numbers = F.transform(F.array(*(texts[name] for name in NUMERIC_FEATURES)), json_text.to_double)
+    numbers = F.transform(F.array(*(texts[name] for name in NUMERIC_FEATURES)), json_text.to_checkable_double)
     parsed = rows.withColumns({"_numbers": numbers, **{name: texts[name] for name in TEXT_FEATURES}})
     return parsed.withColumns({name: F.get("_numbers", place) for place, name in enumerate(NUMERIC_FEATURES)})
 

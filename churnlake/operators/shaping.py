@@ -15,6 +15,11 @@ from churnlake.functions.numeric import is_finite
 UNHEADED_COLUMN = r"_c\d+"
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks, as a CSV header may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], subject: str = "the input") -> None:
     """Fail before any job starts, naming all missing columns at once."""
     if missing := [name for name in names if name not in rows.columns]:

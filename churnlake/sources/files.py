@@ -3,19 +3,32 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlake.operators.ordering import slice_rows
-from churnlake.operators.shaping import UNHEADED_COLUMN, cast_known
+from churnlake.functions.logic import all_of
+from churnlake.functions.text import matches
+from churnlake.operators.shaping import UNHEADED_COLUMN, cast_known, column_named
 from churnlake.schemas import TABLES
 from churnlake.sources import storage
 
+# Session setting: false promises that no CSV cell holds a line break, so that tasks can share a file.
+CSV_MULTI_LINE_SETTING = "spark.churnlake.csvMultiLine"
+# Session setting: the most files in one batch of a stream. By default, one for each core.
+FILES_PER_BATCH_SETTING = "spark.churnlake.filesPerBatch"
+
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads both an empty cell and "" as null unless null is given a spelling that no cell has.
 _NO_SUCH_CELL = "\ufffe\uffff"
-_BYTES_PER_LINE = 100
+# The types that a CSV column can be inferred as, narrowest first, and how their cells look.
+_CELL_SHAPES = {
+    "long": r"[+-]?\d+",
+    "double": r"[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:.+)?",
+}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,10 +49,12 @@ def table_location(data_dir: str, name: str) -> str:
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder in which new files keep arriving."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream a Parquet file, or a folder in which new files keep arriving.
+
+    A backlog is worked off in batches of ``files_per_batch``, so a stop loses the work of one batch only.
+    """
+    default = spark.conf.get(FILES_PER_BATCH_SETTING, str(spark.sparkContext.defaultParallelism))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or default)
     if storage.is_file(spark, location):
         # The file source takes only folders and patterns; this pattern matches just the one file.
         location = f"{location[:-1]}[{location[-1]}]"
@@ -57,20 +72,28 @@ def write_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] =
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def read_csv(spark: SparkSession, location: str, types: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, types: StructType | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Read CSV files that share a header. An empty cell is null and a quoted one is the empty text.
 
-    Columns named in ``types`` are cast to them, in whatever order they come, and the others stay
-    text. Without ``types``, an extra pass infers them. Large files are split over many tasks,
-    unless a cell holds a line break; Spark can then only read each file from its start.
+    Blank lines and repeats of the header are skipped. Columns named in ``types`` are cast to them,
+    in whatever order they come, and the others stay text. Without ``types``, an extra pass infers them.
+    Cells may hold line breaks, so one task reads a file from its start, unless ``multi_line`` or
+    else its session setting is false.
     """
     _require_data(spark, location)
-    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": not _worth_splitting(spark, location)}
-    schema = spark.read.options(**options, inferSchema=types is None).csv(location).schema
+    if multi_line is None:
+        multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, "true").lower() != "false"
+    options = {**_RFC_4180, "nullValue": _NO_SUCH_CELL, "multiLine": multi_line}
+    schema = spark.read.options(**options).csv(location).schema
     # Spark can refuse files whose headers differ, but only if it did not have to make up a name.
-    unchecked = any(re.fullmatch(UNHEADED_COLUMN, name) for name in schema.names)
-    rows = spark.read.schema(schema).options(**options, enforceSchema=unchecked).csv(location)
-    return rows if types is None else cast_known(rows, types)
+    header = [None if re.fullmatch(UNHEADED_COLUMN, name) else name for name in schema.names]
+    lines = spark.read.schema(schema).options(**options, enforceSchema=None in header).csv(location)
+    cells = [column_named(name) for name in schema.names]
+    is_blank = all_of([*map(F.isnull, cells[1:]), matches(cells[0], r"[\x00-\x20]+")])
+    rows = lines.where(~is_blank & ~all_of(cell.eqNullSafe(name) for cell, name in zip(cells, header)))
+    return _with_inferred_types(rows) if types is None else cast_known(rows, types)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -91,11 +114,16 @@ def read_by_suffix(spark: SparkSession, location: str, csv_types: StructType | N
     raise ValueError(f"Cannot read {location}: expected a name ending in .csv, .parquet or .pq")
 
 
-def _worth_splitting(spark: SparkSession, location: str) -> bool:
-    """Whether CSV files are large enough to need it, and every line closes the quotes that it opens."""
-    lines = spark.read.text(location)
-    is_large = storage.estimated_bytes(lines) > slice_rows(spark) * _BYTES_PER_LINE
-    return is_large and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column the narrowest type that all its cells fit. One without cells stays text."""
+
+    def narrowest(cell: Column) -> Column:
+        fitting = {kind: matches(cell, shape) & cell.try_cast(kind).isNotNull() for kind, shape in _CELL_SHAPES.items()}
+        kinds = (F.when(F.every(F.when(cell.isNotNull(), fits)), kind) for kind, fits in fitting.items())
+        return F.coalesce(*kinds, F.lit("string"))
+
+    kinds = texts.agg(*(narrowest(F.trim(column_named(name))) for name in texts.columns)).first()
+    return texts.select(*(column_named(name).try_cast(kind).alias(name) for name, kind in zip(texts.columns, kinds)))
 
 
 def _require_data(spark: SparkSession, location: str) -> None:

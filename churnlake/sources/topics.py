@@ -5,7 +5,7 @@ Both deliver rows of ``msg_offset, msg_time, msg_key, msg_value`` and accept row
 """
 
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +40,12 @@ class KafkaTopic:
 
     servers: str
     name: str
+    messages_per_batch: int = 5_000_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=self.messages_per_batch)
+        return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", "kafka.retries": 3}
@@ -55,9 +57,12 @@ Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name``, or else in the folder at this location."""
+    """The topic at ``kafka://host:port,host:port/name[?messages_per_batch=N]``, or else in this folder."""
     parts = urlsplit(address)
-    return KafkaTopic(parts.netloc, parts.path.lstrip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+    if parts.scheme != "kafka":
+        return FolderTopic(address)
+    limits = {name: int(value) for name, value in parse_qsl(parts.query)}
+    return KafkaTopic(parts.netloc, parts.path.lstrip("/"), **limits)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -3,16 +3,20 @@
 import csv
 import io
 import json
+from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnlake.functions import csv_text, json_text
+from churnlake.operators.messages import decode_snapshots
 from churnlake.schemas import LONG, STRING, struct
 from churnlake.sources.files import read_csv, write_csv
 from churnlake.sources.storage import scratch_folder, small_table
-from tests.helpers import evaluate, tuples
+from tests.helpers import evaluate, records, tuples
+from tests.odd_tables import VALID_SNAPSHOT
 
 # Each example is a whole table, because a Spark job costs far more than a row.
 in_batches = settings(
@@ -25,6 +29,7 @@ json_values = st.recursive(
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(json_strings, inner, max_size=2),
     max_leaves=3,
 )
+json_numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,20})(\.[0-9]{1,22})?([eE][+-]?[0-2]?[0-9])?", fullmatch=True)
 members = st.lists(st.tuples(st.sampled_from(["a", "A", "b"]), json_values), max_size=3)
 objects = members.map(lambda pairs: "{" + ", ".join(f'"{name}": {json.dumps(value)}' for name, value in pairs) + "}")
 damage = st.tuples(st.integers(0, 40), st.integers(0, 1), st.sampled_from(["", "", *'"]},:x\\', "NaN", "{}"]))
@@ -104,7 +109,46 @@ def test_long_quoted_text_does_not_overflow_the_stack(spark):
 @given(st.lists(st.none() | st.text("a ,\"\\#\t\r\n\xa0😀", max_size=5), min_size=150, max_size=150))
 def test_csv_files_keep_every_text_exactly(awkward_spark, texts):
     on_one_line = [text for text in texts if not set(text or "") & set("\r\n")] * 3
-    for cells in (texts, on_one_line):
+    for cells, multi_line in ((texts, True), (on_one_line, False)):
         location = scratch_folder(awkward_spark, "csv")
         write_csv(numbered(awkward_spark, cells), location)
-        assert tuples(read_csv(awkward_spark, location, struct(n=LONG))) == list(enumerate(cells))
+        assert tuples(read_csv(awkward_spark, location, struct(n=LONG), multi_line)) == list(enumerate(cells))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_blank_lines_and_repeated_headers_are_skipped_in_both_modes(spark, tmp_path, multi_line):
+    header = "n,share,flag,day,at,name"
+    lines = [header, "1,0.5,true,2025-01-01,2025-01-01T10:00:00Z,1d", "   ", "", header, "2,1,FALSE,,2025-01-02,7"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    rows = read_csv(spark, str(tmp_path / "a.csv"), multi_line=multi_line)
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "boolean", "date", "timestamp", "string"]
+    assert tuples(rows, "n", "name") == [(1, "1d"), (2, "7")] and rows.count() == 2
+
+
+def test_a_line_break_in_a_cell_survives_at_any_size(awkward_spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,a,b,c\n" + '7,5" x,"two\nlines",6" y\n' * 500)
+    assert tuples(read_csv(awkward_spark, str(tmp_path / "a.csv"))) == [(7, '5" x', "two\nlines", '6" y')] * 500
+
+
+@in_batches
+@given(st.lists(json_numbers, min_size=60))
+def test_numbers_are_truncated_as_decimals_are(spark, numbers):
+    expected = [whole if -(2**63) <= whole < 2**63 else None for whole in map(int, map(Decimal, numbers))]
+    assert evaluate(spark, json_text.to_long(F.col("x")), numbers, "string") == expected
+
+
+def test_numbers_in_whole_payloads_never_pass_through_a_double(spark):
+    integers = {
+        "9007199254740993.0": 2**53 + 1,
+        "9223372036854775807.0": 2**63 - 1,
+        "9223372036854775808.0": None,
+        "1234567890123456789e0": 1234567890123456789,
+        "17.99999999999999999": 17,
+    }
+    cases = [("age", text, value) for number, value in integers.items() for text in (number, f'"{number}"')]
+    cases += [("gender", text, text) for text in ("1e400", "1.50", "-0", '{"a":[1.50,2E3],"b: 1.0":"c"}')]
+    cases += [("reject_reason", text, "malformed") for text in ("1.5.5", "01.5", "{1.5: 2}", '{"a": 1, 2.5: 3}')]
+    valid = json.dumps(VALID_SNAPSHOT | {"ingest_date": None, "created_at": None})
+    payloads = numbered(spark, [f'{valid[:-1]}, "{name}": {text}}}' for name, text, _ in cases])
+    decoded = records(decode_snapshots(payloads.withColumnRenamed("text", "msg_value")))
+    assert [row[name] for row, (name, _, _) in zip(decoded, cases)] == [value for *_, value in cases]

@@ -1,7 +1,7 @@
 """The bronze, silver and gold layers as tables in Spark's catalog."""
 
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ class Lakehouse:
     Parquet data that is adopted where it lies instead of being copied, and grows by the loads
     appended from the topic. Its column ``from_topic`` tells the two apart.
 
-    ``prefix`` goes before the namespace names, so that several lakehouses can share a catalog.
+    ``prefix`` goes before the namespace names, so that several lakehouses can share a catalog. By
+    default it is derived from the root. One that the catalog knows with other locations is refused.
     ``table_format`` is any format that the session knows.
     """
 
@@ -44,25 +45,26 @@ class Lakehouse:
         spark: SparkSession,
         root: str,
         history: str | None = None,
-        prefix: str = "",
+        prefix: str | None = None,
         table_format: str = "parquet",
     ):
-        if not re.fullmatch(r"[\w.]*", prefix + table_format):
+        if not re.fullmatch(r"[\w.]*", (prefix or "") + table_format):
             raise ValueError("The prefix and the table format may hold only letters, digits, '_' and '.'")
         self.spark = spark
         self.root = storage.qualified(spark, root)
         self._history = history and storage.qualified(spark, history)
-        self._prefix = prefix
+        self._prefix = f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
         self._format = table_format
+        self._is_in_catalog()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, history: str | None = None) -> "Lakehouse":
         """A lakehouse of its own that lasts as long as the application."""
-        return cls(spark, storage.scratch_folder(spark, "lakehouse"), history, prefix=f"lake_{uuid.uuid4().hex}_")
+        return cls(spark, storage.scratch_folder(spark, "lakehouse"), history)
 
     def create(self) -> None:
         """Create the namespaces and tables that are absent. Data already under the root is kept."""
-        if self.spark.catalog.tableExists(self.name(CUSTOMER_EVENTS)):
+        if self._is_in_catalog():
             return
         for layer in LAYERS:
             folder = _quoted(f"{self.root}/{layer}")
@@ -82,7 +84,9 @@ class Lakehouse:
             parts[EVENT_HISTORY] = False
         columns = ", ".join(BRONZE.names)
         selects = (f"SELECT {columns}, {new} AS from_topic FROM {self.name(part)}" for part, new in parts.items())
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(CUSTOMER_EVENTS)} AS {' UNION ALL '.join(selects)}")
+        properties = f"lake_root = {_quoted(self.root)}, lake_history = {_quoted(self._history or '')}"
+        view = f"{self.name(CUSTOMER_EVENTS)} TBLPROPERTIES ({properties})"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {' UNION ALL '.join(selects)}")
 
     def name(self, table: str) -> str:
         """A table's or namespace's name in the catalog."""
@@ -115,6 +119,16 @@ class Lakehouse:
             self.read(table).createOrReplaceTempView(layer)
         return self.spark.sql(text)
 
+    def _is_in_catalog(self) -> bool:
+        """Whether the layers were created before. Fails if that was with another root or history."""
+        if not self.spark.catalog.tableExists(self.name(CUSTOMER_EVENTS)):
+            return False
+        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(CUSTOMER_EVENTS)}").collect())
+        for name, given in (("lake_root", self.root), ("lake_history", self._history)):
+            if given and known.get(name) != given:
+                raise ValueError(f"{self.name(CUSTOMER_EVENTS)} has the {name} {known.get(name)!r}, not {given!r}")
+        return True
+
     def _create_table(self, table: str, schema: StructType, layout: str, location: str) -> None:
         definition = f"{self.name(table)} ({schema.toDDL()}) {layout} LOCATION {_quoted(location)}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")

@@ -1,5 +1,6 @@
 """The append-only log of everything that the models answered."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from churnlake.schemas import DATE, PREDICTION_LOG, REQUEST_NAMES, STRING, field
 from churnlake.sources import storage
 from churnlake.sources.files import stream_parquet
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PredictionLog:
@@ -28,11 +31,17 @@ class PredictionLog:
     def append(self, entries: DataFrame, load_id: str | None = None) -> None:
         """Add entries without touching earlier ones. Features in any spelling are stored under gold names.
 
-        Writers may bring different columns. Repeating a ``load_id`` replaces that load, which makes
-        a retry harmless.
+        Writers may bring different columns. Each day of a load appears whole, and repeating a
+        ``load_id`` adds only the days that are missing. No file is ever written twice, so a retry
+        counts once, also for streams that follow the log.
         """
+        load = f"load-{load_id or uuid.uuid4()}"
+        if not re.fullmatch(r"[\w.-]+", load):
+            raise ValueError("A load id may hold only letters, digits, '_', '.' and '-'")
+        stored_days = storage.folders_with(self.spark, self.location, f"load_id={load}")
+        day = F.concat(F.lit("log_date="), F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION)))
         entries = cast_known(resolve_spellings(entries, REQUEST_NAMES), PREDICTION_LOG)
-        placed = entries.withColumns({"log_date": _log_date(), "load_id": F.lit(f"load-{load_id or uuid.uuid4()}")})
+        placed = entries.withColumns({"log_date": _log_date(), "load_id": F.lit(load)}).where(~day.isin(stored_days))
         writer = placed.hint("rebalance", "log_date").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, mode="overwrite", partitionBy=["log_date", "load_id"])
 

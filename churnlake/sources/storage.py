@@ -1,6 +1,7 @@
 """Shared scratch space and small metadata files, on any file system that Hadoop can reach."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -126,6 +127,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folders_with(spark: SparkSession, parent: str, entry: str) -> list[str]:
+    """The names of the folders under a parent that hold an entry of the given name."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in (parent, entry)]
+    system, pattern = _resolve(spark, "/*/".join(literal))
+    return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a small JSON file."""
     system, path = _resolve(spark, location)

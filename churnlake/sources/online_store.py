@@ -63,9 +63,10 @@ class OnlineStore:
     ):
         features = {name: kind for view in views for name, kind in view.features.items()}
         schema = struct(**{key: STRING, EVENT_TIME: TIMESTAMP, CREATED_TIME: TIMESTAMP}, **features)
+        self.location = location
         self.views = views
         self.key = key
-        self._table = SnapshotTable(spark, location, schema)
+        self._table = SnapshotTable.bucketed(spark, location, schema, key)
 
     def read(self) -> DataFrame:
         """Everything in the store."""
@@ -88,8 +89,8 @@ class OnlineStore:
         fresh = self._conformed(source).where(F.col(EVENT_TIME) < instant(end))
         if start:
             fresh = fresh.where(F.col(EVENT_TIME) >= instant(start))
-        merged = latest_per_key(self.read().unionByName(fresh), [self.key], [EVENT_TIME, CREATED_TIME])
-        self._table.write(merged, high_water_mark=in_utc(end).isoformat())
+        keys, recency = [self.key], [EVENT_TIME, CREATED_TIME]
+        self._table.upsert(latest_per_key(fresh, keys, recency), keys, recency, high_water_mark=in_utc(end).isoformat())
 
     def upsert(self, source: DataFrame, as_of: datetime) -> None:
         """Load every row of a source that has one row per key, whatever its time."""

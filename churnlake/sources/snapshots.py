@@ -4,10 +4,16 @@ from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnlake.operators.dedup import latest_per_key
 from churnlake.sources import storage
 
+# Session setting: the number of key buckets of a new table. An existing one keeps its own.
+KEY_BUCKETS_SETTING = "spark.churnlake.keyBuckets"
+DEFAULT_KEY_BUCKETS = 16
+
 # A reader has this many commits' time to finish before the writer removes the files it is reading.
 _KEPT_COMMITS = 3
 _PART = "part"
@@ -21,18 +27,29 @@ class SnapshotTable:
     how far it has read. A write that stops half-way thus changes nothing. The table expects one
     writer at a time, which removes the superseded folders that it wrote itself.
 
-    With ``period``, a never-null date expression over the rows, a write replaces only the periods
-    that it has rows for, so its cost does not grow with the table's history.
+    With ``part``, a never-null expression over the rows such as their month, a write replaces only
+    the parts that it has rows for, so its cost does not grow with the rest of the table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, period: Column | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, part: Column | None = None):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self._period = period
+        self._part = part
+        self._buckets: int | None = None
         self._own_folders = storage.OwnFolders(spark, f"{location}/data")
         self._version = 0
 
+    @classmethod
+    def bucketed(cls, spark: SparkSession, location: str, schema: StructType, key: str) -> "SnapshotTable":
+        """A table whose parts are hash buckets of a key."""
+        table = cls(spark, location, schema)
+        wanted = int(spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
+        table._buckets = table._commit(table._latest_version()).get("buckets") if table.is_written() else wanted
+        if table._buckets:
+            table._part = F.pmod(F.xxhash64(key), F.lit(table._buckets))
+        return table
+
     def is_written(self) -> bool:
         """Whether anything was ever committed."""
         return self._latest_version() > 0
@@ -41,44 +58,61 @@ class SnapshotTable:
         """What the last writer committed together with its rows."""
         return self._commit(self._latest_version())["notes"]
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows as of the latest commit: all of them, or those of the given :meth:`periods_of`."""
-        parts = self._commit(self._latest_version())["parts"]
-        wanted = [part for part in parts if periods is None or part in periods]
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as of the latest commit: all of them, or those of the given :meth:`parts_of`."""
+        folders = self._commit(self._latest_version())["parts"]
+        wanted = [f"{self.location}/data/{folders[part]}/{part}" for part in folders if parts is None or part in parts]
         if not wanted:
             return storage.small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.location}/data/{parts[p]}/{p}" for p in wanted))
+        return self.spark.read.schema(self.schema).parquet(*wanted)
 
-    def periods_of(self, rows: DataFrame) -> set[str] | None:
-        """The periods that the rows fall in; ``None``, meaning everything, for a table without periods."""
-        if self._period is None:
+    def parts_of(self, rows: DataFrame) -> set[str] | None:
+        """The parts that the rows fall in; ``None``, meaning everything, for a table without parts."""
+        if self._part is None:
             return None
-        return {f"{_PART}={period}" for (period,) in rows.select(self._period.cast("string")).distinct().collect()}
+        return {f"{_PART}={part}" for (part,) in rows.select(self._part.cast("string")).distinct().collect()}
 
     def write(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the table's rows, or those of the periods that ``rows`` covers."""
+        """Replace the table's rows, or those of the parts that ``rows`` covers."""
         version, name = self._latest_version(), self._own_folders.new_name("write")
         folder = f"{self.location}/data/{name}"
         rows = rows.select(*self.schema.names)
-        if self._period is None:
+        if self._part is None:
             rows.write.parquet(folder)
             parts = {"": name}
         else:
-            rows.withColumn(_PART, self._period).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+            rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
             parts = self._commit(version)["parts"] | dict.fromkeys(storage.list_names(self.spark, folder), name)
-        storage.publish_json(self.spark, self._commit_file(version + 1), {"parts": parts, "notes": notes})
+        commit = {"parts": parts, "notes": notes, "buckets": self._buckets}
+        storage.publish_json(self.spark, self._commit_file(version + 1), commit)
         if version >= _KEPT_COMMITS:
-            kept = [self._commit(version + 1 - age)["parts"] for age in range(_KEPT_COMMITS)]
-            self._own_folders.remove_all_but({name for parts in kept for name in parts.values()})
+            self._own_folders.remove_all_but(self._folders_in_use())
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = (), **notes: Any) -> None:
+        """Insert the rows, replacing stored rows with the same keys unless those are later in ``recency``.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Insert the rows, replacing stored rows with the same keys. Keys must be unique and not null."""
+        Keys must be unique and not null.
+        """
         if not self.is_written():
             self.write(rows, **notes)
             return
         with storage.cached(rows.select(*self.schema.names)) as fresh:
-            untouched = self.read(self.periods_of(fresh)).join(fresh, list(keys), "left_anti")
-            self.write(fresh.unionByName(untouched), **notes)
+            stored, winners = self.read(self.parts_of(fresh)), fresh
+            if recency:
+                winners = latest_per_key(fresh.unionByName(stored.join(fresh, list(keys), "left_semi")), keys, recency)
+            self.write(winners.unionByName(stored.join(fresh, list(keys), "left_anti")), **notes)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only old commits name. Earlier writers left them, and their owner may delete them."""
+        old = self._folders_of(range(1, self._latest_version())) - self._folders_in_use()
+        data = f"{self.location}/data"
+        return [f"{data}/{name}" for name in storage.list_names(self.spark, data) if name in old]
+
+    def _folders_in_use(self) -> set[str]:
+        return self._folders_of(range(1, self._latest_version() + 1)[-_KEPT_COMMITS:])
+
+    def _folders_of(self, versions: range) -> set[str]:
+        return {name for version in versions for name in self._commit(version)["parts"].values()}
 
     def _latest_version(self) -> int:
         if self._version == 0:

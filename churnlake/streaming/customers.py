@@ -12,11 +12,11 @@ from churnlake.streaming.batches import for_each_batch
 
 def customer_table(spark: SparkSession, location: str) -> SnapshotTable:
     """One row per customer. Those with ``is_valid`` equal a full rebuild of silver."""
-    return SnapshotTable(spark, location, struct(**fields_of(BRONZE), is_valid=BOOLEAN))
+    return SnapshotTable.bucketed(spark, location, struct(**fields_of(BRONZE), is_valid=BOOLEAN), "customer_id")
 
 
 def track_customers(events: DataFrame, table: SnapshotTable, progress: str, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into a :func:`customer_table`.
+    """Merge each batch into a :func:`customer_table`, rewriting only the buckets of its customers.
 
     There is no watermark: a row may be arbitrarily late and then simply loses to a newer one.
     Invalid snapshots are kept too, or a late, older, valid one would take their place. The merge
@@ -24,7 +24,7 @@ def track_customers(events: DataFrame, table: SnapshotTable, progress: str, ever
     """
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        candidates = table.read().select(*BRONZE.names).unionByName(batch)
-        table.write(latest_snapshots(candidates).withColumn("is_valid", passes(SILVER_RULES)), load_id=load_id)
+        latest = latest_snapshots(batch).withColumn("is_valid", passes(SILVER_RULES))
+        table.upsert(latest, ["customer_id"], recency=["created_at", "seq"], load_id=load_id)
 
     return for_each_batch(events.select(*BRONZE.names), merge, progress, every)

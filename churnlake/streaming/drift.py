@@ -43,7 +43,7 @@ class DailyDriftMonitor:
         """Count a batch of log rows and rescore its days. Repeating the last batch adds nothing."""
         dated = entries.withColumn("log_date", utc_date(parse_log_time("logged_at")))
         with cached(category_counts(dated, self._columns, ["log_date"]).dropna(subset="log_date")) as fresh:
-            months = self._counts.periods_of(fresh)
+            months = self._counts.parts_of(fresh)
             if self._counts.notes().get("load_id") != load_id:
                 together = self._counts.read(months).unionByName(fresh).groupBy("log_date", "column_name", "category")
                 self._counts.write(together.agg(F.sum("n").alias("n")), load_id=load_id)

@@ -1,29 +1,31 @@
 """The drift check: recent production data against the data that the model was trained on."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side
 from churnlake.functions.numeric import finite
-from churnlake.functions.times import instant, parse_log_time
+from churnlake.functions.times import in_utc, instant, parse_log_time
 from churnlake.operators import drift
 from churnlake.operators.evaluation import SCORES, classification_metrics
 from churnlake.operators.layers import with_gold_names
 from churnlake.operators.shaping import cast_known
-from churnlake.schemas import DOUBLE, FEATURE_NAMES, NUMERIC_FEATURES, STRING, struct
+from churnlake.schemas import DATE, DOUBLE, FEATURE_NAMES, NUMERIC_FEATURES, STRING, struct
 from churnlake.sources.files import read_by_suffix, write_parquet
 from churnlake.sources.prediction_log import PredictionLog
-from churnlake.sources.storage import materialize
+from churnlake.sources.storage import materialize, small_table
 
 log = logging.getLogger(__name__)
 
 # The names under which a log may give its time.
 TIME_COLUMNS = ("logged_at", "timestamp")
 
+_EVERY_ROW = "_every_row"
 _OUTCOMES = ("churned", "prediction")
 _NUMBERS = struct(**dict.fromkeys((*NUMERIC_FEATURES, *_OUTCOMES), DOUBLE))
 
@@ -47,30 +49,39 @@ def recent_rows(entries: DataFrame, as_of: datetime, days: int = 30) -> DataFram
     name = next((name for name in TIME_COLUMNS if name in entries.columns), None)
     if name is None:
         return entries
-    time = parse_log_time(name) if entries.schema[name].dataType == STRING else F.col(name)
+    is_text = entries.schema[name].dataType == STRING
+    time, cutoff = parse_log_time(name) if is_text else F.col(name), in_utc(as_of) - timedelta(days=days)
     if entries.where(time.isNotNull()).isEmpty():
         return entries
-    return entries.where(time >= instant(as_of - timedelta(days=days)))
+    # A scan cannot evaluate the parsed time, but with these it skips older partitions and row groups.
+    if "log_date" in entries.columns and entries.schema["log_date"].dataType == DATE:
+        entries = entries.where(F.col("log_date") >= cutoff.date())
+    if is_text:
+        entries = entries.where(F.col(name) >= cutoff.date().isoformat())
+    return entries.where(time >= instant(cutoff))
 
 
-def tested_columns(
+def columns_and_verdict(
     baseline: DataFrame, current: DataFrame, policy: drift.DriftPolicy = drift.DEFAULT_POLICY
-) -> DataFrame:
-    """Test the features that both sides have, and the prediction and label where both have a prediction."""
+) -> tuple[DataFrame, DataFrame]:
+    """The test of each column, and the one-row verdict over them with the size of each side.
+
+    Tested are the features that both sides have, and the prediction and label where both have a prediction.
+    """
     features = _shared(baseline, current, FEATURE_NAMES)
     if not features:
         raise ValueError("The baseline and the current data have no feature in common")
     outcomes = _shared(baseline, current, _OUTCOMES)
-    return drift.column_drift(baseline, current, features, outcomes if "prediction" in outcomes else [], policy)
-
-
-def verdict_of(
-    columns: DataFrame, baseline: DataFrame, current: DataFrame, policy: drift.DriftPolicy = drift.DEFAULT_POLICY
-) -> DataFrame:
-    """The one-row verdict over :func:`tested_columns`, with the size of each side."""
-    sizes = {"reference_size": baseline, "current_size": current}
-    counted = {name: side.agg(F.count("*")).scalar() for name, side in sizes.items()}
-    return drift.dataset_verdict(columns, policy=policy).withColumns(counted)
+    # A constant goes along as one more column, so that the same pass counts the rows.
+    classes = [*(outcomes if "prediction" in outcomes else []), _EVERY_ROW]
+    sides = [side.withColumn(_EVERY_ROW, F.lit("")) for side in (baseline, current)]
+    tested = drift.column_drift(*sides, features, classes, policy)
+    by_name = {row["column_name"]: row.asDict() for row in tested.collect()}
+    counted = by_name.pop(_EVERY_ROW, None) or {"n_ref": baseline.count(), "n_cur": current.count()}
+    columns = small_table(current.sparkSession, list(by_name.values()), tested.schema)
+    sizes = {"reference_size": counted["n_ref"], "current_size": counted["n_cur"]}
+    verdict = drift.dataset_verdict(columns, policy=policy)
+    return columns, verdict.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
 
 
 def compare_performance(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -101,15 +112,22 @@ def check_drift(
     )
     if current.isEmpty():
         raise ValueError(f"{current_location} has no rows from the last {days} days")
-    columns, performance = side_by_side(
-        spark,
-        [
-            lambda: write_parquet(tested_columns(baseline, current, policy), f"{output}/columns"),
-            lambda: write_parquet(compare_performance(baseline, current), f"{output}/performance"),
-        ],
-    )
-    verdict = write_parquet(verdict_of(columns, baseline, current, policy), f"{output}/verdict")
-    return DriftReport(columns, verdict, performance)
+    return write_report(baseline, current, output, policy)
+
+
+def check_whole_log(
+    baseline_location: str, predictions: PredictionLog, output: str, policy: drift.DriftPolicy = drift.DEFAULT_POLICY
+) -> DriftReport:
+    """Like :func:`check_drift` for all rows of a prediction log. An empty log has no columns to report."""
+    baseline = _compared_columns(_read_side(predictions.spark, baseline_location))
+    return write_report(baseline, cast_known(predictions.read(), _NUMBERS), output, policy)
+
+
+def write_report(baseline: DataFrame, current: DataFrame, output: str, policy: drift.DriftPolicy) -> DriftReport:
+    """Compare two stored tables and write ``columns``, ``verdict`` and ``performance`` under ``output``."""
+    tables = (*columns_and_verdict(baseline, current, policy), compare_performance(baseline, current))
+    writes = [partial(write_parquet, rows, f"{output}/{part.name}") for part, rows in zip(fields(DriftReport), tables)]
+    return DriftReport(*side_by_side(current.sparkSession, writes))
 
 
 def daily_log_volume(predictions: PredictionLog) -> DataFrame:

@@ -24,8 +24,7 @@ SEGMENT = ("subscription_type", "contract_length")
 def drift_verdict(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The drift check of the last days in one row: its status, and target and prediction drift."""
     baseline, entries = _sides(spark, data_dir)
-    current = monitoring.recent_rows(entries, as_of, days)
-    return monitoring.verdict_of(monitoring.tested_columns(baseline, current), baseline, current)
+    return monitoring.columns_and_verdict(baseline, monitoring.recent_rows(entries, as_of, days))[1]
 
 
 def drift_performance_comparison(

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from types import SimpleNamespace
@@ -19,8 +20,8 @@ from churnlake.sources import files, lakehouse, storage, topics
 from churnlake.sources.lakehouse import Lakehouse
 from churnlake.sources.online_store import OnlineStore
 from churnlake.sources.prediction_log import PredictionLog
-from churnlake.sources.snapshots import SnapshotTable
-from tests.helpers import records, table, tuples, write_part
+from churnlake.sources.snapshots import KEY_BUCKETS_SETTING, SnapshotTable
+from tests.helpers import plan_of, records, table, tuples, write_part
 from tests.odd_tables import VALID_SNAPSHOT
 
 MARCH = datetime(2025, 3, 1, tzinfo=UTC)
@@ -100,6 +101,41 @@ def test_an_upsert_rewrites_only_its_periods_and_a_writer_removes_only_its_own_f
     assert len(list((tmp_path / "data").iterdir())) == 4
 
 
+def test_folders_that_earlier_writers_left_are_listed_once_no_reader_needs_them(spark, tmp_path):
+    def opened():
+        return SnapshotTable(spark, str(tmp_path), struct(id=LONG))
+
+    opened().write(spark.range(1))
+    [first] = (tmp_path / "data").iterdir()
+    for _ in range(3):
+        assert opened().superseded_folders() == []
+        opened().write(spark.range(1))
+    assert opened().superseded_folders() == [str(first)]
+
+
+def test_loading_one_customer_rewrites_one_bucket_whatever_a_later_session_asks_for(spark, tmp_path):
+    everyone = to_gold(snapshots(spark, *({"customer_id": n} for n in range(200))), AS_OF)
+    OnlineStore(spark, str(tmp_path)).upsert(everyone, MARCH)
+    later, before = spark.newSession(), set(tmp_path.glob("data/*/part=*"))
+    later.conf.set(KEY_BUCKETS_SETTING, "5")
+    store = OnlineStore(later, str(tmp_path))
+    store.materialize(to_gold(snapshots(later, {"age": 50, "created_at": MARCH + timedelta(days=1)}), AS_OF), AS_OF)
+    assert (len(before), len(set(tmp_path.glob("data/*/part=*")) - before)) == (16, 1)
+    assert (store.read().count(), tuples(store.read().where("age = 50"), "customer_id")) == (200, [("1",)])
+
+
+def test_two_lakes_in_one_session_keep_their_own_rows(spark, tmp_path):
+    for name, customers in (("a", 2), ("b", 5)):
+        rows = [VALID_SNAPSHOT | {"customer_id": n, "seq": n} for n in range(customers)]
+        history = write_part(tmp_path / name, "customer_events", rows)
+        lake = Lakehouse(spark, str(tmp_path / name / "lake"), history)
+        assert refresh.refresh_gold(lake, AS_OF, str(tmp_path / name / "gold.parquet")).count() == customers
+    with pytest.raises(ValueError, match="lake_history"):
+        Lakehouse(spark, str(tmp_path / "a" / "lake"), history)
+    with pytest.raises(ValueError, match="lake_root"):
+        Lakehouse(spark, str(tmp_path / "c"), prefix=lake.name(""))
+
+
 def test_an_invalid_newest_snapshot_removes_the_customer_and_an_untimed_one_is_quarantined(spark, tmp_path):
     lake = Lakehouse.in_scratch(spark)
     lake.create()
@@ -167,6 +203,15 @@ def test_the_log_unites_spellings_and_columns_and_ignores_a_repeated_load(spark,
     assert all(path.stat().st_mtime_ns == written for path, written in earlier_files.items())
 
 
+def test_recent_rows_skip_old_partitions_and_row_groups(spark, tmp_path):
+    log, times = PredictionLog(spark, str(tmp_path)), ["2025-03-01 23:59:59", "2025-03-02T00:00:00", "soon"]
+    log.append(table(spark, "logged_at string", zip(times)))
+    recent = monitoring.recent_rows(log.read(), AS_OF)
+    assert tuples(recent, "logged_at") == [(times[1],)]
+    assert re.search(r"PartitionFilters: \[[^\]]*log_date#\d+ >= 2025-03-02", plan_of(recent))
+    assert "GreaterThanOrEqual(logged_at,2025-03-02)" in plan_of(recent)
+
+
 def test_published_messages_decode_to_their_rows(awkward_spark, odd_dir):
     rows = records(files.load_table(awkward_spark, odd_dir, "customer_events"))
     by_seq, messages = {row["seq"]: row for row in rows}, records(publish_snapshots_to_topic(awkward_spark, odd_dir))
@@ -189,6 +234,7 @@ def test_publishing_reports_the_count_and_the_churn_rate(spark, tmp_path):
 
 def test_kafka_records_get_offsets_that_are_unique_across_partitions(spark):
     assert topics.topic_at("kafka://a:1,b:2/snapshots") == topics.KafkaTopic("a:1,b:2", "snapshots")
+    assert topics.topic_at("kafka://a:1/snapshots?messages_per_batch=9").messages_per_batch == 9
     schema = "partition int, offset long, timestamp timestamp, key binary, value binary"
     messages = topics.from_kafka_records(table(spark, schema, [(p, 5, MARCH, None, "é".encode()) for p in (0, 1)]))
     assert tuples(messages, "msg_offset", "msg_value") == [(5, "é"), (2**48 + 5, "é")]

@@ -53,7 +53,7 @@ def load_mapping(path: Path | str = PRESETS / "statsd_mapping.toml") -> list[Map
 def map_packets(packets: DataFrame, rules: Sequence[MappingRule]) -> DataFrame:
     """Parse each ``NAME:NUMBER|TYPE`` line and apply the first rule that fits; drop malformed lines.
 
-    The result has ``metric``, one column per label of the rules, the packet's ``kind``, its
+    The result has ``metric``, one column per label of the rules, the packet's ``name`` and ``kind``, its
     ``number`` as written and its ``amount``, with timers in seconds. A name that fits no rule
     becomes a metric by replacing its dots.
     """
@@ -76,9 +76,8 @@ def map_packets(packets: DataFrame, rules: Sequence[MappingRule]) -> DataFrame:
     labels = dict.fromkeys(label for rule in rules for label in (*rule.captures, *rule.labels))
     metric = F.coalesce(of_rule([rule.metric for rule in rules]), F.replace(name, F.lit("."), F.lit("_")))
     amount = F.col("number").try_cast("double") / F.when(F.col("kind") == "ms", 1000).otherwise(1)
-    return parsed.select(
-        "packet_id", "ts", metric.alias("metric"), *map(value_of, labels), "kind", "number", amount.alias("amount")
-    )
+    as_sent = ("name", "kind", "number", amount.alias("amount"))
+    return parsed.select("packet_id", "ts", metric.alias("metric"), *map(value_of, labels), *as_sent)
 
 
 def failure_ranking(metrics: DataFrame, after: datetime, until: datetime) -> DataFrame:

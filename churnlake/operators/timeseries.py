@@ -7,7 +7,7 @@ readings that are not finite are skipped. Nothing is extrapolated to the edges o
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.numeric import is_finite, percent
@@ -16,6 +16,9 @@ from churnlake.functions.times import floor_time, instant, seconds_between, tick
 from churnlake.operators.dedup import latest_per_key
 from churnlake.operators.histograms import quantiles_of_buckets
 from churnlake.operators.ordering import GroupOrder
+from churnlake.sources.storage import materialize
+
+_CHECKS_PER_STRETCH = 1024
 
 
 def label(name: str) -> Column:
@@ -50,30 +53,50 @@ def sliding_increase(samples: DataFrame, labels: Sequence[str], window: int, sli
     Windows are ``window`` seconds long and start every ``slide`` seconds. Steps are summed into
     panes of one slide over all series before they are copied into the windows that overlap them.
     """
-    panes_per_window, keys = _whole_multiple(window, slide), ["metric", *labels]
     points = readings(samples, labels)
     in_time = GroupOrder.plan(points, ["series_id"], ["ts"])
-    panes = (
-        _steps(points, in_time)
-        .where(F.col("growth").isNotNull())
-        .groupBy("series_id", *keys, tick("ts", slide).alias("pane"))
-        .agg(F.sum("growth").alias("growth"), F.max("ts").alias("ts"))
-    )
-    # A series counts in a window by its first pane there, that is in the windows that start after
-    # its previous pane. This turns the distinct count into a sum.
-    first_in = F.least(F.col("pane") - F.col("pane_previous"), F.lit(panes_per_window))
+    return _sliding_sums(_steps(points, in_time), in_time, ["metric", *labels], window, slide)
+
+
+def sliding_increase_by_label(samples: DataFrame, labels: Sequence[str] | None, window: int, slide: int) -> DataFrame:
+    """Like :func:`sliding_increase` for one label at a time, given as ``label_name`` and ``label_value``.
+
+    By default a metric is broken down by every label that any of its finite samples has.
+    """
+    usable = samples.where(is_finite("reading"))
+    points = usable.select("series_id", "ts", "metric", "reading", F.sort_array(F.map_entries("labels")).alias("pairs"))
+    in_time = GroupOrder.plan(points, ["series_id"], ["ts"])
+    panes = _panes(_steps(points, in_time), ["metric", "pairs"], slide)
+    if labels is None:
+        names = usable.select("metric", F.explode(F.map_keys("labels")).alias("label_name"))
+        named = panes.join(materialize(names.distinct()), "metric")
+    else:
+        named = panes.withColumn("label_name", F.explode(F.lit(sorted(set(labels))).cast("array<string>")))
+    value = F.coalesce(F.try_element_at(F.map_from_entries("pairs"), "label_name"), F.lit(""))
+    keys = ["metric", "label_name", "label_value"]
+    return _sliding_sums(named.withColumn("label_value", value), in_time, keys, window, slide)
+
+
+def timelines(points: DataFrame, keys: Sequence[str], recency: Sequence[str], every: int, hold: int) -> DataFrame:
+    """Each series' latest point at every ``check_time``, a multiple of ``every`` seconds, until it is ``hold`` old.
+
+    ``recency`` starts with ``ts``. A point is written out for just the checks before the next one
+    takes over. That one is sought within a stretch of time, so no task gets the whole of a long series.
+    """
+    held, check, stretch = _whole_multiple(hold, every), F.col("check"), F.col("stretch")
+    latest = latest_per_key(points.withColumn("check", _next_check(every)), [*keys, "check"], recency)
+    stretches = F.sequence(F.floor(check / _CHECKS_PER_STRETCH), F.floor((check + held - 1) / _CHECKS_PER_STRETCH))
+    replaced = F.lead("check").over(Window.partitionBy(*keys, "stretch").orderBy("check"))
+    bounds = {
+        "first": F.greatest(check, stretch * _CHECKS_PER_STRETCH),
+        "last": F.least(replaced, check + held, (stretch + 1) * _CHECKS_PER_STRETCH) - 1,
+    }
     return (
-        in_time.within(*keys)
-        .scan(panes, previous=["pane"])
-        .groupBy(*keys, "pane", first_in.alias("first_in"))
-        .agg(F.sum("growth").alias("growth"), F.count("*").alias("series"))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))))
-        .groupBy(tick_time(F.col("pane") - F.col("back"), slide).alias("window_start"), *keys)
-        .agg(
-            F.sum(F.when(F.col("back") < F.col("first_in"), F.col("series"))).alias("series"),
-            F.sum("growth").alias("increase"),
-            (F.sum("growth") / window).alias("rate"),
-        )
+        latest.withColumn("stretch", F.explode(stretches))
+        .withColumns(bounds)
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("check", F.explode(F.sequence("first", "last")))
+        .select(*keys, tick_time(check, every).alias("check_time"), *points.drop(*keys).columns)
     )
 
 
@@ -128,11 +151,10 @@ def liveness(heartbeats: DataFrame, every: int, beat_within: int, forget_after:
     ``forget_after`` seconds have passed since its last sample.
     """
     checks_shown, checks_alive = _whole_multiple(forget_after, every), _whole_multiple(beat_within, every)
-    next_check = tick(F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"), every) + 1
     increase = F.coalesce(F.sum(F.when(F.col("later") < checks_alive, F.col("growth"))), F.lit(0.0))
     return (
         counter_steps(heartbeats)
-        .groupBy("series_id", next_check.alias("check"))
+        .groupBy("series_id", _next_check(every).alias("check"))
         .agg(F.sum("growth").alias("growth"))
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(checks_shown - 1))))
         .groupBy("series_id", tick_time(F.col("check") + F.col("later"), every).alias("check_time"))
@@ -156,6 +178,36 @@ def _steps(points: DataFrame, in_time: GroupOrder) -> DataFrame:
     )
 
 
+def _panes(steps: DataFrame, keys: Sequence[str], slide: int) -> DataFrame:
+    per_pane = steps.where(F.isnotnull("growth")).groupBy("series_id", *keys, tick("ts", slide).alias("pane"))
+    return per_pane.agg(F.sum("growth").alias("growth"), F.max("ts").alias("ts"))
+
+
+def _sliding_sums(steps: DataFrame, in_time: GroupOrder, keys: Sequence[str], window: int, slide: int) -> DataFrame:
+    panes_per_window = _whole_multiple(window, slide)
+    # A series counts in a window by its first pane there, that is in the windows that start after
+    # its previous pane. This turns the distinct count into a sum.
+    first_in = F.least(F.col("pane") - F.col("pane_previous"), F.lit(panes_per_window))
+    return (
+        in_time.within(*keys)
+        .scan(_panes(steps, keys, slide), previous=["pane"])
+        .groupBy(*keys, "pane", first_in.alias("first_in"))
+        .agg(F.sum("growth").alias("growth"), F.count("*").alias("series"))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))))
+        .groupBy(tick_time(F.col("pane") - F.col("back"), slide).alias("window_start"), *keys)
+        .agg(
+            F.sum(F.when(F.col("back") < F.col("first_in"), F.col("series"))).alias("series"),
+            F.sum("growth").alias("increase"),
+            (F.sum("growth") / window).alias("rate"),
+        )
+    )
+
+
+def _next_check(every: int) -> Column:
+    """The number of the first multiple of ``every`` seconds at or after ``ts``."""
+    return tick(F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"), every) + 1
+
+
 def _whole_multiple(length: int, step: int) -> int:
     if step <= 0 or length <= 0 or length % step:
         raise ValueError(f"{length} seconds is not a positive multiple of {step} seconds")

@@ -1,5 +1,6 @@
 """The health of the service, its hosts and its job scheduler."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from churnlake.functions.times import HOUR, MINUTE, floor_time
 from churnlake.operators import api_calls, hosts, statsd, timeseries
 from churnlake.operators.profiling import approximate_quantiles
+from churnlake.operators.shaping import tagged_union
 from churnlake.queries import AS_OF
 from churnlake.sources.files import load_table
 
@@ -65,6 +67,14 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.sliding_increase(counters, ["job"], WINDOW, REFRESH)
 
 
+def counter_rates_by_label(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] | None = None, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """The sliding increase and rate of the given counters by each of the given labels; by default, all by all."""
+    wanted = F.col("metric").endswith("_total") if metrics is None else F.col("metric").isin(*metrics)
+    return timeseries.sliding_increase_by_label(_samples(spark, data_dir).where(wanted), labels, WINDOW, REFRESH)
+
+
 def latency_quantiles_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over all instances per window, from the scraped histogram counters."""
     buckets = _samples(spark, data_dir).where(F.col("metric") == "http_request_duration_seconds_bucket")
@@ -73,8 +83,20 @@ def latency_quantiles_from_buckets(spark: SparkSession, data_dir: str) -> DataFr
 
 def latest_gauges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last known value of every gauge, with its age."""
-    is_counter = F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket")
-    return timeseries.last_readings(_samples(spark, data_dir).where(~is_counter), ["job", "instance"], as_of)
+    return timeseries.last_readings(_gauges(spark, data_dir), ["job", "instance"], as_of)
+
+
+def gauge_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scraped and every scheduler gauge at each refresh; a value holds until it is replaced or a window old."""
+    scraped = timeseries.readings(_gauges(spark, data_dir), ["instance"])
+    pushed = _scheduler_metrics(spark, data_dir).where(F.col("kind") == "g")
+    sources = {
+        "scrape": scraped.withColumn("series", F.col("series_id").cast("string")),
+        "statsd": pushed.withColumns({"series": F.col("name"), "instance": F.lit(""), "reading": F.col("amount")}),
+    }
+    keys = ["source", "series"]
+    points = tagged_union(sources, "source").select(*keys, "metric", "instance", "ts", "reading", "packet_id")
+    return timeseries.timelines(points, keys, ["ts", "packet_id"], REFRESH, WINDOW).drop("packet_id")
 
 
 def scheduler_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +144,9 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "metric_samples")
 
 
+def _gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _samples(spark, data_dir).where(~F.col("metric").endswith("_total") & ~F.col("metric").endswith("_bucket"))
+
+
 def _scheduler_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statsd.map_packets(load_table(spark, data_dir, "statsd_lines"), statsd.load_mapping())

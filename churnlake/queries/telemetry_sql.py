@@ -98,6 +98,16 @@ SELECT to_timestamp((floor(epoch(ts) / 30) - back) * 30) AS window_start, metric
 FROM (SELECT * EXCLUDE (window_start), unnest(range(10)) AS back FROM steps WHERE growth IS NOT NULL) GROUP BY ALL
 """
 
+COUNTER_RATES_BY_LABEL = f"""
+WITH {_steps("ends_with(metric, '_total')")},
+names AS (SELECT DISTINCT metric, unnest(map_keys(labels)) AS label_name FROM steps)
+SELECT to_timestamp((floor(epoch(ts) / 30) - back) * 30) AS window_start, metric, label_name,
+    coalesce(labels[label_name], '') AS label_value,
+    count(DISTINCT series_id) AS series, sum(growth) AS increase, sum(growth) / 300 AS rate
+FROM (SELECT * EXCLUDE (window_start), unnest(range(10)) AS back FROM steps WHERE growth IS NOT NULL)
+JOIN names USING (metric) GROUP BY ALL
+"""
+
 _IS_LATENCY_BUCKET = r"""metric = 'http_request_duration_seconds_bucket'
     AND regexp_full_match(labels['le'], '[0-9]+(\.[0-9]+)?|\+Inf')"""
 
@@ -215,3 +225,18 @@ SELECT hour_start, dag_id,
     quantile_cont(ms::DOUBLE, 0.95) FILTER (kind = 'schedule_delay') / 1000 AS delay_p95_s
 FROM timers WHERE kind <> '' GROUP BY ALL
 """
+
+GAUGE_TIMELINES = f"""
+WITH points AS (
+    SELECT 'scrape' AS source, series_id::VARCHAR AS series, metric, coalesce(labels['instance'], '') AS instance,
+        ts, reading, 0 AS packet_id
+    FROM metric_samples WHERE isfinite(reading) AND NOT ends_with(metric, '_total') AND NOT ends_with(metric, '_bucket')
+    UNION ALL
+    SELECT 'statsd', split_part(line, ':', 1), metric, '', ts, amount, packet_id
+    FROM ({MAP_STATSD_METRICS}) JOIN statsd_lines USING (packet_id, ts) WHERE ends_with(line, '|g')
+)
+SELECT source, series, to_timestamp(((epoch_us(ts) + 29999999) // 30000000 + later) * 30) AS check_time,
+    metric, instance, ts, reading
+FROM (SELECT *, unnest(range(10)) AS later FROM points)
+QUALIFY row_number() OVER (PARTITION BY source, series, check_time ORDER BY ts DESC, packet_id DESC) = 1
+"""

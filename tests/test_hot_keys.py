@@ -60,6 +60,11 @@ def test_running_totals_of_one_group_are_spread(skewed):
     assert largest_task(GroupOrder.plan(skewed, ["key"], ["id"]).scan(skewed, sums=["id"])) < ROWS / 8
 
 
+def test_a_large_group_adds_no_slices_to_the_others(skewed):
+    slices = GroupOrder.plan(skewed, ["key"], ["id"])._with_slice(skewed).where("_slice IS NOT NULL")
+    assert slices.select("_slice").distinct().count() > 10 > slices.select("key").distinct().count()
+
+
 def test_the_steps_of_one_series_are_spread(skewed):
     columns = ["key AS series_id", "timestamp_seconds(id) AS ts", "'m' AS metric", "double(id) AS reading"]
     assert largest_task(timeseries.counter_steps(skewed.selectExpr(*columns))) < ROWS / 8

@@ -2,34 +2,46 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.concurrency import side_by_side, spread_for_parsing
 from churnlake.functions.features import API_OUTCOMES, REPORT_OUTCOMES, confidence, outcome
+from churnlake.functions.numeric import percent
 from churnlake.functions.text import clean_category, clean_gender
-from churnlake.functions.times import format_log_time
+from churnlake.functions.times import format_log_time, instant
 from churnlake.ml.model import ChurnModel
-from churnlake.operators.profiling import churn_summary
-from churnlake.operators.requests import checked_records, first_serving_error, requested_ids
+from churnlake.ml.store import ModelStore
+from churnlake.operators.requests import checked_records, first_serving_error, requested_ids, with_features
+from churnlake.operators.shaping import require_columns
 from churnlake.operators.uploads import checked_lines
-from churnlake.operators.validation import SCORING_RULES, first_failing
-from churnlake.schemas import FEATURE_NAMES
-from churnlake.sources.files import write_parquet
+from churnlake.operators.validation import REQUEST_RULES, SCORING_RULES, first_failing
+from churnlake.schemas import FEATURE_NAMES, REQUEST_NAMES, struct
+from churnlake.sources.files import read_csv, write_csv, write_parquet
 from churnlake.sources.online_store import OnlineStore
 from churnlake.sources.prediction_log import PredictionLog
+from churnlake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ScoredLines:
+    """The answer to every line of CSV input, and the totals over them."""
+
+    lines: DataFrame
+    summary: DataFrame
+
+
 @dataclass(frozen=True)
 class ScoringService:
     """A model, the log that its answers go to, and the name of the release in that log.
 
     Each method writes one answer per record to ``output`` and returns that table. A rejected record
     stays there with its ``error`` and no score, and never fails the others. Scored records are also
-    appended to the log; a call that is repeated with the same ``load_id`` replaces what it wrote before.
+    appended to the log; a call that is repeated with the same ``load_id`` counts only once.
     """
 
     model: ChurnModel
@@ -38,11 +50,17 @@ class ScoringService:
     # The prediction given to rejected records, for callers that cannot take a null.
     fallback: int | None = None
 
+    @classmethod
+    def from_store(cls, store: ModelStore, model: str, log_location: str) -> "ScoringService":
+        """Serve anything that :meth:`ModelStore.load_model` takes, such as ``@champion``, under its run's id."""
+        release = store.run_of(model) or model
+        return cls(store.load_model(release), PredictionLog(store.spark, log_location), release)
+
     def score_records(self, requests: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
         """Score the records of ``single`` and ``batch`` requests that meet the request contract."""
         records = checked_records(spread_for_parsing(requests, "request_id"))
         answers = write_parquet(self._score(records), output, replace=bool(load_id))
-        self._log(answers, load_id)
+        self._log(answers, load_id, "request_id")
         return answers
 
     def score_ids(
@@ -54,27 +72,43 @@ class ScoringService:
         looked_up = clean_categories(features.lookup(requested_ids(requests))).withColumn("error", error)
         answers = write_parquet(self._score(looked_up), output, replace=bool(load_id))
         log.info("Feature lookups: %s", dict(answers.groupBy("lookup_status").count().collect()))
-        self._log(answers, load_id, "customer_id")
+        self._log(answers, load_id, "request_id", "customer_id")
         return answers
 
-    def score_uploads(self, requests: DataFrame, output: str) -> DataFrame:
-        """Score the lines of ``csv_upload`` requests into ``output/lines``, with a summary in ``output/uploads``.
+    def score_uploads(self, requests: DataFrame, output: str) -> ScoredLines:
+        """Score the lines of ``csv_upload`` requests into ``output/lines``, and sum up each in ``output/uploads``.
 
-        The summary counts each upload's scored lines by outcome and lists all the columns it lacks.
+        An upload's summary also lists all the columns that it lacks.
         """
         lines = checked_lines(spread_for_parsing(requests, "request_id"))
         scored = self._score(lines).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES))
-        answers = write_parquet(scored, f"{output}/lines")
-        by_model = answers.withColumn("prediction", F.when(F.isnull("error"), F.col("prediction")))
-        summary = churn_summary(by_model, "prediction", ["request_id", "missing_columns"])
-        side_by_side(
+        answers, is_line = write_parquet(scored, f"{output}/lines"), F.isnotnull("line_no")
+        per_upload = _line_totals(answers, is_line, "request_id", "missing_columns")
+        summary, _ = side_by_side(
             requests.sparkSession,
-            [
-                lambda: write_parquet(summary.withColumnRenamed("customers", "total"), f"{output}/uploads"),
-                lambda: self._log(answers, None),
-            ],
+            [lambda: write_parquet(per_upload, f"{output}/uploads"), lambda: self._log(answers, None, "request_id")],
+        )
+        return ScoredLines(answers.where(is_line), summary)
+
+    def score_file(self, source: str, output: str, run_time: datetime) -> ScoredLines:
+        """Score a CSV file or folder of any size that has the ten request columns, by exact name in any order.
+
+        ``output/lines.csv`` gets every line's cells, other columns included, with ``prediction``,
+        ``outcome`` and ``error``, which replace columns of those names. ``output/summary`` gets the totals.
+        """
+        cells = read_csv(self.predictions.spark, source, types=struct())
+        require_columns(cells, REQUEST_NAMES.values(), source)
+        texts = {name: F.col("cells")[spelling] for name, spelling in REQUEST_NAMES.items()}
+        records = with_features(cells.select(F.struct("*").alias("cells")), texts).select(
+            "cells", first_failing(REQUEST_RULES, REQUEST_NAMES).alias("error"), *FEATURE_NAMES
         )
-        return answers.where(F.col("line_no").isNotNull())
+        answers = materialize(self._score(records).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES)))
+        added = ("prediction", "outcome", "error")
+        lines = answers.select(*(F.col("cells")[name].alias(name) for name in cells.drop(*added).columns), *added)
+        write_csv(lines, f"{output}/lines.csv")
+        summary = write_parquet(_line_totals(answers, F.lit(True)), f"{output}/summary")
+        self._log(answers.withColumn("received_at", instant(run_time)), None)
+        return ScoredLines(lines, summary)
 
     def _score(self, records: DataFrame) -> DataFrame:
         scored = self.model.score(records, where=F.isnull("error"))
@@ -84,7 +118,6 @@ class ScoringService:
         entries = answers.where(F.isnull("error")).select(
             format_log_time("received_at").alias("logged_at"),
             F.lit(self.release or self.model.family).alias("model_tag"),
-            "request_id",
             *identifiers,
             *FEATURE_NAMES,
             "p_churn",
@@ -117,3 +150,16 @@ def screen_requests(requests: DataFrame, output: str) -> DataFrame:
     verdict = F.when(F.isnull("error"), "valid").otherwise("rejected")
     judged = first_serving_error(spread_for_parsing(requests, "request_id"))
     return write_parquet(judged.withColumn("verdict", verdict), output, ["verdict"])
+
+
+def _line_totals(answers: DataFrame, is_line: Column, *by: str) -> DataFrame:
+    """How many lines there are, and how many and what percentage were rejected, churned and active."""
+    is_valid = F.isnull("error")
+    counted = answers.groupBy(*by).agg(
+        F.count_if(is_line).alias("total"),
+        F.count_if(is_line & ~is_valid).alias("rejected"),
+        F.count_if(is_valid & (F.col("prediction") == 1)).alias("churned"),
+        F.count_if(is_valid & (F.col("prediction") == 0)).alias("active"),
+    )
+    shares = {"churn_pct": "churned", "active_pct": "active", "rejected_pct": "rejected"}
+    return counted.withColumns({name: F.zeroifnull(percent(count, "total")) for name, count in shares.items()})

@@ -7,11 +7,16 @@ from churnlake.concurrency import spread_for_parsing
 from churnlake.ml.config import TrainingConfig
 from churnlake.ml.inputs import TrainingData
 from churnlake.ml.model import ChurnModel
+from churnlake.ml.store import ModelStore
 from churnlake.operators import requests, uploads
+from churnlake.operators.registry import CHAMPION
 from churnlake.plans import scoring
+from churnlake.plans.champion import MODEL_NAME
 from churnlake.plans.monitoring import daily_log_volume
-from churnlake.plans.training import fit_and_save
+from churnlake.plans.serving import serve_and_check
+from churnlake.plans.training import fit_and_save, train
 from churnlake.queries.gold import gold_customers, loaded_store, stored_features
+from churnlake.schemas import FEATURE_NAMES
 from churnlake.sources.files import load_table, stream_table, table_location
 from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.storage import scratch_folder
@@ -57,9 +62,28 @@ def score_by_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, log and summarize every line of the uploaded CSV files."""
-    service = _service(gold_customers(spark, data_dir))
-    lines = service.score_uploads(_requests(spark, data_dir), scratch_folder(spark, "answers"))
-    return lines.select("request_id", "line_no", "error", "prediction", "outcome")
+    return _scored_uploads(spark, data_dir).lines.select("request_id", "line_no", "error", "prediction", "outcome")
+
+
+def csv_upload_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded CSV file, the number and percentage of rejected, churned and active lines."""
+    return _scored_uploads(spark, data_dir).summary.drop("missing_columns")
+
+
+def serve_log_and_check_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all requests with a registered champion; each feature's drift in the log, and that of the predictions."""
+    features, folder = loaded_store(spark, data_dir), scratch_folder(spark, "serving")
+    models, log = ModelStore(spark, f"{folder}/models"), PredictionLog(spark, f"{folder}/log")
+    config = TrainingConfig.preset("logistic_regression")
+    trained = train(models, config, TrainingData.prepare(features.read(), config))
+    models.register(MODEL_NAME, trained.run.run_id, CHAMPION)
+    waiting, baseline = (table_location(data_dir, name) for name in ("scoring_requests", "drift_baseline"))
+    tested = serve_and_check(spark, waiting, models.root, features.location, log.location, baseline, folder).columns
+    overall = {
+        "predicted_churn": log.read().agg(F.count_if(F.col("prediction") == 1)).scalar(),
+        "prediction_drift_score": tested.where(F.col("column_name") == "prediction").select("drift_score").scalar(),
+    }
+    return tested.where(F.col("column_name").isin(*FEATURE_NAMES)).withColumns(overall)
 
 
 def batch_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +120,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "scoring_requests")
 
 
+def _scored_uploads(spark: SparkSession, data_dir: str) -> scoring.ScoredLines:
+    service = _service(gold_customers(spark, data_dir))
+    return service.score_uploads(_requests(spark, data_dir), scratch_folder(spark, "answers"))
+
+
 def _saved_model(customers: DataFrame) -> ChurnModel:
     config = TrainingConfig.preset("logistic_regression")
     data = TrainingData.prepare(customers, config, holdout=False)

@@ -3,19 +3,22 @@
 import csv
 import io
 import json
+import math
 import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from churnlake.operators import uploads
+from churnlake.operators.requests import contract_violations, first_serving_error, resolve_aliases
 from churnlake.plans.scoring import ScoringService, screen_requests
 from churnlake.queries import AS_OF, lakehouse_sql, scoring, scoring_sql
 from churnlake.queries.drift_sql import TIMED_LOG
 from churnlake.queries.gold import gold_customers, loaded_store
 from churnlake.schemas import CATEGORIES, NUMERIC_FEATURES, REQUEST_NAMES, SCORING_REQUESTS
-from churnlake.sources.files import load_table
+from churnlake.sources.files import load_table, read_csv
 from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.storage import small_table
 from tests.helpers import assert_matches_sql, assert_same_rows, data_dir, records, run_sql, tuples
@@ -125,7 +128,7 @@ def test_stored_features_are_cleaned_and_checked_before_scoring(spark, service,
 
 def test_uploads_are_scored_line_by_line_and_summarized(spark, service, upload_requests, tmp_path):
     requests, tables = upload_requests
-    lines = service.score_uploads(requests, str(tmp_path / "answers"))
+    lines = service.score_uploads(requests, str(tmp_path / "answers")).lines
     expected = [
         (request_id, line_no, upload_error(header, cells))
         for request_id, (header, *rows) in tables.items()
@@ -136,7 +139,13 @@ def test_uploads_are_scored_line_by_line_and_summarized(spark, service, upload_r
     summaries = {row["request_id"]: row for row in records(spark.read.parquet(str(tmp_path / "answers" / "uploads")))}
     assert summaries.keys() == tables.keys()
     scored = sum(error is None for *_, error in expected)
-    assert sum(row["total"] for row in summaries.values()) == service.predictions.read().count() == scored
+    assert service.predictions.read().count() == scored
+    outcomes = Counter(tuples(lines, "request_id", "outcome"))
+    for request_id, row in summaries.items():
+        counts = [outcomes[request_id, name] for name in ("CHURN", "ACTIVE", None)]
+        assert [row["churned"], row["active"], row["rejected"], row["total"]] == [*counts, len(tables[request_id]) - 1]
+        shares = [100 * count / max(row["total"], 1) for count in counts]
+        assert [row["churn_pct"], row["active_pct"], row["rejected_pct"]] == pytest.approx(shares)
     assert summaries[-5]["missing_columns"] == [name for name in VALID_REQUEST if name != "Gender"]
 
 
@@ -194,3 +203,56 @@ def test_the_scoring_queries_answer_alike_in_batch_and_as_a_stream(spark):
     by_id = tuples(scoring.score_by_customer_id(spark, folder), *columns)
     assert tuples(scoring.stream_score_by_customer_id(spark, folder), *columns) == by_id
     assert {prediction for *_, prediction in by_id} == {None, 0, 1}
+
+
+def test_numbers_are_judged_as_they_were_written(spark):
+    cases = {
+        "1e400": "range",
+        "-1e400": "range",
+        "17.99999999999999999": "not_whole",
+        "41.00000000000000000001": "not_whole",
+        "1e-400": "not_whole",
+        "41.00000000000000000000": None,
+        "4100e-2": None,
+        "9" * 1500: "range",
+    }
+    ages = [spelling for number in cases for spelling in (number, f'"{number}"')]
+    requests = requests_of(spark, "single", [json.dumps(VALID_REQUEST).replace("41", age, 1) for age in ages])
+    violations = dict(tuples(contract_violations(requests), "request_id", "violation"))
+    assert [violations.get(-n) for n in range(len(ages))] == [cases[age.strip('"')] for age in ages]
+    huge = requests.where("request_id IN (0, -1)")
+    assert tuples(first_serving_error(huge), "request_id", "error") == [(-1, "not_number"), (0, "range")]
+    assert tuples(resolve_aliases(huge), "age") == [(math.inf,)] * 2
+
+
+def test_a_plain_csv_file_is_scored_with_its_other_columns(spark, service, tmp_path):
+    header, line = (",".join(reversed(text.split(","))) for text in (HEADER, LINE))
+    lines = [f"note.text,{header},error", *[f'"a,b",{line},old'] * 2, f"c,{line}.0,", f"d,{line}.5,", "e"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    summary = service.score_file(str(tmp_path / "in.csv"), str(tmp_path / "out"), AS_OF).summary
+    written = read_csv(spark, str(tmp_path / "out" / "lines.csv"))
+    assert written.columns == ["note.text", *header.split(","), "prediction", "outcome", "error"]
+    assert tuples(written, "`note.text`", "error") == [*[("a,b", None)] * 2, ("c", None), ("d", "Age"), ("e", "Age")]
+    assert tuples(summary, "total", "rejected", "rejected_pct") == [(5, 2, 40.0)]
+    assert service.predictions.read().count() == written.where("outcome IS NOT NULL").count() == 3
+
+
+def test_a_csv_file_is_refused_with_all_the_columns_that_it_lacks(service, tmp_path):
+    (tmp_path / "in.csv").write_text(HEADER.replace("Age", "age").replace("Tenure,", ""))
+    with pytest.raises(ValueError, match="Age, Tenure$"):
+        service.score_file(str(tmp_path / "in.csv"), str(tmp_path / "out"), AS_OF)
+
+
+def test_the_upload_queries_agree_with_each_other_and_the_chain_logs_every_valid_answer(spark):
+    folder = data_dir("sf0.001")
+    lines, summaries = records(scoring.score_csv_uploads(spark, folder)), scoring.csv_upload_summaries(spark, folder)
+    sizes = tuples(scoring.csv_upload_schema_check(spark, folder), "request_id", "data_lines")
+    assert tuples(summaries, "request_id", "total") == sizes
+    assert Counter(row["request_id"] for row in lines) == Counter(dict(sizes))
+
+    answers = lines + records(scoring.score_requests(spark, folder))
+    looked_up = run_sql(lakehouse_sql.LOOKUP_FEATURE_VIEWS, folder).to_pylist()
+    valid = [*(row["error"] for row in answers), *map(lookup_error, looked_up)].count(None)
+    report = records(scoring.serve_log_and_check_drift(spark, folder))
+    assert {row["column_name"]: row["n_cur"] for row in report} == dict.fromkeys(REQUEST_NAMES, valid)
+    assert all(0.3 < row["predicted_churn"] / valid < 0.7 and 0 <= row["prediction_drift_score"] <= 1 for row in report)

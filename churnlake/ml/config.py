@@ -19,6 +19,8 @@ class TrainingConfig:
 
     Empty ``features`` stands for every number and text column but the key and the label.
     ``classes`` are the label's values for staying and for churning; rows with others are left out.
+    ``max_train_rows`` bounds the fit to a repeatable sample of the training rows that keeps the class
+    shares. Every example is still split, scored and measured.
     """
 
     family: str
@@ -29,6 +31,7 @@ class TrainingConfig:
     classes: Sequence[int | str] = (0, 1)
     test_size: float = 0.2
     seed: int = 42
+    max_train_rows: int | None = None
     thresholds: Mapping[str, float] = field(default_factory=QUALITY_GATE.copy)
     tags: Mapping[str, str] = field(default_factory=dict)
 
@@ -36,6 +39,8 @@ class TrainingConfig:
         _require_family(self.family)
         if len(set(self.classes)) != 2:
             raise ValueError(f"A churn label has two classes, not {self.classes}")
+        if self.max_train_rows is not None and self.max_train_rows < 1:
+            raise ValueError(f"A fit needs at least one row, not {self.max_train_rows}")
 
     @classmethod
     def from_file(cls, path: Path | str) -> "TrainingConfig":

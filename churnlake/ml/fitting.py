@@ -22,7 +22,7 @@ from churnlake.ml.config import TrainingConfig
 from churnlake.ml.inputs import TrainingData
 from churnlake.ml.linear import LinearPredictor
 from churnlake.ml.model import ChurnModel
-from churnlake.ml.trees import TreeEnsemble, boosting_nodes, voting_nodes
+from churnlake.ml.trees import MAX_NODES, TreeEnsemble, boosting_nodes, voting_nodes
 from churnlake.operators.runs import CURVE_METRICS
 from churnlake.operators.shaping import union_by_name
 from churnlake.sources.storage import prepare_checkpoints
@@ -40,9 +40,9 @@ _SINGLE_TREE_PARAMS = _TREE_PARAMS | {"criterion": "impurity"}
 _FOREST_PARAMS = _SINGLE_TREE_PARAMS | {"bootstrap": "bootstrap", "subsample": "subsamplingRate"}
 _BOOSTING_PARAMS = _TREE_PARAMS | {"learning_rate": "stepSize", "subsample": "subsamplingRate"}
 
-# Each task sends a histogram per tree node, so a task should have at least the first number of rows
-# to summarize. It gets no more than the second, however few cores there are.
-_ROWS_PER_TREE_TASK = (25_000, 2_000_000)
+# Each task sends a histogram per tree node, so it should have this many rows to summarize.
+_ROWS_PER_TREE_TASK = 25_000
+_MOST_TREE_TASKS = 20_000
 _TREES_PER_FIT = 25
 # On churn data the best iteration has come before this factor times sqrt(rows) / learning rate.
 _LIKELY_PROGRESS = 0.08
@@ -59,9 +59,10 @@ class EarlyStop:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, the settings that Spark has no counterpart for, and where boosting stopped."""
+    """A model, how many rows it saw, the settings that Spark has no counterpart for, and where boosting stopped."""
 
     model: ChurnModel
+    fitted_rows: int
     not_applied: list[str]
     early_stop: EarlyStop | None = None
 
@@ -70,6 +71,7 @@ def fit_model(data: TrainingData, config: TrainingConfig) -> Fit:
     """Fit the configured family on the training rows."""
     if not data.train_size:
         raise ValueError("There are no rows to train on")
+    data = data.bounded(config.max_train_rows, config.seed)
     # Each step takes out the settings that it applies, which leaves those that none did.
     settings, early_stop = {name: value for name, value in config.settings.items() if value is not None}, None
     instances = _instances(data, settings)
@@ -79,11 +81,12 @@ def fit_model(data: TrainingData, config: TrainingConfig) -> Fit:
         case "decision_tree":
             predictor = _fit_tree(_laid_out_for_trees(instances, data), settings, config.seed)
         case "random_forest":
+            _require_scorable_size(settings, data.train_size)
             predictor = _fit_forest(_laid_out_for_trees(instances, data), settings, config.seed)
         case _:
             predictor, early_stop = _fit_boosting(_laid_out_for_trees(instances, data), data, settings, config.seed)
     model = ChurnModel(config.family, data.encoder, predictor, config.label, tuple(config.classes))
-    return Fit(model, sorted(settings), early_stop)
+    return Fit(model, data.train_size, sorted(settings), early_stop)
 
 
 def stopping_point(merits: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -115,17 +118,23 @@ def _laid_out_for_trees(instances: DataFrame, data: TrainingData) -> DataFrame:
     """Put the rows in a fixed order and checkpoint them.
 
     Spark samples rows by their position, so this makes a fit repeatable and lets a lost task draw
-    the same sample again. The checkpoint also keeps the query plan out of thousands of small tasks.
+    the same sample again. For that, the layout follows from the rows alone and not from the cluster.
+    The checkpoint also keeps the query plan out of thousands of small tasks.
     """
-    spark = instances.sparkSession
-    most_tasks, fewest_tasks = (math.ceil(data.train_size / rows) for rows in _ROWS_PER_TREE_TASK)
-    tasks = max(min(most_tasks, spark.sparkContext.defaultParallelism), fewest_tasks)
-    prepare_checkpoints(spark)
+    tasks = min(math.ceil(data.train_size / _ROWS_PER_TREE_TASK), _MOST_TREE_TASKS)
+    prepare_checkpoints(instances.sparkSession)
     laid_out = instances.repartition(tasks, "key").sortWithinPartitions("key").drop("key").checkpoint()
     # Told that there are two classes, Spark skips a pass and counts both even if only one occurs.
     return laid_out.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
+def _require_scorable_size(settings: Mapping[str, Any], rows: int) -> None:
+    """Refuse a forest that could outgrow what scoring broadcasts, before any time is spent on it."""
+    leaves = min(2 ** settings.get("max_depth", 5), math.ceil(rows / settings.get("min_samples_leaf", 1)))
+    if (nodes := settings.get("n_estimators", 100) * (2 * leaves - 1)) > MAX_NODES:
+        raise ValueError(f"The forest could have {nodes} nodes, more than {MAX_NODES}; lower max_train_rows")
+
+
 def _take(settings: dict[str, Any], params: Mapping[str, str]) -> dict[str, Any]:
     return {"weightCol": "weight"} | {param: settings.pop(name) for name, param in params.items() if name in settings}
 
@@ -164,7 +173,7 @@ def _fit_boosting(
     """Boost for a fixed number of iterations or, with ``stop_on``, until the holdout stops improving.
 
     Spark can neither wait for an improvement nor continue a fit. So a fit of a likely length comes
-    first and is cut back to its best iteration; if the stop lies beyond it, one twice as long follows.
+    first and is cut back to its best iteration; if the stop lies beyond it, one of full length follows.
     The guess affects only the time taken. It grows with the data, because more rows overfit later.
     """
     most = settings.pop("n_estimators", 100)
@@ -182,12 +191,12 @@ def _fit_boosting(
     if metric not in CURVE_METRICS or patience < 1 or holdout.isEmpty():
         raise ValueError(f"Early stopping needs a holdout, some patience and one of: {', '.join(CURVE_METRICS)}")
 
-    iterations = min(math.ceil(patience + data.train_size**0.5 * _LIKELY_PROGRESS / booster.getStepSize()), most)
-    while True:
+    likely = math.ceil(patience + data.train_size**0.5 * _LIKELY_PROGRESS / booster.getStepSize())
+    for iterations in sorted({min(likely, most), most}):
         trees = boost(iterations)
         curve = sorted(trees.learning_curve(holdout, data.encoder.inputs).collect())
         best, stop = stopping_point([CURVE_METRICS[metric] * point[metric] for point in curve], patience)
-        if stop is not None or iterations == most:
-            last = most - 1 if stop is None else stop
-            return trees.up_to(best), EarlyStop(curve[: last + 1], best, trees.up_to(last))
-        iterations = min(2 * iterations, most)
+        if stop is not None:
+            break
+    last = most - 1 if stop is None else stop
+    return trees.up_to(best), EarlyStop(curve[: last + 1], best, trees.up_to(last))

@@ -1,7 +1,7 @@
 """From labelled rows to the numbers that a classifier learns from and predicts with."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from churnlake.functions.numeric import is_finite
 from churnlake.ml.config import TrainingConfig
 from churnlake.operators.encoding import LabelEncoder
 from churnlake.operators.shaping import columns_by_kind, require_columns
-from churnlake.operators.splits import stratified_split
+from churnlake.operators.splits import stratified_sample, stratified_split
 from churnlake.sources.storage import materialize
 
 # The code of a text that did not occur in training.
@@ -105,6 +105,15 @@ class TrainingData:
         """The number of training rows."""
         return sum(self.class_sizes.values())
 
+    def bounded(self, max_rows: int | None, seed: int) -> "TrainingData":
+        """The same holdout and codes, with a stratified sample of at most ``max_rows`` training rows."""
+        if max_rows is None or self.train_size <= max_rows:
+            return self
+        is_train = F.col("split") == "train"
+        sample = materialize(stratified_sample(self.rows.where(is_train), self.key, "churned", max_rows, seed))
+        class_sizes = dict(sample.groupBy("churned").count().collect())
+        return replace(self, rows=sample.unionByName(self.rows.where(~is_train)), class_sizes=class_sizes)
+
 
 def scorable(numeric: Sequence[str]) -> Column:
     """Whether all of a model's numeric features are finite. Null or unseen text never stops a model."""

@@ -43,6 +43,11 @@ def sample_split(rows: DataFrame, key: str, train_size: float = 0.8, seed: int =
     return chosen.withColumn("split", F.when(F.col("_chosen"), "train").otherwise("test")).drop("_chosen")
 
 
+def stratified_sample(rows: DataFrame, key: str, label: str, size: int, seed: int = 42) -> DataFrame:
+    """Exactly ``size`` rows, or all if there are fewer, shared among the classes as in :func:`stratified_split`."""
+    return _choose(rows, key, F.col(label), lambda n: min(size, n), seed).where("_chosen").drop("_chosen")
+
+
 def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     """Add ``class_count``, ``class_share`` and the ``weight`` that gives all classes the same total."""
     size = F.col("class_count")

@@ -60,9 +60,10 @@ def train(store: ModelStore, config: TrainingConfig, data: TrainingData) -> Outc
     """
     tags = {**config.tags, "task": TRAINING_TASK, "model_family": config.family}
     with store.run(experiment_of(config.family), tags) as run:
-        settings = {**config.settings, "test_size": config.test_size, "seed": config.seed}
-        run.params |= {name: str(value) for name, value in settings.items()}
+        sampling = {"test_size": config.test_size, "seed": config.seed, "max_train_rows": config.max_train_rows}
+        run.params |= {name: str(value) for name, value in {**config.settings, **sampling}.items()}
         fit = fit_model(data, config)
+        run.metrics["fitted_rows"] = float(fit.fitted_rows)
         if fit.not_applied:
             run.tags["settings_not_applied"] = ",".join(fit.not_applied)
             log.warning("%s: these settings were not applied: %s", config.family, ", ".join(fit.not_applied))

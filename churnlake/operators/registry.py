@@ -81,6 +81,20 @@ def promotion_decisions(
     return candidates.withColumns({"champion_score": to_beat, "decision": decision, "promoted": is_version(winner)})
 
 
+def alias_changes(before: DataFrame, after: DataFrame, promoted: Row | None) -> DataFrame:
+    """The registry after a promotion, with each version's aliases as sorted text and its ``change``."""
+
+    def lost(alias: str) -> Column:
+        return F.array_contains("earlier", alias) & ~has_alias(alias).eqNullSafe(True)
+
+    change = F.when(is_version(promoted), "promoted").when(lost(CHAMPION), "demoted").when(lost(STAGING), "unstaged")
+    listed = F.concat_ws(",", F.sort_array(F.array_distinct("aliases")))
+    earlier = before.select("model_name", "version", F.col("aliases").alias("earlier"))
+    return after.join(earlier, ["model_name", "version"]).select(
+        *after.drop("aliases").columns, listed.alias("aliases"), change.otherwise("unchanged").alias("change")
+    )
+
+
 def without_alias(versions: DataFrame, alias: str, where: Column) -> DataFrame:
     """The registry with an alias removed from the versions that meet a condition."""
     return versions.withColumn("aliases", F.when(where, F.array_remove("aliases", alias)).otherwise(F.col("aliases")))

@@ -25,6 +25,20 @@ def promote_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.withColumnsRenamed({"candidate_score": "candidate_f1", "champion_score": "champion_f1"})
 
 
+def force_promote_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Force the newest version of another model that scores no better into the champion's place; the new registry."""
+    versions, all_runs = _versions(spark, data_dir), _runs(spark, data_dir)
+    standing = registry.holder_of(versions, registry.CHAMPION)
+    others = F.col("model_name") != (standing and standing["model_name"])
+    losers = registry.promotion_decisions(versions, all_runs, standing, among=others).where("decision = 'not_better'")
+    chosen = versions.join(losers, ["model_name", "version"]).orderBy(F.desc("created_at"), "model_name").first()
+    if chosen is None:
+        return registry.alias_changes(versions, versions, None)
+    target = ModelStore(spark, scratch_folder(spark, "models")).registry
+    champion.promote_version(versions, all_runs, target, chosen["model_name"], require_improvement=False)
+    return registry.alias_changes(versions, target.read(), chosen)
+
+
 def threshold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest finished evaluation of each training run passes the quality gate."""
     return runs.gate_results(_runs(spark, data_dir))

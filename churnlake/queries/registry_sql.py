@@ -42,6 +42,29 @@ SELECT *, CASE WHEN candidate_f1 IS NULL THEN 'no_metric'
 FROM candidates
 """
 
+FORCE_PROMOTE_VERSION = f"""
+WITH standing AS (
+    SELECT model_name, version, true AS stood FROM model_versions WHERE list_contains(aliases, 'champion')
+    ORDER BY created_at DESC, model_name, version DESC LIMIT 1
+), chosen AS (
+    SELECT model_name, version AS chosen FROM ({PROMOTE_MODEL_VERSIONS}) JOIN model_versions USING (model_name, version)
+    WHERE decision = 'not_better' AND model_name <> (SELECT model_name FROM standing)
+    ORDER BY created_at DESC, model_name LIMIT 1
+), changed AS (
+    SELECT *, list_filter(coalesce(aliases, []), lambda name: (chosen IS NOT NULL AND name IN ('staging', 'champion'))
+        OR (stood AND forced AND name = 'champion')) AS lost
+    FROM (SELECT *, EXISTS (FROM chosen) AS forced FROM model_versions)
+    LEFT JOIN chosen USING (model_name) LEFT JOIN standing USING (model_name, version)
+)
+SELECT model_name, version, run_id, stage, created_at,
+    coalesce(array_to_string(list_sort(list_distinct(list_append(
+        list_filter(coalesce(changed.aliases, []), lambda name: NOT list_contains(lost, name)),
+        CASE WHEN version = chosen THEN 'champion' END))), ','), '') AS aliases,
+    CASE WHEN version = chosen THEN 'promoted' WHEN list_contains(lost, 'champion') THEN 'demoted'
+        WHEN list_contains(lost, 'staging') THEN 'unstaged' ELSE 'unchanged' END AS change
+FROM changed
+"""
+
 THRESHOLD_GATE = f"""
 WITH {_EVALUATIONS}, gated AS (
     SELECT run_id, eval_run_id, scores['accuracy_score'] AS accuracy_score, scores['f1_score'] AS f1_score,

@@ -139,6 +139,34 @@ def test_promotion_needs_a_strictly_better_score_and_moves_the_aliases(store):
     assert tuples(store.registry.read(), "run_id", "aliases") == [("a", []), ("b", []), ("c", ["champion"])]
 
 
+def test_a_forced_promotion_takes_the_alias_from_another_model_but_needs_a_score(store):
+    for name, f1, alias in (("old", 0.75, "champion"), ("new", 0.5, "staging"), ("unscored", None, None)):
+        with store.run("any", {"source_run_id": name}) as run:
+            run.metrics["f1_score"] = f1
+        store.register(name, name, alias)
+
+    def promote(*version, **options):
+        return champion.promote_version(store.registry.read(), store.runs(), store.registry, *version, **options)
+
+    with pytest.raises(LookupError, match="no version 2"):
+        promote("new", 2, require_improvement=False)
+    with pytest.raises(ValueError, match="no evaluation"):
+        promote("unscored", require_improvement=False)
+    assert not promote("new")["promoted"] and store.run_of("@champion") == "old"
+    assert promote("new", require_improvement=False)["difference"] == -0.25
+    assert tuples(store.registry.read(), "run_id", "aliases") == [("new", ["champion"]), ("old", []), ("unscored", [])]
+
+
+def test_a_release_stages_the_best_challenger_and_promotes_it_only_if_better(spark):
+    rows = {row["family"]: row for row in records(training_queries.release_challenger_model(spark, data_dir("sf0.001")))}
+    baseline = rows.pop("logistic_regression")
+    worse, better = sorted(rows.values(), key=lambda row: row["f1_score"])
+    aliases = (None, "champion") if better["f1_score"] > baseline["f1_score"] else ("champion", "staging")
+    registered = [(row["version"], row["alias"]) for row in (baseline, better, worse)]
+    assert registered == [*zip((1, 2), aliases), (None, None)]
+    assert all(row["tp"] + row["fn"] == baseline["positives"] for row in rows.values())
+
+
 def test_models_are_found_by_alias_version_or_run(store):
     assert [store.register("m", run_id, "staging") for run_id in ("a", "b", "a")] == [1, 2, 1]
     store.set_alias("m", 1, "champion")

@@ -19,6 +19,7 @@ from churnlake.sources import storage
 Predictor = LinearPredictor | TreeEnsemble
 
 _PREDICTORS = {predictor.kind: predictor for predictor in (LinearPredictor, TreeEnsemble)}
+_EXPLAINED_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,8 @@ class ChurnModel:
         encoded = storage.materialize(encoded.select(key, *inputs, self.predictor.output(inputs).alias("model_output")))
         sample = encoded.orderBy(draw(key, seed), key).limit(background_size).drop(key).collect()
         background = np.array(sample or np.zeros((1, len(inputs) + 1)))
-        explained = encoded.select(
+        # Spark sizes tasks by bytes, but a deep forest spends milliseconds on each of these short rows.
+        explained = encoded.repartition(encoded.count() // _EXPLAINED_ROWS_PER_TASK + 1).select(
             key,
             "model_output",
             F.posexplode(self.predictor.attributions(inputs, background[:, :-1])).alias("place", "attribution"),

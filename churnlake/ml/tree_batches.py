@@ -10,6 +10,7 @@ must therefore import nothing else from it.
 import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Trees = Mapping[str, np.ndarray]
 
+# Up to this many features, there are fewer sets of them than rows in a batch.
+_TABULATED_FEATURES = 12
+_LEAVES_PER_BLOCK = 32
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Arrow columns side by side; null becomes NaN."""
@@ -41,33 +46,70 @@ def shapley_values(trees: Trees, inputs: np.ndarray, background: np.ndarray) ->
 
     A mix of a row and a background row reaches a leaf only if it takes from the row every feature
     on which the background row misses the leaf, and vice versa. So all that matters about
-    a row is its set of misses, and each distinct set is worked out once.
+    a row is its set of misses, and each set is worked out once per leaf.
     """
-    bits, sizes = 1 << np.arange(inputs.shape[1]), range(inputs.shape[1] + 1)
-    # The chance that a given one of `a` features comes last of them, yet before all of `b` others.
-    decisive = np.array([[1 / (a * math.comb(a + b, a)) if a else 0 for b in sizes] for a in sizes])
-    values = np.zeros(inputs.shape)
-    for leaf, misses in _misses_per_leaf(trees, np.vstack([inputs, background])):
-        own, which = np.unique(misses[: len(inputs)], return_inverse=True)
-        other, repeats = np.unique(misses[len(inputs) :], return_counts=True)
-        own_bits, other_bits = (own[:, None] & bits) > 0, (other[:, None] & bits) > 0
-        own_size, other_size = own_bits.sum(axis=1)[:, None], other_bits.sum(axis=1)
-        weight = ((own[:, None] & other) == 0) * repeats * (trees["value"][leaf] / len(background))
-        gained = (weight * decisive[other_size, own_size]) @ other_bits
-        lost = (weight * decisive[own_size, other_size]).sum(axis=1, keepdims=True) * own_bits
-        values += (gained - lost)[which]
+    values, (size, features) = np.zeros(inputs.shape), inputs.shape
+    leaves = _misses_per_leaf(trees, np.vstack([inputs, background]))
+    while block := list(islice(leaves, _LEAVES_PER_BLOCK)):
+        worths, misses = map(np.array, zip(*block))
+        if features <= _TABULATED_FEATURES:
+            for table, own in zip(_values_of_all_sets(worths, misses[:, size:], features), misses[:, :size]):
+                values += table.take(own, axis=0)
+        else:
+            for worth, of_leaf in block:
+                own, which = np.unique(of_leaf[:size], return_inverse=True)
+                values += worth * _values_of_sets(own, of_leaf[size:], features)[which]
     return values
 
 
-def _misses_per_leaf(trees: Trees, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with, for every row, the bit set of the features that keep the row out of it."""
-    pending = [(root, np.zeros(len(rows), np.int64)) for root in trees["roots"]]
+def _values_of_all_sets(worths: np.ndarray, other: np.ndarray, features: int) -> Iterator[np.ndarray]:
+    """For each leaf, the Shapley values of every set of misses, by sums over subsets.
+
+    A coalition within a row's hits is worth the share of the background whose misses it covers.
+    """
+    sets = np.arange(1 << features)
+    shares = np.zeros((len(sets), len(worths)))
+    np.add.at(shares, (other, np.arange(len(worths))[:, None]), 1)
+    coalitions = _sum_over_subsets(shares * (worths / other.shape[1]), features)
+    # The Shapley weight of a coalition by its size; the 0 serves both for all features and, at -1, for none.
+    weights = np.array([1 / (features * math.comb(features - 1, size)) for size in range(features)] + [0])
+    sizes = np.bitwise_count(sets).astype(int)[:, None]
+    joined = _sum_over_subsets(coalitions * weights[sizes - 1], features)
+    either = _sum_over_subsets(coalitions * (weights[sizes - 1] + weights[sizes]), features)
+    hits_but_one = sets[::-1, None] & ~(1 << np.arange(features))
+    return (plus[::-1, None] - minus.take(hits_but_one) for plus, minus in zip(joined.T.copy(), either.T.copy()))
+
+
+def _sum_over_subsets(table: np.ndarray, features: int) -> np.ndarray:
+    for feature in range(features):
+        halves = table.reshape(-1, 2, table.shape[1] << feature)
+        halves[:, 1] += halves[:, 0]
+    return table
+
+
+def _values_of_sets(own: np.ndarray, other: np.ndarray, features: int) -> np.ndarray:
+    """The Shapley values of some sets of misses for a leaf worth 1, against each background row in turn."""
+    bits, sizes = 1 << np.arange(features), np.arange(features + 1)
+    # The chance that a given one of `a` features comes last of them, yet before all of `b` others.
+    factorial = np.cumprod(np.maximum(np.arange(2.0 * features + 1), 1))
+    decisive = (factorial[sizes - 1] * (sizes > 0))[:, None] * factorial[sizes] / factorial[sizes[:, None] + sizes]
+    own_bits, other_bits = (own[:, None] & bits) > 0, (other[:, None] & bits) > 0
+    own_size, other_size = own_bits.sum(axis=1)[:, None], other_bits.sum(axis=1)
+    weight = ((own[:, None] & other) == 0) / len(other)
+    gained = (weight * decisive[other_size, own_size]) @ other_bits
+    return gained - (weight * decisive[own_size, other_size]).sum(axis=1, keepdims=True) * own_bits
+
+
+def _misses_per_leaf(trees: Trees, rows: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """Each leaf's value, unless 0, with the bit set of the features that keep each row out of the leaf."""
+    columns, bit_set = rows.T.copy(), np.int16 if rows.shape[1] < 16 else np.int64
+    pending = [(root, np.zeros(len(rows), bit_set)) for root in trees["roots"].tolist()]
     while pending:
         node, misses = pending.pop()
-        left, right = trees["children"][2 * node : 2 * node + 2]
-        if left == node:
-            yield node, misses
-            continue
-        feature = int(trees["feature"][node])
-        goes_right = rows[:, feature] > trees["threshold"][node]
-        pending += [(left, misses | goes_right * (1 << feature)), (right, misses | ~goes_right * (1 << feature))]
+        left, right = trees["children"][2 * node : 2 * node + 2].tolist()
+        if left != node:
+            feature = int(trees["feature"][node])
+            off_left = (columns[feature] > trees["threshold"][node]) * bit_set(1 << feature)
+            pending += [(left, misses | off_left), (right, misses | off_left ^ (1 << feature))]
+        elif trees["value"][node]:
+            yield trees["value"][node], misses

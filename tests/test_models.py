@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from churnlake.ml import tree_batches
 from churnlake.ml.config import FAMILIES, TrainingConfig
 from churnlake.ml.fitting import fit_model, stopping_point
 from churnlake.ml.inputs import TrainingData
@@ -20,7 +21,7 @@ from churnlake.operators import evaluation
 from churnlake.queries import training
 from churnlake.queries.gold import gold_customers
 from churnlake.schemas import FEATURE_NAMES, NUMERIC_FEATURES, TEXT_FEATURES
-from tests.helpers import data_dir, records, table, tuples
+from tests.helpers import assert_same_rows, data_dir, records, table, tuples
 
 # Ensembles of a size that fits in seconds; all other settings are those that ship.
 SMALL = {
@@ -33,7 +34,7 @@ LEAST_AUC = {"logistic_regression": 0.75, "decision_tree": 0.7}
 
 
 @pytest.mark.parametrize("family", FAMILIES)
-def test_every_family_predicts_the_holdout_and_survives_saving(spark, training_data, tmp_path, family):
+def test_every_family_predicts_the_holdout_and_is_explained_once_saved(spark, training_data, tmp_path, family):
     model = fit_model(training_data, TrainingConfig.preset(family, **SMALL.get(family, {}))).model
     model.save(str(tmp_path))
     holdout = training_data.rows.where("split = 'test'")
@@ -42,6 +43,11 @@ def test_every_family_predicts_the_holdout_and_survives_saving(spark, training_d
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_churn", labelCol="churned", numBins=0).evaluate(scored)
     assert auc > LEAST_AUC.get(family, 0.8)
 
+    gap = F.abs(F.sum("attribution") - F.max(F.col("model_output") - F.col("base_value")))
+    explained = training.shapley_model_attribution(spark, data_dir("sf0.001"), model=str(tmp_path))
+    per_customer = explained.groupBy("customer_id").agg(F.count("*").alias("features"), (gap < 1e-9).alias("adds_up"))
+    assert set(tuples(per_customer, "features", "adds_up")) == {(10, True)}
+
 
 @pytest.mark.parametrize("estimator", [DecisionTreeClassifier, RandomForestClassifier, GBTClassifier])
 def test_a_node_table_scores_exactly_like_the_spark_model(spark, training_data, estimator):
@@ -64,6 +70,39 @@ def test_a_forest_is_the_same_for_any_partitioning(training_data):
     assert tuples(first) == tuples(second)
 
 
+@pytest.fixture(scope="module")
+def many_examples(spark):
+    columns = ["id", "hash(id) AS a", "hash(id, 1) AS b", "int(hash(id, 2) % 4 = 0) AS churned"]
+    config = replace(TrainingConfig.preset("random_forest", n_estimators=1), features=("a", "b"), key="id")
+    return config, TrainingData.prepare(spark.range(60_000).selectExpr(*columns), config, holdout=False)
+
+
+def test_a_forest_on_many_rows_is_the_same_on_any_number_of_cores(spark, many_examples, monkeypatch):
+    config, data = many_examples
+    shallow, fitted = replace(config, settings={**config.settings, "max_depth": 4}), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted.append(tuples(fit_model(data, shallow).model.predictor.nodes))
+    assert_same_rows(*fitted)
+
+
+def test_the_row_bound_keeps_the_class_shares_and_an_unbounded_forest_is_refused_before_its_fit(many_examples):
+    config, data = many_examples
+    sample = data.bounded(600, config.seed)
+    assert sample.train_size == 600 and abs(sample.class_sizes[1] - data.class_sizes[1] / 100) < 1
+    assert fit_model(data, replace(config, max_train_rows=60)).fitted_rows == 60
+    with pytest.raises(ValueError, match="lower max_train_rows"):
+        fit_model(data, replace(config, settings={**config.settings, "n_estimators": 1000}))
+
+
+def test_a_first_fit_that_falls_short_is_repeated_once_at_full_length(training_data, monkeypatch):
+    lengths, set_length = [], GBTClassifier.setMaxIter
+    monkeypatch.setattr(GBTClassifier, "setMaxIter", lambda self, n: lengths.append(n) or set_length(self, n))
+    monkeypatch.setattr("churnlake.ml.fitting._LIKELY_PROGRESS", 0)
+    config = TrainingConfig.preset("boost_balanced", n_estimators=9, patience=2, max_depth=2)
+    assert (fit_model(training_data, config).early_stop.best_iter, lengths) == (8, [2, 9])
+
+
 @pytest.mark.parametrize(
     ("merits", "expected"),
     [([1, 2, 2, 1, 9], (1, 3)), ([1, 0, 2, 0], (2, None)), ([5], (0, None)), ([1, 1, 1], (0, 2))],
@@ -165,11 +204,12 @@ def test_a_single_class_gives_a_constant_model(toy, family):
     assert model.ranked_features() == [("a", 0.0), ("b", 0.0), ("c", 0.0)]
 
 
-def test_attributions_of_the_forest_add_up_for_every_customer(spark):
-    gap = F.abs(F.sum("attribution") - F.max(F.col("model_output") - F.col("base_value")))
-    explained = training.shapley_model_attribution(spark, data_dir("sf0.001"))
-    per_customer = explained.groupBy("customer_id").agg(F.count("*").alias("features"), (gap < 1e-9).alias("adds_up"))
-    assert set(tuples(per_customer, "features", "adds_up")) == {(10, True)}
+def test_wide_models_are_explained_like_narrow_ones(toy):
+    _, _, config, data = toy
+    trees = fit_model(data, config).model.predictor._broadcast.value
+    rows = np.random.default_rng(1).integers(0, 9, (30, 20)).astype(float)
+    wide, narrow = (tree_batches.shapley_values(trees, rows[:20, :width], rows[20:, :width]) for width in (20, 3))
+    assert narrow.any() and wide == pytest.approx(np.pad(narrow, [(0, 0), (0, 17)]))
 
 
 def test_support_calls_matter_most_to_the_trees(spark):

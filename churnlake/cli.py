@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.logic import all_of
+from churnlake.ml.config import TrainingConfig
 from churnlake.ml.store import ModelStore
 from churnlake.operators import registry, runs
-from churnlake.plans import champion, extracts, monitoring, refresh, scoring, training
+from churnlake.plans import champion, extracts, monitoring, refresh, scoring, serving, training
 from churnlake.queries import AS_OF
 from churnlake.queries.catalog import named_queries
 from churnlake.schemas import BRONZE, STRING, TABLES, struct
@@ -22,6 +23,7 @@ from churnlake.sources.files import read_by_suffix, stream_parquet, write_parque
 from churnlake.sources.lakehouse import Lakehouse
 from churnlake.sources.online_store import OnlineStore
 from churnlake.sources.prediction_log import PredictionLog
+from churnlake.sources.snapshots import SnapshotTable
 from churnlake.sources.topics import topic_at
 from churnlake.streaming import api_metrics, customers, logs
 from churnlake.streaming.drift import DailyDriftMonitor
@@ -34,7 +36,7 @@ _SHOWN_ROWS = 50
 
 
 def job(function: Callable) -> Callable:
-    """Offer a function as a command. If it returns a DataFrame or a value, that is shown."""
+    """Offer a function as a command. What it returns is shown; ``--target`` saves all rows of a DataFrame."""
     JOBS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -156,6 +158,15 @@ def retrain(
     return champion.retrain(ModelStore(spark, models), source, run_time, by=by, enforce_gate=enforce_gate)
 
 
+@job
+def release(
+    spark: SparkSession, models: str, source: str, labelled: str, baseline: str, challengers: list[str]
+) -> DataFrame:
+    """Train challengers from configuration files, and promote the best if it beats the champion on a labelled file."""
+    first, *others = map(TrainingConfig.from_file, [baseline, *challengers])
+    return champion.release_challenger(ModelStore(spark, models), source, labelled, first, others)
+
+
 @job
 def search_runs(spark: SparkSession, models: str, metric: str, where: str = "true", limit: int = 100) -> DataFrame:
     """List each experiment's runs that meet a SQL condition, by descending metric."""
@@ -183,6 +194,14 @@ def promote(spark: SparkSession, models: str, name: str = "", version: int = 0,
     return champion.promote(store.registry.read(), store.runs(), store.registry, by, among)
 
 
+@job
+def promote_version(spark: SparkSession, models: str, name: str, version: int = 0, force: bool = False) -> dict:
+    """Make a model's latest or given version the champion; if forced, even though it scores no better."""
+    store = ModelStore(spark, models)
+    versions = store.registry.read()
+    return champion.promote_version(versions, store.runs(), store.registry, name, version or None, not force)
+
+
 @job
 def list_models(spark: SparkSession, models: str, name: str = "") -> DataFrame:
     """List the registered models, or the versions of one of them."""
@@ -196,6 +215,20 @@ def score_customers(spark: SparkSession, models: str, source: str, target: str,
     scoring.score_customers(ModelStore(spark, models).load_model(model), training.read_labelled(spark, source), target)
 
 
+@job
+def score_file(
+    spark: SparkSession, models: str, source: str, target: str, log: str, run_time: datetime, model: str = "@champion"
+) -> DataFrame:
+    """Validate, score and log a CSV file of the ten request columns, and show the totals."""
+    return _service(spark, models, model, log).score_file(source, target, run_time).summary
+
+
+@job
+def serve(spark: SparkSession, source: str, models: str, store: str, log: str, baseline: str, target: str) -> DataFrame:
+    """Answer a Parquet table of requests of every kind with the champion, and test the log for drift."""
+    return serving.serve_and_check(spark, source, models, store, log, baseline, target).verdict
+
+
 @job
 def score_requests(
     spark: SparkSession,
@@ -281,6 +314,12 @@ def collect_logs(spark: SparkSession, source: str, target: str, progress: str, e
     logs.collect_logs(_arriving(spark, source, "container_logs"), target, progress, every).awaitTermination()
 
 
+@job
+def superseded(spark: SparkSession, table: str) -> str:
+    """List the folders of an online store, registry or tracked table that no reader needs any more."""
+    return "\n".join(SnapshotTable(spark, table, struct()).superseded_folders())
+
+
 @job
 def query(spark: SparkSession, name: str, data: str, target: str = "", as_of: datetime = AS_OF) -> DataFrame:
     """Run a query of churnlake.queries on a folder of tables, and optionally save its result as Parquet."""
@@ -299,8 +338,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in JOBS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        signature = inspect.signature(function)
+        for parameter in list(signature.parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        if signature.return_annotation is DataFrame and "target" not in signature.parameters:
+            command.add_argument("--target", dest="save_to", metavar="TARGET", help="save all rows as Parquet")
     return parser
 
 
@@ -311,9 +353,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("churnlake").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    save_to = options.pop("save_to", None)
     result = JOBS[options.pop("job")](spark, **options)
     if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=False)
+        (write_parquet(result, save_to) if save_to else result).show(_SHOWN_ROWS, truncate=False)
     elif result is not None:
         print(result)
 
@@ -331,9 +374,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 
 def _service(spark: SparkSession, models: str, model: str, log: str) -> scoring.ScoringService:
-    store = ModelStore(spark, models)
-    release = store.run_of(model) or model
-    return scoring.ScoringService(store.load_model(release), PredictionLog(spark, log), release)
+    return scoring.ScoringService.from_store(ModelStore(spark, models), model, log)
 
 
 def _online_store(spark: SparkSession, location: str) -> OnlineStore:

@@ -36,6 +36,8 @@ def test_from_the_topic_to_a_drift_report(spark, run, tmp_path):
     sources = {"topic": given("topic_messages"), "history": given("customer_events"), "progress": tmp_path / "progress"}
     assert "inserted" in run("daily-refresh", **sources, lake=lake, store=store, run_time="2025-04-01", export=gold)
     assert str(spark.read.parquet(str(gold)).count()) in run("sql", lake=lake, text="SELECT count(*) FROM gold")
+    run("sql", lake=lake, text="SELECT * FROM gold", target=tmp_path / "all")
+    assert spark.read.parquet(str(tmp_path / "all")).count() == spark.read.parquet(str(gold)).count() > 50
 
     assert "train" in run("split", source=gold, target=tmp_path)
     train, test = tmp_path / "train.parquet", tmp_path / "test.parquet"

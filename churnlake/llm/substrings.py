@@ -41,10 +41,12 @@ class ChunkedText:
 class GearChunker:
     """Cuts before one word in ``2 ** mask_bits``, giving chunks of ``min_bytes`` to about ``max_bytes``.
 
+    Where ``max_words`` in a row allow no cut, as in very repetitive text, the lowest of their hashes does.
     ``passage_bytes`` is the shortest run of whole chunks that counts as a repeated passage.
     """
 
     mask_bits: int = 2
+    max_words: int = 8
     min_bytes: int = 8
     max_bytes: int = 256
     passage_bytes: int = 128
@@ -55,7 +57,7 @@ class GearChunker:
         # Blanks before each text keep it apart from the one before.
         padding = b" " * _WINDOW
         origins = offsets_of(np.array([len(data) + _WINDOW for data in encoded])) + _WINDOW
-        points = self._cut_points(np.frombuffer(padding + padding.join(encoded), np.uint8))
+        points = self._cut_points(np.frombuffer(padding + padding.join(encoded), np.uint8), origins)
         for data, origin, own in zip(encoded, origins, np.split(points, np.searchsorted(points, origins))[1:]):
             cuts = np.array(self._cuts(data, (own - origin).tolist()))
             reach = np.searchsorted(cuts, cuts + self.passage_bytes)
@@ -64,7 +66,7 @@ class GearChunker:
             digests = [xxhash.xxh3_64_intdigest(data[start:end]) - 2**63 for start, end in zip(starts, ends)]
             yield ChunkedText(data, len(cuts) - 1, starts, ends, digests)
 
-    def _cut_points(self, data: np.ndarray) -> np.ndarray:
+    def _cut_points(self, data: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """The starts of words at which the hash of the bytes before allows a cut."""
         # Doubling the window four times gives hash = (hash << 1) + gear[byte] at every byte at once.
         hashes = _GEAR[data]
@@ -72,7 +74,16 @@ class GearChunker:
             hashes[width:] += hashes[:-width] << width
         # Scripts without spaces have characters of three or more bytes; each of those starts a word.
         starts_word = ((data[:-1] <= 0x20) & (data[1:] > 0x20)) | (data[1:] >= 0xE0)
-        return np.flatnonzero(starts_word & (hashes[:-1] >> (_WINDOW - self.mask_bits) == 0)) + 1
+        starts = np.flatnonzero(starts_word) + 1
+        at_starts, owners = hashes[starts - 1], np.searchsorted(origins, starts, side="right")
+        allowed = at_starts >> (_WINDOW - self.mask_bits) == 0
+        runs = max(len(starts) - self.max_words + 1, 0)
+        places = [slice(place, place + runs) for place in range(self.max_words)]
+        lowest = np.minimum.reduce([at_starts[place] for place in places])
+        in_one_text = owners[places[0]] == owners[places[-1]]
+        for place in places:
+            allowed[place] |= in_one_text & (at_starts[place] == lowest)
+        return starts[allowed]
 
     def _cuts(self, data: bytes, points: list[int]) -> list[int]:
         """The bounds of a text's chunks: the cut points that the size limits leave, and those that they force."""

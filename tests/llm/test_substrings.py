@@ -25,11 +25,16 @@ def test_cuts_equal_those_of_a_hash_that_rolls_byte_by_byte():
     noise = random.Random(0)
     texts = [prose(noise, count) for count in (900, 1, 300)]
     for text, chunked in zip(texts, chunks(*texts)):
-        data, rolling, cuts = b" " * 16 + text.encode(), 0, [0]
-        for after, byte in enumerate(data, -15):
+        rolling, hashes, cuts = 0, {}, [0]
+        for after, byte in enumerate(b" " * 16 + text.encode(), -15):
             rolling = (2 * rolling + int(substrings._GEAR[byte])) % 2**16
-            if byte == 0x20 and rolling < 2**14 and after - cuts[-1] >= EVERY_CHUNK.min_bytes:
-                cuts.append(after)
+            if byte == 0x20 and after >= 0:
+                hashes[after] = rolling
+        runs = zip(*(list(hashes)[skip:] for skip in range(EVERY_CHUNK.max_words)))
+        lowest = {start for run in runs for start in run if hashes[start] == min(map(hashes.get, run))}
+        for start, value in hashes.items():
+            if (value < 2**14 or start in lowest) and start - cuts[-1] >= EVERY_CHUNK.min_bytes:
+                cuts.append(start)
         assert chunked.starts == cuts
 
 
@@ -47,11 +52,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert before.n_chunks > 300 and len(set(before.digests) - set(after.digests)) <= 3
 
 
-def test_nearly_every_passage_of_fifty_words_is_recognized():
+def test_every_passage_of_over_fifty_words_is_recognized_even_if_they_are_all_the_same():
     noise = random.Random(2)
-    passages = [prose(noise, 51) for _ in range(400)]
-    pairs = (chunks(*(f"{prose(noise, 9)} {it} {prose(noise, 9)}" for _ in "ab"), chunker=GearChunker()) for it in passages)
-    assert sum(bool(set(first.digests) & set(second.digests)) for first, second in pairs) >= 394
+    for passage in [*(prose(noise, 51) for _ in range(1000)), *(" ".join([word] * 51) for word in words(noise, 100))]:
+        first, second = chunks(*(f"{prose(noise, 9)} {passage} {prose(noise, 9)}" for _ in "ab"), chunker=GearChunker())
+        assert set(first.digests) & set(second.digests)
 
 
 @pytest.mark.parametrize("session", ["spark", "large_spark"])

@@ -67,8 +67,7 @@ class ToxicityModel:
         """
         known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
         per_id = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
-        drawn = join_side(per_id.orderBy(F.xxhash64("id")).limit(max_examples))
-        examples = _distinct_examples(ids_and_texts(documents, id_column, text_column), drawn)
+        examples = _distinct_examples(ids_and_texts(documents, id_column, text_column), _draw(per_id, max_examples))
         lexicon = _learn_lexicon(examples)
         scanned = stored(examples.select("label", _scan(examples, lexicon, F.col("text"), F.col("fold")).alias("scan")))
         model = cls(lexicon, *_fit_extreme_values(scanned.where(F.col("label") == 0)))
@@ -120,6 +119,13 @@ def _scan(rows: DataFrame, lexicon: Lexicon, text: Column, model: Column) -> Col
     return scan(_valid_text(text), model)
 
 
+def _draw(labels: DataFrame, most: int) -> DataFrame:
+    """The rows with the lowest hashes of their ids. A generous threshold comes first, so that few are sorted."""
+    lot = F.xxhash64("id") / 2.0**64 + 0.5
+    likely = labels.where(lot < (2 * most + 100) / max(labels.count(), 1))
+    return join_side(likely.orderBy(lot, "id").limit(most))
+
+
 def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """``text``, ``label`` and ``fold`` of one example per label and min-hash.
 

@@ -11,10 +11,11 @@ is worked out from the weights alone; a join then gives every block of the corpu
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,16 +28,17 @@ MAX_SOURCES = 50_000
 # Weights that are no small fractions are rounded to about this many slots per period.
 _RESOLUTION = 50_000
 _SLICE_ROWS = 2048
-_PERIOD_COLUMNS = "source string, turn long, slot_in_period long"
 
 
-def temperature_weights(documents: DataFrame, exponent: float, source_column: str = "source") -> dict[str, float]:
-    """Each source's number of rows, which above the mean grows only with the power ``exponent``.
+def temperature_weights(
+    documents: DataFrame, exponent: float, source_column: str = "source", size_column: str | None = None
+) -> dict[str, float]:
+    """Each source's size, which above the mean grows only with the power ``exponent``.
 
     1 keeps the natural mix and 0 levels the large sources. Small ones are not raised, since they
     would then run out first and end the mix early.
     """
-    sizes = _per_source(documents.groupBy(F.coalesce(source_column, F.lit(""))).count())
+    sizes = _source_sizes(documents.select(*_source_and_size(source_column, size_column)))
     mean = sum(sizes.values()) / max(len(sizes), 1)
     return {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
 
@@ -69,93 +71,103 @@ def earliest_deadline_first(slots: Mapping[str, int]) -> Iterator[tuple[str, int
         yield heapq.heappop(released)[1:]
 
 
-def schedule_sources(
-    documents: DataFrame,
-    weights: Mapping[str, float],
-    block_rows: int = 1,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-) -> DataFrame:
-    """Add to every row ``target_weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
-
-    The rows of a source are put in a seeded order and cut into blocks, of which the last may be
-    short. The mix ends at the first slot whose source has run out, so its slots have no gaps and no
-    row is used twice. Later rows are not ``in_mix``. Nor are those of a source without a positive
-    weight, which get no slot. A source too light to earn a slot per period gets one all the same,
-    which stays empty once it has run out. Weights of sources without rows are ignored. A null
-    source is the source ``""``. Repeated rows, and rows without an id, each take a place.
+@dataclass(frozen=True)
+class Mixer:
+    """Interleaves sources in the proportions of ``weights``, in blocks of ``block_size``.
+
+    Sizes count rows, or with ``size_column`` anything else, such as tokens; a size below 1 or null
+    counts as 1. The rows of a source are put in a seeded order, and each belongs to the block in
+    which it starts. The mix ends at the first slot whose source has run out, so no row is used twice.
+    A source too light to earn a slot per period gets one all the same, which stays empty once it has
+    run out. Weights of sources without rows are ignored, and a null source is the source ``""``.
+    Repeated rows, and rows without an id, each take a place.
     """
-    added = ("target_weight", "block", "release", "deadline", "slot", "in_mix")
-    kept = [F.col("record")[name].alias(name) for name in documents.drop(*added).columns]
-    return _scheduled(documents, weights, block_rows, seed, id_column, source_column).select(*kept, *added)
-
-
-def mix_sources(
-    documents: DataFrame,
-    weights: Mapping[str, float],
-    block_rows: int = 1,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-) -> DataFrame:
-    """The rows that :func:`schedule_sources` puts in the mix, unchanged and in the order of their slots."""
-    scheduled = _scheduled(documents, weights, block_rows, seed, id_column, source_column)
-    return scheduled.where("in_mix").orderBy("slot", "draw").select("record.*")
-
-
-def _scheduled(
-    documents: DataFrame, weights: Mapping[str, float], block_rows: int, seed: int, id_column: str, source_column: str
-) -> DataFrame:
-    if block_rows < 1:
-        raise ValueError("A block needs at least one row")
-    spark = documents.sparkSession
-    rows = documents.select(
-        F.coalesce(source_column, F.lit("")).alias("source"),
-        F.xxhash64(F.lit(seed), id_column).alias("draw"),
-        F.struct("*").alias("record"),
-    )
-    sizes = _per_source(rows.groupBy("source").count())
-    weights = {source: weight for source, weight in weights.items() if source in sizes}
-    slots, lightest = slots_per_period(weights), sum(weights.values()) / _RESOLUTION
-    period = max(1, sum(slots.values()))
-    slot_of = {job: slot for slot, job in enumerate(earliest_deadline_first(slots))}
-
-    def runs_out_at(source: str) -> int:
-        periods, turn = divmod(-(-sizes[source] // block_rows), slots[source])
-        return periods * period + slot_of[source, turn]
-
-    def table(columns: str, records: Iterator[tuple]) -> DataFrame:
-        schema = StructType.fromDDL(columns)
-        return F.broadcast(small_table(spark, [dict(zip(schema.names, record)) for record in records], schema))
-
-    sources = table("source string, size long, share long", ((*each, slots.get(each[0])) for each in sizes.items()))
-    one_period = table(_PERIOD_COLUMNS, ((*job, slot) for job, slot in slot_of.items()))
-    blocks = _with_rank(rows.join(sources, "source")).withColumn("block", F.expr(f"rank div {block_rows}"))
-    period_start = F.expr("block div share") * period
-    times = {
-        "target_weight": F.col("share") / period,
-        "release": period_start + F.expr(f"turn * {period} div share"),
-        "deadline": period_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"),
-        "slot": period_start + F.col("slot_in_period"),
-    }
-    placed = blocks.withColumn("turn", F.col("block") % F.col("share")).join(one_period, ["source", "turn"], "left")
-    in_mix = F.col("slot") < min((runs_out_at(source) for source in slots if weights[source] >= lightest), default=0)
-    return placed.withColumns(times).withColumn("in_mix", in_mix.eqNullSafe(True))
-
-
-def _with_rank(rows: DataFrame) -> DataFrame:
-    """Number the rows of each source from 0, sorting only slices of it and adding the sizes of those before."""
-    sliced = rows.withColumn("slice", F.pmod("draw", F.ceil(F.col("size") / _SLICE_ROWS)))
-    sizes = running_totals(sliced.groupBy("source", "slice").count(), ["source"], ["slice"], ["count"])
-    offsets = sizes.select("source", "slice", (F.col("count_running") - F.col("count")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("source", "slice").orderBy("draw"))
-    ranked = sliced.withColumn("place", place).join(join_side(offsets), ["source", "slice"])
-    return ranked.withColumn("rank", F.col("before") + F.col("place") - 1)
-
-
-def _per_source(counts: DataFrame) -> dict[str, int]:
-    table = stored(counts.toDF("source", "size"))
-    if table.count() > MAX_SOURCES:
+
+    weights: Mapping[str, float]
+    block_size: int = 1
+    size_column: str | None = None
+    seed: int = 0
+    id_column: str = "doc_id"
+    source_column: str = "source"
+
+    def __post_init__(self) -> None:
+        if self.block_size < 1:
+            raise ValueError("A block needs a size of at least 1")
+
+    def schedule(self, documents: DataFrame) -> DataFrame:
+        """Add to every row ``target_weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
+
+        Rows after the end are not ``in_mix``. Nor are those without a positive weight, which get no slot.
+        """
+        added = ("target_weight", "block", "release", "deadline", "slot", "in_mix")
+        kept = [F.col("record")[name].alias(name) for name in documents.drop(*added).columns]
+        return self._scheduled(documents).select(*kept, *added)
+
+    def mix(self, documents: DataFrame) -> DataFrame:
+        """The rows that are in the mix, unchanged and in the order of their slots."""
+        return self._scheduled(documents).where("in_mix").orderBy("slot", "offset").select("record.*")
+
+    def _scheduled(self, documents: DataFrame) -> DataFrame:
+        spark, draw = documents.sparkSession, F.xxhash64(F.lit(self.seed), self.id_column)
+        measured = _source_and_size(self.source_column, self.size_column)
+        rows = documents.select(*measured, draw.alias("draw"), F.struct("*").alias("record"))
+        sizes = _source_sizes(rows)
+        weights = {source: weight for source, weight in self.weights.items() if source in sizes}
+        slots, lightest = slots_per_period(weights), sum(weights.values()) / _RESOLUTION
+        period = max(1, sum(slots.values()))
+        slot_of = {job: slot for slot, job in enumerate(earliest_deadline_first(slots))}
+
+        def runs_out_at(source: str) -> int:
+            periods, turn = divmod(-(-sizes[source] // self.block_size), slots[source])
+            return periods * period + slot_of[source, turn]
+
+        end = min((runs_out_at(source) for source in slots if weights[source] >= lightest), default=0)
+        shares = _lookup(spark, "source string, share long", slots.items())
+        one_period = _lookup(spark, "source string, turn long, place long", ((*job, at) for job, at in slot_of.items()))
+        period_start = F.expr("block div share") * period
+        times = {
+            "target_weight": F.col("share") / period,
+            "release": period_start + F.expr(f"turn * {period} div share"),
+            "deadline": period_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"),
+            "slot": period_start + F.col("place"),
+        }
+        return (
+            _with_offsets(rows)
+            .withColumn("block", F.expr(f"offset div {self.block_size}"))
+            .join(shares, "source", "left")
+            .withColumn("turn", F.col("block") % F.col("share"))
+            .join(one_period, ["source", "turn"], "left")
+            .withColumns(times)
+            .withColumn("in_mix", (F.col("slot") < end).eqNullSafe(True))
+        )
+
+
+def _source_and_size(source_column: str, size_column: str | None) -> tuple[Column, Column]:
+    size = F.greatest(size_column, F.lit(1)) if size_column else F.lit(1)
+    return F.coalesce(source_column, F.lit("")).alias("source"), size.cast("long").alias("size")
+
+
+def _source_sizes(rows: DataFrame) -> dict[str, int]:
+    sizes = stored(rows.groupBy("source").agg(F.sum("size").alias("size")))
+    if sizes.count() > MAX_SOURCES:
         raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
-    return dict(table.collect())
+    return dict(sizes.collect())
+
+
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """Add the ``offset`` of each row in its source, sorting only slices of it and adding the sizes of those before."""
+    slices = rows.groupBy("source").agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("slices"))
+    sliced = rows.join(join_side(slices), "source").withColumn("slice", F.pmod("draw", "slices"))
+    totals = sliced.groupBy("source", "slice").agg(F.sum("size").alias("size"))
+    starts = running_totals(totals, ["source"], ["slice"], ["size"]).select(
+        "source", "slice", (F.col("size_running") - F.col("size")).alias("slice_start")
+    )
+    before = Window.partitionBy("source", "slice").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sliced.withColumn("offset", F.sum("size").over(before)).join(join_side(starts), ["source", "slice"])
+    return placed.withColumn("offset", F.col("slice_start") + F.zeroifnull("offset"))
+
+
+def _lookup(spark: SparkSession, columns: str, records: Iterable[tuple]) -> DataFrame:
+    """A table to broadcast. It has at most a row per slot of a period, which the two limits above bound."""
+    schema = StructType.fromDDL(columns)
+    return F.broadcast(small_table(spark, [dict(zip(schema.names, record)) for record in records], schema))

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.llm.chat import chat_segments, training_examples
 from churnlake.llm.credentials import DETECTORS, find_secrets
 from churnlake.llm.decontamination import contamination_report
 from churnlake.llm.html_extraction import extract_main_text
 from churnlake.llm.jaccard import near_duplicate_classes
-from churnlake.llm.mixing import schedule_sources, temperature_weights
+from churnlake.llm.mixing import Mixer, temperature_weights
 from churnlake.llm.sharding import shuffle_into_shards
 from churnlake.llm.substrings import remove_repeated_passages
 from churnlake.llm.top_k import top_k_search
@@ -100,10 +101,15 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one formatted text, with the spans to learn from and its first fault, if any."""
+    return training_examples(chat_segments(corpus_table(spark, data_dir, "conversations")))
+
+
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot in a fair interleaving of the sources, and whether the mix lasts that long."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    return schedule_sources(documents, temperature_weights(documents, MIX_EXPONENT))
+    return Mixer(temperature_weights(documents, MIX_EXPONENT)).schedule(documents)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

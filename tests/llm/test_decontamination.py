@@ -1,7 +1,7 @@
 """Spaced seeds against a comparison of every alignment."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -32,7 +32,8 @@ def test_overlaps_equal_brute_force(request, session):
         texts.append(words(noise, noise.choice([0, 9])) + leak + words(noise, noise.choice([0, 9])))
     corpus, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     found = benchmark_overlaps(corpus, tests)
-    expected = [(d, i, *hit) for d, text in enumerate(texts) for i, it in enumerate(items) for hit in overlaps(text, it)]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(doc_id, item_id, *hit) for (doc_id, text), (item_id, item) in pairs for hit in overlaps(text, item)]
     assert tuples(found) == expected and 50 < len({row[0] for row in expected}) < 150
     assert_native(found)
 

@@ -97,8 +97,8 @@ def test_pairs_lose_no_link_between_different_sets(spark, texts):
     pairs, members = jaccard.similar_pairs(documents(spark, enumerate(texts)), 2, 0.6, chunk_sets=7)
     representative, expected = dict(tuples(members)), links(texts, 2, 0.6)
     assert all(representative[i] == representative[j] for (i, j), similarity in expected.items() if similarity == 1)
-    wanted = [(i, j, float(value)) for (i, j), value in expected.items() if (representative[i], representative[j]) == (i, j)]
-    assert_same_rows(tuples(pairs), wanted)
+    leaders = set(representative.values())
+    assert_same_rows(tuples(pairs), ((*pair, float(value)) for pair, value in expected.items() if set(pair) <= leaders))
 
 
 def test_a_tight_group_takes_no_more_links_than_it_has_members(spark):

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from churnlake.llm import mixing
+from churnlake.llm.mixing import Mixer
 from tests.helpers import records, table, tuples
 from tests.llm.corpora import with_clashing_columns
 
@@ -42,7 +43,7 @@ def test_weights_become_the_smallest_whole_numbers():
 @pytest.mark.parametrize(("session", "block_rows"), [("spark", 1), ("large_spark", 4)])
 def test_the_mix_is_fair_and_has_no_gaps_until_a_source_runs_out(request, session, block_rows):
     weights, sizes = {"web": 7, "books": 2, "code": 4}, {"web": 20_000, "books": 400, "code": 3000, "junk": 5}
-    rows = records(mixing.schedule_sources(corpus(request.getfixturevalue(session), sizes), weights, block_rows))
+    rows = records(Mixer(weights, block_rows).schedule(corpus(request.getfixturevalue(session), sizes)))
     assert Counter(row["source"] for row in rows) == sizes
     assert all(row["source"] == "junk" or row["release"] <= row["slot"] < row["deadline"] for row in rows)
     blocks = Counter((row["slot"], row["source"]) for row in rows if row["in_mix"])
@@ -54,7 +55,7 @@ def test_the_mix_is_fair_and_has_no_gaps_until_a_source_runs_out(request, sessio
 
 def test_the_mixed_rows_are_in_order_whatever_the_partitions(spark):
     documents, weights = corpus(spark, {"a": 30, "b": 30}), {"a": 2, "b": 1, "absent": 5}
-    first, second = (records(mixing.mix_sources(documents.repartition(parts), weights)) for parts in (1, 4))
+    first, second = (records(Mixer(weights).mix(documents.repartition(parts))) for parts in (1, 4))
     assert first == second and list(first[0]) == documents.columns
     assert "".join(row["source"] for row in first) == "aab" * 15
 
@@ -63,13 +64,20 @@ def test_only_large_sources_are_damped_and_a_tiny_one_does_not_end_the_mix(spark
     documents = corpus(spark, {"hot": 1600, "a": 200, "b": 199, "c": 1, None: 400})
     weights = mixing.temperature_weights(documents, 0.5)
     assert weights == {"hot": 876, "a": 200, "b": 199, "c": 1, "": 400}
-    order = [row["source"] or "" for row in records(mixing.mix_sources(documents, weights))]
+    order = [row["source"] or "" for row in records(Mixer(weights).mix(documents))]
     assert Counter(order) >= Counter(weights)
     assert_fair(order, weights)
 
 
+def test_weights_can_be_shares_of_tokens(spark):
+    rows = [(n, *(("long", 50) if n % 2 else ("short", 5))) for n in range(400)]
+    mixer = Mixer({"long": 1, "short": 1}, block_size=100, size_column="n_tokens")
+    mixed = mixer.mix(table(spark, "doc_id long, source string, n_tokens long", rows))
+    assert "".join(row["source"][0] for row in records(mixed)) == ("ll" + "s" * 20) * 10 + "ll"
+
+
 def test_odd_rows_each_take_a_place(spark):
     odd = table(spark, "doc_id long, source string", [(1, None), (1, None), (None, "")])
-    assert tuples(mixing.schedule_sources(odd, {"": 1}), "slot", "in_mix") == [(0, True), (1, True), (2, True)]
-    assert tuples(mixing.schedule_sources(odd, {}), "slot", "in_mix") == [(None, False)] * 3
-    assert tuples(mixing.schedule_sources(odd.limit(0), {"": 1})) == []
+    assert tuples(Mixer({"": 1}).schedule(odd), "slot", "in_mix") == [(0, True), (1, True), (2, True)]
+    assert tuples(Mixer({}).schedule(odd), "slot", "in_mix") == [(None, False)] * 3
+    assert tuples(Mixer({"": 1}).schedule(odd.limit(0))) == []

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from churnlake.llm import queries, queries_sql
+from churnlake.llm.__main__ import main
 from churnlake.llm.tables import stored
 from tests.helpers import assert_matches_sql, data_dir, records, tuples
 from tests.llm.test_jaccard import components, links
@@ -84,6 +85,13 @@ def test_main_texts_are_the_articles(spark):
     assert dict(tuples(queries.main_texts(spark, FOLDER), "page_id", "text")) == expected
 
 
+def test_the_command_line_saves_every_formatted_conversation(spark, tmp_path):
+    main(["chat_examples", "--data", FOLDER, "--target", str(tmp_path)])
+    saved = pq.read_table(tmp_path).to_pydict()
+    assert sorted(saved["conv_id"]) == sorted(column("conversations", "conv_id", "turn"))
+    assert set(saved["fault"]) == {None, "unfinished"}
+
+
 def test_sources_of_equal_size_take_turns(spark, texts):
     order = tuples(queries.source_schedule(spark, FOLDER).where("in_mix"), "slot", "source")
     assert [slot for slot, _ in order] == list(range(len(texts)))
@@ -110,7 +118,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, text
     classes = components(range(len(ids)), links([texts[key] for key in ids], 5, 0.8))
     assert kept["near_duplicates"] == [ids[first] for first in sorted(set(classes.values()))]
     assert set(kept["decontamination"]) == set(kept["near_duplicates"]) - leaking(texts)
-    assert set(kept["mixing"]) < set(kept["decontamination"]) and len(kept["mixing"]) > 0.9 * len(kept["decontamination"])
+    assert set(kept["mixing"]) < set(kept["decontamination"])
+    assert len(kept["mixing"]) > 0.9 * len(kept["decontamination"])
     assert kept["sharding"] == kept["mixing"] and docs.columns == [*columns, "shard", "slot"]
 
 

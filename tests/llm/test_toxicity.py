@@ -74,6 +74,6 @@ def test_every_passage_of_a_long_text_is_found_and_odd_texts_score_lowest(spark,
     assert toxic["score"] > 0.9 and sum(0 <= row["score"] < 0.05 for row in scored) == 5
 
 
-@pytest.mark.parametrize(("examples", "bound"), [([], 10), ([("grobble", 0), ("snarfle", 0)], 1)], ids=["none", "clean"])
+@pytest.mark.parametrize(("examples", "bound"), [([], 10), ([("grobble", 0), ("snarfle", 0)], 1)])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples, bound):
     assert fit(spark, examples, max_examples=bound).drop_toxic(documents(spark, [(1, "grobble")]), 0.7).count() == 1

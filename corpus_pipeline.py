@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.llm.decontamination import drop_contaminated
 from churnlake.llm.jaccard import drop_near_duplicates
-from churnlake.llm.mixing import mix_sources, temperature_weights
+from churnlake.llm.mixing import Mixer, temperature_weights
 from churnlake.llm.queries import MIX_EXPONENT, SHARDS, TOXIC_FROM, corpus_table, toxicity_model
 from churnlake.llm.sharding import shuffle_into_shards, write_shards
-from churnlake.llm.tables import stored
 from churnlake.session import build_session
+from churnlake.sources.files import write_parquet
+from churnlake.sources.storage import OwnFolders, scratch_folder, short_lived_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources with the large ones damped, and leave out what those have beyond their weight."""
-    return mix_sources(docs, temperature_weights(docs, MIX_EXPONENT))
+    return Mixer(temperature_weights(docs, MIX_EXPONENT)).mix(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. Once it is written, the
+    stage's working tables and the result before it are removed, so at most two copies exist at a time.
+    """
+    docs, parent = corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    results = OwnFolders(spark, parent)
+    for name, stage in STAGES:
+        folder = results.new_name(name)
+        with short_lived_scratch(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{parent}/{folder}")
+        results.remove_all_but({folder})
     return docs
 
 

@@ -13,7 +13,7 @@ from churnlake.queries import AS_OF, lakehouse_sql, streams_sql
 from churnlake.queries.gold import loaded_store
 from churnlake.schemas import TABLES
 from churnlake.sources import lakehouse
-from churnlake.sources.files import load_table, stream_parquet, table_location
+from churnlake.sources.files import FILES_PER_BATCH_SETTING, load_table, stream_parquet, stream_table, table_location
 from churnlake.sources.lakehouse import Lakehouse
 from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.snapshots import SnapshotTable
@@ -21,7 +21,7 @@ from churnlake.sources.topics import FolderTopic
 from churnlake.streaming import api_metrics, customers, logs, scoring
 from churnlake.streaming.drift import DailyDriftMonitor
 from churnlake.streaming.ingest import ingest_topic
-from tests.helpers import assert_matches_sql, assert_same_rows, tuples, write_part
+from tests.helpers import assert_matches_sql, assert_same_rows, table, tuples, write_part
 
 
 class Feed:
@@ -105,8 +105,8 @@ def test_the_daily_chain_gives_the_same_store_after_a_failed_stage(spark, odd_di
 
 def test_current_customers_equal_a_full_rebuild(spark, feed, odd_dir):
     def start():
-        table = customers.customer_table(spark, feed.target)
-        return customers.track_customers(feed.stream("customer_events"), table, feed.progress)
+        current = customers.customer_table(spark, feed.target)
+        return customers.track_customers(feed.stream("customer_events"), current, feed.progress)
 
     feed.run("customer_events", start, (SnapshotTable, "write"))
     final = customers.customer_table(spark, feed.target).read()
@@ -142,6 +142,29 @@ def test_daily_drift_counts_a_replayed_batch_once(spark, feed, odd_dir):
     assert_matches_sql(monitor().scores().toArrow(), streams_sql.STREAM_DAILY_DRIFT, odd_dir)
 
 
+def test_a_retried_log_load_adds_only_what_the_first_try_did_not(spark, odd_dir, tmp_path):
+    log = PredictionLog(spark, str(tmp_path / "log"))
+    monitor = DailyDriftMonitor(load_table(spark, odd_dir, "drift_baseline"), str(tmp_path / "drift"), ["prediction"])
+    entries = [("2025-03-01 10:00:00", 1)] * 3 + [("soon", 0)] + [("2025-03-02 10:00:00", 0)] * 2
+    for reached in (4, 6, 6):
+        log.append(table(spark, "logged_at string, prediction long", entries[:reached]), load_id="7")
+        monitor.watch(log.stream(), str(tmp_path / "progress")).awaitTermination()
+    assert (log.read().count(), tuples(monitor.scores(), "n_cur")) == (6, [(2,), (3,)])
+
+
+def test_a_backlog_of_twelve_files_is_worked_off_in_several_batches(spark, odd_dir, tmp_path):
+    session, rows = spark.newSession(), pq.read_table(table_location(odd_dir, "customer_events")).to_pylist()
+    session.conf.set(FILES_PER_BATCH_SETTING, "5")
+    for start in range(12):
+        write_part(tmp_path, "customer_events", rows[start::12])
+    current = customers.customer_table(session, str(tmp_path / "current"))
+    events = stream_table(session, str(tmp_path), "customer_events")
+    query = customers.track_customers(events, current, str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert_matches_sql(current.read().toArrow(), streams_sql.STREAM_CURRENT_CUSTOMERS, odd_dir)
+
+
 def test_log_lines_are_collected_once(spark, feed, odd_dir):
     feed.run("container_logs", lambda: logs.collect_logs(feed.stream("container_logs"), feed.target, feed.progress))
     selected = select_containers(logs.read_logs(spark, feed.target)).drop("log_date")

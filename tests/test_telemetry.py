@@ -4,7 +4,6 @@ import math
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlake.operators import timeseries
 from tests.helpers import table, tuples
@@ -21,7 +20,8 @@ def samples(spark, *series):
         for number, (labels, readings) in enumerate(series)
         for second, reading in readings.items()
     ]
-    return table(spark, "series_id long, ts timestamp, metric string, labels map<string,string>, reading double", rows * 2)
+    columns = "series_id long, ts timestamp, metric string, labels map<string,string>, reading double"
+    return table(spark, columns, rows * 2)
 
 
 def test_a_counter_that_is_reset_grows_by_its_new_reading(spark):

@@ -158,7 +158,8 @@ def test_a_forced_promotion_takes_the_alias_from_another_model_but_needs_a_score
 
 
 def test_a_release_stages_the_best_challenger_and_promotes_it_only_if_better(spark):
-    rows = {row["family"]: row for row in records(training_queries.release_challenger_model(spark, data_dir("sf0.001")))}
+    released = training_queries.release_challenger_model(spark, data_dir("sf0.001"))
+    rows = {row["family"]: row for row in records(released)}
     baseline = rows.pop("logistic_regression")
     worse, better = sorted(rows.values(), key=lambda row: row["f1_score"])
     aliases = (None, "champion") if better["f1_score"] > baseline["f1_score"] else ("champion", "staging")

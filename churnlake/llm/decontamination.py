@@ -5,13 +5,14 @@ substitutions there. Equal seeds of a document and a benchmark item give an alig
 which is then checked token by token. Everything here is a Spark SQL expression.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.tables import ids_and_texts, join_side, stored, with_ids, without_ids
+from churnlake.llm.tables import ids_and_texts, join_rare_hashes, join_side, stored, with_ids, without_ids
 
 
 def _ones(mask: str) -> list[int]:
@@ -59,10 +60,10 @@ def benchmark_overlaps(
     texts = ids_and_texts(documents, id_column, text_column)
     tokenized = benchmark.select("item_id", _token_hashes(F.col("text")).alias("tokens")).distinct()
     items = stored(tokenized.withColumn("item", F.xxhash64("item_id", "tokens")))
-    item_seeds = join_side(_seeds(items, "item", rule).withColumnRenamed("position", "item_position"))
+    item_seeds = _seeds(items, "item", rule).withColumnRenamed("position", "item_position")
     seeds = _seeds(texts.select("id", _token_hashes(F.col("text")).alias("tokens")), "id", rule).drop("length")
-    shift = F.col("position") - F.col("item_position")
-    alignments = stored(seeds.join(item_seeds, "seed").select("id", "item", "length", shift.alias("shift")).distinct())
+    hits, shift = join_rare_hashes(seeds, item_seeds, "seed"), F.col("position") - F.col("item_position")
+    alignments = stored(hits.select("id", "item", "length", shift.alias("shift")).distinct())
 
     # Only documents with a hit are tokenized again, once each, and only the facing tokens travel on.
     hit_texts = with_ids(texts, "id", alignments.select("id").distinct())
@@ -143,7 +144,7 @@ def _has_overlap(agrees: Column, rule: OverlapRule) -> Column:
     return F.when(F.size(agrees) < rule.window, F.array_min(agrees) == 1).otherwise(in_a_window)
 
 
-def _at_each(count: Column, element) -> Column:
+def _at_each(count: Column, element: Callable[[Column], Column]) -> Column:
     """The array of ``element(index)`` for a positive count of indexes from 0."""
     return F.transform(F.sequence(F.lit(0), count - 1), element)
 

@@ -1,6 +1,8 @@
 """Intermediate tables, and joins with them that move the corpus only when they must."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.sources.storage import materialize
@@ -9,6 +11,8 @@ from churnlake.sources.storage import materialize
 BROADCAST_ROWS_SETTING = "spark.churnlake.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter has at most 64 MB. With 30 million hashes in it, it lets about 1% of all others pass.
+_FILTER_BLOCKS, _BLOCK_WORDS = 2**20, 8
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,8 +33,28 @@ def join_side(rows: DataFrame) -> DataFrame:
     A longer one is joined by a shuffle, whose skewed partitions adaptive execution splits.
     """
     table = stored(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(table) if table.count() <= limit else table
+    return F.broadcast(table) if _may_broadcast(table) else table
+
+
+def join_rare_hashes(rows: DataFrame, sought: DataFrame, hash_column: str) -> DataFrame:
+    """An inner join on a 64-bit hash that few of the rows find in ``sought``, without shuffling the others.
+
+    If ``sought`` is too long to broadcast, a blocked Bloom filter of it is broadcast instead.
+    """
+    table = stored(sought)
+    if _may_broadcast(table):
+        return rows.join(F.broadcast(table), hash_column)
+
+    def field(shift: int, size: int) -> Column:
+        return F.pmod(F.shiftright(hash_column, shift), F.lit(size)).cast("int")
+
+    block, word = field(0, _FILTER_BLOCKS), field(32, _BLOCK_WORDS)
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), field(shift, 64)) for shift in (40, 46, 52))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    words = (F.bit_or(F.when(word == place, bits).otherwise(0)) for place in range(_BLOCK_WORDS))
+    bloom = F.broadcast(stored(table.groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))))
+    is_set = (F.col("_block") == block) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi").join(table, hash_column)
 
 
 def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
@@ -48,6 +72,10 @@ def ids_and_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFram
     return rows.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
 
+def _may_broadcast(table: DataFrame) -> bool:
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _join_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
     listed = join_side(ids.toDF("id"))
     return rows.join(listed, rows[id_column] == listed["id"], how)

@@ -122,45 +122,27 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return walked.select("conv_id", F.inline(F.array(*segments)), fault.alias("fault"))
 
 
-def training_examples(segments: DataFrame) -> DataFrame:
-    """Join :func:`chat_segments` into one row per conversation, which must therefore fit in a row.
+def training_examples(segments: DataFrame, max_turns: int = 1024) -> DataFrame:
+    """Join :func:`chat_segments` into one row per conversation, or per ``part`` of ``max_turns`` of a longer one.
 
-    Gives ``conv_id``, the ``formatted`` text, its ``loss_spans`` as ``start`` and exclusive ``end``
-    in code points from 0, and the conversation's first ``fault``, which is null if it is valid.
+    Gives the ``formatted`` text, its ``loss_spans`` as ``start`` and exclusive ``end`` in code points
+    from 0, and the first ``fault``, which is null if all turns are valid.
     """
+
+    def span(segment: Column) -> Column:
+        start = segment["start"] - F.col("segments")[0]["start"]
+        return F.struct(start.alias("start"), (start + F.length(segment["text"])).alias("end"))
+
     listed = F.sort_array(F.collect_list(F.struct("segment", "start", "text", "loss", "fault")))
-    spans = F.transform(
-        F.filter("segments", lambda segment: segment["loss"]),
-        lambda part: F.struct(part["start"].alias("start"), (part["start"] + F.length(part["text"])).alias("end")),
-    )
-    return segments.groupBy("conv_id").agg(listed.alias("segments")).select(
+    parts = segments.groupBy("conv_id", F.floor(F.col("segment") / (3 * max_turns)).alias("part"))
+    return parts.agg(listed.alias("segments")).select(
         "conv_id",
+        "part",
         F.array_join("segments.text", "").alias("formatted"),
-        spans.alias("loss_spans"),
+        F.transform(F.filter("segments", lambda segment: segment["loss"]), span).alias("loss_spans"),
         F.get(F.array_compact("segments.fault"), 0).alias("fault"),
     )
 
 
-def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read :func:`training_examples` back, and give counts and digests to compare with the source.
-
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask.
-    """
-    formatted, line_feed = F.col("formatted"), F.lit("\n")
-    masked = F.transform("loss_spans", lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-    read_back = {"turns": template.parsed(formatted), "learned": template.unescaped(F.array_join(masked, ""))}
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_feed, turn["text"], line_feed))
-    return examples.withColumns(read_back).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        "fault",
-    )
-
-
 def _segment(number: Column, start: Column, text: Column, loss: Column) -> Column:
     return F.struct(number.alias("segment"), start.alias("start"), text.alias("text"), loss.alias("loss"))

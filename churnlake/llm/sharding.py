@@ -34,7 +34,7 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The order depends on the rows, ``seed`` and
     ``bucket_bytes``, but not on partitions or retries. Rows with a null id or text are shuffled
-    like any other, and each copy of a repeated row gets its own slot.
+    like any other, and the copies of a repeated row get a slot each, within one bucket.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from churnlake.llm.chat import CHAT_ML, ChatTemplate, audit_examples, chat_segments, training_examples
+from churnlake.llm.chat import CHAT_ML, ChatTemplate, chat_segments, training_examples
+from churnlake.llm.chat_audit import audit_examples
 from tests.helpers import records, table, tuples
 from tests.llm.corpora import assert_native, with_clashing_columns
 
@@ -49,7 +50,9 @@ def test_any_text_and_role_comes_back_unchanged(request, session, template):
         learned = "".join(text + ending for role, text in chat if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in chat)
         expected.append((n, len(chat), sha256(lines), len(learned), sha256(learned)))
-    assert tuples(audit_examples(training_examples(segments), template).drop("formatted_chars", "fault")) == expected
+    examples = training_examples(segments, max_turns=16)
+    assert tuples(audit_examples(examples, template).drop("formatted_chars", "fault")) == expected
+    assert examples.where("conv_id = 0").count() == 19
 
 
 def test_the_machine_names_the_first_fault(spark):

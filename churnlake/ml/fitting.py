@@ -44,8 +44,6 @@ _BOOSTING_PARAMS = _TREE_PARAMS | {"learning_rate": "stepSize", "subsample": "su
 _ROWS_PER_TREE_TASK = 25_000
 _MOST_TREE_TASKS = 20_000
 _TREES_PER_FIT = 25
-# On churn data the best iteration has come before this factor times sqrt(rows) / learning rate.
-_LIKELY_PROGRESS = 0.08
 
 
 @dataclass(frozen=True)
@@ -174,7 +172,7 @@ def _fit_boosting(
 
     Spark can neither wait for an improvement nor continue a fit. So a fit of a likely length comes
     first and is cut back to its best iteration; if the stop lies beyond it, one of full length follows.
-    The guess affects only the time taken. It grows with the data, because more rows overfit later.
+    The guess affects only the time taken.
     """
     most = settings.pop("n_estimators", 100)
     params = _take(settings, _BOOSTING_PARAMS) | {"featureSubsetStrategy": str(settings.pop("max_features", "all"))}
@@ -191,7 +189,7 @@ def _fit_boosting(
     if metric not in CURVE_METRICS or patience < 1 or holdout.isEmpty():
         raise ValueError(f"Early stopping needs a holdout, some patience and one of: {', '.join(CURVE_METRICS)}")
 
-    likely = math.ceil(patience + data.train_size**0.5 * _LIKELY_PROGRESS / booster.getStepSize())
+    likely = patience + _latest_likely_best(data.train_size, booster.getStepSize())
     for iterations in sorted({min(likely, most), most}):
         trees = boost(iterations)
         curve = sorted(trees.learning_curve(holdout, data.encoder.inputs).collect())
@@ -200,3 +198,8 @@ def _fit_boosting(
             break
     last = most - 1 if stop is None else stop
     return trees.up_to(best), EarlyStop(curve[: last + 1], best, trees.up_to(last))
+
+
+def _latest_likely_best(rows: int, learning_rate: float) -> int:
+    """A generous guess, since falling short is costly. More rows and smaller steps overfit later."""
+    return math.ceil((2 + 0.08 * math.sqrt(rows)) / learning_rate)

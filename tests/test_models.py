@@ -98,7 +98,7 @@ def test_the_row_bound_keeps_the_class_shares_and_an_unbounded_forest_is_refused
 def test_a_first_fit_that_falls_short_is_repeated_once_at_full_length(training_data, monkeypatch):
     lengths, set_length = [], GBTClassifier.setMaxIter
     monkeypatch.setattr(GBTClassifier, "setMaxIter", lambda self, n: lengths.append(n) or set_length(self, n))
-    monkeypatch.setattr("churnlake.ml.fitting._LIKELY_PROGRESS", 0)
+    monkeypatch.setattr("churnlake.ml.fitting._latest_likely_best", lambda rows, rate: 0)
     config = TrainingConfig.preset("boost_balanced", n_estimators=9, patience=2, max_depth=2)
     assert (fit_model(training_data, config).early_stop.best_iter, lengths) == (8, [2, 9])
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import shaping, splits
 from churnlake.operators.encoding import LabelEncoder, one_hot_encode, ordinal_code
-from churnlake.operators.ordering import SLICE_ROWS_SETTING
 from churnlake.plans import extracts
 from churnlake.queries import AS_OF, datasets
 from churnlake.queries.lakehouse_sql import LAYERS
-from churnlake.sources.files import read_csv
+from churnlake.sources.files import CSV_MULTI_LINE_SETTING, read_csv
 from tests.helpers import assert_matches_sql, data_dir, evaluate, records, table, tuples
 
 HEADER = (
@@ -143,9 +142,9 @@ def test_cleaning_keeps_each_customers_first_complete_line_in_file_order(spark,
 
 
 @pytest.mark.parametrize("contract", ['"a, ""b"""', '"two\nlines"'], ids=["split", "line breaks in cells"])
-def test_a_large_extract_is_split_if_it_can_be_and_keeps_its_line_numbers(spark, tmp_path, contract):
+def test_a_large_extract_is_split_if_the_session_allows_it_and_keeps_its_line_numbers(spark, tmp_path, contract):
     session, extract = spark.newSession(), tmp_path / "large.csv"
-    session.conf.set(SLICE_ROWS_SETTING, "10")
+    session.conf.set(CSV_MULTI_LINE_SETTING, "\n" in contract)
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     extract.write_text("\n".join([HEADER, *(f"{n},30,,5,4,1,0,Basic,{contract},100,15,1" for n in range(1, 301))]))
     assert (read_csv(session, str(extract)).rdd.getNumPartitions() > 1) == ("\n" not in contract)

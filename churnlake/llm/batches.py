@@ -6,19 +6,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Arrays per word or byte are some twenty times the size of their text.
-_PIECE_BYTES = 2 * 1024 * 1024
+# Arrays per word or byte are some thirty times the size of their text.
+_PIECE_BYTES = 768 * 1024
 
 
 def piece_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column of whole texts into runs of about two megabytes."""
+    """Cut a column of whole texts into runs that hold under a megabyte besides their first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // _PIECE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # Workers wait for later tasks, and would keep what Arrow's allocator has pooled.
+    pa.default_memory_pool().release_unused()
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about two megabytes in their column ``text``."""
+    """The same rows in batches cut by :func:`piece_bounds` on their column ``text``."""
     return (batch[bounds] for batch in batches for bounds in piece_bounds(batch["text"]))
 
 

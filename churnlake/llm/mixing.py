@@ -15,10 +15,11 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnlake.llm.draws import drawn_records
 from churnlake.llm.tables import join_side, stored
 from churnlake.operators.ordering import running_totals
 from churnlake.sources.storage import small_table
@@ -38,7 +39,7 @@ def temperature_weights(
     1 keeps the natural mix and 0 levels the large sources. Small ones are not raised, since they
     would then run out first and end the mix early.
     """
-    sizes = _source_sizes(documents.select(*_source_and_size(source_column, size_column)))
+    sizes = _source_sizes(_measured(documents.select(F.struct("*").alias("record")), source_column, size_column))
     mean = sum(sizes.values()) / max(len(sizes), 1)
     return {source: min(size, round(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
 
@@ -108,9 +109,8 @@ class Mixer:
         return self._scheduled(documents).where("in_mix").orderBy("slot", "offset").select("record.*")
 
     def _scheduled(self, documents: DataFrame) -> DataFrame:
-        spark, draw = documents.sparkSession, F.xxhash64(F.lit(self.seed), self.id_column)
-        measured = _source_and_size(self.source_column, self.size_column)
-        rows = documents.select(*measured, draw.alias("draw"), F.struct("*").alias("record"))
+        spark, drawn = documents.sparkSession, drawn_records(documents, self.id_column, self.seed, "mix")
+        rows = _measured(drawn, self.source_column, self.size_column)
         sizes = _source_sizes(rows)
         weights = {source: weight for source, weight in self.weights.items() if source in sizes}
         slots, lightest = slots_per_period(weights), sum(weights.values()) / _RESOLUTION
@@ -142,9 +142,11 @@ class Mixer:
         )
 
 
-def _source_and_size(source_column: str, size_column: str | None) -> tuple[Column, Column]:
-    size = F.greatest(size_column, F.lit(1)) if size_column else F.lit(1)
-    return F.coalesce(source_column, F.lit("")).alias("source"), size.cast("long").alias("size")
+def _measured(records: DataFrame, source_column: str, size_column: str | None) -> DataFrame:
+    """Add the ``source`` and ``size`` of each ``record``."""
+    record = F.col("record")
+    size = F.greatest(record[size_column], F.lit(1)) if size_column else F.lit(1)
+    return records.withColumns({"source": F.coalesce(record[source_column], F.lit("")), "size": size.cast("long")})
 
 
 def _source_sizes(rows: DataFrame) -> dict[str, int]:

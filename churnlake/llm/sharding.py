@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from churnlake.llm.draws import drawn_records
 from churnlake.operators.ordering import running_totals
 from churnlake.sources.files import write_parquet
 
@@ -34,16 +35,14 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The order depends on the rows, ``seed`` and
     ``bucket_bytes``, but not on partitions or retries. Rows with a null id or text are shuffled
-    like any other, and the copies of a repeated row get a slot each, within one bucket.
+    like any other, and so is each copy of a repeated row.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     total, text_bytes = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text_column)))).first()
     buckets = max(_MIN_BUCKETS, math.ceil((text_bytes + total * _ROW_BYTES) / bucket_bytes))
-    draw = F.xxhash64(F.lit(seed), id_column, text_column)
-    scattered = documents.select(
-        F.pmod(draw, F.lit(buckets)).alias("bucket"), draw.alias("draw"), F.struct("*").alias("record")
-    )
+    drawn = drawn_records(documents, id_column, seed, "shuffle")
+    scattered = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     sizes = running_totals(scattered.groupBy("bucket").count(), [], ["bucket"], ["count"])
     offsets = sizes.select("bucket", (F.col("count_running") - F.col("count")).alias("offset"))
 

@@ -38,6 +38,13 @@ def test_the_order_depends_on_the_seed_but_not_on_partitions(spark, large_spark,
     assert len(set(reseeded) & set(placed)) < 10
 
 
+@pytest.mark.parametrize("hot", [(7, "text 7"), (None, None)])
+def test_the_copies_of_a_row_that_is_a_third_of_all_spread_evenly(large_spark, hot):
+    sharded = tuples(shuffle_into_shards(documents(large_spark, [*ROWS, *[hot] * 2000]), 8), "shard", "doc_id", "text")
+    copies = Counter(shard for shard, *row in sharded if tuple(row) == hot)
+    assert len(sharded) == len(ROWS) + 2000 and all(190 < copies[shard] < 310 for shard in range(8))
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
     assert tuples(shuffle_into_shards(documents(spark, ROWS[:count]), 8), "slot") == [(0,)] * count

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -24,7 +25,7 @@ _PAGE_FRAME = frozenset("html head body".split())
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark the furniture of a site.
+# Words in a class, id, role or item property that mark the furniture of a site.
 _FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
@@ -32,7 +33,14 @@ _FURNITURE = frozenset(
 )
 # First words of names that describe a state or topic, as in "has-sidebar", and not the element itself.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
+# Last words that do the same, as in "comments-open".
+_STATES = frozenset("closed disabled enabled free open".split())
+# Names such as "content-sidebar-wrap" list the regions of a layout, and may stand around the article.
+_REGIONS = frozenset("footer header menu nav sidebar".split())
+_LAYOUTS = frozenset("content layout main page site".split())
+_MAY_WRAP = frozenset("form header layout".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBERING = re.compile(r"\d.*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -45,27 +53,53 @@ _INHERITED = 0.7
 class Container:
     """An element that may be the article, holding the page's blocks from ``first`` up to ``last``.
 
-    ``path`` hashes the tags and classes of the containers down to it, without their numbers, so it
-    is the same on all pages of one layout. ``is_declared`` says that the markup calls it the content.
+    ``paths`` hash the tags and classes of the containers down to it in two ways. The exact path tells
+    ``col-8`` from ``col-4``. The general one leaves out numbers, so ``post-17`` and ``post-18`` share it.
+    ``is_declared`` says that the markup calls the element the content.
     """
 
-    path: int
+    paths: tuple[int, int]
     first: int
     is_declared: bool = False
+    in_article: bool = False
     last: int = 0
     score: float = 0.0
 
 
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    hidden_by: str | None
+    is_container: bool
+
+
+def read_page(html: str) -> "Page":
+    """Read a page, and read it again if what looked like furniture turns out to stand around its article."""
+    page = Page(html)
+    if not page.wrappers or page.best().is_declared:
+        return page
+    return max(page, Page(html, page.wrappers), key=lambda reading: reading.best().score)
+
+
 class Page(HTMLParser):
-    """The ``blocks`` of a page without its furniture, and its scored ``containers``, the page itself first."""
+    """The ``blocks`` of a page without its furniture, and its scored ``containers``, the page itself first.
+
+    ``wrappers`` numbers the elements around the first content that a page-wide form, an unclosed
+    header or a layout's name has hidden. Elements whose numbers are in ``spared`` hide nothing.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, spared: frozenset[int] = frozenset()):
         super().__init__()
         self.blocks: list[str] = []
-        self.containers = [Container(path=0, first=0)]
+        self.containers = [Container(paths=(0, 1), first=0)]
+        self.wrappers: frozenset[int] = frozenset()
+        self._spared = spared
+        self._elements = 0
+        self._wraps_declared = False
         self._open_containers = self.containers[:]
-        # For each open element: its tag, the tag that hides it, if any, and whether it is a container.
-        self._open: list[tuple[str, str | None, bool]] = [("", None, False)]
+        self._open = [_Element("", 0, None, False)]
+        # The container in which the latest block stands, if that block is a main heading.
+        self._headed: Container | None = None
         self._depth: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -87,8 +121,8 @@ class Page(HTMLParser):
 
         Where several containers share the path, those that are mostly links are left out.
         """
-        for path in [*paths, self.best().path]:
-            matching = [container for container in self.containers if container.path == path]
+        for path in [*paths, self.best().paths[0]]:
+            matching = [container for container in self.containers if path in container.paths]
             chosen = [container for container in matching if container.score > 0] or matching
             blocks = [block for container in chosen for block in self.blocks[container.first : container.last]]
             if blocks:
@@ -98,22 +132,20 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.handle_endtag("p")
-            while self._open[-1][0] in _ENDS.get(tag, ()):
+            while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close_innermost()
         if tag in _VOID or tag in _PAGE_FRAME:
             self.handle_data(" " if tag == "br" else "")
             return
         attributes = {name: value or "" for name, value in attrs}
-        hidden_by = self._open[-1][1]
-        if hidden_by == "header" and tag in _HEADINGS and self._depth["article"]:
-            hidden_by = None
-        elif not hidden_by and (tag in _NEVER_CONTENT or attributes and _is_furniture(tag, attributes)):
-            hidden_by = tag
+        self._elements += 1
+        hidden_by = self._hidden_by(tag, attributes)
         is_container = tag in _CONTAINERS and not hidden_by
         if is_container:
             self._open_container(tag, attributes)
-        self._open.append((tag, hidden_by, is_container))
+        self._open.append(_Element(tag, self._elements, hidden_by, is_container))
         self._depth[tag] += 1
+        self._note_wrappers(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -123,7 +155,7 @@ class Page(HTMLParser):
             self._close_innermost()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][1]:
+        if not self._open[-1].hidden_by:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._depth["a"] else 0
 
@@ -131,40 +163,83 @@ class Page(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(start, report)
 
+    def _hidden_by(self, tag: str, attributes: dict[str, str]) -> str | None:
+        """Why the element that starts is no content. A reason that is certain replaces one that is not."""
+        outer = self._open[-1].hidden_by
+        if outer == "header" and tag in _HEADINGS and self._open_containers[-1].in_article:
+            return None
+        if (outer and outer not in _MAY_WRAP) or self._elements in self._spared:
+            return outer
+        own = _kind_of_furniture(tag, attributes)
+        return outer if outer and own in _MAY_WRAP else own or outer
+
+    def _note_wrappers(self, tag: str, attributes: dict[str, str]) -> None:
+        """Remember the way to the first hidden article, or else to a form that holds the page's menu or heading."""
+        if self._wraps_declared:
+            return
+        parent, element = self._open[-2:]
+        if element.hidden_by in _MAY_WRAP and _is_declared(tag, attributes):
+            self.wrappers, self._wraps_declared = frozenset(each.number for each in self._open), True
+        elif parent.hidden_by == "form" and tag in ("h1", "nav") and not self.wrappers:
+            self.wrappers = frozenset(each.number for each in self._open if each.tag == "form")
+
     def _open_container(self, tag: str, attributes: dict[str, str]) -> None:
-        classes = sorted(name for name in attributes.get("class", "").split() if _is_stable(name))
-        step = ".".join([tag, *classes]).encode(errors="replace")
-        path = xxhash.xxh3_64_intdigest(step, seed=self._open_containers[-1].path) >> 1
-        is_declared = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        self.containers.append(Container(path, len(self.blocks), is_declared))
+        parent = self._open_containers[-1]
+        names = attributes.get("class", "").split() or attributes.get("id", "").split()
+        exact = {name for name in names if name.partition("-")[0] not in _QUALIFIERS}
+        general = {_NUMBERING.sub("", name) for name in exact}
+        paths = _step(parent.paths[0], tag, exact), _step(parent.paths[1], tag, general)
+        # A main heading just before the container is its title, unless it heads the whole page.
+        has_title = self._headed is not None and self._headed is not self.containers[0]
+        first, in_article = len(self.blocks) - has_title, parent.in_article or tag == "article"
+        self.containers.append(Container(paths, first, _is_declared(tag, attributes), in_article))
         self._open_containers.append(self.containers[-1])
 
     def _close_innermost(self) -> None:
-        tag, _, is_container = self._open.pop()
-        self._depth[tag] -= 1
-        if is_container:
+        element = self._open.pop()
+        self._depth[element.tag] -= 1
+        if element.is_container:
             self._end_block()
             container = self._open_containers.pop()
-            container.last = len(self.blocks)
+            if container is self._headed:
+                self._headed = None
+            # A container that added no block to a title leaves that title to the next one.
+            container.last = container.first if self._headed else len(self.blocks)
             self._open_containers[-1].score += _INHERITED * container.score
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
             self.blocks.append(text)
+            self._headed = self._open_containers[-1] if self._depth["h1"] else None
             self._open_containers[-1].score += len(text) - 2 * self._link_chars
         self._pieces, self._link_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _kind_of_furniture(tag: str, attributes: dict[str, str]) -> str | None:
+    """``hidden`` or ``named`` if the attributes settle it, else a tag that is no content, else perhaps ``layout``."""
+    kind = tag if tag in _NEVER_CONTENT else None
+    if not attributes:
+        return kind
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "role", *(() if tag in _HEADINGS else ("id",))))
-    worded = ([word.lower() for word in _WORD.findall(name)] for name in names.split())
-    is_named = any(words and words[0] not in _QUALIFIERS and not _FURNITURE.isdisjoint(words) for words in worded)
-    return is_named or bool(_INVISIBLE.search(attributes.get("style", "")))
-
-
-def _is_stable(class_name: str) -> bool:
-    """Whether a class is likely to be the same on all pages of a layout, unlike ``post-17`` or ``tag-travel``."""
-    return not any(map(str.isdigit, class_name)) and class_name.partition("-")[0] not in _QUALIFIERS
+        return "hidden"
+    if _INVISIBLE.search(attributes.get("style", "")):
+        return "hidden"
+    naming = ("class", "role", "itemprop", *(() if tag in _HEADINGS else ("id",)))
+    for name in " ".join(attributes.get(attribute, "") for attribute in naming).split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        furniture = _FURNITURE.intersection(words)
+        if furniture and words[0] not in _QUALIFIERS and words[-1] not in _STATES:
+            if not furniture <= _REGIONS or _LAYOUTS.isdisjoint(words):
+                return "named"
+            kind = kind or "layout"
+    return kind
+
+
+def _is_declared(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in ("article", "main") or attributes.get("role") in ("article", "main")
+
+
+def _step(path: int, tag: str, names: set[str]) -> int:
+    """The path one container further down."""
+    return xxhash.xxh3_64_intdigest(".".join([tag, *sorted(names)]).encode(errors="replace"), seed=path) >> 1

@@ -1,15 +1,15 @@
 """Extracting the article of web pages by the consensus of their host.
 
 On a single page, a long side box can outscore a short article. But the pages of a host share a
-layout. So each page votes for the path of its best container, the votes are counted per host, and
-every page is read again along the paths that won.
+layout. So each page votes for the path of its best container, both with and without the numbers in
+its classes. The votes are counted per host, and every page is read again along the paths that won.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.llm.html_blocks import Page
+from churnlake.llm.html_blocks import read_page
 from churnlake.llm.tables import join_side, stored
 
 
@@ -27,7 +27,7 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, paths: pa.Array) -> pa.Array:
-        texts = (Page(page.as_py() or "").text(winning.as_py() or []) for page, winning in zip(html, paths))
+        texts = (read_page(page.as_py() or "").text(winning.as_py() or []) for page, winning in zip(html, paths))
         return pa.array(texts, pa.string())
 
     winners = join_side(winning_paths(pages, min_votes, min_share, url_column, html_column))
@@ -40,20 +40,22 @@ def extract_main_text(
 def winning_paths(
     pages: DataFrame, min_votes: int = 2, min_share: float = 0.2, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` that won, most votes first. There are at most ``1 / min_share`` of them."""
+    """Per ``host``, the ``paths`` that won: up to ``1 / min_share`` exact ones, then general ones, by their votes."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<long>")
     def vote(html: pa.Array) -> pa.Array:
-        best = (Page(page.as_py() or "").best() for page in html)
-        return pa.array((container.path if container.score > 0 else None for container in best), pa.int64())
-
-    ballots = pages.select(_host(F.col(url_column)).alias("host"), vote(html_column).alias("path"))
-    tally = stored(ballots.groupBy("host", "path").agg(F.count("path").alias("votes")))
-    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leaders = tally.withColumn("place", place).where(F.col("place") <= int(1 / min_share)).join(turnout, "host")
+        best = (read_page(page.as_py() or "").best() for page in html)
+        return pa.array((container.paths if container.score > 0 else () for container in best), pa.list_(pa.int64()))
+
+    host, election = _host(F.col(url_column)).alias("host"), ["host", "level"]
+    ballots = pages.select(host, F.posexplode_outer(vote(html_column)).alias("level", "path"))
+    tally = stored(ballots.groupBy(*election, "path").agg(F.count("path").alias("votes")))
+    turnout = tally.groupBy(*election).agg(F.sum("votes").alias("turnout"))
+    place = F.row_number().over(Window.partitionBy(*election).orderBy(F.desc("votes"), "path"))
+    leaders = tally.withColumn("place", place).where(F.col("place") <= int(1 / min_share)).join(turnout, election)
     winners = leaders.where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("turnout")))
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    in_order = F.sort_array(F.collect_list(F.struct("level", "place", "path")))
+    return winners.groupBy("host").agg(in_order["path"].alias("paths"))
 
 
 def _host(url: Column) -> Column:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnlake.llm.html_blocks import Page
+from churnlake.llm.html_blocks import read_page
 from churnlake.llm.html_extraction import extract_main_text
 from tests.helpers import table, tuples
 from tests.llm.corpora import with_clashing_columns
@@ -41,13 +41,49 @@ def pages(spark, rows):
     ids=range(9),
 )
 def test_a_page_gives_the_blocks_of_its_article(html, blocks):
-    assert Page(html).text([]) == "\n\n".join(blocks)
+    assert read_page(html).text([]) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<form><nav>Menu</nav><div class="story">{}</div><div class="ad">Buy</div><footer>Imprint</footer></form>',
+        '<div class="content-sidebar-wrap"><main>{}<form>Subscribe</form></main><div class="sidebar">Side</div></div>',
+        '<main><form><div class="layout-sidebar"><article>{}</article></div></form></main><p>Imprint',
+        '<article class="post comments-open">{}<div itemprop="comment">Me first!</div></article>',
+        "<header><nav>Menu</nav><article>{}</article>",
+        '<article>{}</article><div class="site-footer"><article>A teaser that is much longer than the story</article>',
+    ],
+)
+def test_an_article_is_found_inside_what_only_looks_like_furniture(html):
+    assert read_page(html.format("<h1>Title</h1><p>The whole story.</p>")).text([]) == "Title\n\nThe whole story."
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article></article><div class="comment-list"><article><header><h3>Someone</h3></header>Me first!</article>',
+        "<aside><form><article>A teaser</article></form></aside>",
+        '<form><div class="related"><article>A teaser</article></div></form>',
+        "<form><p>Subscribe to our letter</p></form>",
+    ],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(html):
+    assert read_page(html).text([]) == ""
+
+
+def test_a_heading_just_above_the_body_is_its_title_but_the_name_of_the_site_is_not():
+    story = "The story goes on and on, and is much longer than its title."
+    body = f'<div class="photo"></div><div class="body">{story}</div>'
+    assert read_page(f"<div><h1>Title</h1>{body}</div>").text([]) == f"Title\n\n{story}"
+    assert read_page(f"<h1>Site</h1>{body}").text([]) == read_page(f"<div><h1>Site</h1></div>{body}").text([]) == story
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"<>/&#;![]-=\"x ", "p", "div", "li", "<a>", "<td>", "</div>", "&#xD800;"])))
 def test_broken_markup_is_read_without_failing(pieces):
-    assert all(block == block.strip() for block in Page("".join(pieces)).text([]).encode().decode().split("\n\n"))
+    text = read_page("".join(pieces)).text([])
+    assert all(block == block.strip() for block in text.encode().decode().split("\n\n"))
 
 
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
@@ -66,5 +102,13 @@ def test_the_host_overrules_a_page_whose_box_is_longer_than_its_story(request, s
     assert [text for _, text in found] == [f"The long story number {n}." for n in range(4)] + later
 
 
+@pytest.mark.parametrize("names", [('class="col col-8"', 'class="col col-4"'), ('id="left"', 'id="right"')])
+def test_columns_are_told_apart_by_their_numbers_or_ids(spark, names):
+    stories = ["A story that is longer than the box.", "Another story that is longer still.", "Brief."]
+    layout = "<div {}>{story}</div><div {}>About us</div>"
+    rows = [(n, "https://grid.example/", layout.format(*names, story=story), "") for n, story in enumerate(stories)]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(stories))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(extract_main_text(pages(spark, []))) == []

@@ -42,7 +42,8 @@ class GearChunker:
     """Cuts before one word in ``2 ** mask_bits``, giving chunks of ``min_bytes`` to about ``max_bytes``.
 
     Where ``max_words`` in a row allow no cut, as in very repetitive text, the lowest of their hashes does.
-    ``passage_bytes`` is the shortest run of whole chunks that counts as a repeated passage.
+    A run of whole chunks counts as a repeated passage from ``passage_bytes`` on, or from
+    ``passage_words`` between blanks if the words are so short that this comes first.
     """
 
     mask_bits: int = 2
@@ -50,6 +51,7 @@ class GearChunker:
     min_bytes: int = 8
     max_bytes: int = 256
     passage_bytes: int = 128
+    passage_words: int = 24
 
     def chunk(self, texts: pa.Array) -> Iterator[ChunkedText]:
         """Chunk each of the texts, none of which is null."""
@@ -57,24 +59,29 @@ class GearChunker:
         # Blanks before each text keep it apart from the one before.
         padding = b" " * _WINDOW
         origins = offsets_of(np.array([len(data) + _WINDOW for data in encoded])) + _WINDOW
-        points = self._cut_points(np.frombuffer(padding + padding.join(encoded), np.uint8), origins)
+        joined = np.frombuffer(padding + padding.join(encoded), np.uint8)
+        ends_blank = (joined[:-1] <= 0x20) & (joined[1:] > 0x20)
+        words, points = np.flatnonzero(ends_blank) + 1, self._cut_points(joined, ends_blank, origins)
         for data, origin, own in zip(encoded, origins, np.split(points, np.searchsorted(points, origins))[1:]):
             cuts = np.array(self._cuts(data, (own - origin).tolist()))
-            reach = np.searchsorted(cuts, cuts + self.passage_bytes)
+            words_before = np.searchsorted(words, origin + cuts)
+            reach = np.minimum(
+                np.searchsorted(cuts, cuts + self.passage_bytes),
+                np.searchsorted(words_before, words_before + self.passage_words),
+            )
             ends = cuts[reach[reach < len(cuts)]].tolist()
             starts = cuts[: len(ends)].tolist()
             digests = [xxhash.xxh3_64_intdigest(data[start:end]) - 2**63 for start, end in zip(starts, ends)]
             yield ChunkedText(data, len(cuts) - 1, starts, ends, digests)
 
-    def _cut_points(self, data: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    def _cut_points(self, data: np.ndarray, ends_blank: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """The starts of words at which the hash of the bytes before allows a cut."""
         # Doubling the window four times gives hash = (hash << 1) + gear[byte] at every byte at once.
         hashes = _GEAR[data]
         for width in (1, 2, 4, 8):
             hashes[width:] += hashes[:-width] << width
         # Scripts without spaces have characters of three or more bytes; each of those starts a word.
-        starts_word = ((data[:-1] <= 0x20) & (data[1:] > 0x20)) | (data[1:] >= 0xE0)
-        starts = np.flatnonzero(starts_word) + 1
+        starts = np.flatnonzero(ends_blank | (data[1:] >= 0xE0)) + 1
         at_starts, owners = hashes[starts - 1], np.searchsorted(origins, starts, side="right")
         allowed = at_starts >> (_WINDOW - self.mask_bits) == 0
         runs = max(len(starts) - self.max_words + 1, 0)

@@ -59,6 +59,13 @@ def test_every_passage_of_over_fifty_words_is_recognized_even_if_they_are_all_th
         assert set(first.digests) & set(second.digests)
 
 
+@pytest.mark.parametrize("refrain", ["a", "a b", "a b c", "é", "of a"])
+def test_fifty_very_short_words_are_a_passage_too(refrain):
+    noise, passage = random.Random(4), " ".join((refrain.split() * 51)[:51])
+    first, second = chunks(*(f"{prose(noise, 9)} {passage} {prose(noise, 9)}" for _ in "ab"), chunker=GearChunker())
+    assert set(first.digests) & set(second.digests)
+
+
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
 def test_later_occurrences_go_and_everything_else_stays(request, session):
     noise = random.Random(3)

@@ -25,7 +25,7 @@ from churnlake.llm.batches import text_pieces
 from churnlake.llm.components import connected_components
 from churnlake.llm.parity_sketch import ParitySketcher
 from churnlake.llm.shingles import ShingleSets
-from churnlake.llm.tables import ids_and_texts, join_side, stored, with_ids, without_ids
+from churnlake.llm.tables import ids_and_texts, join_side, one_row_per_id, stored, with_ids, without_ids
 
 _BLOCK_COLUMNS = "key long, band int, allowance long"
 # Half a tile holds about this many shingles at most, however long its documents are.
@@ -100,8 +100,10 @@ class _SketchJoin:
         self.sketcher = ParitySketcher(Fraction(threshold).limit_denominator(1_000_000))
         self.chunk_sets = chunk_sets
         self.members = _collapse_copies(texts, shingle_words, self.sketcher)
-        suspects = _suspects(texts, self.members, shingle_words, self.sketcher)
-        self.sets = _shingle_sets(texts.join(join_side(suspects), "id"), shingle_words)
+        # The pigeonhole principle counts the blocks of a set, so each must be there once.
+        once = one_row_per_id(texts)
+        suspects = _suspects(once, self.members, shingle_words, self.sketcher)
+        self.sets = _shingle_sets(once.join(join_side(suspects), "id"), shingle_words)
         self.groups = _candidate_groups(self.sets, self.sketcher)
 
     def all_links(self) -> DataFrame:
@@ -170,7 +172,7 @@ def _suspects(texts: DataFrame, members: DataFrame, width: int, sketcher: Parity
                 yield pa.record_batch({"id": piece["id"].take(holders), **blocks})
 
     is_copy = F.col("id") != F.col("representative")
-    distinct = without_ids(texts.where(F.col("id").isNotNull()), "id", members.where(is_copy).select("id"))
+    distinct = without_ids(texts, "id", members.where(is_copy).select("id").distinct())
     own_blocks = (
         distinct.mapInArrow(sketch, f"id long, {_BLOCK_COLUMNS}")
         .groupBy("key")
@@ -181,7 +183,7 @@ def _suspects(texts: DataFrame, members: DataFrame, width: int, sketcher: Parity
         .groupBy("id")
         .agg(F.sum("count").alias("own"), F.count_if(F.col("count") > F.col("allowance")).alias("bands_ruled_out"))
     )
-    sets = members.where(~is_copy & (F.col("n_shingles") > 0)).join(own_blocks, "id", "left")
+    sets = members.where(~is_copy & (F.col("n_shingles") > 0)).dropDuplicates(["id"]).join(own_blocks, "id", "left")
     own_per_mille = F.floor(1000 * F.zeroifnull("own") / (F.col("n_shingles") * F.col("n_bands")))
     # One number rather than a struct keeps the choice of pivots in a hash aggregate; the hash breaks ties.
     rank = F.shiftleft(own_per_mille, 50) + F.shiftrightunsigned(F.xxhash64("id"), 14)

@@ -152,8 +152,8 @@ def _shared_digests(texts: DataFrame, chunker: GearChunker) -> DataFrame:
     is_first = F.col("id") == F.col("first")
     return stored(
         shared.groupBy("id").agg(
-            F.collect_list(F.when(is_first, F.col("digest"))).alias("first_here"),
-            F.collect_list(F.when(~is_first, F.col("digest"))).alias("seen_before"),
+            F.collect_set(F.when(is_first, F.col("digest"))).alias("first_here"),
+            F.collect_set(F.when(~is_first, F.col("digest"))).alias("seen_before"),
         )
     )
 

@@ -72,6 +72,17 @@ def ids_and_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFram
     return rows.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """A table of ``id`` and one value, with each id once and its least value. Only repeated ids move their values."""
+    (value,) = rows.drop("id").columns
+    known = rows.where(F.col("id").isNotNull())
+    repeated = stored(known.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    if repeated.isEmpty():
+        return known
+    merged = stored(with_ids(known, "id", repeated).groupBy("id").agg(F.min(value).alias(value)))
+    return without_ids(known, "id", repeated).unionByName(merged)
+
+
 def _may_broadcast(table: DataFrame) -> bool:
     return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 

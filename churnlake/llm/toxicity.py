@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnlake.llm.batches import piece_bounds, text_pieces
 from churnlake.llm.segment_scores import HARMLESS, STEM_LENGTHS, Lexicon, Tokens
 from churnlake.llm.shingles import ShingleSets
-from churnlake.llm.tables import ids_and_texts, join_side, stored
+from churnlake.llm.tables import ids_and_texts, join_side, one_row_per_id, stored
 
 # The law and the curve are fitted on scores from lexicons that have not seen the scored text.
 # Model number _FOLDS has seen all.
@@ -67,7 +67,8 @@ class ToxicityModel:
         """
         known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
         per_id = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
-        examples = _distinct_examples(ids_and_texts(documents, id_column, text_column), _draw(per_id, max_examples))
+        texts = one_row_per_id(ids_and_texts(documents, id_column, text_column))
+        examples = _distinct_examples(texts, _draw(per_id, max_examples))
         lexicon = _learn_lexicon(examples)
         scanned = stored(examples.select("label", _scan(examples, lexicon, F.col("text"), F.col("fold")).alias("scan")))
         model = cls(lexicon, *_fit_extreme_values(scanned.where(F.col("label") == 0)))

@@ -123,3 +123,12 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     expected = components({node for pair in pairs for node in pair}, pairs)
     found = connected_components(table(spark, "a long, b long", pairs))
     assert tuples(found) == sorted(entry for entry in expected.items() if entry[0] != entry[1])
+
+
+def test_rows_that_are_repeated_often_lose_no_link(spark):
+    noise = random.Random(9)
+    originals = [words(noise, 200) for _ in range(10)]
+    texts = [" ".join(version) for original in originals for version in (original, edited(noise, original, 3))]
+    rows = [(n, text) for n, text in enumerate(texts) for _ in range(30 if n % 4 else 1)]
+    classes = jaccard.near_duplicate_classes(documents(spark, rows))
+    assert tuples(classes, "doc_id", "component_id") == [(n, n - n % 2) for n, _ in rows]

@@ -74,6 +74,13 @@ def test_every_passage_of_a_long_text_is_found_and_odd_texts_score_lowest(spark,
     assert toxic["score"] > 0.9 and sum(0 <= row["score"] < 0.05 for row in scored) == 5
 
 
+def test_a_toxic_row_that_is_repeated_often_does_not_taint_its_ordinary_words(spark):
+    noise = random.Random(4)
+    rows = [*((n, text(noise, 80)) for n in range(1, 100)), *[(0, "an innocent bystander grobble")] * 50]
+    labels = table(spark, "doc_id long, toxic int", [(n, int(n == 0)) for n in range(100)])
+    assert "innocent" not in ToxicityModel.fit(documents(spark, rows), labels).lexicon.terms.to_pylist()
+
+
 @pytest.mark.parametrize(("examples", "bound"), [([], 10), ([("grobble", 0), ("snarfle", 0)], 1)])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples, bound):
     assert fit(spark, examples, max_examples=bound).drop_toxic(documents(spark, [(1, "grobble")]), 0.7).count() == 1

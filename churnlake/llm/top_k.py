@@ -6,7 +6,8 @@ of ``length * ((difference of means) ** 2 + (difference of deviations) ** 2)`` (
 the k-th best score so far, and only the survivors are scored exactly. The bound serves inner
 products too, as ``2 q.x = |q| ** 2 + |x| ** 2 - |q - x| ** 2``.
 
-Queries and candidates are hashed into blocks, and a task searches one pair of blocks at a time.
+Queries and candidates are hashed into blocks, and a task searches one pair of blocks at a time. A
+vector is shuffled once per block of the other side, so blocks are as large as memory and cores allow.
 """
 
 import math
@@ -20,9 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from churnlake.llm.batches import run_starts
+from churnlake.llm.tables import one_row_per_id
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
+# The size that a block of vectors grows to, and the rows below which it is not worth a task.
+_BLOCK_BYTES, _MIN_BLOCK_ROWS = 16 * 1024 * 1024, 2048
+# Queries are taken this many at a time, which bounds the matrices of their pairs.
+_QUERY_LOT = 1024
 # Candidates are taken this many at a time; each lot raises the thresholds for the next.
 _LOT = 512
 # The most vector components that are gathered at once for exact scores.
@@ -38,7 +44,7 @@ def top_k_search(
     metric: str = INNER_PRODUCT,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_rows: tuple[int, int] = (1024, 16384),
+    block_rows: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, the id, ``score``.
 
@@ -46,22 +52,25 @@ def top_k_search(
     the smaller id, and a candidate with the query's own id is passed over. Vectors of integers give
     integer scores, exact as long as they fit 64 bits. Only vectors of equal length are compared.
     Rows without an id and vectors that are null, empty or hold a null or non-finite component take
-    no part, and a repeated row counts once. ``block_rows`` are the queries and candidates per task.
+    no part. A repeated id counts once, with its least vector. ``block_rows`` overrides how many queries
+    and candidates a task gets, which changes no result.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive and the metric {INNER_PRODUCT} or {EUCLIDEAN}")
     sides = (queries, candidates)
     is_integer = all(isinstance(side.schema[vector_column].dataType.elementType, IntegralType) for side in sides)
     number = "long" if is_integer else "double"
-    asked, offered = (_usable(side, id_column, vector_column, number) for side in sides)
-    rows, columns = (max(1, math.ceil(side.count() / size)) for side, size in zip(sides, block_rows))
+    asked, offered = (one_row_per_id(_usable(side, id_column, vector_column, number)) for side in sides)
+    rows, columns = _grid(asked, offered, block_rows)
     result = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "gain": pa.int64() if is_integer else pa.float64()})
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         if not query_block.num_rows or not candidate_block.num_rows:
             return result.empty_table()
-        found = search_block(Vectors.from_arrow(query_block), Vectors.from_arrow(candidate_block), k, metric)
-        return pa.table(list(found), schema=result)
+        searched = Vectors.from_arrow(candidate_block)
+        lots = (query_block.slice(start, _QUERY_LOT) for start in range(0, query_block.num_rows, _QUERY_LOT))
+        found = (search_block(Vectors.from_arrow(lot), searched, k, metric) for lot in lots)
+        return pa.concat_tables(pa.table(list(best), schema=result) for best in found)
 
     cell = ["row", "column", "dimensions"]
     grid = _deal(asked, "row", rows, "column", columns).groupBy(*cell)
@@ -81,6 +90,20 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) ->
     return named.where(F.col("id").isNotNull() & (F.size("vector") > 0) & is_finite)
 
 
+def _grid(asked: DataFrame, offered: DataFrame, block_rows: tuple[int, int] | None) -> tuple[int, ...]:
+    """How many blocks the queries and the candidates are cut into."""
+    sizes = [side.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first() for side in (asked, offered)]
+    counts, lengths = zip(*sizes)
+    fitting = rows_per_block(*counts, max(lengths), asked.sparkSession.sparkContext.defaultParallelism)
+    return tuple(max(1, math.ceil(count / size)) for count, size in zip(counts, block_rows or (fitting, fitting)))
+
+
+def rows_per_block(queries: int, candidates: int, dimensions: int, cores: int) -> int:
+    """The largest blocks that fit in memory and still leave every core a few pairs of them."""
+    shared_out = max(_MIN_BLOCK_ROWS, math.isqrt(queries * candidates // (4 * cores)))
+    return max(1, min(shared_out, _BLOCK_BYTES // (8 * dimensions)))
+
+
 def _deal(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Hash the vectors into blocks, and give each block a copy for every block of the other side."""
     blocked = vectors.withColumns({own: F.pmod(F.hash("id"), F.lit(own_blocks)), "dimensions": F.size("vector")})

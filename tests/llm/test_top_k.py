@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from churnlake.llm import top_k
 from churnlake.llm.top_k import EUCLIDEAN, INNER_PRODUCT, Vectors, segment_statistics, surviving_pairs, top_k_search
 from tests.helpers import assert_same_rows, table, tuples
 from tests.llm.corpora import with_clashing_columns
@@ -45,6 +46,18 @@ def test_results_equal_brute_force_across_blocks_with_many_ties(spark, metric, k
     assert_same_rows(tuples(found), expected)
 
 
+def test_a_block_with_more_queries_than_a_lot_answers_them_all(spark):
+    values = np.random.default_rng(3).integers(-50, 50, (1500, 6))
+    corpus, scores = vectors(spark, "long", enumerate(values.tolist())), values @ values.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    assert tuples(top_k_search(corpus, corpus, 1), "query_id", "vec_id") == list(enumerate(scores.argmax(axis=1)))
+
+
+def test_blocks_grow_with_the_tables_until_memory_stops_them():
+    sizes = [top_k.rows_per_block(count // 20, count, 64, 100) for count in (10**3, 10**6, 10**9, 10**11)]
+    assert sizes[0] < sizes[1] < sizes[2] == sizes[3] == 64 * top_k.rows_per_block(10**9, 10**9, 4096, 100)
+
+
 def test_odd_vectors_take_no_part_and_repeated_rows_count_once(spark):
     odd = [None, [], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     corpus = vectors(spark, "float", [*[(1, [1.0, 2.0]), (2, [3.0, -4.0])] * 2, (None, [1.0, 1.0]), *enumerate(odd, 3)])

@@ -3,6 +3,7 @@
 The log can deliver a call twice; pass it through :func:`distinct_calls` first.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +91,19 @@ def sliding_quantiles(
     slide: int,
     levels: Mapping[str, float] = PERCENTILES,
 ) -> DataFrame:
-    """Quantiles of a column per sliding window, from fixed buckets, for a table or a stream."""
-    buckets = (
-        calls.where(is_finite(measure))
-        .groupBy(_sliding(window, slide))
-        .agg(F.count("*").alias("n"), bucket_counts(F.col(measure), bounds).alias("counts"))
-    )
-    counts, n = F.col("counts"), F.col("n")
+    """Quantiles of a column per sliding window, from fixed buckets, for a table or a stream.
+
+    A table is first counted per pane, the stretch between two edges of windows, so that panes and
+    not calls are copied into their windows. A stream that updates its results may aggregate only once.
+    """
+    measured, counts, n = calls.where(is_finite(measure)), F.col("counts"), F.col("n")
+    histogram = F.count("*").alias("n"), bucket_counts(F.col(measure), bounds).alias("counts")
+    if calls.isStreaming:
+        buckets = measured.groupBy(_sliding(window, slide)).agg(*histogram)
+    else:
+        panes = measured.groupBy(floor_time("ts", math.gcd(window, slide)).alias("ts")).agg(*histogram)
+        summed = F.array(*(F.sum(counts[bucket]) for bucket in range(len(bounds))))
+        buckets = panes.groupBy(_sliding(window, slide)).agg(F.sum(n).alias("n"), summed.alias("counts"))
     quantiles = (quantile_of_fixed_buckets(counts, n, bounds, level).alias(name) for name, level in levels.items())
     return buckets.select(F.col("window.start").alias("window_start"), "n", *quantiles)
 

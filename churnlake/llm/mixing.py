@@ -4,17 +4,19 @@ Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` a
 ``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. No deadline is
 missed, so in every prefix of the mix each source is less than one block away from its share.
 
-Weights are whole numbers of slots per period, and the schedule repeats with that period. One period
-is worked out from the weights alone; a join then gives every block of the corpus its slot.
+Weights become whole numbers of slots per period without rounding, and the schedule repeats with that
+period. Tasks work out one period in ranges of slots; a join then gives every block of the corpus its slot.
 """
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from itertools import accumulate, islice, takewhile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,8 +28,9 @@ from churnlake.sources.storage import small_table
 
 # A mix is a list of settings per source, which the application holds in memory.
 MAX_SOURCES = 50_000
-# Weights that are no small fractions are rounded to about this many slots per period.
-_RESOLUTION = 50_000
+# A task schedules this many blocks, and more for each source, since it reports on every source.
+_RANGE_BLOCKS, _RANGE_BLOCKS_PER_SOURCE = 32_768, 64
+_TURNS = pa.schema([("source", pa.string()), *((name, pa.int64()) for name in ("turn", "release", "deadline", "slot"))])
 _SLICE_ROWS = 2048
 
 
@@ -45,31 +48,130 @@ def temperature_weights(
 
 
 def slots_per_period(weights: Mapping[str, float]) -> dict[str, int]:
-    """The smallest whole numbers in the proportions of the positive weights, rounded down if they would be large."""
+    """The smallest whole numbers in exactly the proportions of the positive weights."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     exact = {source: Fraction(str(weight)) for source, weight in sorted(weights.items()) if weight > 0}
     total = sum(exact.values())
-    period = 1
-    for weight in exact.values():
-        period = min(math.lcm(period, (weight / total).denominator), _RESOLUTION)
-    slots = {source: max(1, period * weight // total) for source, weight in exact.items()}
-    common = math.gcd(*slots.values())
-    return {source: count // common for source, count in slots.items()}
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    return {source: period * weight // total for source, weight in exact.items()}
 
 
-def earliest_deadline_first(slots: Mapping[str, int]) -> Iterator[tuple[str, int]]:
-    """For each slot of one period, the source that gets it and the number of that source's block."""
+def earliest_deadline_first(
+    slots: Mapping[str, int], blocks: Mapping[str, range] | None = None, start: int = 0
+) -> Iterator[tuple[str, int]]:
+    """Each block's source and number, in the order in which they get the slots from ``start`` on.
+
+    Without ``blocks``, these are the blocks of one period.
+    """
     period = sum(slots.values())
-    releases = defaultdict(list)
-    for source, count in slots.items():
-        for block in range(count):
-            releases[block * period // count].append((-(-(block + 1) * period // count), source, block))
+    if blocks is None:
+        blocks = {source: range(count) for source, count in slots.items()}
+    coming = sorted((own[0] * period // slots[source], source, own[0]) for source, own in blocks.items() if own)
     released: list[tuple[int, str, int]] = []
-    for slot in range(period):
-        for job in releases.pop(slot, ()):
-            heapq.heappush(released, job)
-        yield heapq.heappop(released)[1:]
+    slot = start
+    while coming or released:
+        if not released:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            _, source, block = heapq.heappop(coming)
+            heapq.heappush(released, (-(-(block + 1) * period // slots[source]), source, block))
+        _, source, block = heapq.heappop(released)
+        yield source, block
+        slot += 1
+        if block + 1 in blocks[source]:
+            heapq.heappush(coming, ((block + 1) * period // slots[source], source, block + 1))
+
+
+@dataclass(frozen=True)
+class _Handover:
+    """What a range of slots does with the blocks released in it. A block is given by its deadline and source.
+
+    It leaves ``free`` slots, has no room for the ``left`` blocks, and places the ``early`` ones though they could wait.
+    """
+
+    free: int
+    left: list[tuple[int, str]]
+    early: list[tuple[int, str]]
+
+    def waiting_after(self, waiting: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        """Blocks that wait from before fill the free slots. For each further one, the least urgent block waits on."""
+        return self.left + heapq.nlargest(max(len(waiting) - self.free, 0), waiting + self.early)
+
+
+@dataclass(frozen=True)
+class _Period:
+    """One period of the schedule, with the first ``turns`` blocks of each source, in ranges of about ``range_blocks``.
+
+    At most one block per source waits across the edge of two ranges. A first pass over the ranges
+    finds those blocks, so the second gives just the slots that a walk through the whole period would.
+    """
+
+    slots: Mapping[str, int]
+    turns: Mapping[str, int]
+    range_blocks: int
+
+    @cached_property
+    def length(self) -> int:
+        return sum(self.slots.values())
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The ``release``, ``deadline`` and ``slot`` of each ``source`` and ``turn``."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            placed = (turn for batch in batches for row in batch.to_pylist() for turn in self.placed(**row))
+            while piece := list(islice(placed, _RANGE_BLOCKS)):
+                sources, *numbers = zip(*piece)
+                yield pa.record_batch([list(sources), *(list(map(_as_long, each)) for each in numbers)], _TURNS)
+
+        parts = -(-sum(self.turns.values()) // self.range_blocks)
+        followed = range(parts - 1)
+        handovers = spark.sparkContext.parallelize(followed, parts - 1).map(self.handover).collect() if followed else []
+        waiting = accumulate(handovers, lambda before, handover: handover.waiting_after(before), initial=[])
+        starts = [(part, [source for _, source in blocks]) for part, blocks in enumerate(waiting)]
+        ranges = _lookup(spark, "part long, waiting array<string>", starts)
+        columns = "source string, turn long, release long, deadline long, slot long"
+        return ranges.repartition(len(starts)).mapInArrow(place, columns)
+
+    def handover(self, part: int) -> _Handover:
+        """Schedule a range as if no block were waiting at its start."""
+        start, stop = self._start_of(part), self._start_of(part + 1)
+        free, left, early = stop - start, [], []
+        for source, _, _, deadline, slot in self._walk(start, stop, set()):
+            free -= slot < stop
+            if deadline > stop:
+                (early if slot < stop else left).append((deadline, source))
+        return _Handover(free, left, early)
+
+    def placed(self, part: int, waiting: Iterable[str]) -> Iterator[tuple[str, int, int, int, int]]:
+        """The rows of :meth:`table` for one range, given the sources that have a block waiting at its start."""
+        start, stop = self._start_of(part), self._start_of(part + 1)
+        return takewhile(lambda turn: turn[-1] < stop, self._walk(start, stop, set(waiting)))
+
+    def _walk(self, start: int, stop: int, waiting: set[str]) -> Iterator[tuple[str, int, int, int, int]]:
+        blocks = {
+            source: range(self._released_by(start, source) - (source in waiting), self._released_by(stop, source))
+            for source in self.slots
+        }
+        slot = start - 1
+        for source, turn in earliest_deadline_first(self.slots, blocks, start):
+            release = turn * self.length // self.slots[source]
+            slot = max(slot + 1, release)
+            yield source, turn, release, -(-(turn + 1) * self.length // self.slots[source]), slot
+
+    def _released_by(self, slot: int, source: str) -> int:
+        return min(-(-slot * self.slots[source] // self.length), self.turns[source])
+
+    def _start_of(self, part: int) -> int:
+        """The first slot before which enough blocks are released to fill the earlier ranges."""
+        low, high = 0, self.length
+        while low < high:
+            middle = (low + high) // 2
+            if sum(self._released_by(middle, source) for source in self.slots) < part * self.range_blocks:
+                low = middle + 1
+            else:
+                high = middle
+        return low
 
 
 @dataclass(frozen=True)
@@ -79,8 +181,7 @@ class Mixer:
     Sizes count rows, or with ``size_column`` anything else, such as tokens; a size below 1 or null
     counts as 1. The rows of a source are put in a seeded order, and each belongs to the block in
     which it starts. The mix ends at the first slot whose source has run out, so no row is used twice.
-    A source too light to earn a slot per period gets one all the same, which stays empty once it has
-    run out. Weights of sources without rows are ignored, and a null source is the source ``""``.
+    Weights of sources without rows are ignored, and a null source is the source ``""``.
     Repeated rows, and rows without an id, each take a place.
     """
 
@@ -99,6 +200,7 @@ class Mixer:
         """Add to every row ``target_weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
 
         Rows after the end are not ``in_mix``. Nor are those without a positive weight, which get no slot.
+        A time too far beyond the end to fit in 64 bits is null.
         """
         added = ("target_weight", "block", "release", "deadline", "slot", "in_mix")
         kept = [F.col("record")[name].alias(name) for name in documents.drop(*added).columns]
@@ -112,35 +214,36 @@ class Mixer:
         spark, drawn = documents.sparkSession, drawn_records(documents, self.id_column, self.seed, "mix")
         rows = _measured(drawn, self.source_column, self.size_column)
         sizes = _source_sizes(rows)
-        weights = {source: weight for source, weight in self.weights.items() if source in sizes}
-        slots, lightest = slots_per_period(weights), sum(weights.values()) / _RESOLUTION
-        period = max(1, sum(slots.values()))
-        slot_of = {job: slot for slot, job in enumerate(earliest_deadline_first(slots))}
-
-        def runs_out_at(source: str) -> int:
-            periods, turn = divmod(-(-sizes[source] // self.block_size), slots[source])
-            return periods * period + slot_of[source, turn]
-
-        end = min((runs_out_at(source) for source in slots if weights[source] >= lightest), default=0)
-        shares = _lookup(spark, "source string, share long", slots.items())
-        one_period = _lookup(spark, "source string, turn long, place long", ((*job, at) for job, at in slot_of.items()))
-        period_start = F.expr("block div share") * period
-        times = {
-            "target_weight": F.col("share") / period,
-            "release": period_start + F.expr(f"turn * {period} div share"),
-            "deadline": period_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"),
-            "slot": period_start + F.col("place"),
-        }
-        return (
-            _with_offsets(rows)
-            .withColumn("block", F.expr(f"offset div {self.block_size}"))
-            .join(shares, "source", "left")
-            .withColumn("turn", F.col("block") % F.col("share"))
-            .join(one_period, ["source", "turn"], "left")
-            .withColumns(times)
-            .withColumn("in_mix", (F.col("slot") < end).eqNullSafe(True))
+        slots = slots_per_period({source: weight for source, weight in self.weights.items() if source in sizes})
+        blocks = {source: -(-sizes[source] // self.block_size) for source in slots}
+        # A period can be far longer than the corpus. No block after a source's first missing one affects the mix.
+        turns = {source: min(count, blocks[source] + 1) for source, count in slots.items()}
+        period = _Period(slots, turns, _RANGE_BLOCKS + _RANGE_BLOCKS_PER_SOURCE * len(slots))
+        one_period = join_side(period.table(spark))
+        shares = _lookup(
+            spark,
+            "source string, target_weight double, turns long, blocks long",
+            ((source, count / period.length, turns[source], blocks[source]) for source, count in slots.items()),
         )
 
+        def with_times(numbered: DataFrame) -> DataFrame:
+            periods, length = F.expr("block div turns"), F.lit(_as_long(period.length)).cast("long")
+            period_start = F.when(periods == 0, 0).otherwise(F.try_multiply(periods, length))
+            return (
+                numbered.withColumn("turn", F.col("block") % F.col("turns"))
+                .join(one_period, ["source", "turn"], "left")
+                .withColumns({name: F.try_add(period_start, name) for name in ("release", "deadline", "slot")})
+            )
+
+        end = with_times(shares.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0] or 0
+        in_blocks = _with_offsets(rows).withColumn("block", F.expr(f"offset div {self.block_size}"))
+        timed = with_times(in_blocks.join(F.broadcast(shares), "source", "left"))
+        return timed.withColumn("in_mix", (F.col("slot") < end).eqNullSafe(True))
+
+
+def _as_long(number: int) -> int | None:
+    return number if number < 2**63 else None
+
 
 def _measured(records: DataFrame, source_column: str, size_column: str | None) -> DataFrame:
     """Add the ``source`` and ``size`` of each ``record``."""
@@ -170,6 +273,6 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, columns: str, records: Iterable[tuple]) -> DataFrame:
-    """A table to broadcast. It has at most a row per slot of a period, which the two limits above bound."""
+    """A table with a row per source or per range of slots."""
     schema = StructType.fromDDL(columns)
-    return F.broadcast(small_table(spark, [dict(zip(schema.names, record)) for record in records], schema))
+    return small_table(spark, [dict(zip(schema.names, record)) for record in records], schema)

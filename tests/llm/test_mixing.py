@@ -1,5 +1,6 @@
 """The fair interleaving of sources."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -69,6 +70,37 @@ def test_only_large_sources_are_damped_and_a_tiny_one_does_not_end_the_mix(spark
     assert_fair(order, weights)
 
 
+def test_a_long_tail_of_small_sources_keeps_its_exact_weights_in_a_large_mix(spark):
+    weights = {"web": 90_001, "books": 29_000, **{f"site{n}": 2 + n % 9 for n in range(300)}}
+    total, given_so_far = sum(weights.values()), Counter()
+    mixed = tuples(Mixer(weights).schedule(corpus(spark, weights)).where("in_mix"), "slot", "source", "target_weight")
+    assert len(mixed) == total
+    for elapsed, (slot, source, share) in enumerate(mixed):
+        assert (slot, share) == (elapsed, weights[source] / total)
+        # A source is furthest behind just before one of its slots, and furthest ahead just after.
+        assert slot * weights[source] - given_so_far[source] * total < total
+        given_so_far[source] += 1
+        assert given_so_far[source] * total - (slot + 1) * weights[source] < total
+
+
+@pytest.mark.parametrize("range_blocks", [23, 150])
+def test_ranges_of_slots_give_the_order_of_a_single_walk(spark, monkeypatch, range_blocks):
+    monkeypatch.setattr(mixing, "_RANGE_BLOCKS", range_blocks)
+    monkeypatch.setattr(mixing, "_RANGE_BLOCKS_PER_SOURCE", 0)
+    noise = random.Random(range_blocks)
+    weights = {f"site{n}": noise.randint(1, noise.choice([3, 20, 90])) for n in range(30)}
+    order = tuples(Mixer(weights).schedule(corpus(spark, weights)), "slot", "source", "block")
+    assert order == [(slot, *block) for slot, block in enumerate(mixing.earliest_deadline_first(weights))]
+
+
+def test_a_period_may_be_far_longer_than_the_corpus(spark):
+    weights = {"a": 2 / 3, "b": 1 / 7, "rare": 1e-30}
+    scheduled = Mixer(weights).schedule(corpus(spark, {"a": 300, "b": 40, "rare": 3}))
+    slots, order = zip(*tuples(scheduled.where("in_mix"), "slot", "source"))
+    assert slots == tuple(range(len(slots))) and order.count("b") == 40 and scheduled.count() == 343
+    assert_fair(order, mixing.slots_per_period(weights))
+
+
 def test_weights_can_be_shares_of_tokens(spark):
     rows = [(n, *(("long", 50) if n % 2 else ("short", 5))) for n in range(400)]
     mixer = Mixer({"long": 1, "short": 1}, block_size=100, size_column="n_tokens")

@@ -5,7 +5,7 @@ substitutions there. Equal seeds of a document and a benchmark item give an alig
 which is then checked token by token. Everything here is a Spark SQL expression.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from churnlake.llm.tables import ids_and_texts, join_rare_hashes, join_side, stored, with_ids, without_ids
 
+# With fewer tokens than this, a text that differs in one of them is a different text.
+_EXACT_BELOW = 7
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+# The Japanese signs for a long vowel belong to no script.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + r"\u30fc\uff70"
+# Naming ASCII first spares most characters the search for their script.
+_TOKEN = r"[[a-z0-9][\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{M}\p{N}]\p{M}*"
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, symbol in enumerate(mask) if symbol == "1"]
@@ -24,13 +32,15 @@ class OverlapRule:
     """An overlap is ``window`` tokens in a row that agree but for at most ``substitutions``.
 
     The masks must be lossless for that rule: wherever the substitutions fall, some mask fits between
-    them. An item shorter than the window has to occur whole and unchanged, and one shorter than
-    every mask is too short to be evidence.
+    them. An item shorter than the window has to occur whole, with at most one substitution from
+    seven tokens on. One of fewer than ``least_tokens`` is too short to be evidence, since so few
+    words also meet by chance; at 1, every item counts.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("111010111", "111010000111", "1111111")
+    least_tokens: int = 7
 
     def __post_init__(self) -> None:
         placements = [
@@ -42,6 +52,17 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss an overlap with substitutions at {changed}")
 
+    def masks_for(self, item_tokens: int) -> tuple[str, ...]:
+        """Masks that are lossless for an item of this length."""
+        if item_tokens >= self.window:
+            return self.masks
+        if item_tokens < max(self.least_tokens, 1):
+            return ()
+        solid = "1" * min(item_tokens, _EXACT_BELOW)
+        if item_tokens < _EXACT_BELOW or not self.substitutions:
+            return (solid,)
+        return tuple(f"{solid[:hole]}0{solid[hole + 1 :]}".strip("0") for hole in range(1, len(solid)))
+
 
 def benchmark_overlaps(
     documents: DataFrame,
@@ -54,14 +75,16 @@ def benchmark_overlaps(
 
     Gives the document's id, ``item_id``, ``shift`` (the document's token, from 0, that faces the
     item's first), ``matched_tokens`` along the whole item and ``item_tokens``. Tokens are runs of
-    letters and digits in lower case. Null and empty texts and documents without an id overlap with
-    nothing. Repeated rows count once on either side.
+    letters and digits in lower case, or single characters in scripts that are written without spaces.
+    Null and empty texts and documents without an id overlap with nothing. Repeated rows count once on either side.
     """
     texts = ids_and_texts(documents, id_column, text_column)
     tokenized = benchmark.select("item_id", _token_hashes(F.col("text")).alias("tokens")).distinct()
     items = stored(tokenized.withColumn("item", F.xxhash64("item_id", "tokens")))
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("position", "item_position")
-    seeds = _seeds(texts.select("id", _token_hashes(F.col("text")).alias("tokens")), "id", rule).drop("length")
+    masks = _needed_masks(items, rule)
+    item_seeds = _seeds(items, "item", masks).withColumnRenamed("position", "item_position")
+    everywhere = dict.fromkeys(masks, F.lit(True))
+    seeds = _seeds(texts.select("id", _token_hashes(F.col("text")).alias("tokens")), "id", everywhere).drop("length")
     hits, shift = join_rare_hashes(seeds, item_seeds, "seed"), F.col("position") - F.col("item_position")
     alignments = stored(hits.select("id", "item", "length", shift.alias("shift")).distinct())
 
@@ -119,20 +142,29 @@ def drop_contaminated(
 
 
 def _token_hashes(text: Column) -> Column:
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _seeds(tokenized: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` where it fits, and the ``length`` of the text."""
+def _needed_masks(items: DataFrame, rule: OverlapRule) -> dict[str, Column]:
+    """The rule's masks and those for the lengths of the shorter items, each with a test for the items it serves."""
+    length, served = F.least(F.size("tokens"), F.lit(rule.window)), {}
+    for count in sorted({rule.window, *(row[0] for row in items.select(length).distinct().collect())}):
+        for mask in rule.masks_for(count):
+            served.setdefault(mask, []).append(count)
+    return {mask: length.isin(counts) for mask, counts in served.items()}
+
+
+def _seeds(tokenized: DataFrame, key: str, masks: Mapping[str, Column]) -> DataFrame:
+    """The ``seed`` of every mask that applies at every ``position`` where it fits, and the ``length`` of the text."""
     position, length = F.col("position"), F.size("tokens")
     positions = tokenized.select(key, "tokens", F.posexplode_outer("tokens").alias("position", "token"))
     seeds = [
         F.when(
-            position + len(mask) <= length,
+            applies & (position + len(mask) <= length),
             F.xxhash64(F.lit(number), *(F.get("tokens", position + offset) for offset in _ones(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, (mask, applies) in enumerate(masks.items())
     ]
     hashed = positions.select(key, "position", length.alias("length"), F.explode(F.array(*seeds)).alias("seed"))
     return hashed.where(F.col("seed").isNotNull())
@@ -141,7 +173,8 @@ def _seeds(tokenized: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
 def _has_overlap(agrees: Column, rule: OverlapRule) -> Column:
     windows = _at_each(F.size(agrees) - rule.window + 1, lambda start: _total(F.slice(agrees, start + 1, rule.window)))
     in_a_window = F.array_max(windows) >= rule.window - rule.substitutions
-    return F.when(F.size(agrees) < rule.window, F.array_min(agrees) == 1).otherwise(in_a_window)
+    allowed = F.when(F.size(agrees) < _EXACT_BELOW, 0).otherwise(min(rule.substitutions, 1))
+    return F.when(F.size(agrees) < rule.window, _total(agrees) >= F.size(agrees) - allowed).otherwise(in_a_window)
 
 
 def _at_each(count: Column, element: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,7 @@ def overlaps(document, item):
     for shift in range(-len(item), len(document)):
         agrees = [0 <= shift + at < len(document) and document[shift + at] == token for at, token in enumerate(item)]
         in_a_window = any(sum(agrees[start : start + 13]) >= 11 for start in range(len(item) - 12))
-        if in_a_window or (len(item) >= 7 and all(agrees)):
+        if in_a_window or (len(item) >= 7 and sum(agrees) >= len(item) - 1):
             yield shift, sum(agrees), len(item)
 
 
@@ -45,6 +45,31 @@ def test_no_placement_of_two_substitutions_hides_an_item(spark):
     assert drop_contaminated(corpus, benchmark(spark, [(0, " ".join(item))])).count() == 0
 
 
+def test_one_substitution_hides_no_short_item_but_two_make_another_text(spark):
+    noise = random.Random(3)
+    items = [words(noise, length) for length in range(7, 13)]
+    edits = [(item, places) for item in items for count in (1, 2) for places in combinations(range(len(item)), count)]
+    texts = [["other" if at in places else word for at, word in enumerate(item)] for item, places in edits]
+    corpus, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    expected = [(doc_id,) for doc_id, (_, places) in enumerate(edits) if len(places) == 1]
+    assert tuples(benchmark_overlaps(corpus, tests), "doc_id") == expected
+
+
+def test_questions_in_scripts_without_spaces_are_found_inside_other_text(spark):
+    # The questions and their altered copies are made up for the test.
+    items = ["太阳系中体积最大的行星是哪一颗？", "日本でいちばん高いタワーは何ですか", "ดาวเคราะห์ดวงใดใหญ่ที่สุด"]
+    texts = [f"Q1请问{items[0].replace('大', '小')}", f"さて{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", "太阳系中有八颗行星"]
+    found = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert tuples(found, "doc_id", "item_id", "shift") == [(0, 0, 3), (1, 1, 2), (2, 2, 5)]
+
+
+def test_items_of_any_length_are_found_unchanged_if_the_rule_counts_them(spark):
+    corpus = documents(spark, enumerate(["so one two three four", "one other three", "all alone"]))
+    tests = benchmark(spark, enumerate(["one two three", "alone"]))
+    found = benchmark_overlaps(corpus, tests, OverlapRule(least_tokens=1))
+    assert tuples(found, "doc_id", "item_id") == [(0, 0), (2, 1)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("1111111",))

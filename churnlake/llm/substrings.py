@@ -9,6 +9,7 @@ to the length of the shortest passage that counts.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from churnlake.llm.tables import ids_and_texts, stored
 # The hash has 16 bits and shifts by one per byte, so it forgets all but the last 16 bytes.
 _WINDOW = 16
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+# Where characters stand in for words, 2 ** 3 of them count as one, so that chunks keep about their size.
+_WORD_BITS = 3
 _COUNTS = ("n_chunks", "repeated_bytes", "removed_bytes")
 _CLEANED = pa.struct([("text", pa.binary()), *((name, pa.int64()) for name in _COUNTS)])
 
@@ -42,6 +45,7 @@ class GearChunker:
     """Cuts before one word in ``2 ** mask_bits``, giving chunks of ``min_bytes`` to about ``max_bytes``.
 
     Where ``max_words`` in a row allow no cut, as in very repetitive text, the lowest of their hashes does.
+    Where words leave over ``max_bytes`` uncut, as in minified code or base64, the hash chooses among characters.
     A run of whole chunks counts as a repeated passage from ``passage_bytes`` on, or from
     ``passage_words`` between blanks if the words are so short that this comes first.
     """
@@ -75,22 +79,22 @@ class GearChunker:
             yield ChunkedText(data, len(cuts) - 1, starts, ends, digests)
 
     def _cut_points(self, data: np.ndarray, ends_blank: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """The starts of words at which the hash of the bytes before allows a cut."""
+        """The starts of words, or failing those of characters, at which the hash of the bytes before allows a cut."""
         # Doubling the window four times gives hash = (hash << 1) + gear[byte] at every byte at once.
         hashes = _GEAR[data]
         for width in (1, 2, 4, 8):
             hashes[width:] += hashes[:-width] << width
         # Scripts without spaces have characters of three or more bytes; each of those starts a word.
         starts = np.flatnonzero(ends_blank | (data[1:] >= 0xE0)) + 1
-        at_starts, owners = hashes[starts - 1], np.searchsorted(origins, starts, side="right")
-        allowed = at_starts >> (_WINDOW - self.mask_bits) == 0
-        runs = max(len(starts) - self.max_words + 1, 0)
-        places = [slice(place, place + runs) for place in range(self.max_words)]
-        lowest = np.minimum.reduce([at_starts[place] for place in places])
-        in_one_text = owners[places[0]] == owners[places[-1]]
-        for place in places:
-            allowed[place] |= in_one_text & (at_starts[place] == lowest)
-        return starts[allowed]
+        points = _chosen(starts, hashes, origins, self.mask_bits, self.max_words)
+        edges = np.concatenate([points, origins, origins - _WINDOW, [len(data)]])
+        bounds = np.sort(edges[edges <= len(data)])
+        gaps = np.diff(bounds)
+        if gaps.max(initial=0) <= self.max_bytes:
+            return points
+        characters = np.flatnonzero(np.repeat(gaps > self.max_bytes, gaps) & (data > 0x20) & (data & 0xC0 != 0x80))
+        inner = _chosen(characters, hashes, bounds, self.mask_bits + _WORD_BITS, self.max_words << _WORD_BITS)
+        return np.union1d(points, inner)
 
     def _cuts(self, data: bytes, points: list[int]) -> list[int]:
         """The bounds of a text's chunks: the cut points that the size limits leave, and those that they force."""
@@ -106,6 +110,19 @@ class GearChunker:
         return cuts
 
 
+def _chosen(starts: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, mask_bits: int, run: int) -> np.ndarray:
+    """The starts whose hash begins with ``mask_bits`` zeros, or is the lowest of ``run`` in a row between bounds."""
+    at_starts, owners = hashes[starts - 1], np.searchsorted(bounds, starts, side="right")
+    allowed = at_starts >> max(_WINDOW - mask_bits, 0) == 0
+    runs = max(len(starts) - run + 1, 0)
+    places = [slice(place, place + runs) for place in range(run)]
+    lowest = reduce(np.minimum, (at_starts[place] for place in places))
+    is_unbroken = owners[places[0]] == owners[places[-1]]
+    for place in places:
+        allowed[place] |= is_unbroken & (at_starts[place] == lowest)
+    return starts[allowed]
+
+
 def remove_repeated_passages(
     documents: DataFrame, chunker: GearChunker = GearChunker(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

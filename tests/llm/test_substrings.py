@@ -90,5 +90,15 @@ def test_later_occurrences_go_and_everything_else_stays(request, session):
     assert found[4]["text"].startswith(refrain) and found[4]["removed_bytes"] > 0.8 * len(refrain)
 
 
+def test_a_run_without_blanks_is_removed_despite_an_inserted_byte(spark):
+    # The encoded data is made up for the test.
+    noise = random.Random(5)
+    runs = ["".join(noise.choices(letters, k=20_000)) for letters in ("0123456789abcdef", '{}[]":,ab01', "αβγδεζηθ")]
+    texts = [*runs, *(f"{run[:100]}x{run[100:]}" for run in runs)]
+    kept = [text for _, text in tuples(remove_repeated_passages(documents(spark, enumerate(texts))), "doc_id", "text")]
+    assert kept[:3] == runs
+    assert all("x" in text and len(text) < 400 for text in kept[3:])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(remove_repeated_passages(documents(spark, []))) == []

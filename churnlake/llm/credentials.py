@@ -69,15 +69,16 @@ _DOCUMENT = ["id", "text_hash"]
 def find_secrets(
     documents: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    reach: int = 256,
+    reach: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For every row, its id and its ``findings``: structs of ``kind``, ``start``, ``end`` and ``linked``.
 
     Positions count code points from 0, and the end is exclusive. Findings are ordered by start, then
-    by detector. A part is linked if a complementary one starts in the same scope, at most ``reach``
-    characters from its own start: a secret needs an identifier or endpoint, and these need a secret.
+    by detector. A part is linked if a complementary one starts anywhere in the same scope: a secret
+    needs an identifier or endpoint, and these need a secret. If a ``reach`` is given, at most that many
+    characters may lie between the two spans.
     A weak part is reported only if it is linked and not inside a strong one. A null text is empty,
     and each row gets the findings of its own text, whether its id is null or repeated.
     """
@@ -140,20 +141,18 @@ def _describe(detector: Detector, span: Column) -> Column:
     return F.when(passes, F.struct(*fields))
 
 
-def _link(parts: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked`` by an interval join that meets each part with one row, however many are near it.
+def _link(parts: DataFrame, reach: int | None) -> DataFrame:
+    """Add ``linked`` by an interval join that sweeps each scope from both sides, and so never lists pairs.
 
-    Starts fall into bins of ``reach`` characters. Any complement in a part's own bin is near enough,
-    and of the bins beside it only the nearest start matters.
+    Of the complements before a part only the last end matters, and of those after it the first start.
     """
-    keys = [*_DOCUMENT, "scope", "is_secret", "bin"]
-    binned = parts.withColumns({"is_secret": F.col("role") == SECRET, "bin": F.floor(F.col("start") / reach)})
-    step, start = F.col("step"), F.col("start")
-    offers = (
-        binned.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumns({"is_secret": ~F.col("is_secret"), "bin": F.col("bin") + step})
-        .groupBy(*keys)
-        .agg(F.max(F.when(step >= 0, start)).alias("behind"), F.min(F.when(step < 0, start)).alias("ahead"))
-    )
-    is_near = (F.col("behind") >= start - reach) | (F.col("ahead") <= start + reach)
-    return join_null_safe(binned, offers, keys, "left").withColumn("linked", is_near.eqNullSafe(True))
+    scope, is_secret = Window.partitionBy(*_DOCUMENT, "scope"), F.col("role") == SECRET
+    start, end = F.col("start"), F.col("end")
+
+    def gap_to(is_wanted: Column) -> Column:
+        behind = F.max(F.when(is_wanted, end)).over(scope.orderBy(start))
+        ahead = F.min(F.when(is_wanted, start)).over(scope.orderBy(start.desc()))
+        return F.least(start - behind, ahead - end)
+
+    gap = F.when(is_secret, gap_to(~is_secret)).otherwise(gap_to(is_secret))
+    return parts.withColumn("linked", gap.isNotNull() if reach is None else (gap <= reach).eqNullSafe(True))

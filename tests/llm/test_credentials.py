@@ -31,22 +31,22 @@ def scan(text, reach):
     for start, _, end, detector in sorted(parts, key=lambda part: part[:2]):
         linked = any(
             (other.role == SECRET) != (detector.role == SECRET)
-            and abs(at - start) <= reach
+            and (reach is None or max(at - end, start - until) <= reach)
             and not any(min(at, start) < place <= max(at, start) for place in breaks)
-            for at, _, _, other in parts
+            for at, _, until, other in parts
         )
         if linked or not detector.is_weak:
             yield {"kind": detector.kind, "start": start, "end": end, "linked": linked}
 
 
-def spans(spark, texts):
-    rows = sorted(records(find_secrets(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"])
+def spans(spark, texts, **options):
+    rows = sorted(records(find_secrets(documents(spark, enumerate(texts)), **options)), key=lambda row: row["doc_id"])
     return [[(it["kind"], text[it["start"] : it["end"]]) for it in row["findings"]] for row, text in zip(rows, texts)]
 
 
-@pytest.mark.parametrize(("session", "reach"), [("spark", 256), ("large_spark", 30)])
+@pytest.mark.parametrize(("session", "reach"), [("spark", None), ("spark", 256), ("large_spark", 30)])
 def test_findings_equal_those_of_python(request, session, reach):
-    noise = random.Random(reach)
+    noise = random.Random(reach or 0)
     texts = ["".join(noise.choices(FRAGMENTS, k=noise.randint(0, 60))) for _ in range(400)]
     result = find_secrets(documents(request.getfixturevalue(session), enumerate(texts)), reach=reach)
     found = {row["doc_id"]: row["findings"] for row in records(result)}
@@ -55,13 +55,13 @@ def test_findings_equal_those_of_python(request, session, reach):
     assert_native(result)
 
 
-def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
+def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         f"{RANDOM} and {RANDOM}": [],
         "user=ada host=db.example": [],
         f"😀 {ACCESS}\n{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
         f"{ACCESS}\n\n{RANDOM}": [("access", ACCESS)],
-        f"{ACCESS}{' ' * 300}{RANDOM}": [("access", ACCESS)],
+        f"{ACCESS}{' ' * 300}{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
         "user=ada\nPassword: 'hunter22'": [("account", "ada"), ("assign", "hunter22")],
         "db://ada:pw@db.example:5432/x": [("url_password", "pw"), ("url", "db.example:5432")],
         f'token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
@@ -70,6 +70,15 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     assert spans(spark, list(cases)) == list(cases.values())
 
 
+def test_long_and_distant_parts_link_and_a_reach_limits_only_the_gap_between_them(spark):
+    # These credentials are made up for the test.
+    token, remarks = "made0up." * 50, "# a remark\n" * 500
+    texts = [f"auth={token}\nhost=api.example.com", f"[db]\nuser=ada\n{remarks}pwd=made0up0\n[other]\npwd=made0up1"]
+    adjacent = [("key", token), ("host", "api.example.com")]
+    assert spans(spark, texts) == [adjacent, [("account", "ada"), ("key", "made0up0")]]
+    assert spans(spark, [*texts, f"{ACCESS}{' ' * 300}{RANDOM}"], reach=256) == [adjacent, [], [("access", ACCESS)]]
+
+
 def test_a_dump_of_many_credentials_is_linked_without_pairing_them_all(spark):
     assert spans(spark, ["user=ada pwd=made0up0 " * 20_000]) == [[("account", "ada"), ("key", "made0up0")] * 20_000]
 

@@ -35,7 +35,7 @@ from churnlake.schemas import (
     fields_of,
     struct,
 )
-from churnlake.sources.files import read_by_suffix, read_csv, write_csv, write_parquet
+from churnlake.sources.files import read_by_suffix, read_csv, shared_out, write_csv, write_parquet
 from churnlake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -95,8 +95,10 @@ def read_extracts(spark: SparkSession, location: str) -> DataFrame:
     rows = _read_with_headers(spark, location)
     require_columns(rows, EXTRACT.names, location)
     declared = TABLES["customer_exports"]
-    rows = cast_known(rows, declared)
-    numbered = materialize(rows) if "row_id" in rows.columns else _numbered_by_line(rows)
+    if "row_id" not in rows.columns:
+        rows = rows.withColumn("number", F.monotonically_increasing_id())
+    rows = materialize(cast_known(shared_out(rows, location), declared))
+    numbered = rows if "row_id" in rows.columns else _numbered_by_line(rows)
     return numbered.select(*declared.names)
 
 
@@ -194,9 +196,8 @@ def _read_with_headers(spark: SparkSession, location: str) -> DataFrame:
     return rows.toDF(*(names.get(header, header) for header in rows.columns))
 
 
-def _numbered_by_line(rows: DataFrame) -> DataFrame:
-    """Add a ``row_id`` of file and line. Spark numbers the rows of a block consecutively; blocks are shifted to fit."""
-    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+def _numbered_by_line(numbered: DataFrame) -> DataFrame:
+    """Add a ``row_id`` of file and line. A block's rows have a consecutive ``number``; blocks are shifted to fit."""
     blocks = numbered.groupBy("source_file", "block").agg(F.count("*").alias("lines"), F.max("number").alias("last"))
     shift = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("last")
     shifted = attach(numbered, blocks.select("source_file", "block", shift.alias("shift")), ["source_file", "block"])

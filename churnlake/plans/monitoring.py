@@ -16,7 +16,7 @@ from churnlake.operators.evaluation import SCORES, classification_metrics
 from churnlake.operators.layers import with_gold_names
 from churnlake.operators.shaping import cast_known
 from churnlake.schemas import DATE, DOUBLE, FEATURE_NAMES, NUMERIC_FEATURES, STRING, struct
-from churnlake.sources.files import read_by_suffix, write_parquet
+from churnlake.sources.files import read_by_suffix, shared_out, write_parquet
 from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.storage import materialize, small_table
 
@@ -147,7 +147,9 @@ def daily_log_volume(predictions: PredictionLog) -> DataFrame:
 
 
 def _read_side(spark: SparkSession, location: str) -> DataFrame:
-    return cast_known(with_gold_names(read_by_suffix(spark, location, csv_types=struct())), _NUMBERS)
+    rows = read_by_suffix(spark, location, csv_types=struct())
+    is_csv = location.rstrip("/").lower().endswith(".csv")
+    return cast_known(with_gold_names(shared_out(rows, location) if is_csv else rows), _NUMBERS)
 
 
 def _compared_columns(side: DataFrame) -> DataFrame:

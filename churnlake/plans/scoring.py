@@ -19,7 +19,7 @@ from churnlake.operators.shaping import require_columns
 from churnlake.operators.uploads import checked_lines
 from churnlake.operators.validation import REQUEST_RULES, SCORING_RULES, first_failing
 from churnlake.schemas import FEATURE_NAMES, REQUEST_NAMES, struct
-from churnlake.sources.files import read_csv, write_csv, write_parquet
+from churnlake.sources.files import read_csv, shared_out, write_csv, write_parquet
 from churnlake.sources.online_store import OnlineStore
 from churnlake.sources.prediction_log import PredictionLog
 from churnlake.sources.storage import materialize
@@ -99,12 +99,14 @@ class ScoringService:
         cells = read_csv(self.predictions.spark, source, types=struct())
         require_columns(cells, REQUEST_NAMES.values(), source)
         texts = {name: F.col("cells")[spelling] for name, spelling in REQUEST_NAMES.items()}
-        records = with_features(cells.select(F.struct("*").alias("cells")), texts).select(
-            "cells", first_failing(REQUEST_RULES, REQUEST_NAMES).alias("error"), *FEATURE_NAMES
+        numbered = cells.select(F.monotonically_increasing_id().alias("line"), F.struct("*").alias("cells"))
+        records = with_features(shared_out(numbered, source), texts).select(
+            "line", "cells", first_failing(REQUEST_RULES, REQUEST_NAMES).alias("error"), *FEATURE_NAMES
         )
         answers = materialize(self._score(records).withColumn("outcome", outcome("prediction", REPORT_OUTCOMES)))
         added = ("prediction", "outcome", "error")
-        lines = answers.select(*(F.col("cells")[name].alias(name) for name in cells.drop(*added).columns), *added)
+        kept = (F.col("cells")[name].alias(name) for name in cells.drop(*added).columns)
+        lines = answers.orderBy("line").select(*kept, *added)
         write_csv(lines, f"{output}/lines.csv")
         summary = write_parquet(_line_totals(answers, F.lit(True)), f"{output}/summary")
         self._log(answers.withColumn("received_at", instant(run_time)), None)

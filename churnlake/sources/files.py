@@ -80,7 +80,7 @@ def read_csv(
     Blank lines and repeats of the header are skipped. Columns named in ``types`` are cast to them,
     in whatever order they come, and the others stay text. Without ``types``, an extra pass infers them.
     Cells may hold line breaks, so one task reads a file from its start, unless ``multi_line`` or
-    else its session setting is false.
+    else its session setting is false. :func:`shared_out` spreads the work that follows.
     """
     _require_data(spark, location)
     if multi_line is None:
@@ -96,6 +96,18 @@ def read_csv(
     return _with_inferred_types(rows) if types is None else cast_known(rows, types)
 
 
+def shared_out(rows: DataFrame, location: str) -> DataFrame:
+    """Spread rows that were read from whole files over as many tasks as split files would have had.
+
+    They lose their order. They are stored, so that Spark neither parses the files again nor moves
+    later filters into the reading task.
+    """
+    tasks = rows.sparkSession.read.text(location).rdd.getNumPartitions()
+    if tasks <= rows.rdd.getNumPartitions():
+        return rows
+    return storage.materialize(rows.repartition(tasks))
+
+
 def write_csv(rows: DataFrame, location: str) -> None:
     """Fill a new folder with CSV files with headers, in a form that :func:`read_csv` reads back exactly."""
     _require_unused(rows.sparkSession, location)

@@ -152,6 +152,16 @@ def test_a_large_extract_is_split_if_the_session_allows_it_and_keeps_its_line_nu
     assert rows == [(n, n, None) for n in range(1, 301)]
 
 
+def test_a_large_extract_that_one_task_must_read_is_shared_out_with_its_line_numbers(spark, tmp_path):
+    session, extract = spark.newSession(), tmp_path / "large.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    extract.write_text("\n".join([HEADER, *(f'{n},30,,5,4,1,0,Basic,"two\nlines",100,15,1' for n in range(1, 301))]))
+    rows = extracts.read_extracts(session, str(extract))
+    assert len(set(tuples(rows.select(F.spark_partition_id().alias("task"))))) > 1
+    expected = [(n, n, "two\nlines") for n in range(1, 301)]
+    assert tuples(rows, "row_id.line", "customer_id", "contract_length") == expected
+
+
 def test_the_feature_file_keeps_scores_that_its_input_already_has(spark, raw_extracts, tmp_path):
     cleaned = extracts.clean_extracts(extracts.read_extracts(spark, raw_extracts))
     extracts.write_with_headers(cleaned.withColumn("avg_monthly_spend", F.lit(7.5)), str(tmp_path / "processed.csv"))

@@ -237,6 +237,25 @@ def test_a_plain_csv_file_is_scored_with_its_other_columns(spark, service, tmp_p
     assert service.predictions.read().count() == written.where("outcome IS NOT NULL").count() == 3
 
 
+def test_a_large_csv_file_is_scored_by_several_tasks_and_keeps_its_order(spark, service, tmp_path, monkeypatch):
+    tasks, score = set(), ScoringService._score
+
+    def watched_score(self, rows):
+        tasks.update(tuples(rows.selectExpr("spark_partition_id() AS task")))
+        return score(self, rows)
+
+    monkeypatch.setattr(ScoringService, "_score", watched_score)
+    session, source = spark.newSession(), tmp_path / "in.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    source.write_text("\n".join([f"n,{HEADER}", *(f"{n},{LINE}" for n in range(300))]))
+    service = replace(service, predictions=PredictionLog(session, str(tmp_path / "own-log")))
+    service.score_file(str(source), str(tmp_path / "out"), AS_OF)
+    assert len(tasks) > 1
+    parts = sorted((tmp_path / "out" / "lines.csv").glob("part-*"))
+    written = [int(row["n"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert written == list(range(300))
+
+
 def test_a_csv_file_is_refused_with_all_the_columns_that_it_lacks(service, tmp_path):
     (tmp_path / "in.csv").write_text(HEADER.replace("Age", "age").replace("Tenure,", ""))
     with pytest.raises(ValueError, match="Age, Tenure$"):

@@ -23,7 +23,8 @@ class Detector:
     """Finds one kind of part as the leftmost, non-overlapping matches of a Java regular expression.
 
     The span is ``group``, which must end the match. A span is dropped if it is shorter than
-    ``min_chars`` or lacks a match of one of the patterns that it ``requires``.
+    ``min_chars`` or lacks a match of one of the patterns that it ``requires``. With ``whole_match``,
+    the group is tested and linked as ever, but its finding starts where the match does.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Detector:
     min_chars: int = 1
     requires: tuple[str, ...] = ()
     is_weak: bool = False
+    whole_match: bool = False
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -84,7 +86,8 @@ def find_secrets(
     """
     texts = ids_and_texts(documents, id_column, text_column).withColumn("text_hash", F.xxhash64("text"))
     reported = _link(stored(_parts(texts, detectors)), reach).where(F.col("linked") | ~F.col("is_weak"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "detector", "kind", "end", "linked")))
+    start = (F.col("start") - F.col("lead")).alias("start")
+    in_order = F.sort_array(F.collect_list(F.struct(start, "detector", "kind", "end", "linked")))
     fields = ("kind", "start", "end", "linked")
     findings = F.transform(in_order, lambda part: F.struct(*(part[name].alias(name) for name in fields)))
     per_document = reported.groupBy(*_DOCUMENT).agg(findings.alias("findings"))
@@ -135,10 +138,11 @@ def _locate(texts: DataFrame, patterns: Sequence[tuple[str, int]]) -> DataFrame:
 
 
 def _describe(detector: Detector, span: Column) -> Column:
-    """What kind of part a span is; null if it fails a test."""
+    """What kind of part a span is, and by how many characters its finding leads it; null if it fails a test."""
     passes = F.least(F.lit(True), F.length(span) >= detector.min_chars, *map(span.rlike, detector.requires))
     fields = (F.lit(getattr(detector, name)).alias(name) for name in ("kind", "role", "is_weak"))
-    return F.when(passes, F.struct(*fields))
+    lead = F.col("match") - F.length(span) if detector.whole_match else F.lit(0)
+    return F.when(passes, F.struct(*fields, lead.alias("lead")))
 
 
 def _link(parts: DataFrame, reach: int | None) -> DataFrame:

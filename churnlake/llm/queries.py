@@ -1,5 +1,7 @@
 """Ready-made queries ``(spark, data_dir) -> DataFrame`` over a folder of corpus tables, with production settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that need no link."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that need no link.
+
+    Those are listed as whole matches, so an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -77,7 +82,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
     strong = [detector.kind for detector in DETECTORS if not detector.is_weak]
-    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+    detectors = [replace(detector, whole_match=not detector.is_weak) for detector in DETECTORS]
+    return find_secrets(corpus_table(spark, data_dir, "documents"), detectors).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

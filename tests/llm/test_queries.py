@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,11 +72,25 @@ def test_secret_spans_are_listed_and_digested(spark, texts):
     rows = [row for row in records(queries.secret_spans(spark, FOLDER)) if row["n_hex"] == row["n_assign"] == 1]
     for row in rows:
         start, end = re.search("[0-9a-f]{24,}", texts[row["doc_id"]]).span()
-        assert row["spans"] == f"assign:{start}:{end},hex:{start}:{end}"
+        name = re.search(r"""(?i)(password|passwd|secret|token|api_?key)["' :=]+$""", texts[row["doc_id"]][:start])
+        assert row["spans"] == f"assign:{name.start()}:{end},hex:{start}:{end}"
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
     assert rows
 
 
+def test_an_assignment_is_listed_from_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 Token = 'abcdef'": "assign:2:17",
+        "password=abcde": "",
+        "secret:AKIA" + "TEST" * 4: "assign:0:27,access:7:27",
+        "0" * 23 + "apikey=made-up": "hex:0:24,assign:23:37",
+    }
+    pq.write_table(pa.table({"doc_id": range(len(cases)), "text": list(cases)}), tmp_path / "documents.parquet")
+    expected = [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(cases.values())]
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_main_texts_are_the_articles(spark):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])

@@ -190,3 +190,18 @@ def test_streamed_requests_get_the_batch_answers_and_are_logged_once(spark, feed
     columns = ("request_id", "error", "p_churn", "prediction")
     assert_same_rows(tuples(scoring.read_answers(spark, feed.target), *columns), tuples(expected, *columns))
     assert service("log").predictions.read().count() == expected.where("error IS NULL").count()
+
+
+def state_partitions(query):
+    query.awaitTermination()
+    return {operator.numShufflePartitions for operator in query.lastProgress.stateOperators}
+
+
+def test_rates_keep_their_state_in_no_more_partitions_than_the_cores_need(spark, odd_dir, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 9)
+    calls, rates = stream_table(session, odd_dir, "api_calls"), api_metrics.rate_table(session, str(tmp_path / "rates"))
+    assert state_partitions(api_metrics.track_request_rates(calls, rates, str(tmp_path / "progress"))) == {9}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert_matches_sql(rates.read().toArrow(), streams_sql.STREAM_REQUEST_RATES, odd_dir)

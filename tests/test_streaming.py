@@ -205,3 +205,18 @@ def test_rates_keep_their_state_in_no_more_partitions_than_the_cores_need(spark,
     assert state_partitions(api_metrics.track_request_rates(calls, rates, str(tmp_path / "progress"))) == {9}
     assert session.conf.get("spark.sql.shuffle.partitions") == "200"
     assert_matches_sql(rates.read().toArrow(), streams_sql.STREAM_REQUEST_RATES, odd_dir)
+
+
+def test_latency_resumes_with_the_state_partitions_that_it_started_with(spark, odd_dir, tmp_path, monkeypatch):
+    session, wanted, queries = spark.newSession(), iter("35"), []
+    feed = Feed(session, odd_dir, tmp_path, monkeypatch)
+    latency = api_metrics.latency_table(session, feed.target)
+
+    def start():
+        session.conf.set("spark.churnlake.statePartitions", next(wanted))
+        queries.append(api_metrics.track_latency(feed.stream("api_calls"), latency, feed.progress))
+        return queries[-1]
+
+    feed.run("api_calls", start)
+    assert list(map(state_partitions, queries)) == [{3}, {3}]
+    assert_matches_sql(latency.read().toArrow(), streams_sql.STREAM_LATENCY_QUANTILES, odd_dir)

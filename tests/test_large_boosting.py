@@ -1,11 +1,15 @@
 """Boosting in blocks, as it is done on many rows."""
 
+from contextlib import closing
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from churnlake.ml.boosting import Boosting
 from churnlake.ml.fitting import fit_model
 from churnlake.ml.inputs import TrainingData
+from tests.helpers import tuples
 from tests.test_large_forests import noisy_rows, preset, scores
 
 
@@ -28,3 +32,13 @@ def test_without_random_draws_the_trees_and_their_curve_equal_those_of_spark_ml(
     assert np.array(found.early_stop.curve) == pytest.approx(np.array(expected.early_stop.curve))
     assert dict(found.model.ranked_features()) == pytest.approx(dict(expected.model.ranked_features()))
     assert found.not_applied == expected.not_applied
+
+
+def test_a_curve_measured_in_stretches_equals_one_measured_at_the_end(data):
+    with closing(Boosting(data, GBTClassifier(maxDepth=2, maxBins=8, stepSize=0.3), [1.0, 1.0])) as boosting:
+        for rounds in (1, 3, 3, 4):
+            boosting.grow_to(rounds)
+            curve = boosting.holdout_curve()
+        trees = boosting.ensemble()
+    expected = trees.learning_curve(data.encoder.encode(data.rows.where("split = 'test'")), data.encoder.inputs)
+    assert np.array(curve) == pytest.approx(np.array(tuples(expected)))

@@ -42,3 +42,13 @@ def test_a_curve_measured_in_stretches_equals_one_measured_at_the_end(data):
         trees = boosting.ensemble()
     expected = trees.learning_curve(data.encoder.encode(data.rows.where("split = 'test'")), data.encoder.inputs)
     assert np.array(curve) == pytest.approx(np.array(tuples(expected)))
+
+
+def test_no_tree_is_fitted_once_patience_has_run_out(data, monkeypatch):
+    boost_in_blocks(monkeypatch)
+    fit = fit_model(data, preset("boost_best_f1", patience=2, max_depth=2, learning_rate=0.5))
+    merits = [point["f1"] for point in fit.early_stop.curve]
+    best = merits.index(max(merits))
+    assert (fit.early_stop.best_iter, len(merits)) == (best, best + 3)
+    assert max(tuples(fit.model.predictor.nodes, "tree")) == (best,)
+    assert max(tuples(fit.early_stop.trees.nodes, "tree")) == (best + 2,)

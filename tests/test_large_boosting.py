@@ -52,3 +52,15 @@ def test_no_tree_is_fitted_once_patience_has_run_out(data, monkeypatch):
     assert (fit.early_stop.best_iter, len(merits)) == (best, best + 3)
     assert max(tuples(fit.model.predictor.nodes, "tree")) == (best,)
     assert max(tuples(fit.early_stop.trees.nodes, "tree")) == (best + 2,)
+
+
+def test_sampled_trees_are_the_same_for_any_blocks_and_leave_nothing_cached(spark, data, monkeypatch):
+    booster = GBTClassifier(maxDepth=2, subsamplingRate=0.8, featureSubsetStrategy="0.6", seed=42)
+    cached, fitted = set(spark.sparkContext._jsc.getPersistentRDDs()), []
+    for block_rows, steps_per_copy in ((10_000, 20), (700, 2)):
+        monkeypatch.setattr("churnlake.ml.boosting._STEPS_PER_COPY", steps_per_copy)
+        with closing(Boosting(data, booster, [1.0, 1.0], block_rows)) as boosting:
+            boosting.grow_to(4)
+            fitted.append(tuples(boosting.ensemble().nodes))
+    assert fitted[0] == fitted[1] and {node[0] for node in fitted[0]} == {0, 1, 2, 3}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached

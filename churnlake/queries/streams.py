@@ -20,7 +20,7 @@ def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute request, error and prediction rates per path, refreshed every 30 seconds."""
-    calls = stream_table(spark, data_dir, "api_calls")
+    calls = stream_table(spark, data_dir, "api_calls", api_metrics.BATCH_BYTES_PER_CORE)
     table = api_metrics.rate_table(spark, scratch_folder(spark, "rates"))
     api_metrics.track_request_rates(calls, table, _progress(spark)).awaitTermination()
     return table.read()
@@ -28,7 +28,7 @@ def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over sliding five-minute windows, from fixed histogram buckets."""
-    calls = stream_table(spark, data_dir, "api_calls")
+    calls = stream_table(spark, data_dir, "api_calls", api_metrics.BATCH_BYTES_PER_CORE)
     table = api_metrics.latency_table(spark, scratch_folder(spark, "latency"))
     api_metrics.track_latency(calls, table, _progress(spark)).awaitTermination()
     return table.read()

@@ -1,6 +1,7 @@
 """Streams give the batch result across batches, restarts and a failure in the middle of a batch."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from churnlake.operators.container_logs import select_containers
 from churnlake.plans import refresh
 from churnlake.plans.scoring import ScoringService
-from churnlake.queries import AS_OF, lakehouse_sql, streams_sql
+from churnlake.queries import AS_OF, lakehouse_sql, streams, streams_sql
 from churnlake.queries.gold import loaded_store
 from churnlake.schemas import TABLES
 from churnlake.sources import lakehouse
@@ -220,3 +221,28 @@ def test_latency_resumes_with_the_state_partitions_that_it_started_with(spark, o
     feed.run("api_calls", start)
     assert list(map(state_partitions, queries)) == [{3}, {3}]
     assert_matches_sql(latency.read().toArrow(), streams_sql.STREAM_LATENCY_QUANTILES, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "files_per_batch", "files_that_fit", "batches"),
+    [
+        ("stream_latency_quantiles", None, 7, 2),
+        ("stream_request_rates", None, 13, 1),
+        ("stream_request_rates", 4, 13, 3),
+    ],
+)
+def test_small_files_of_calls_share_a_batch_of_bounded_size(
+    spark, odd_dir, tmp_path, monkeypatch, query, files_per_batch, files_that_fit, batches
+):
+    session, rows = spark.newSession(), pq.read_table(table_location(odd_dir, "api_calls")).to_pylist()
+    if files_per_batch:
+        session.conf.set(FILES_PER_BATCH_SETTING, files_per_batch)
+    for start in range(12):
+        write_part(tmp_path, "api_calls", rows[start::12])
+    size = sum(part.stat().st_size for part in (tmp_path / "api_calls.parquet").iterdir()) // 12
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(api_metrics, "BATCH_BYTES_PER_CORE", files_that_fit * size // 2)
+    with patch.object(SnapshotTable, "upsert", autospec=True, side_effect=SnapshotTable.upsert) as upsert:
+        windows = getattr(streams, query)(session, str(tmp_path))
+    assert upsert.call_count == batches
+    assert_matches_sql(windows.toArrow(), getattr(streams_sql, query.upper()), odd_dir)

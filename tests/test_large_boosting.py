@@ -1,11 +1,13 @@
 """Boosting in blocks, as it is done on many rows."""
 
+import gc
 from contextlib import closing
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from churnlake.ml import boosting_batches
 from churnlake.ml.boosting import Boosting
 from churnlake.ml.fitting import fit_model
 from churnlake.ml.inputs import TrainingData
@@ -64,3 +66,18 @@ def test_sampled_trees_are_the_same_for_any_blocks_and_leave_nothing_cached(spar
             fitted.append(tuples(boosting.ensemble().nodes))
     assert fitted[0] == fitted[1] and {node[0] for node in fitted[0]} == {0, 1, 2, 3}
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_scan_for_garbage(data, monkeypatch):
+    histograms, scanned = boosting_batches.histograms, data.rows.sparkSession.sparkContext.accumulator(0)
+
+    def watched(block, **settings):
+        gc.unfreeze()
+        sums = histograms(block, **settings)
+        scanned.add(len(gc.get_objects()))
+        return sums
+
+    monkeypatch.setattr(boosting_batches, "histograms", watched)
+    with closing(Boosting(data, GBTClassifier(maxDepth=1), [1.0, 1.0])) as boosting:
+        boosting.grow_to(1)
+    assert scanned.value < 1000

@@ -81,3 +81,27 @@ def test_a_pass_leaves_its_worker_few_objects_to_scan_for_garbage(data, monkeypa
     with closing(Boosting(data, GBTClassifier(maxDepth=1), [1.0, 1.0])) as boosting:
         boosting.grow_to(1)
     assert scanned.value < 1000
+
+
+def test_a_task_sends_exact_sums_for_only_the_bins_that_its_features_have(monkeypatch):
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    noise, bins, weights = np.random.default_rng(1), [128, 2, 3], np.array([1.0, 2.0])
+    lines, labels = np.array([noise.integers(0, size, 5000) for size in bins], np.uint8), noise.integers(0, 2, 5000)
+    residuals, drawn = noise.integers(-(2**26), 2**26, 5000), noise.random(5000) < 0.8
+    block, root = {"bins": lines, "label": labels, "residual": residuals, "drawn": drawn}, np.array([0])
+    sent = boosting_batches.histograms(block, {"left": root}, root, bins, weights)
+    cells = [drawn & (line == place) for line, size in zip(lines, bins) for place in range(size)]
+    expected = [values[cell].sum() for values in (1 - labels, labels, residuals * weights[labels]) for cell in cells]
+    assert boosting_batches.decompressed(sent).tolist() == expected
+    assert len(sent[1]) < 3 * len(expected)
+
+
+def test_sums_over_many_blocks_give_the_same_trees_when_tasks_add_them_up(data, monkeypatch):
+    fitted, curves = [], []
+    for most_direct in (32, 1):
+        monkeypatch.setattr("churnlake.ml.boosting._MOST_DIRECT_SUMS", most_direct)
+        with closing(Boosting(data, GBTClassifier(maxDepth=2, seed=1), [1.0, 1.0], block_rows=300)) as boosting:
+            boosting.grow_to(2)
+            fitted.append(tuples(boosting.ensemble().nodes))
+            curves.append(np.array(boosting.holdout_curve()))
+    assert fitted[0] == fitted[1] and curves[0] == pytest.approx(curves[1])

@@ -31,3 +31,11 @@ def test_small_trees_give_the_values_of_a_walk_without_one(spark, monkeypatch, d
 
 def test_trees_with_more_leaves_than_a_set_holds_are_walked(spark):
     assert tree_batches.leaf_sets(full_trees(spark, [2, 7])) == {}
+
+
+@pytest.mark.parametrize("log_odds", [-800.0, -40.0, -0.5, 0.0, 1e-9, 3.0, 40.0, 800.0])
+@pytest.mark.parametrize("churned", [False, True])
+def test_a_point_of_the_curve_is_exact_however_sure_the_trees_are(churned, log_odds):
+    loss, *cells = tree_batches.loss_and_cells(np.full(3, churned), np.full(3, log_odds))
+    assert loss == pytest.approx(3 * np.logaddexp(0, -log_odds if churned else log_odds), rel=1e-14, abs=0)
+    assert cells == [3 * (cell == 2 * churned + (log_odds >= 0)) for cell in range(4)]

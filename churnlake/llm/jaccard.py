jaccard_classes: count the blocks a set shares, not its own

Symptom: Shuffle grew faster than the corpus, from 221 MB at 0.1 GB to 1378 MB at 0.5 GB (power 1.14).
Evidence: Counting each document's unique blocks sent one row per document and partition, and both grow with the input: 9 MB, then 141 MB.
Fix: Count the few shared blocks and subtract them from the set's total. Repeats within a piece of text are marked on the spot, so boilerplate does not pile up in one task.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 647 -> 647 s, shuffle 1.55 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 453 -> 370 MB; at 6 GB of input CPU 4999 -> 3362 s, shuffle 22.93 -> 17.84 GB, spill 13.51 -> 0.00 GB, read 23.69 -> 23.69 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 890 -> 403 MB; with hot keys, at 0.6 GB of input CPU 497 -> 519 s, shuffle 0.61 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 210 -> 168 MB.

@@ -165,29 +165,48 @@ def _collapse_copies(texts: DataFrame, width: int, sketcher: ParitySketcher) ->
 
 def _suspects(texts: DataFrame, members: DataFrame, width: int, sketcher: ParitySketcher) -> DataFrame:
     """The representatives that share enough blocks to have a partner. The fewer their own, the lower their ``rank``."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            for holders, blocks in sketcher.block_keys(ShingleSets.of_texts(piece["text"], width)):
-                yield pa.record_batch({"id": piece["id"].take(holders), **blocks})
-
     is_copy = F.col("id") != F.col("representative")
     distinct = without_ids(texts, "id", members.where(is_copy).select("id").distinct())
-    own_blocks = (
-        distinct.mapInArrow(sketch, f"id long, {_BLOCK_COLUMNS}")
-        .groupBy("key")
-        .agg(*(F.max(name).alias(name) for name in ("id", "band", "allowance")), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("id", "band", "allowance")
-        .count()
+    bands = _shared_blocks(distinct, width, sketcher).groupBy("id", "band", "n_blocks").count()
+    sets = members.where(~is_copy & (F.col("n_shingles") > 0)).dropDuplicates(["id"])
+    own = F.col("n_blocks") - F.col("count")
+    size_in_band = F.least("n_shingles", F.pow(2, "band").cast("long") - 1)
+    judged = (
+        sets.join(bands, "id")
         .groupBy("id")
-        .agg(F.sum("count").alias("own"), F.count_if(F.col("count") > F.col("allowance")).alias("bands_ruled_out"))
+        .agg(
+            F.bool_or(sketcher.within_allowance(own, size_in_band)).alias("is_suspect"),
+            F.floor(1000 * F.sum(own) / F.sum("n_shingles")).alias("own_per_mille"),
+        )
     )
-    sets = members.where(~is_copy & (F.col("n_shingles") > 0)).dropDuplicates(["id"]).join(own_blocks, "id", "left")
-    own_per_mille = F.floor(1000 * F.zeroifnull("own") / (F.col("n_shingles") * F.col("n_bands")))
     # One number rather than a struct keeps the choice of pivots in a hash aggregate; the hash breaks ties.
-    rank = F.shiftleft(own_per_mille, 50) + F.shiftrightunsigned(F.xxhash64("id"), 14)
-    return sets.where(F.zeroifnull("bands_ruled_out") < F.col("n_bands")).select("id", rank.alias("rank"))
+    rank = F.shiftleft("own_per_mille", 50) + F.shiftrightunsigned(F.xxhash64("id"), 14)
+    return judged.where("is_suspect").select("id", rank.alias("rank"))
+
+
+def _shared_blocks(texts: DataFrame, width: int, sketcher: ParitySketcher) -> DataFrame:
+    """For each block that another set has too: its set's ``id``, its ``band`` and the set's ``n_blocks`` there.
+
+    Most blocks are a set's own, and lie in every partition. Counting those instead would shuffle a
+    row per set and partition, and both numbers grow with the corpus.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            for holders, blocks in sketcher.block_keys(ShingleSets.of_texts(piece["text"], width)):
+                # A block's first holder in the piece stands for all. The others are known to share it
+                # and go by their id, so that a block which most sets have does not fill one task.
+                _, firsts, counts = np.unique(blocks["key"], return_index=True, return_counts=True)
+                stands_for = np.zeros(len(holders), np.int64)
+                stands_for[firsts] = counts
+                ids = piece["id"].to_numpy()[holders]
+                keys = np.where(stands_for > 0, blocks["key"], ids)
+                of_set = {"id": ids, "band": blocks["band"], "n_blocks": np.bincount(holders)[holders]}
+                yield pa.record_batch({"key": keys, **of_set, "stands_for": stands_for})
+
+    blocks = texts.mapInArrow(sketch, "key long, id long, band int, n_blocks long, stands_for long")
+    counted = blocks.withColumn("holders", F.sum("stands_for").over(Window.partitionBy("key")))
+    return counted.where((F.col("holders") > 1) | (F.col("stands_for") == 0)).select("id", "band", "n_blocks")
 
 
 def _shingle_sets(ranked_texts: DataFrame, width: int) -> DataFrame:

@@ -97,6 +97,10 @@ class ParitySketcher:
         """Whether two sets with ``total`` shingles between them reach the threshold. Takes numbers or columns."""
         return shared * self.threshold.denominator >= (total - shared) * self.threshold.numerator
 
+    def within_allowance(self, differences, smaller_size):
+        """Whether similar sets can differ so much, given the smaller one's size. Takes numbers or columns."""
+        return self.is_similar(smaller_size, 2 * smaller_size + differences)
+
     def _allowance(self, smaller_size):
         return smaller_size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
 

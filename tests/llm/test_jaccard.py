@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from churnlake.llm import jaccard
 from churnlake.llm.components import connected_components
@@ -132,3 +133,32 @@ def test_rows_that_are_repeated_often_lose_no_link(spark):
     rows = [(n, text) for n, text in enumerate(texts) for _ in range(30 if n % 4 else 1)]
     classes = jaccard.near_duplicate_classes(documents(spark, rows))
     assert tuples(classes, "doc_id", "component_id") == [(n, n - n % 2) for n, _ in rows]
+
+
+def test_unrelated_documents_have_their_blocks_shuffled_only_once(large_spark, capsys):
+    noise, sketcher = random.Random(10), ParitySketcher(Fraction(4, 5))
+    unrelated = [" ".join(words(noise, 300)) for _ in range(99)]
+    corpus = table(large_spark, "id long, text string", enumerate([*unrelated, f"{unrelated[0]} more"]))
+    suspects = jaccard._suspects(corpus, jaccard._collapse_copies(corpus, 5, sketcher), 5, sketcher)
+    assert sorted(row["id"] for row in suspects.collect()) == [0, 99]
+    suspects.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)]
+    assert sum(rows > 100 for rows in shuffled) == 1
+
+
+def test_a_block_that_most_sets_have_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    corpus = session.range(0, 4000, 1, 4).selectExpr("id", "concat('common ', id) AS text")
+    shared = jaccard._shared_blocks(corpus, 1, ParitySketcher(Fraction(4, 5)))
+    sizes = [size for _, size in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 3500 and max(sizes) < 1000
+
+
+def test_classes_of_null_and_repeated_rows_and_of_no_rows(spark):
+    text = " ".join(words(random.Random(11), 60))
+    rows = [(None, text), (-1, text), (0, f"{text} more"), (0, f"{text} more"), (1, None), (2, " "), (3, "alone")]
+    expected = [(None, 56, None), (-1, 56, -1), (0, 57, -1), (0, 57, -1), (1, 0, 1), (2, 0, 2), (3, 1, 3)]
+    assert tuples(jaccard.near_duplicate_classes(documents(spark, rows))) == expected
+    assert tuples(jaccard.near_duplicate_classes(documents(spark, []))) == []

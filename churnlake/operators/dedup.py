duplicate_counts: count two nested key sets from one shuffle

Symptom: Counting the duplicates in 29 MB of events wrote and read 242 MB of shuffle.
Evidence: The content and whole-row keys hardly repeat, so each of them shuffled nearly every row: 101 and 119 MB.
Fix: Shuffle the rows once by content and count both key sets from one sort, still on exact values. Hot values are found first and grouped as before, so none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 371 s, shuffle 2.47 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2067 -> 1331 s, shuffle 15.13 -> 8.82 GB, spill 6.90 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 411 -> 372 s, shuffle 2.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,6 +1,7 @@
 """Choosing, listing and counting the rows that share a key, however many share it."""
 
 from collections.abc import Mapping, Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from churnlake.sources.storage import materialize
 
 # Bounds a broadcast. Any key beyond the largest this many has a negligible share of the rows.
 _MOST_HOT_KEYS = 10_000
+# So few rows burden no task, even if they are a large share of a small table.
+_FEW_ROWS = 1_000
 
 
 def top_per_group(
@@ -53,16 +56,72 @@ def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_counts(rows: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each named set of key columns, how many rows are distinct and how many are surplus."""
-    size = F.col("count")
-    row_count = F.coalesce(F.sum(size), F.lit(0))
+    """For each named set of key columns, how many rows are distinct and how many are surplus.
+
+    Grouping by a wide key shuffles nearly every row, so the widest set that another one extends
+    shares one shuffle with it. Hot keys would fill one task there, and are grouped set by set
+    instead. Finding them takes a scan at once, so ``rows`` should be a stored table.
+    """
+    to_group, partials = dict.fromkeys(key_sets, rows), []
+    if nested := _widest_nested_pair(rows, key_sets):
+        inner, outer = nested
+        crowded = _is_crowded(rows, key_sets[inner])
+        to_group[inner] = to_group[outer] = rows.where(crowded)
+        partials.append(_nested_figures(rows.where(~crowded), key_sets, inner, outer))
+    partials += [_grouped_figures(to_group[name], name, keys) for name, keys in key_sets.items()]
+    row_count, distinct_count = F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.sum("distinct_count"))
     figures = [
         row_count.alias("row_count"),
-        F.count("*").alias("distinct_count"),
-        (row_count - F.count("*")).alias("duplicate_count"),
-        F.count_if(size > 1).alias("repeated_keys"),
-        F.coalesce(F.max(size), F.lit(0)).alias("largest_group"),
+        distinct_count.alias("distinct_count"),
+        (row_count - distinct_count).alias("duplicate_count"),
+        F.zeroifnull(F.sum("repeated_keys")).alias("repeated_keys"),
+        F.zeroifnull(F.max("largest_group")).alias("largest_group"),
     ]
-    return union_by_name(
-        rows.groupBy(*keys).count().select(F.lit(name).alias("key_set"), *figures) for name, keys in key_sets.items()
+    as_given = F.array_position(F.lit(list(key_sets)), F.col("key_set"))
+    return union_by_name(partials).groupBy("key_set").agg(*figures).orderBy(as_given)
+
+
+def _widest_nested_pair(rows: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> tuple[str, str] | None:
+    """The names of the widest key set that another one extends, and of that other one."""
+    # Spark can group by maps and collated texts, but not hash and sort them to the same effect.
+    plain = {name for name, kind in rows.dtypes if "map<" not in kind and " collate " not in kind}
+    sets = {name: set(keys) for name, keys in key_sets.items() if keys and plain.issuperset(keys)}
+    pairs = [(inner, outer) for inner, outer in permutations(sets, 2) if sets[inner] < sets[outer]]
+    return max(pairs, key=lambda pair: len(sets[pair[0]]), default=None)
+
+
+def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key falls in a hash bucket with over twice its share of the rows, as every hot key does."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_MOST_HOT_KEYS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(2 * sum(sizes.values()) / _MOST_HOT_KEYS, _FEW_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
+def _grouped_figures(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """One key set's figures. Each task counts before the shuffle, so it sends a hot key only once."""
+    sizes = rows.groupBy(*keys).count()
+    return sizes.select(
+        F.lit(name).alias("key_set"),
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("distinct_count"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        F.max("count").alias("largest_group"),
+    )
+
+
+def _nested_figures(rows: DataFrame, key_sets: Mapping[str, Sequence[str]], inner: str, outer: str) -> DataFrame:
+    """The figures of two nested key sets from one sort: every key has a first row, and a repeated one a second."""
+    keys = key_sets[inner]
+    # The hash only deals out the rows and speeds up their sort; the keys themselves are compared.
+    digest = F.xxhash64(*keys)
+    order = Window.partitionBy(digest, *keys).orderBy(*(key for key in key_sets[outer] if key not in keys))
+    place, first_equal = F.row_number().over(order), F.rank().over(order)
+    places = rows.repartition(digest).select(place.alias("inner"), (place - first_equal + 1).alias("outer"))
+    numbered = places.select(F.stack(F.lit(2), F.lit(inner), "inner", F.lit(outer), "outer").alias("key_set", "nth"))
+    return numbered.groupBy("key_set").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("nth") == 1).alias("distinct_count"),
+        F.count_if(F.col("nth") == 2).alias("repeated_keys"),
+        F.max("nth").alias("largest_group"),
     )
